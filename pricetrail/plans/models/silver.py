@@ -34,6 +34,9 @@ TRACKED_TERMS = ("price", "original_price", "free_shipping", "logistic_type", "l
 # Catalogue attributes that become columns, under their id in lower case.
 CATALOGUE_ATTRIBUTES = ("BRAND", "LINE", "MODEL", "COLOR", "INTERNAL_MEMORY", "RAM")
 
+# An incremental update redoes this many days before the newest stored one, to take in late runs.
+LOOKBACK_DAYS = 3
+
 NO_LISTINGS = "no_listings"
 
 
