@@ -11,7 +11,7 @@ from pricetrail.functions.times import days_before
 
 def preceding_days(keys: Sequence[str], day: str, days: int) -> WindowSpec:
     """A key's rows in the ``days`` calendar days before the current one."""
-    return Window.partitionBy(*keys).orderBy(day).rangeBetween(-days, -1)
+    return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(-days, -1)
 
 
 def baseline_on(
@@ -39,7 +39,7 @@ def baseline_on(
 
 def with_baselines(daily: DataFrame, keys: Sequence[str], day: str, value: str, days: int) -> DataFrame:
     """Every row with the baseline that :func:`baseline_on` gives it on its own date."""
-    history = Window.partitionBy(*keys).orderBy(day)
+    history = Window.partitionBy(*keys).orderBy(F.unix_date(day))
     point = F.struct(F.col(day).alias("base_date"), F.col(value).alias("base_value"))
     base = F.coalesce(
         F.last(point).over(history.rangeBetween(Window.unboundedPreceding, -days)), F.first(point).over(history)

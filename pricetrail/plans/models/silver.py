@@ -50,8 +50,13 @@ def winning_responses(responses: DataFrame) -> DataFrame:
     return latest_per_key(price_responses(responses), PRODUCT_DAY, RESPONSE_ORDER)
 
 
-def listing_elements(responses: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
-    """One typed row per element of each response; a response without any has a row with no ``element_no``."""
+def listing_elements(
+    responses: DataFrame, details: Sequence[str] = DETAILS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One typed row per element of each response, with the response's further columns named in ``keep``.
+
+    A response without elements still gives one row, whose ``element_no`` is null.
+    """
     columns = [name for name in payloads.LISTING_FIELDS if name in ESSENTIALS or name in details]
     elements = F.when(F.col("status") == payloads.OK, payloads.listings("payload", columns))
     element = F.col("element")
@@ -62,6 +67,7 @@ def listing_elements(responses: DataFrame, details: Sequence[str] = DETAILS) ->
         "fetched_at",
         F.col("id").alias("response_id"),
         (F.col("position") + 1).alias("element_no"),
+        *keep,
     )
 
 
