@@ -29,13 +29,16 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_n
     return sliced.withColumn(name, rows_before + F.col(name) % (1 << _ROW_BITS) + 1)
 
 
-def value_positions(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+def value_positions(
+    df: DataFrame, value: str, groups: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """One row per group and distinct value, with where that value stands in its group.
 
     ``rows_at`` counts the rows with the value, ``rows_below`` those with a smaller one, and ``rows_in_group``
     all of them. Equal values are counted before anything is sorted, so a frequent value is one row.
+    A row of ``df`` stands for as many rows as its ``weight`` column says.
     """
-    counts = df.groupBy(*groups, value).agg(F.count("*").alias("rows_at"))
+    counts = df.groupBy(*groups, value).agg(F.sum(weight or F.lit(1)).alias("rows_at"))
     sliced = materialize(counts.repartitionByRange(*groups, value).withColumn("_slice", F.spark_partition_id()))
 
     # A group has one row per slice here, so these windows are no larger than the number of partitions.
@@ -74,9 +77,11 @@ def rank_rows(
     return skew_join(rows, ranks, [*groups, "_value"]).drop("_value")
 
 
-def exact_median(df: DataFrame, value: str, groups: Sequence[str], name: str) -> DataFrame:
+def exact_median(
+    df: DataFrame, value: str, groups: Sequence[str], name: str, weight: str | None = None
+) -> DataFrame:
     """The median of each group's non-null values as a double; for an even count, the mean of the middle two."""
-    positions = value_positions(df.where(F.col(value).isNotNull()), value, groups)
+    positions = value_positions(df.where(F.col(value).isNotNull()), value, groups, weight)
     half = F.col("rows_in_group") / 2
     middle = positions.where(half.between(F.col("rows_below"), F.col("rows_below") + F.col("rows_at")))
     return middle.groupBy(*groups).agg(F.avg(value).cast("double").alias(name))

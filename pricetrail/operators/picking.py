@@ -26,3 +26,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest values in the ``order`` columns."""
     return first_per_key(df, keys, [F.desc(name) for name in order])
+
+
+def leading_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """All rows of each key that tie for first place."""
+    ranked = df.withColumn("_place", F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where("_place = 1").drop("_place")

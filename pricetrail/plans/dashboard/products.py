@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, DecimalType
 from pricetrail.functions import formats
 from pricetrail.functions.text import non_empty
 from pricetrail.functions.times import days_before, utc_midnight
+from pricetrail.operators.picking import leading_rows
 from pricetrail.operators.skew import skew_join
 
 GRID_DAYS = 30
@@ -113,12 +114,9 @@ def history_long(product_facts: DataFrame) -> DataFrame:
 
 def offers(listing_facts: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each product's listings on its own last day with data, cheapest first, with their sellers' details."""
-    of_product = Window.partitionBy("product_id")
-    latest = (
-        listing_facts.withColumn("recency", F.rank().over(of_product.orderBy(F.desc("snapshot_date"))))
-        .where("recency = 1")
-        .withColumn("row_no", F.row_number().over(of_product.orderBy("price", "item_id")))
-    )
+    cheapest_first = Window.partitionBy("product_id").orderBy("price", "item_id")
+    latest = leading_rows(listing_facts, ["product_id"], [F.desc("snapshot_date")])
+    latest = latest.withColumn("row_no", F.row_number().over(cheapest_first))
     return skew_join(latest, sellers, ["seller_id"], "left").select(
         "product_id",
         "item_id",

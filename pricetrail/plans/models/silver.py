@@ -85,11 +85,16 @@ def element_defect() -> Column:
     )
 
 
-def screen(elements: DataFrame) -> DataFrame:
-    """Add the ``reason`` to set an element of a winning response aside; null for an item's first valid one."""
+def screened_elements(responses: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+    """The elements of the winning responses, each with the ``reason`` to set it aside.
+
+    There is none for an item's first valid element. Superseded responses are dropped unparsed, in the
+    plan's only shuffle.
+    """
+    elements = listing_elements(winning_responses(responses), details).withColumn("reason", element_defect())
     copies = Window.partitionBy(*PRODUCT_DAY, "item_id", "reason").orderBy("element_no")
     repeated = F.when(F.row_number().over(copies) > 1, "repeated_item")
-    return elements.withColumn("reason", element_defect()).withColumn("reason", F.coalesce("reason", repeated))
+    return elements.withColumn("reason", F.coalesce("reason", repeated))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -98,9 +103,16 @@ def accepted(screened: DataFrame) -> DataFrame:
     return days.select(composite_key(*PRODUCT_DAY, "item_id").alias("listing_day_id"), "*")
 
 
+def rejected(screened: DataFrame) -> DataFrame:
+    """The screened elements that were set aside, and where in bronze to find them."""
+    return screened.where(F.col("reason") != NO_LISTINGS).select(
+        "response_id", "element_no", *PRODUCT_DAY, "item_id", "reason"
+    )
+
+
 def listing_days(responses: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
-    """One row per listing and day. Superseded responses are dropped unparsed, in the plan's only shuffle."""
-    return accepted(screen(listing_elements(winning_responses(responses), details)))
+    """One row per listing and day, with the essential fields and the requested ``details``."""
+    return accepted(screened_elements(responses, details))
 
 
 def newest_listing_date(responses: DataFrame) -> date | None:
@@ -117,16 +129,16 @@ def newest_listing_date(responses: DataFrame) -> date | None:
     return None
 
 
-def listing_versions(days: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def listing_versions(days: DataFrame, carried: Sequence[str] = (), keep_days: bool = False) -> DataFrame:
     """The type-2 history of every listing, with further ``carried`` columns from each version's first day.
 
     A listing closes on the next day on which its product shows other listings only. Days on which the
     product shows none are no evidence, so they neither close nor split a version.
     """
     versions = build_versions(
-        days, ["product_id"], ["item_id"], "snapshot_date", TRACKED_TERMS, ["seller_id", *carried]
+        days, ["product_id"], ["item_id"], "snapshot_date", TRACKED_TERMS, ["seller_id", *carried], keep_days
     )
-    return versions.select(*version_columns(), *carried)
+    return versions.select(*version_columns(), *carried, *(["observed_on"] if keep_days else []))
 
 
 def version_columns() -> list[Column | str]:

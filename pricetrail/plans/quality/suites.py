@@ -39,6 +39,11 @@ EXPECTATIONS = {
 }
 
 
+def dimensions_of(name: str) -> list[str]:
+    """The dimensions that must be built before a model can be tested."""
+    return [DIMENSION_OF[key] for key in EXPECTATIONS[name].foreign_keys]
+
+
 def check_model(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
     """The report of one model's tests; ``read`` gives the rows of a model by name."""
     rows, expected = read(name), EXPECTATIONS[name]

@@ -13,15 +13,15 @@ from itself. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricetrail.workspace import materialize
-
-PartitionFilter = Callable[[str], bool]
+# A partition is its columns' values as text, such as {"snapshot_date": "2025-04-01"}.
+Partition = dict[str, str]
+PartitionFilter = Callable[[Partition], bool]
 
 
 @dataclass(frozen=True)
@@ -35,21 +35,24 @@ class Version:
 
 
 class Table:
-    """A stored table. Partition filters see the text of the first partition column's value."""
+    """A stored table. With a declared ``schema`` it reads as empty before its first write."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: str | None = None
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = tuple(partition_by)
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._schema = schema
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def version(self) -> Version:
         """The newest version; number 0 if nothing was ever written."""
-        names = [name for name in self._list("_versions") if name.endswith(".json")]
+        names = self._glob("_versions/*.json")
         if not names:
             return Version()
-        stream = self._files.open(self._locate(f"_versions/{max(names)}"))
+        stream = self._files.open(self._locate(max(names)))
         try:
             return Version(**json.loads(stream.readAllBytes()))
         finally:
@@ -58,57 +61,49 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def partitions(self) -> list[str]:
-        """The values of the first partition column that hold rows, ascending."""
-        return sorted({_partition_of(folder) for folder in self.version().folders})
+    def partitions(self) -> list[Partition]:
+        """The partitions that hold rows, known without reading any."""
+        return [_partition(folder) for folder in self.version().folders]
 
     def read(self, where: PartitionFilter | None = None) -> DataFrame:
         """The rows of the newest version, or of its partitions that pass ``where``."""
         version = self.version()
-        if version.schema is None:
+        if not (version.schema or self._schema):
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        folders = [name for name in version.folders if where is None or where(_partition_of(name))]
+        schema = StructType.fromJson(version.schema) if version.schema else StructType.fromDDL(self._schema)
+        folders = [name for name in version.folders if where is None or where(_partition(name))]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).selectExpr(*schema.names)
 
     def overwrite(self, rows: DataFrame, mark: str | None = None) -> None:
-        self._commit(self.version(), rows, [], mark)
+        self.replace_partitions(rows, lambda partition: True, mark)
 
     def append(self, rows: DataFrame, mark: str | None = None) -> None:
-        version = self.version()
-        self._commit(version, rows, version.folders, mark)
+        self.replace_partitions(rows, lambda partition: False, mark)
 
     def replace_partitions(self, rows: DataFrame, where: PartitionFilter, mark: str | None = None) -> None:
         """Put ``rows`` in place of the partitions that pass ``where``, even those that get no new row."""
-        version = self.version()
-        self._commit(version, rows, [name for name in version.folders if not where(_partition_of(name))], mark)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key, rewriting only their partitions. A key never changes partition."""
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        rows = materialize(rows)
-        touched = partition_values(rows, self.partition_by[0])
-        if touched:
-            others = self.read(among(touched)).join(rows, list(keys), "left_anti")
-            self.replace_partitions(rows.unionByName(others), among(touched))
+        base = self.version()
+        kept = [name for name in base.folders if not where(_partition(name))]
+        self._publish(Version(base.number + 1, kept + self._write(rows), rows.schema.jsonValue(), mark))
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version no longer reads, for the owner's retention policy."""
-        written = self._leaves([name for name in self._list("") if name.startswith("write_id=")])
-        return [f"{self.path}/{name}" for name in sorted(set(written) - set(self.version().folders))]
+        unused = set(self._folders_of("write_id=*")) - set(self.version().folders)
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
-    def _commit(self, base: Version, rows: DataFrame, kept: list[str], mark: str | None) -> None:
-        folder = f"write_id=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame) -> list[str]:
+        write = f"write_id=w{uuid.uuid4().hex}"
         if self.partition_by:
             # Rebalancing gives each partition few files, and still splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(self.partition_by))
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=list(self.partition_by))
+        return self._folders_of(write)
 
-        version = Version(base.number + 1, kept + self._leaves([folder]), rows.schema.jsonValue(), mark)
-        draft = self._locate(f"_versions/{folder}.draft")
+    def _publish(self, version: Version) -> None:
+        draft = self._locate(f"_versions/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(asdict(version)).encode())
@@ -118,35 +113,28 @@ class Table:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"Another job wrote {self.path} meanwhile; this write was left out.")
 
-    def _leaves(self, folders: list[str]) -> list[str]:
-        for column in self.partition_by:
-            below = ((folder, name) for folder in folders for name in self._list(folder))
-            folders = [f"{folder}/{name}" for folder, name in below if name.startswith(f"{column}=")]
-        return folders
+    def _folders_of(self, write: str) -> list[str]:
+        return self._glob("/".join([write, *(f"{column}=*" for column in self.partition_by)]))
 
-    def _list(self, folder: str) -> list[str]:
-        location = self._locate(folder)
-        if not self._files.exists(location):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(location)]
+    def _glob(self, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._locate(pattern)) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def _locate(self, relative: str):
-        return self._path_type(f"{self.path}/{relative}")
-
-
-def partition_values(rows: DataFrame, column: str) -> set[str]:
-    """The partitions that ``rows`` fall in. There are at most as many as the table has folders."""
-    return {str(row[0]) for row in rows.select(column).distinct().collect()}
+        return self._hadoop_path(f"{self.path}/{relative}")
 
 
-def among(values: Iterable[str]) -> PartitionFilter:
-    return frozenset(values).__contains__
+def partitions_of(rows: DataFrame, column: str) -> PartitionFilter:
+    """The partitions that ``rows`` fall in. Only their names are collected, one for each folder."""
+    values = {str(row[0]) for row in rows.select(column).distinct().collect()}
+    return lambda partition: partition[column] in values
 
 
-def starting_at(first: object) -> PartitionFilter:
+def starting_at(column: str, first: object) -> PartitionFilter:
     """Date partitions from ``first`` on."""
-    return lambda value: value >= str(first)
+    return lambda partition: partition[column] >= str(first)
 
 
-def _partition_of(folder: str) -> str:
-    return folder.split("/")[1].partition("=")[2]
+def _partition(folder: str) -> Partition:
+    return dict(part.split("=", 1) for part in folder.split("/")[1:])
