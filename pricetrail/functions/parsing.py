@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricetrail.functions.numbers import MONEY
-
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ZONED_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -29,20 +27,6 @@ def strip_escaped_nul(json_text: Column) -> Column:
     return F.regexp_replace(json_text, r"(\\\\)|\\u0000", "$1")
 
 
-def as_integer(text: Column) -> Column:
-    return text.try_cast("bigint")
-
-
-def as_money(text: Column) -> Column:
-    """To the cent, halves away from zero."""
-    return text.try_cast(MONEY)
-
-
-def as_flag(text: Column) -> Column:
-    """Only ``true`` and ``false``; a cast would also take ``y``, ``1`` and the like."""
-    return F.when(text == "true", True).when(text == "false", False)
-
-
 def as_instant(text: Column) -> Column:
     """An ISO 8601 time that names its zone. One without a zone is ambiguous and gives null."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")

@@ -13,10 +13,11 @@ from pricetrail.sources import landing, payloads
 from pricetrail.sources.marketplace import FetchPolicy, Transport, fetch_listings
 from pricetrail.stores.lake import Lake
 from pricetrail.stores.runlog import FINISH, START
-from pricetrail.workspace import materialize
+from pricetrail.workspace import materialize, stage
 
 logger = logging.getLogger(__name__)
 
+LANDED_STATUSES = (payloads.OK, payloads.NOT_FOUND)
 NOTHING_PRICED = "The run has no price response."
 
 
@@ -30,8 +31,7 @@ def fetch_prices(
     """
     with lake.job_runs.run(triggered_by) as run:
         answers = fetch_listings(products, transport, policy)
-        usable = (payloads.OK, payloads.NOT_FOUND)
-        responses = answers.where(F.col("status").isin(*usable)).withColumns(
+        responses = answers.where(F.col("status").isin(*LANDED_STATUSES)).withColumns(
             {
                 "run_id": F.lit(run["run_id"]),
                 "snapshot_date": local_date("fetched_at"),
@@ -43,7 +43,7 @@ def fetch_prices(
 
         by_status = answers.groupBy("status").agg(F.count("*"), F.sum("requests"), F.sum("rate_limited")).collect()
         asked, requests, rate_limited = (sum(row[index] for row in by_status) for index in (1, 2, 3))
-        errors = {status: count for status, count, *_ in by_status if status not in usable}
+        errors = {status: count for status, count, *_ in by_status if status not in LANDED_STATUSES}
         counters = {"requests": requests, "retries": requests - asked, "rate_limited": rate_limited}
         run.update(products=asked, http=json.dumps({**counters, "errors": errors}))
         if errors:
@@ -59,7 +59,7 @@ def load_runs(lake: Lake, lines: DataFrame, triggered_by: str = "local") -> bool
     """
     log = lake.extract_runs
     parsed = materialize(landing.parse_lines(lines))
-    runs = parsed.where("reason is null").groupBy("run_id").agg(F.min("fetched_at").alias("event_at"))
+    runs = stage(parsed.where("reason is null").groupBy("run_id").agg(F.min("fetched_at").alias("event_at")))
     log.apply(runs.withColumns({"kind": F.lit(START), "triggered_by": F.lit(triggered_by)}))
     logged = log.read().join(runs, "run_id", "left_semi")
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ TERMS = ("condition", "listing_type_id", "free_shipping", "logistic_type")
 _ATTRIBUTES = ("domain_id", "brand", "line", "internal_memory", "ram")
 # The most frequent traits that get a weight. So few can be solved for exactly, in one pass over the data.
 _PRICED_TRAITS = 1024
+# Words are hashed into this many slots, so the classifier doesn't grow with the vocabulary.
+_WORD_SLOTS = 1 << 16
 
 
 def held_out() -> Column:
@@ -36,13 +38,13 @@ def predict_domains(products: DataFrame) -> DataFrame:
     model = Pipeline(
         stages=[
             StringIndexer(inputCol="domain_id", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features"),
-            NaiveBayes(smoothing=0.01),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS),
+            NaiveBayes(smoothing=1e-3),
         ]
     ).fit(training)
-    domains, vocabulary, classifier = model.stages
+    domains, hasher, classifier = model.stages
     to_domain = IndexToString(inputCol="prediction", outputCol="predicted_domain", labels=domains.labels)
-    predicted = to_domain.transform(classifier.transform(vocabulary.transform(others)))
+    predicted = to_domain.transform(classifier.transform(hasher.transform(others)))
     return predicted.select("product_id", "domain_id", "predicted_domain")
 
 

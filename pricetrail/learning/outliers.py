@@ -12,6 +12,8 @@ DETAILS = ("condition",)
 _NEARBY_DAYS = 7
 # With fewer offers on a day, each is too much a part of the median to tell anything about the spread.
 _MIN_PEERS = 3
+# With fewer offers in a condition, its deciles could be the outliers themselves.
+_MIN_OFFERS = 20
 # The smallest spread of log prices that is believed, and the one assumed where nothing could be learnt.
 _MIN_SPREAD, _DEFAULT_SPREAD = 0.05, 0.15
 # The distance between the 10th and the 90th percentile of a normal curve, in standard deviations.
@@ -32,9 +34,11 @@ def off_market(days: DataFrame, threshold: float = 8.0) -> DataFrame:
         gaps.where(f"peers >= {_MIN_PEERS} and in_main_currency")
         .groupBy("wear")
         .agg(
+            F.count("*").alias("offers"),
             deciles[1].alias("usual_gap"),
             F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_MIN_SPREAD)).alias("spread"),
         )
+        .where(f"offers >= {_MIN_OFFERS}")
     )
     return (
         gaps.join(F.broadcast(usual), "wear", "left")

@@ -28,7 +28,8 @@ def profiles(days: DataFrame) -> DataFrame:
 def segment(sellers: DataFrame, count: int = 4, starts: int = 2) -> DataFrame:
     """Add a ``segment`` to :func:`profiles` by k-means, keeping the tightest result of several ``starts``."""
     sellers = materialize(sellers)
-    if sellers.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if len(sellers.drop("seller_id").distinct().take(2)) < 2:
         return sellers.withColumn("segment", F.lit(0))
     points = sellers.withColumn("features", _standardized(sellers, ["ln(listing_days)", *_SHARES]))
     fits = (KMeans(k=count, seed=seed, tol=0.01, predictionCol="segment").fit(points) for seed in range(starts))

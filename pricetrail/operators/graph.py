@@ -1,11 +1,16 @@
 """Graph algorithms on edge tables with the columns ``src`` and ``dst``."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.skew import skew_join
 from pricetrail.workspace import stage
 
+# Lineage is cut after this many steps of a walk, which bounds both the plan and the work that a lost executor costs.
+_STEPS_PER_PLAN = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that has an edge to another node. It is named after any one member.
@@ -32,25 +37,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of each ``node`` after a fixed number of steps along edges with a ``weight``.
+    """The ``score`` of each ``node`` after exactly ``iterations`` steps along edges with a ``weight``.
 
-    Nodes without outgoing edges give to everyone alike, as the damping does. Scores sum to 1, so that even
-    share is simply whatever didn't travel along an edge; only what did travel is kept between steps.
+    Each step hands every node an even share, from the damping and from nodes without outgoing edges, and then
+    that share travels along the edges for the remaining steps. So the cluster follows a share of 1 once, and
+    the real shares, which make the scores sum to 1, are multiplied in at the end. No step waits for a total.
     """
-    node_count = max(nodes.count(), 1)
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    fractions = (damping * F.col("weight") / F.col("total")).alias("fraction")
-    links = stage(skew_join(edges, totals, ["src"]).select("src", "dst", fractions))
-
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    even_share = 1 / node_count
-    for _ in range(iterations):
-        sent = (F.zeroifnull("received") + even_share) * F.col("fraction")
-        senders = skew_join(links, received.withColumnRenamed("node", "src"), ["src"], "left")
-        received = stage(senders.groupBy(F.col("dst").alias("node")).agg(F.sum(sent).alias("received")))
-        even_share = (1 - received.agg(F.zeroifnull(F.sum("received"))).first()[0]) / node_count
-    scores = nodes.join(received, "node", "left")
-    return scores.select("node", (F.zeroifnull("received") + even_share).alias("score"))
+    fraction = (damping * F.col("weight") / F.col("total")).alias("fraction")
+    links = stage(skew_join(edges, totals, ["src"]).select(F.col("src").alias("node"), "dst", fraction))
+
+    walked = nodes.selectExpr("node", "0 as step", "1d as mass")
+    stored, pending = [walked], []
+    for step in range(1, iterations + 1):
+        arriving = skew_join(links, walked, ["node"]).groupBy("dst").agg(F.expr("sum(mass * fraction) as mass"))
+        walked = arriving.selectExpr("dst as node", f"{step} as step", "mass")
+        pending.append(walked)
+        if len(pending) == _STEPS_PER_PLAN or step == iterations:
+            stored.append(stage(reduce(DataFrame.union, pending)))
+            walked, pending = stored[-1].where(f"step = {step}"), []
+    walks = reduce(DataFrame.union, stored)
+
+    masses = dict(walks.groupBy("step").sum("mass").collect())
+    newest_first = []
+    for _ in range(iterations + 1):
+        travelling = sum(share * masses.get(age, 0) for age, share in enumerate(newest_first, start=1))
+        newest_first.insert(0, (1 - travelling) / masses.get(0, 1))
+    return walks.groupBy("node").agg(F.sum(F.col("mass") * F.lit(newest_first)[F.col("step")]).alias("score"))
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:

@@ -80,12 +80,13 @@ def overlapping_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.explode(F.sequence(_bucket(F.col("first_start")), _bucket(last_reached))).alias("_bucket"),
         )
     )
-    starts = versions.select(
-        *keys, F.col("version_n").alias("version_b"), "valid_from", _bucket(F.col("valid_from")).alias("_bucket")
-    )
+    # Repeated rows are matched as one, so that a row's copies never meet each other, and are restored after.
+    starts = versions.selectExpr(*keys, "version_n as version_b", "valid_from")
+    distinct_starts = starts.distinct().withColumn("_bucket", _bucket(F.col("valid_from")))
     return (
-        suspects.join(starts, [*keys, "_bucket"])
+        suspects.join(distinct_starts, [*keys, "_bucket"])
         .where("version_a < version_b and (valid_to is null or valid_to > valid_from)")
+        .join(starts, starts.columns)
         .select(*keys, "version_a", "version_b")
     )
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pricetrail.operators.skew import skew_join
 from pricetrail.workspace import materialize
 
-# Up to this size a set is filed under triples of words; larger ones would have too many triples.
-_MAX_SIZE_FOR_TRIPLES = 40
+# Sets that share up to this many words are found by triples of words; larger ones would have too many triples.
+_MAX_OVERLAP_FOR_TRIPLES = 40
 # Rows with the same set are paired in tiles of about this many, each pair of tiles wherever it falls.
 _TILE_ROWS = 1000
 
@@ -48,10 +48,9 @@ def similar_pairs(df: DataFrame, key: str, words: str, threshold: float) -> Data
 def _candidates(sets: DataFrame, limit: Fraction) -> DataFrame:
     """Pairs of different sets, among them all that are similar enough.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik; Wang, Li and Feng). A set of ``n`` words can have
-    at most ``slack = n - ceil(limit * n)`` words that its partner lacks. With the words ordered from rare to
-    common, the two therefore share ``k`` of their first ``slack + k``. Sets meet only under such a signature:
-    three rare words where possible, one where a set is too small or too large for that.
+    This is prefix filtering (Xiao, Wang, Lin and Yu; Wang, Li and Feng). In a similar pair, only a small part of
+    either set can be missing from the other: ``1 - limit`` of the larger, and less still of the smaller. With
+    words ordered from rare to common, the first words that the two share thus lie near the front of both.
     """
     occurrences = sets.withColumn("word", F.explode("words"))
     frequencies = occurrences.groupBy("word").agg(F.count("*").alias("frequency"))
@@ -59,21 +58,29 @@ def _candidates(sets: DataFrame, limit: Fraction) -> DataFrame:
         skew_join(occurrences, frequencies, ["word"])
         .groupBy("words", "tiles")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"].alias("rarest"))
-        .withColumn("n", F.size("words"))
-        .withColumn("slack", F.expr(f"int(n * {limit.denominator - limit.numerator} div {limit.denominator})"))
     )
-    # Two sets agree on the kind of signature through their overlap, which lies between n - slack and n.
-    triples = f"""if(n >= 3 and n - slack <= {_MAX_SIZE_FOR_TRIPLES},
-        flatten(transform(sequence(2, least(slack + 2, n - 1)), k ->
-            flatten(transform(sequence(1, k - 1), j ->
-                transform(sequence(0, j - 1), i -> xxhash64(rarest[i], rarest[j], rarest[k])))))), array())"""
-    singles = f"""if(n - slack < 3 or n > {_MAX_SIZE_FOR_TRIPLES},
-        transform(slice(rarest, 1, slack + 1), word -> xxhash64(word)), array())"""
-    filed = ordered.selectExpr(f"explode(concat({triples}, {singles})) as signature", "words", "tiles")
+    smaller = _signatures(ordered, (1 - limit) / (1 + limit)).toDF("signature", "words_a", "tiles_a")
+    larger = _signatures(ordered, 1 - limit).toDF("signature", "words_b", "tiles_b")
     return (
-        filed.toDF("signature", "words_a", "tiles_a")
-        .join(filed.toDF("signature", "words_b", "tiles_b"), "signature")
-        .where("words_a < words_b")
+        smaller.join(larger, "signature")
+        .where("size(words_a) < size(words_b) or size(words_a) = size(words_b) and words_a < words_b")
         .drop("signature")
         .distinct()
     )
+
+
+def _signatures(ordered: DataFrame, unshared: Fraction) -> DataFrame:
+    """Each set under every triple that may be the first three words it shares, if ``unshared`` of it may differ.
+
+    An overlap that is too small or too large for triples is found by its first word alone. It lies between
+    ``n - slack`` and ``n`` words for both sets of a pair, so both file under the same kind.
+    """
+    triples = f"""if(n >= 3 and n - slack <= {_MAX_OVERLAP_FOR_TRIPLES},
+        flatten(transform(sequence(2, least(slack + 2, n - 1)), k ->
+            flatten(transform(sequence(1, k - 1), j ->
+                transform(sequence(0, j - 1), i -> xxhash64(rarest[i], rarest[j], rarest[k])))))), array())"""
+    singles = f"""if(n - slack < 3 or n > {_MAX_OVERLAP_FOR_TRIPLES},
+        transform(slice(rarest, 1, slack + 1), word -> xxhash64(word)), array())"""
+    return ordered.selectExpr(
+        "*", "size(words) as n", f"int(size(words) * {unshared.numerator}L div {unshared.denominator}) as slack"
+    ).selectExpr(f"explode(concat({triples}, {singles})) as signature", "words", "tiles")

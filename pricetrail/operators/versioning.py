@@ -5,41 +5,38 @@ A version is valid in ``[valid_from, valid_to)``; a null ``valid_to`` means that
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.skew import skew_join
 
 
 def number_islands(
-    df: DataFrame, keys: Sequence[str], order: str, constant: Sequence[Column | str], name: str
+    df: DataFrame, keys: Sequence[str], order: str, constant: Sequence[str], name: str, expects: str | None = None
 ) -> DataFrame:
-    """Number each key's stretches of consecutive rows over which ``constant`` doesn't change.
+    """Number each key's stretches of consecutive rows with equal ``constant`` columns; null equals null.
 
-    Also adds ``starts_island``, true on a stretch's first row. Null equals null.
+    If column ``expects`` is given, a stretch also ends at a row unless the next one has that value of ``order``.
     """
-    in_order = Window.partitionBy(*keys).orderBy(order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        df.withColumn("_state", F.struct(*constant))
-        .withColumn("starts_island", ~F.lag("_state").over(in_order).eqNullSafe(F.col("_state")))
-        .drop("_state")
-        .withColumn(name, F.count_if("starts_island").over(so_far))
-    )
+    in_order = f"partition by {', '.join(keys)} order by {order}"
+    links = [(column, column) for column in constant] + ([(expects, order)] if expects else [])
+    continues = " and ".join(f"lag({before}) over ({in_order}) <=> {now}" for before, now in links)
+    flagged = df.withColumn("_starts", F.expr(f"lag({order}) over ({in_order}) is null or not ({continues})"))
+    number = F.expr(f"count_if(_starts) over ({in_order} rows unbounded preceding)")
+    return flagged.withColumn(name, number).drop("_starts")
 
 
-def with_observed_days(df: DataFrame, group: Sequence[str], day: str, wide_groups: bool = False) -> DataFrame:
-    """Add ``day_n``, which counts the days on which the row's group has rows, and the ``next_day`` of those.
+def with_next_day(df: DataFrame, group: Sequence[str], day: str, wide_groups: bool = False) -> DataFrame:
+    """Add ``next_day``, the next date on which the row's group has any row.
 
-    By default one task sorts a group's rows, which needs no join. With ``wide_groups`` only the distinct
-    days are sorted and then joined back, so a group may be of any size.
+    By default one task sorts a group's rows, which needs no join. With ``wide_groups`` only the distinct days
+    are sorted and then joined back, so a group may be of any size.
     """
-    in_group = Window.partitionBy(*group)
     if wide_groups:
-        calendar = with_observed_days(df.select(*group, day).distinct(), group, day)
-        return skew_join(df, calendar, [*group, day])
-    numbered = df.withColumn("day_n", F.dense_rank().over(in_group.orderBy(day)))
-    return numbered.withColumn("next_day", F.min(day).over(in_group.orderBy("day_n").rangeBetween(1, 1)))
+        return skew_join(df, with_next_day(df.select(*group, day).distinct(), group, day), [*group, day])
+    # Going backwards makes this a running minimum; a frame that looks ahead would be rescanned for every row.
+    later = f"partition by {', '.join(group)} order by {day} desc range between unbounded preceding and 1 preceding"
+    return df.withColumn("next_day", F.expr(f"min({day}) over ({later})"))
 
 
 def build_versions(
@@ -60,22 +57,17 @@ def build_versions(
     later be continued. Without ``wide_groups`` all of this takes one shuffle, by group.
     """
     keys = [*group, *entity]
-    sightings = F.row_number().over(Window.partitionBy(*keys).orderBy(day))
-    observed = with_observed_days(snapshots.select(*keys, day, *tracked, *carried), group, day, wide_groups)
-    # The number of days an entity has missed so far moves exactly when it comes back from an absence.
-    observed = observed.withColumn("_days_missed", F.col("day_n") - sightings)
-    return (
-        number_islands(observed, keys, day, [*tracked, "_days_missed"], "version_n")
-        .groupBy(*keys, "version_n", *tracked)
-        .agg(
-            F.min(day).alias("valid_from"),
-            F.max_by("next_day", day).alias("valid_to"),
-            F.max(day).alias("last_seen_date"),
-            F.count("*").alias("days_observed"),
-            *(F.min_by(name, day).alias(name) for name in carried),
-            *([F.collect_list(day).alias("observed_on")] if keep_days else []),
-        )
-    )
+    summary = [
+        f"min({day}) as valid_from",
+        f"max_by(next_day, {day}) as valid_to",
+        f"max({day}) as last_seen_date",
+        "count(*) as days_observed",
+        *(f"min_by({name}, {day}) as {name}" for name in carried),
+        *([f"collect_list({day}) as observed_on"] if keep_days else []),
+    ]
+    observed = with_next_day(snapshots, group, day, wide_groups)
+    numbered = number_islands(observed, keys, day, tracked, "version_n", expects="next_day")
+    return numbered.groupBy(*keys, "version_n", *tracked).agg(*map(F.expr, summary))
 
 
 def valid_on(day: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.parsing import as_integer, parse_json
+from pricetrail.functions.parsing import parse_json
 from pricetrail.functions.text import non_empty
 from pricetrail.operators.picking import latest_per_key
 from pricetrail.operators.skew import skew_join
@@ -58,14 +58,14 @@ def search_hits(responses: DataFrame) -> DataFrame:
         .select(
             F.col("q").alias("query_text"),
             non_empty("domain_id").alias("asked_domain"),
-            as_integer(F.col("offset")).alias("offset"),
+            F.col("offset").try_cast("bigint").alias("offset"),
             *RESPONSE_ORDER,
             "payload",
         )
         .where(F.col("offset").between(0, LAST_OFFSET))
     )
     hits = F.posexplode(payloads.results("payload", payloads.SEARCH_HIT)).alias("position", "hit")
-    model = payloads.attribute(F.col("hit.attributes"), "MODEL", last=True)
+    model = F.expr(payloads.attribute("hit", "MODEL", last=True))
     return (
         latest_per_key(pages, [*_SEARCH, "offset"], RESPONSE_ORDER)
         .select(*_SEARCH, "offset", hits)

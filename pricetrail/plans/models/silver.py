@@ -7,7 +7,7 @@ payload, however often the product was asked for. That bounds every window by pr
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.parsing import parse_json
@@ -42,7 +42,7 @@ NO_LISTINGS = "no_listings"
 
 def price_responses(responses: DataFrame) -> DataFrame:
     """The answers, of any status, to a request for one product's listings."""
-    return responses.where((F.col("endpoint") == payloads.ITEMS_ENDPOINT) & F.col("product_id").isNotNull())
+    return responses.where(f"endpoint = '{payloads.ITEMS_ENDPOINT}' and product_id is not null")
 
 
 def winning_responses(responses: DataFrame) -> DataFrame:
@@ -58,16 +58,19 @@ def listing_elements(
     A response without elements still gives one row, whose ``element_no`` is null.
     """
     columns = [name for name in payloads.LISTING_FIELDS if name in ESSENTIALS or name in details]
-    elements = F.when(F.col("status") == payloads.OK, payloads.listings("payload", columns))
-    element = F.col("element")
-    return responses.select("*", F.posexplode_outer(elements).alias("position", "element")).select(
-        *PRODUCT_DAY,
-        *(payloads.LISTING_FIELDS[name].read(element).alias(name) for name in columns),
-        "run_id",
-        "fetched_at",
-        F.col("id").alias("response_id"),
-        (F.col("position") + 1).alias("element_no"),
-        *keep,
+    elements = F.when(F.expr(f"status = {payloads.OK}"), payloads.listings("payload", columns))
+    return (
+        responses.withColumn("elements", elements)
+        .selectExpr("*", "posexplode_outer(elements) as (position, element)")
+        .selectExpr(
+            *PRODUCT_DAY,
+            *(f"{payloads.LISTING_FIELDS[name].typed('element')} as {name}" for name in columns),
+            "run_id",
+            "fetched_at",
+            "id as response_id",
+            "position + 1 as element_no",
+            *keep,
+        )
     )
 
 
@@ -92,9 +95,8 @@ def screened_elements(responses: DataFrame, details: Sequence[str] = DETAILS) ->
     plan's only shuffle.
     """
     elements = listing_elements(winning_responses(responses), details).withColumn("reason", element_defect())
-    copies = Window.partitionBy(*PRODUCT_DAY, "item_id", "reason").orderBy("element_no")
-    repeated = F.when(F.row_number().over(copies) > 1, "repeated_item")
-    return elements.withColumn("reason", F.coalesce("reason", repeated))
+    copy_no = "row_number() over (partition by item_id, product_id, snapshot_date, reason order by element_no)"
+    return elements.withColumn("reason", F.expr(f"coalesce(reason, if({copy_no} > 1, 'repeated_item', null))"))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -160,23 +162,19 @@ def version_columns() -> list[Column | str]:
 def catalogue_details(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest successful detail response per ``keys``, typed. Unlike with prices, a 404 erases nothing."""
     found = responses.where(
-        (F.col("endpoint") == payloads.DETAIL_ENDPOINT)
-        & (F.col("status") == payloads.OK)
-        & F.col("product_id").isNotNull()
+        f"endpoint = '{payloads.DETAIL_ENDPOINT}' and status = {payloads.OK} and product_id is not null"
     )
-    detail = F.inline(F.array(parse_json("payload", payloads.DETAIL)))
-    attributes = F.col("attributes")
     return (
         latest_per_key(found, keys, RESPONSE_ORDER)
-        .select(*keys, "fetched_at", detail)
-        .select(
+        .withColumn("detail", parse_json("payload", payloads.DETAIL))
+        .selectExpr(
             *keys,
-            "name",
-            "domain_id",
-            "family_name",
-            F.col("status").alias("catalog_status"),
-            *(payloads.attribute(attributes, name).alias(name.lower()) for name in CATALOGUE_ATTRIBUTES),
-            F.col("fetched_at").alias("detail_fetched_at"),
+            "detail.name",
+            "detail.domain_id",
+            "detail.family_name",
+            "detail.status as catalog_status",
+            *(f"{payloads.attribute('detail', name)} as {name.lower()}" for name in CATALOGUE_ATTRIBUTES),
+            "fetched_at as detail_fetched_at",
         )
     )
 

@@ -1,13 +1,13 @@
 """What is wrong with, or new in, the raw listings, before silver sets anything aside."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.operators import checks
 from pricetrail.plans.models import silver
 from pricetrail.sources import payloads
 
-_TYPED_FIELDS = {name: field for name, field in payloads.LISTING_FIELDS.items() if field.convert}
+_TYPED_FIELDS = {name: field for name, field in payloads.LISTING_FIELDS.items() if field.typing}
 _BARE_NUMBER = rf'("(?:{"|".join(_TYPED_FIELDS)})"\s*:\s*)(-?\d[\d.eE+-]*)'
 
 
@@ -44,21 +44,27 @@ def listing_violations(responses: DataFrame) -> DataFrame:
 
 def parse_errors(responses: DataFrame) -> DataFrame:
     """Values that are present but can't be read as their type, and answers without a results array."""
-    flawed = F.exists(payloads.listings("payload", _TYPED_FIELDS), lambda item: F.coalesce(*_errors(item)).isNotNull())
+    unreadable = {
+        name: f"{field.raw('element')} is not null and {field.typed('element')} is null"
+        for name, field in _TYPED_FIELDS.items()
+    }
+    findings = [f"'{name}', {field.raw('element')}, {unreadable[name]}" for name, field in _TYPED_FIELDS.items()]
+    findings.append("'results', null, elements is null")
     # The parser respells bare numbers, so the few flawed payloads are read again with them in quotes.
-    as_written = payloads.listings(F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"'), _TYPED_FIELDS)
-    no_results = F.when(F.col("missing"), _error("results", F.lit(None).cast("string")))
+    as_written = F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"')
     return (
         _answered(responses)
-        .where(F.coalesce(flawed, F.lit(True)))
-        .select("id", as_written.alias("elements"))
-        .select("id", F.isnull("elements").alias("missing"), F.posexplode_outer("elements").alias("position", "element"))
-        .select(
-            F.col("id").alias("response_id"),
-            F.zeroifnull(F.col("position") + 1).alias("element_no"),
-            F.inline(F.array(no_results, *_errors(F.col("element")))),
+        .withColumn("elements", payloads.listings("payload", _TYPED_FIELDS))
+        .where(f"exists(elements, element -> {' or '.join(unreadable.values())}) is not false")
+        .select("id", payloads.listings(as_written, _TYPED_FIELDS).alias("elements"))
+        .selectExpr("*", "posexplode_outer(elements) as (position, element)")
+        .selectExpr(
+            "id as response_id",
+            "coalesce(position + 1, 0) as element_no",
+            f"stack({len(findings)}, {', '.join(findings)}) as (field, raw_value, found)",
         )
-        .where("field is not null")
+        .where("found")
+        .drop("found")
     )
 
 
@@ -87,15 +93,3 @@ def field_profile(responses: DataFrame) -> DataFrame:
 
 def _answered(responses: DataFrame) -> DataFrame:
     return responses.where((F.col("endpoint") == payloads.ITEMS_ENDPOINT) & (F.col("status") == payloads.OK))
-
-
-def _errors(element: Column) -> list[Column]:
-    """One entry per typed field, null unless its value is unreadable."""
-    return [
-        F.when(field.raw(element).isNotNull() & field.read(element).isNull(), _error(name, field.raw(element)))
-        for name, field in _TYPED_FIELDS.items()
-    ]
-
-
-def _error(field: str, raw_value: Column) -> Column:
-    return F.struct(F.lit(field).alias("field"), raw_value.alias("raw_value"))

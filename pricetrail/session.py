@@ -1,22 +1,43 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for. Results don't depend on any of them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results don't depend on any of these; a session made elsewhere works as well.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Hot keys in joins are left to adaptive execution, also where splitting them costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates more classes than the default cache of 100 holds, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A local disk is cheap to open and list, and a little compressed JSON is much work, so one machine is best
+# served by smaller tasks than the defaults make.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session wherever spark-submit has placed it."""
+    return SparkSession.builder.appName("pricetrail").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("pricetrail").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+    """A session on this machine."""
+    resources = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**LOCAL_SETTINGS, **resources})

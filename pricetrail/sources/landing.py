@@ -75,7 +75,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder. A run's records of one date stay together, in one file."""
+    """Add responses to a landing folder; each partition of ``responses`` gives one file per date."""
     envelope = F.to_json(
         F.struct("run_id", "endpoint", "path", "status", "product_id", "fetched_at"),
         {**_TIME_OPTIONS, "ignoreNullFields": "false"},
@@ -88,8 +88,7 @@ def write_responses(responses: DataFrame, folder: str) -> None:
         _on_one_line("payload"),
         F.lit("}"),
     )
-    together = responses.repartition("snapshot_date", "run_id")
-    together.select("snapshot_date", line).write.mode("append").partitionBy("snapshot_date").text(folder)
+    responses.select("snapshot_date", line).write.mode("append").partitionBy("snapshot_date").text(folder)
 
 
 def read_responses(spark: SparkSession, folder: str, payload_type: str = "variant") -> DataFrame:

@@ -129,7 +129,7 @@ def fetch_listings(products: DataFrame, transport: Transport, policy: FetchPolic
             answers = [_answer(request, connection.ask(request)) for request in some]
             yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
-    path = F.replace(F.lit(ITEMS_ENDPOINT), F.lit("{id}"), F.url_encode("product_id"))
+    path = F.expr(f"replace('{ITEMS_ENDPOINT}', '{{id}}', replace(url_encode(product_id), '+', '%20'))")
     return materialize(products.withColumn("path", path).repartition(policy.connections).mapInArrow(fetch, schema))
 
 

@@ -4,13 +4,14 @@ Scalars are parsed as text and typed afterwards, so that a quoted number reads l
 value costs one field instead of the whole answer.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricetrail.functions.parsing import as_flag, as_integer, as_money, parse_json
+from pricetrail.functions.numbers import MONEY
+from pricetrail.functions.parsing import parse_json
 
 SEARCH_ENDPOINT = "/products/search"
 DETAIL_ENDPOINT = "/products/{id}"
@@ -27,30 +28,35 @@ SEARCH_PARAMS = "struct<q:string,domain_id:string,offset:string>"
 
 
 class Field(NamedTuple):
-    """Where a column lies in a listing, and how its JSON value becomes typed."""
+    """Where a column lies in a listing, and the SQL that types its text, which stands in for ``{}``."""
 
     path: str
-    convert: Callable[[Column], Column] | None = None
+    typing: str | None = None
     json_type: str = "string"
 
-    def raw(self, listing: Column) -> Column:
-        for step in self.path.split("."):
-            listing = listing[step]
-        return listing
+    def raw(self, listing: str) -> str:
+        """SQL for the field as it was parsed from ``listing``."""
+        return f"{listing}.{self.path}"
 
-    def read(self, listing: Column) -> Column:
-        return self.convert(self.raw(listing)) if self.convert else self.raw(listing)
+    def typed(self, listing: str) -> str:
+        """SQL for the field in its own type, null if it can't be read as that."""
+        return (self.typing or "{}").format(self.raw(listing))
 
 
+_AS_INTEGER = "try_cast({} as bigint)"
+_AS_MONEY = f"try_cast({{}} as {MONEY})"
+# A cast would also take 'y', '1' and the like.
+_AS_FLAG = "case {} when 'true' then true when 'false' then false end"
+
 LISTING_FIELDS = {
     "item_id": Field("item_id"),
-    "seller_id": Field("seller_id", as_integer),
-    "price": Field("price", as_money),
-    "original_price": Field("original_price", as_money),
+    "seller_id": Field("seller_id", _AS_INTEGER),
+    "price": Field("price", _AS_MONEY),
+    "original_price": Field("original_price", _AS_MONEY),
     "currency_id": Field("currency_id"),
     "condition": Field("condition"),
     "listing_type_id": Field("listing_type_id"),
-    "free_shipping": Field("shipping.free_shipping", as_flag),
+    "free_shipping": Field("shipping.free_shipping", _AS_FLAG),
     "logistic_type": Field("shipping.logistic_type"),
     "official_store_id": Field("official_store_id"),
     "seller_state": Field("seller_address.state.name"),
@@ -84,10 +90,10 @@ def results_length(payload: Column | str) -> Column:
     return F.array_size(results(payload, "struct<id:string>"))
 
 
-def attribute(attributes: Column, attribute_id: str, last: bool = False) -> Column:
-    """The value of the first, or last, catalogue attribute with this id."""
-    matches = F.filter(attributes, lambda entry: entry["id"] == attribute_id)
-    return F.try_element_at(matches, F.lit(-1 if last else 1))["value_name"]
+def attribute(product: str, attribute_id: str, last: bool = False) -> str:
+    """SQL for the value of a parsed product's first, or last, attribute with this id."""
+    matches = f"filter({product}.attributes, entry -> entry.id = '{attribute_id}')"
+    return f"try_element_at({matches}, {-1 if last else 1}).value_name"
 
 
 def _struct_type(leaves: Sequence[tuple[list[str], str]]) -> str:

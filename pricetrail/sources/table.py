@@ -127,7 +127,7 @@ class Table:
 
 def partitions_of(rows: DataFrame, column: str) -> PartitionFilter:
     """The partitions that ``rows`` fall in. Only their names are collected, one for each folder."""
-    values = {str(row[0]) for row in rows.select(column).distinct().collect()}
+    values = {row[0] for row in rows.select(column).distinct().selectExpr(f"string({column})").collect()}
     return lambda partition: partition[column] in values
 
 
