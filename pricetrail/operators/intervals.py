@@ -27,39 +27,34 @@ def point_in_time_join(points: DataFrame, versions: DataFrame, keys: Sequence[st
 
 
 def coverage(points: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
-    """For each point, which must be unique by key and day, count the versions that cover it.
+    """Each point with the number of ``versions`` that cover it, and whether they all have its ``same_value``.
 
-    ``versions`` counts all of them, ``with_value`` those whose ``value`` isn't null, and ``agreeing`` those
-    with the point's own value. They are running sums of +1 where a version starts and -1 where it ends. Steps
+    ``value`` is an exact number. Versions without one don't take part in the comparison, which is null if
+    none is left. Nothing is joined: every version adds to running sums where it starts and takes that back
+    where it ends. Values all equal the point's just if their sum and their sum of squares both fit. The steps
     are added up per day first, so no window is longer than the calendar, however many versions a key has.
     """
-    steps = F.expr("inline(array(named_struct('day', valid_from, 'step', 1), named_struct('day', valid_to, 'step', -1)))")
-    events = (
+    terms = {
+        "versions": "step",
+        "valued": f"nvl2({value}, step, 0)",
+        "total": f"if(step > 0, {value}, -{value})",
+        "squares": f"if(step > 0, {value}, -{value}) * {value}",
+    }
+    steps = (
         versions.where("valid_to is null or valid_to > valid_from")
-        .select(*keys, value, steps, F.lit(False).alias("asked"))
-        .where("day is not null")
-        .union(points.select(*keys, value, day, F.lit(0), F.lit(True)))
+        .selectExpr(*keys, value, f"stack(2, valid_from, 1, valid_to, -1) as ({day}, step)")
+        .where(f"{day} is not null")
+        .groupBy(*keys, day)
+        .agg(*(F.expr(f"sum({term}) as {name}") for name, term in terms.items()))
     )
-    of_value = Window.partitionBy(*keys, value).orderBy("day")
-    of_key = Window.partitionBy(*keys).orderBy("day")
+    so_far = f"partition by {', '.join(keys)} order by {day}"
+    fits = f"total = valued * {value} and squares = total * {value}"
     return (
-        events.groupBy(*keys, value, "day")
-        .agg(F.sum("step").alias("step"), F.bool_or("asked").alias("asked"))
-        .withColumn("agreeing", F.when(F.col("asked"), F.sum("step").over(of_value)))
-        .groupBy(*keys, "day")
-        .agg(
-            F.sum("step").alias("step"),
-            F.sum(F.nvl2(value, "step", F.lit(0))).alias("valued_step"),
-            F.max("agreeing").alias("agreeing"),
-        )
-        .select(
-            *keys,
-            F.col("day").alias(day),
-            F.sum("step").over(of_key).alias("versions"),
-            F.sum("valued_step").over(of_key).alias("with_value"),
-            "agreeing",
-        )
-        .where("agreeing is not null")
+        points.selectExpr(*keys, day, value, "true as asked")
+        .unionByName(steps, allowMissingColumns=True)
+        .selectExpr(*keys, day, value, "asked", *(f"sum({name}) over ({so_far}) as {name}" for name in terms))
+        .where("asked")
+        .selectExpr(*keys, day, "coalesce(versions, 0) as versions", f"if(valued > 0, {fits}, null) as same_value")
     )
 
 

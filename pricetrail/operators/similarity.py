@@ -20,7 +20,7 @@ def similar_pairs(df: DataFrame, key: str, words: str, threshold: float) -> Data
     Rows with equal sets are compared once, as one set. The pairs among their rows are the result itself, and
     are spread over the cluster even if one set has a large part of all rows.
     """
-    rows = materialize(df.select(key, F.sort_array(words).alias("words")).where("size(words) > 0"))
+    rows = materialize(df.select(key, F.sort_array(words).alias("words"))).where("size(words) > 0")
     sets = materialize(rows.groupBy("words").agg(F.ceil(F.count("*") / _TILE_ROWS).alias("tiles")))
     with_itself = sets.selectExpr("words as words_a", "tiles as tiles_a", "words as words_b", "tiles as tiles_b")
 

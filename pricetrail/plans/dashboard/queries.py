@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.plans.dashboard import changes, market, movers, products
+from pricetrail.plans.models import gold
 from pricetrail.plans.models import queries as models
+from pricetrail.workspace import materialize
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,8 @@ def product_history_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's latest offers, cheapest first."""
-    return products.offers(models.fct_listing_daily(spark, data_dir), models.dim_seller(spark, data_dir))
+    days = materialize(models.listing_days(spark, data_dir, (*gold.LISTING_FACT_DETAILS, *gold.SELLER_DETAILS)))
+    return products.offers(gold.listing_facts(days), gold.seller_dimension(days))
 
 
 def listing_table(spark: SparkSession, data_dir: str) -> DataFrame:

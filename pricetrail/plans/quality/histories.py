@@ -14,15 +14,14 @@ TIMELY_HOURS = 24
 
 def uncovered_days(days: DataFrame, versions: DataFrame) -> DataFrame:
     """Listing days that don't lie in exactly one version, or whose version has another price."""
-    same_price = F.when(F.col("with_value") > 0, F.col("agreeing") == F.col("with_value"))
     return (
         intervals.coverage(days, versions, silver.LISTING, "snapshot_date", "price")
+        .where("versions != 1 or not same_value")
         .select(
             composite_key(*silver.PRODUCT_DAY, "item_id").alias("listing_day_id"),
             "versions",
-            same_price.alias("same_price"),
+            F.col("same_value").alias("same_price"),
         )
-        .where("versions != 1 or not same_price")
     )
 
 

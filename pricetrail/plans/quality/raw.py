@@ -69,25 +69,29 @@ def parse_errors(responses: DataFrame) -> DataFrame:
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
-    """Which keys listings have, with which JSON types and since when. No key is known in advance."""
+    """Which keys listings have, with which JSON types and since when. No key is known in advance.
+
+    Values are parsed as text, where ``"5"`` and ``5`` would look alike. A space is therefore put after every
+    quote, which leaves the JSON valid and makes every string, and nothing else, begin with a space.
+    """
+    spaced = F.replace("payload", F.lit('"'), F.lit('" '))
     json_type = F.expr(
         """case left(value, 1)
-            when '"' then 'string' when '{' then 'object' when '[' then 'array'
-            when 't' then 'boolean' when 'f' then 'boolean' when 'n' then 'null'
-            else nvl2(value, 'number', 'null')
+            when ' ' then 'string' when '{' then 'object' when '[' then 'array'
+            when 't' then 'boolean' when 'f' then 'boolean' else nvl2(value, 'number', 'null')
         end"""
     )
     return (
         _answered(responses)
-        .select("snapshot_date", F.explode(payloads.results("payload", "map<string,variant>")).alias("listing"))
+        .select("snapshot_date", F.explode(payloads.results(spaced, "map<string,string>")).alias("listing"))
         .select("snapshot_date", F.explode("listing").alias("field", "value"))
-        .withColumn("value", F.to_json("value"))
         .groupBy("field", json_type.alias("json_type"))
         .agg(
             F.count("*").alias("occurrences"),
             F.min("snapshot_date").alias("first_date"),
             F.max("snapshot_date").alias("last_date"),
         )
+        .withColumn("field", F.replace(F.substr("field", F.lit(2)), F.lit('" '), F.lit('"')))
     )
 
 

@@ -11,7 +11,6 @@ from pricetrail.operators.picking import first_per_key
 from pricetrail.plans.models import silver
 from pricetrail.sources.table import Table, starting_at
 from pricetrail.stores.listings import ListingStore
-from pricetrail.workspace import stage
 
 
 class Follower(Protocol):
@@ -30,15 +29,12 @@ def merge_responses(responses: DataFrame, listings: ListingStore, followers: Seq
     What followers redo depends on the batch alone, not on what it changed in silver. A batch that is run
     again after a stop between the two commits therefore still reaches them.
     """
-    listings.merge(responses)
+    touched = listings.merge(responses)
+    products = touched.select("product_id").distinct()
     for follower in followers:
         if not follower.table.exists():
             follower.rebuild(listings.read())
-            continue
-        asked = silver.price_responses(responses)
-        touched = stage(asked.groupBy("product_id").agg(F.min("snapshot_date").alias("since")))
-        if since := touched.agg(F.min("since")).first()[0]:
-            products = touched.select("product_id")
+        elif since := touched.agg(F.min("snapshot_date")).first()[0]:
             follower.redo(products, since, listings.read(since).join(products, "product_id", "left_semi"))
 
 

@@ -59,19 +59,21 @@ class ListingStore:
         recent = self._rows(responses.where(F.col("snapshot_date") >= cutoff))
         self.table.replace_partitions(recent, starting_at("snapshot_date", cutoff), mark)
 
-    def merge(self, responses: DataFrame) -> None:
-        """Take in responses of any age: each replaces its product day if it is newer than what that stands on."""
+    def merge(self, responses: DataFrame) -> DataFrame:
+        """Take in responses of any age: each replaces its product day if it is newer than what that stands on.
+
+        Returns the product days that ``responses`` are about, whether or not they changed anything.
+        """
         version = self.table.version()
         if not version.number:
             self.rebuild(responses)
-            return
+            return silver.price_responses(responses).select(*silver.PRODUCT_DAY)
         incoming = materialize(self._rows(responses))
         touched = partitions_of(incoming, "snapshot_date")
-        both = self.table.read(touched).withColumn("incoming", F.lit(False))
-        both = both.unionByName(incoming.withColumn("incoming", F.lit(True)))
-        newest_first = [F.desc("fetched_at"), F.desc("response_id"), "incoming"]
-        standing = leading_rows(both, silver.PRODUCT_DAY, newest_first)
+        both = self.table.read(touched).selectExpr("*", "false as incoming").union(incoming.selectExpr("*", "true"))
+        standing = leading_rows(both, silver.PRODUCT_DAY, [F.desc("fetched_at"), F.desc("response_id"), "incoming"])
         self.table.replace_partitions(standing.drop("incoming"), touched, version.mark)
+        return incoming.select(*silver.PRODUCT_DAY)
 
     def _rows(self, responses: DataFrame) -> DataFrame:
         screened = silver.screened_elements(responses, self._details)

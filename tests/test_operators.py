@@ -126,17 +126,28 @@ def test_overlapping_versions(spark, tangled_versions):
     assert rows(intervals.overlapping_versions(frame(spark, VERSIONS, tangled_versions), ["key"])) == sorted(expected)
 
 
-def test_point_in_time_join_and_coverage(spark, tangled_versions):
+def test_point_in_time_join(spark, tangled_versions):
     asked = [(key, day(number), 1) for key in "abz" for number in [*range(-5, 260, 3), 9000]]
     points, versions = frame(spark, "key string, d date, price int", asked), frame(spark, VERSIONS, tangled_versions)
     covering = {(key, date): [v for v in tangled_versions if covers(v, key, date)] for key, date, _ in asked}
 
     joined = intervals.point_in_time_join(points.drop("price"), versions, ["key"], "d")
     assert rows(joined, "key", "d", "version_n") == sorted((*point, v[1]) for point, found in covering.items() for v in found)
-    assert rows(intervals.coverage(points, versions, ["key"], "d", "price")) == [
-        (*point, len(found), sum(v[2] is not None for v in found), sum(v[2] == 1 for v in found))
-        for point, found in covering.items()
-    ]
+
+
+def test_coverage(spark, tangled_versions):
+    # Prices of 0 and 2 have the mean of the price asked about, but aren't equal to it.
+    layered = [(0, 1, 20), (2, 1, 20), (1, 10, 50), (1, 30, 50), (None, 40, 70)]
+    tangled_versions += [("m", n, price, day(start), day(end)) for n, (price, start, end) in enumerate(layered)]
+    asked = [(key, day(number), 1) for key in "abmz" for number in [*range(-5, 260, 3), 9000]]
+    expected = []
+    for key, date, price in asked:
+        found = [version[2] for version in tangled_versions if covers(version, key, date)]
+        priced = set(found) - {None}
+        expected.append((key, date, len(found), priced == {price} if priced else None))
+
+    points, versions = frame(spark, "key string, d date, price int", asked), frame(spark, VERSIONS, tangled_versions)
+    assert rows(intervals.coverage(points, versions, ["key"], "d", "price")) == expected
 
 
 def test_take_in_turn(spark, rng):
