@@ -15,7 +15,7 @@ from pricetrail.operators import checks
 from pricetrail.plans.discovery.queries import discover_products
 from pricetrail.plans.quality import suites
 from pricetrail.session import build_session
-from pricetrail.sources import landing
+from pricetrail.sources import landing, watchlist_files
 from pricetrail.sources.inputs import read_input
 from pricetrail.sources.marketplace import FetchPolicy, HttpTransport
 from pricetrail.stores.lake import Lake
@@ -50,6 +50,15 @@ def run_adopt(options: Options) -> bool:
     return True
 
 
+def run_watchlists(options: Options) -> bool:
+    """Turn a folder of TOML watchlists into input tables, which must not exist yet."""
+    broken = discovery.import_watchlists(watchlist_files.read_files(build_session(), options.files), options.data)
+    if broken.isEmpty():
+        return True
+    broken.show(truncate=False)
+    return False
+
+
 def run_discover(options: Options) -> bool:
     """Renew the tracked list if a watchlist is due."""
     lake = _lake(options)
@@ -115,6 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--lake": {"required": True, "help": "root folder of the stored tables"},
         "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
         "--landing": {"help": "folder or glob of JSON Lines files, by default the lake's own"},
+        "--files": {"required": True, "help": "folder of TOML watchlists"},
         "--force": {"action": "store_true", "help": "discover even if nothing is due"},
         "--strict": {"action": "store_true", "help": "a failed test skips dependent models and fails the command"},
         "--models": {"nargs": "+", "choices": list(MODELS), "default": list(MODELS), "metavar": "MODEL"},
@@ -128,6 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
         run_list: [],
         run_query: ["name", "--data", "--out"],
         run_adopt: ["--lake", "--data"],
+        run_watchlists: ["--files", "--data"],
         run_discover: ["--lake", "--data", "--force"],
         run_fetch: ["--lake", "--url", "--token-file", "--rate", "--connections", "--trigger"],
         run_load: ["--lake", "--landing", "--trigger"],

@@ -1,11 +1,27 @@
-"""The weekly job that renews the list of tracked products."""
+"""Taking in edited watchlists, and the weekly job that renews the list of tracked products."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
 from pricetrail.plans.discovery import tracking
+from pricetrail.sources import watchlist_files
 from pricetrail.sources.table import Table
+from pricetrail.workspace import materialize
+
+
+def import_watchlists(files: DataFrame, data_dir: str) -> DataFrame:
+    """Write the three watchlist input tables from TOML files, which take turns in the order of their names.
+
+    Returns the broken files. If there is one, nothing is written: its products would silently go untracked.
+    """
+    parsed = materialize(watchlist_files.parse_bodies(files))
+    broken = parsed.where("error is not null").select("file_name", "error")
+    if broken.isEmpty():
+        watchlist_files.search_entries(parsed, "file_name").write.parquet(f"{data_dir}/watchlist_searches.parquet")
+        watchlist_files.pin_entries(parsed, "file_name").write.parquet(f"{data_dir}/watchlist_pins.parquet")
+        parsed.select("watchlist_id", "body").write.parquet(f"{data_dir}/watchlists.parquet")
+    return broken
 
 
 def refresh_tracked(

@@ -18,7 +18,8 @@ with recursive loads as (
 ), updates as (
     select load_no, dated as stored from dates where load_no = 0
     union all
-    select dates.load_no, [old for old in stored if old.day < cutoff] || [new for new in dated if (new.day < cutoff) is not true]
+    select dates.load_no,
+           [old for old in stored if old.day < cutoff] || [new for new in dated if (new.day < cutoff) is not true]
     from (select *, list_max(stored).day - 3 as cutoff from updates) previous
     join dates on dates.load_no = previous.load_no + 1
 )

@@ -17,5 +17,6 @@ from (
     union all
     select 'fct_price_changes', 'gold', count(*), count(distinct product_id), sum(change_amount) from fct_price_changes
     union all
-    select 'mart_weekly_movers', 'gold', count(*), count(distinct product_id), sum(change_amount) from mart_weekly_movers
+    select 'mart_weekly_movers', 'gold', count(*), count(distinct product_id), sum(change_amount)
+    from mart_weekly_movers
 ) measured(model, layer, row_count, products, amount)

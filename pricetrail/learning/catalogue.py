@@ -29,7 +29,8 @@ def held_out() -> Column:
 
 def predict_domains(products: DataFrame) -> DataFrame:
     """Naive Bayes on the words of the name, for the held-out products and those without a domain."""
-    named = materialize(products.where("name is not null").select("product_id", "domain_id", words("name").alias("words")))
+    named = materialize(products.select("product_id", "domain_id", words("name").alias("words")))
+    named = named.where("words is not null")
     known = F.col("domain_id").isNotNull() & ~held_out()
     training, others = named.where(known), named.where(~known)
     if training.isEmpty():

@@ -52,7 +52,7 @@ def off_market(days: DataFrame, threshold: float = 8.0) -> DataFrame:
             "price",
             "price * exp(usual_gap - gap) as expected_price",
             "score",
-            "case when not in_main_currency then 'other_currency' when score < 0 then 'too_low' else 'too_high' end as reason",
+            "if(in_main_currency, if(score < 0, 'too_low', 'too_high'), 'other_currency') as reason",
             "sets_extreme",
         )
     )
@@ -69,7 +69,8 @@ def _gaps_to_market(days: DataFrame) -> DataFrame:
         "in_main_currency",
         F.when(F.col("condition").isin(*CONDITIONS), F.col("condition")).otherwise("other").alias("wear"),
     )
-    nearby = Window.partitionBy("product_id").orderBy(F.unix_date("snapshot_date")).rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
+    by_date = Window.partitionBy("product_id").orderBy(F.unix_date("snapshot_date"))
+    nearby = by_date.rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
     # A product day is one response, so its offers fit in one row again.
     return (
         days.withColumn("in_main_currency", in_dollars == mostly_dollars)
@@ -82,6 +83,7 @@ def _gaps_to_market(days: DataFrame) -> DataFrame:
         )
         .withColumn("level", F.percentile("day_level", 0.5).over(nearby))
         .select(*PRODUCT_DAY, "peers", "level", "extremes", F.inline("offers"))
-        .withColumns({"gap": F.log("price") - F.col("level"), "sets_extreme": F.expr("array_contains(extremes, price)")})
+        .withColumn("gap", F.log("price") - F.col("level"))
+        .withColumn("sets_extreme", F.array_contains("extremes", F.col("price")))
         .drop("level", "extremes")
     )

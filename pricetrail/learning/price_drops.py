@@ -24,7 +24,7 @@ _FEATURES = (
     "condition in ('used', 'refurbished')",
     "last_move > 0",
     "last_move < 0",
-    "ln(1 + days_unchanged)",
+    "ln(1 + datediff(snapshot_date, last_move_date))",
     "price = cheapest",
     "tanh(5 * ln(price / cheapest))",
     "tanh(20 * ln(price / own_mean))",
@@ -50,7 +50,7 @@ def examples(days: DataFrame) -> DataFrame:
             "move",
             F.when(tomorrow, F.lead("price").over(in_order) < F.col("price")).alias("dropped"),
             F.last(F.when(moved, F.col("move")), ignorenulls=True).over(in_order).alias("last_move"),
-            F.datediff("snapshot_date", F.max(F.when(moved, F.col("snapshot_date"))).over(in_order)).alias("days_unchanged"),
+            F.max(F.when(moved, F.col("snapshot_date"))).over(in_order).alias("last_move_date"),
             F.avg(F.col("price").cast("double")).over(in_order).alias("own_mean"),
         )
     )

@@ -39,7 +39,8 @@ def similar_pairs(df: DataFrame, key: str, words: str, threshold: float) -> Data
     # A fixed partition count, because adaptive execution sizes partitions by their input, which is tiny here.
     pairs = pairs.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     for side in "ab":
-        pairs = pairs.join(tiled.toDF(f"words_{side}", f"tile_{side}", f"key_{side}"), [f"words_{side}", f"tile_{side}"])
+        tile = [f"words_{side}", f"tile_{side}"]
+        pairs = pairs.join(tiled.toDF(*tile, f"key_{side}"), tile)
     return pairs.where("words_a != words_b or key_a < key_b").select(
         F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b"), "similarity"
     )

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from pricetrail.plans.discovery import selection, tracking, watchlists
 from pricetrail.plans.models import queries as models
+from pricetrail.sources import watchlist_files
 from pricetrail.sources.inputs import read_input
 from pricetrail.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
+def watchlist_file_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search entries as the watchlists' TOML text states them."""
+    parsed = materialize(watchlist_files.parse_bodies(read_input(spark, data_dir, "watchlists")))
+    return watchlist_files.search_entries(parsed)
+
+
 def parse_product_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue id behind each pasted link or typed id, or why there is none."""
     return watchlists.resolve_pins(read_input(spark, data_dir, "watchlist_pins"))

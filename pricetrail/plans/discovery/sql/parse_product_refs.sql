@@ -8,6 +8,7 @@ select pin_id, watchlist_id,
             when 'link' then regexp_extract(pasted, '/p/([A-Z]{3}[0-9]+)', 1) end as product_id,
        ifnull(group_name, 'favoritos') as search
 from (
-    select *, regexp_replace(coalesce(nullif(url, ''), nullif(product_ref, '')), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') as pasted
+    select *, coalesce(nullif(url, ''), nullif(product_ref, '')) as given,
+           regexp_replace(given, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') as pasted
     from watchlist_pins
 )

@@ -13,7 +13,8 @@ with recursive on_offer as (
     from looked_at semi join on_offer using (product_id)
     group by all
 ), queue as materialized (
-    select row_number() over (order by entry_id) as turn, entry_id, quota, list(product_id order by search_rank) as wanted
+    select row_number() over (order by entry_id) as turn, entry_id, quota,
+           list(product_id order by search_rank) as wanted
     from wishes
     group by entry_id, quota
 ), turns as (

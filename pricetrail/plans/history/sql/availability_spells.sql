@@ -1,6 +1,7 @@
 -- uses: response_results, winning_responses
 with calendar as (
-    select product_id, unnest(generate_series(min(snapshot_date), max(snapshot_date), interval 1 day))::date as snapshot_date
+    select product_id,
+           unnest(generate_series(min(snapshot_date), max(snapshot_date), interval 1 day))::date as snapshot_date
     from winning_responses
     group by product_id
 ), states as (

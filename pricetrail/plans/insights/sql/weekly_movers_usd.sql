@@ -3,7 +3,8 @@ with daily as (
     select product_id, snapshot_date, min(if(currency_id = 'USD', price::double, price / ars_per_usd)) as usd
     from stg_listing_prices
     asof left join (
-        select distinct on (rate_date) * from usd_rates where ars_per_usd > 0 order by published_at desc, ars_per_usd desc
+        select distinct on (rate_date) * from usd_rates where ars_per_usd > 0
+        order by published_at desc, ars_per_usd desc
     ) on snapshot_date >= rate_date
     group by all
     having usd is not null

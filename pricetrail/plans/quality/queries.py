@@ -13,6 +13,11 @@ def dq_listing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.listing_violations(models.responses(spark, data_dir))
 
 
+def quarantined_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw listings that silver leaves out, each with the one reason that decided it."""
+    return silver.rejected(silver.screened_elements(models.responses(spark, data_dir), details=()))
+
+
 def dq_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw values that can't be read as their type."""
     return raw.parse_errors(models.responses(spark, data_dir))

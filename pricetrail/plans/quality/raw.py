@@ -75,6 +75,7 @@ def field_profile(responses: DataFrame) -> DataFrame:
     quote, which leaves the JSON valid and makes every string, and nothing else, begin with a space.
     """
     spaced = F.replace("payload", F.lit('"'), F.lit('" '))
+    listings = payloads.results(spaced, "map<string,string>", key=" results")
     json_type = F.expr(
         """case left(value, 1)
             when ' ' then 'string' when '{' then 'object' when '[' then 'array'
@@ -83,7 +84,7 @@ def field_profile(responses: DataFrame) -> DataFrame:
     )
     return (
         _answered(responses)
-        .select("snapshot_date", F.explode(payloads.results(spaced, "map<string,string>")).alias("listing"))
+        .select("snapshot_date", F.explode(listings).alias("listing"))
         .select("snapshot_date", F.explode("listing").alias("field", "value"))
         .groupBy("field", json_type.alias("json_type"))
         .agg(

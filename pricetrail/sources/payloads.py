@@ -66,16 +66,16 @@ LISTING_FIELDS = {
 }
 
 
-def results(payload: Column | str, element_type: str) -> Column:
-    """The ``results`` array of a payload, null if it has none. An element that is no object is null.
+def results(payload: Column | str, element_type: str, key: str = "results") -> Column:
+    """The array under a payload's ``key``, null if it has none. An element that is no object is null.
 
     The streaming parser is the fast way, but it gives up on an array with such an element. Only the
     payloads it gives up on are read a second time, as a variant.
     """
     array_type = f"array<{element_type}>"
     return F.coalesce(
-        parse_json(payload, f"results {array_type}")["results"],
-        F.try_variant_get(F.try_parse_json(payload), "$.results", array_type),
+        parse_json(payload, f"`{key}` {array_type}")[key],
+        F.try_variant_get(F.try_parse_json(payload), f"$['{key}']", array_type),
     )
 
 

@@ -27,8 +27,9 @@ _OUTCOME = {
     "http": "string",
     "error": "string",
 }
-_LOG = {"run_id": "string", "started_at": "timestamp", "finished_at": "timestamp", **_OUTCOME, "triggered_by": "string"}
-_EVENT = {"event_id": "bigint", "run_id": "string", "kind": "string", "event_at": "timestamp", **_OUTCOME, "triggered_by": "string"}
+_REPORTED = {**_OUTCOME, "triggered_by": "string"}
+_LOG = {"run_id": "string", "started_at": "timestamp", "finished_at": "timestamp", **_REPORTED}
+_EVENT = {"event_id": "bigint", "run_id": "string", "kind": "string", "event_at": "timestamp", **_REPORTED}
 
 
 class RunLog:
@@ -104,8 +105,8 @@ def changed_runs(log: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _conform(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    present = set(df.columns)
-    return df.selectExpr(*(f"cast({name if name in present else 'null'} as {kind}) as {name}" for name, kind in types.items()))
+    sources = {name: name if name in df.columns else "null" for name in types}
+    return df.selectExpr(*(f"cast({sources[name]} as {kind}) as {name}" for name, kind in types.items()))
 
 
 def _with_month(runs: DataFrame) -> DataFrame:

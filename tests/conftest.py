@@ -6,6 +6,8 @@ import pytest
 
 from pricetrail.session import LOCAL_SETTINGS, build_session
 
+JVM_OPTIONS = "spark.driver.extraJavaOptions"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,10 +17,10 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             **LOCAL_SETTINGS,
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Hundreds of tiny jobs never pay back the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            JVM_OPTIONS: f"{LOCAL_SETTINGS[JVM_OPTIONS]} -XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": "4",
             # Neither UTC nor the market's zone, so that a result which leans on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",

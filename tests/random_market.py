@@ -5,7 +5,16 @@ import random
 from tests.builders import at, detail, listing, no_sellers, prices
 
 _PRICES = [100, 100, 100, 100, "100", 99.995, 101.5, 80, 0.01, 999999999999.99, 0, -5, "soon", 1e13, None]
-_NAMES = ["Phone_One 8gb , iphone IPHONE", "phone one 8 GB, iPhone", "ñgb 5gé 2 tb\t\t5g ", "", None, "x" * 32 + " 🙂 long"]
+_NAMES = [
+    "Phone_One 8gb , iphone IPHONE",
+    "phone one 8 GB, iPhone",
+    "ñgb 5gé 2 tb\t\t5g ",
+    "",
+    None,
+    "x" * 32 + " 🙂 long",
+]
+_USUAL_SHIPPING = {"free_shipping": True, "logistic_type": "fulfillment"}
+_SHIPPING = [_USUAL_SHIPPING] * 8 + [{"free_shipping": "false"}, {"free_shipping": "y"}, "none", None]
 
 
 def random_responses(seed: int, products: int = 6, days: int = 24) -> list[dict]:
@@ -13,20 +22,31 @@ def random_responses(seed: int, products: int = 6, days: int = 24) -> list[dict]
     rows = []
     for product_id in [f"P{number}" for number in range(products)] + [None]:
         for day_number in range(1, days + 1):
-            for _ in range(rng.choice([0, 1, 1, 1, 2, 3])):
-                timing = {"hour": rng.choice([12, 12, 15]), "loaded_at": at(day_number + rng.choice([0, 0, 0, 2, 5]), 16)}
-                elements = [_element(rng) for _ in range(rng.choice([0, 2, 5, 8]))]
-                gone = rng.random() < 0.1
-                rows.append(no_sellers(product_id, day_number, **timing) if gone else prices(product_id, day_number, *elements, **timing))
+            rows += [_prices(rng, product_id, day_number) for _ in range(rng.choice([0, 1, 1, 1, 2, 3]))]
             if product_id != "P0" and rng.random() < 0.3:
-                attributes = [("COLOR", rng.choice(["red", None])), ("COLOR", "blue"), ("brand", "lower case")]
-                rows.append(detail(product_id, day_number, rng.choice(_NAMES), attributes, status=rng.choice([200, 200, 404])))
+                rows.append(_detail(rng, product_id, day_number))
     return rows
 
 
+def _prices(rng: random.Random, product_id: str | None, day_number: int) -> dict:
+    timing = {"hour": rng.choice([12, 12, 15]), "loaded_at": at(day_number + rng.choice([0, 0, 0, 2, 5]), 16)}
+    elements = [_element(rng) for _ in range(rng.choice([0, 2, 5, 8]))]
+    if rng.random() < 0.1:
+        return no_sellers(product_id, day_number, **timing)
+    # One listing keeps its price for a week at a time, so that some versions are long.
+    steady = [listing("steady", 90 + day_number // 7)] if rng.random() < 0.8 else []
+    return prices(product_id, day_number, *elements, *steady, **timing)
+
+
+def _detail(rng: random.Random, product_id: str | None, day_number: int) -> dict:
+    attributes = [("COLOR", rng.choice(["red", None])), ("COLOR", "blue"), ("brand", "lower case")]
+    return detail(product_id, day_number, rng.choice(_NAMES), attributes, status=rng.choice([200, 200, 404]))
+
+
 def _element(rng: random.Random):
     if rng.random() < 0.04:
-        return rng.choice([None, 7, "text", [], {}])
+        return rng.choice([None, 7, "text", [], {}, {' a "quoted" key': "true"}])
+    state, city = rng.choice([*"KLMNOPQRSTU", "", None]), rng.choice([{"name": "Town"}, None])
     return listing(
         rng.choice(["A", "B", "b", "ÁBC12", "", None]),
         rng.choice(_PRICES),
@@ -35,7 +55,7 @@ def _element(rng: random.Random):
         currency_id=rng.choice(["ARS"] * 6 + ["USD", "ars", None]),
         condition=rng.choice(["new", "new", "used", "New", "", None]),
         official_store_id=rng.choice([None] * 20 + [55]),
-        shipping=rng.choice([{"free_shipping": True, "logistic_type": "fulfillment"}] * 8 + [{"free_shipping": "false"}, {"free_shipping": "y"}, "none", None]),
-        seller_address={"state": {"name": rng.choice([*"KLMNOPQRSTU", "", None])}, "city": rng.choice([{"name": "Town"}, None])},
+        shipping=rng.choice(_SHIPPING),
+        seller_address={"state": {"name": state}, "city": city},
         tags=rng.choice([[], ["a", "b"], None, "a"]),
     )

@@ -3,8 +3,10 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.jobs.discovery import refresh_tracked
+from pricetrail.jobs.discovery import import_watchlists, refresh_tracked
 from pricetrail.plans.discovery import queries, tracking, watchlists
+from pricetrail.sources import watchlist_files
+from pricetrail.sources.inputs import read_input
 from pricetrail.stores.lake import Lake
 from tests.builders import add_files, at, detail, frame, search_page
 from tests.comparison import rows
@@ -24,6 +26,29 @@ def fingerprint(body: str) -> str:
     return hashlib.sha256(body.encode()).hexdigest()[:16]
 
 
+def test_watchlist_files_give_the_entries_of_the_sample_tables(spark, data_dir):
+    def in_file_order(entries) -> list[tuple]:
+        return [tuple(row[1:]) for row in entries.orderBy("watchlist_id", "entry_id").collect()]
+
+    expected = in_file_order(read_input(spark, data_dir, "watchlist_searches"))
+    assert in_file_order(queries.watchlist_file_searches(spark, data_dir)) == expected
+
+
+def test_watchlists_are_imported_only_if_all_are_sound(spark, tmp_path):
+    def broken_files(**bodies: str) -> list[tuple]:
+        for name, body in bodies.items():
+            (tmp_path / f"{name}.toml").write_bytes(body.encode())
+        files = watchlist_files.read_files(spark, str(tmp_path))
+        return rows(import_watchlists(files, str(tmp_path / "tables")), "file_name")
+
+    assert broken_files(a="[[search]]\nname = 'no query'", b="[[product") == [("a.toml",), ("b.toml",)]
+    assert not (tmp_path / "tables").exists()
+
+    assert broken_files(a="[[product]]\r\nid = 'ABC2'\r\n", b="[[product]]\nurl = '/p/ABC1'\ngroup = 'gifts'") == []
+    pins = queries.parse_product_refs(spark, str(tmp_path / "tables"))
+    assert rows(pins, "pin_id", "product_id", "search") == [(1, "ABC2", "favoritos"), (2, "ABC1", "gifts")]
+
+
 def test_pins_resolve_or_say_why_not(spark):
     cases = [
         (None, " abc12\n", "id", "ABC12"),
@@ -34,23 +59,30 @@ def test_pins_resolve_or_say_why_not(spark):
         (None, "ABC١٢", "unknown", None),
         ("", None, "missing", None),
     ]
-    pins = frame(spark, "watchlist_pins", [(number, 1, url, typed, None) for number, (url, typed, *_) in enumerate(cases)])
+    pins = frame(spark, "watchlist_pins", [(number, 1, *case[:2], None) for number, case in enumerate(cases)])
     assert [row[2:] for row in rows(watchlists.resolve_pins(pins))] == [(*case[2:], "favoritos") for case in cases]
 
 
 def test_patterns_see_the_last_model_and_the_name_in_any_case(spark):
+    newer_hits = [hit("A", "ñandú 7"), hit(""), None, hit("B", None, "x", "Ñandú 7"), hit("C", "Ñandú 70")]
     pages = [
         search_page("phone", hit("OLD")),
         search_page("phone", hit("D", "Ñandú 7 Pro"), offset=30),
-        search_page("phone", hit("A", "ñandú 7"), hit(""), None, hit("B", None, "x", "Ñandú 7"), hit("C", "Ñandú 70"), day_number=2),
+        search_page("phone", *newer_hits, day_number=2),
         search_page("phone", hit("DEEP"), offset=120),
         search_page("phone", hit("ELSEWHERE"), domain_id="CASES"),
     ]
-    entries = [entry(1, include=r"\bÑANDÚ 7\b", exclude=r"\bpro\b", domain=""), entry(2, exclude="(pro"), entry(3, exclude="")]
+    entries = [
+        entry(1, include=r"\bÑANDÚ 7\b", exclude=r"\bpro\b", domain=""),
+        entry(2, exclude="(pro"),
+        entry(3, exclude=""),
+    ]
     found = watchlists.candidates(frame(spark, "watchlist_searches", entries), frame(spark, "api_responses", pages))
     verdicts = {1: [True, True, False, False], 2: [False] * 4, 3: [True] * 4}
     assert rows(found, "entry_id", "search_rank", "product_id", "accepted") == [
-        (entry_id, index + 1, "ABCD"[index], accepted[index]) for entry_id, accepted in verdicts.items() for index in range(4)
+        (entry_id, index + 1, product_id, accepted[index])
+        for entry_id, accepted in verdicts.items()
+        for index, product_id in enumerate("ABCD")
     ]
 
 
@@ -76,14 +108,16 @@ def test_pins_come_first_and_searches_take_turns(spark, tmp_path):
 
 def test_a_list_is_due_when_empty_edited_or_over_a_week_old(spark):
     files = frame(spark, "watchlists", [(1, "a\n"), (2, "a\r\n"), (3, "a\n"), (4, "a\n")])
-    tracked = [(f"P{number}", "", None, "s", when, fingerprint("a\n"), number) for number, when in [(2, at(1)), (3, at(1, 11.99)), (4, at(1))]]
+    refreshed = {2: at(1), 3: at(1, 11.99), 4: at(1)}
+    tracked = [(f"P{number}", "", None, "s", when, fingerprint("a\n"), number) for number, when in refreshed.items()]
     status = tracking.refresh_status(files, frame(spark, "tracked_products", tracked), F.lit(at(8)))
     assert rows(status, "watchlist_id", "reason") == [(1, "empty"), (2, "changed"), (3, "stale"), (4, None)]
 
 
 def test_discovery_runs_only_when_due_or_forced(spark):
     tracked, files = Lake.scratch(spark).tracked, frame(spark, "watchlists", [(1, "a")])
-    tracked.overwrite(frame(spark, "tracked_products", [(name, "", None, "s", at(1), fingerprint("a"), 1) for name in "ABC"]))
+    current = [(product_id, "", None, "s", at(1), fingerprint("a"), 1) for product_id in "ABC"]
+    tracked.overwrite(frame(spark, "tracked_products", current))
     chosen = frame(spark, CHOSEN, [("A", "", None, "s", 1), ("B", "", None, "s", 2), ("D", "", None, "s", 1)])
 
     def outcomes(discover, force: bool) -> list[str]:

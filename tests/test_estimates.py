@@ -39,9 +39,10 @@ def test_fixed_effects_index_is_the_least_squares_fit(spark):
 
 
 def test_dollar_prices_use_the_last_good_rate(spark):
-    offers = [(1, 100, "ARS"), (2, 100, None), (2, 11, "USD"), (4, 100, "ARS"), (9, 100, "ARS"), (9, 1, "USD"), (30, 100, "ARS")]
+    offers = [(number, 100, "ARS") for number in (1, 4, 9, 30)] + [(2, 100, None), (2, 11, "USD"), (9, 1, "USD")]
     days = [(day(number), "P", Decimal(price), currency) for number, price, currency in offers]
-    rates = [(day(2), Decimal(99), at(2)), (day(2), Decimal(10), at(3)), (day(3), Decimal(0), at(3)), (day(5), Decimal(20), at(5))]
+    published = [(2, 99, at(2)), (2, 10, at(3)), (3, 0, at(3)), (5, 20, at(5))]
+    rates = [(day(number), Decimal(rate), when) for number, rate, when in published]
     converted = levels.dollar_prices(
         frame(spark, "snapshot_date date, product_id string, price decimal(14,2), currency_id string", days),
         frame(spark, "usd_rates", rates),

@@ -1,5 +1,6 @@
 """Every query that has a plain SQL statement returns what DuckDB gives for it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -32,7 +33,9 @@ DELICATE = [
     "catalog_history",
     "seller_scorecard",
     "seller_rivals",
+    "quarantined_listings",
 ]
+CASES = [("sample", name) for name in QUERIES if name in statements()] + [("broken", name) for name in DELICATE]
 
 
 @pytest.fixture(scope="module")
@@ -47,11 +50,20 @@ def broken_market(spark, tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in statements()])
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, expected_sql(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, broken_market):
+    """The selected comparisons, started together: on tables this small a query mostly waits for the scheduler."""
+    folders = {"sample": data_dir, "broken": broken_market}
+
+    def compare(tables: str, name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), folders[tables], expected_sql(name))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DELICATE)
-def test_on_a_market_full_of_broken_rows(spark, broken_market, name):
-    assert_matches_sql(QUERIES[name](spark, broken_market), broken_market, expected_sql(name))
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

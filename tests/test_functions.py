@@ -73,7 +73,7 @@ def test_strip_escaped_nul(check):
 
 def test_instants_need_a_zone(check):
     noon = datetime(2026, 1, 5, 12, tzinfo=UTC)
-    readable = ["2026-01-05T12:00:00Z", "2026-01-05T09:00:00.000-03:00", "2026-01-05T12:00Z", "2026-01-05T13:00:00+0100"]
+    readable = [f"2026-01-05T{clock}" for clock in ("12:00:00Z", "09:00:00.000-03:00", "12:00Z", "13:00:00+0100")]
     unreadable = ["2026-01-05T12:00:00", "2026-01-05", "2026-02-30T12:00:00Z", "now", None]
     check(parsing.as_instant, "string", dict.fromkeys(readable, noon) | dict.fromkeys(unreadable))
 
@@ -95,7 +95,8 @@ def test_ratio_sort_key_is_exact_where_doubles_tie(spark):
     cents = [(top - k, top - k - 1) for k in range(20)] + [(1, 3), (2, 6), (1, top), (top, 1), (top, top), (7, 7)]
     cents += [(rng.randrange(1, top), rng.randrange(1, 10 ** rng.randint(1, 14))) for _ in range(100)]
     amounts = [(Decimal(a).scaleb(-2), Decimal(b).scaleb(-2)) for a, b in cents]
-    keyed = frame(spark, f"a {numbers.MONEY}, b {numbers.MONEY}", amounts).withColumn("key", numbers.ratio_sort_key("a", "b"))
+    ratios = frame(spark, f"a {numbers.MONEY}, b {numbers.MONEY}", amounts)
+    keyed = ratios.withColumn("key", numbers.ratio_sort_key("a", "b"))
     pairs = {(Fraction(row.a) / Fraction(row.b), tuple(row.key)) for row in keyed.collect()}
     keys = [key for _, key in sorted(pairs)]
     assert keys == sorted(set(keys))

@@ -1,13 +1,15 @@
 """The batch jobs when they fail, stop midway and run again."""
 
+import pyarrow as pa
 import pytest
 
 from pricetrail import cli
-from pricetrail.jobs import daily, extract
-from pricetrail.jobs.warehouse import Warehouse
+from pricetrail.expected import expected_sql, statements
+from pricetrail.jobs import daily, extract, queries
+from pricetrail.jobs.warehouse import MODELS, Warehouse
 from pricetrail.stores.lake import Lake
 from tests.builders import add_files, at, day, detail, frame, landed, listing, no_sellers, prices
-from tests.comparison import rows
+from tests.comparison import assert_same_tables, connect, rows
 
 
 @pytest.fixture
@@ -23,7 +25,8 @@ def raising(error: BaseException):
 
 
 def test_a_run_stays_visible_through_a_stop_a_failure_and_a_restart(spark, lake, monkeypatch):
-    records = [detail("P", 1, "Phone"), prices("P", 1, listing("A", 1), hour=12.5), prices("P", 1, None, None, hour=12.5)]
+    asked_twice = [prices("P", 1, listing("A", 1), hour=12.5), prices("P", 1, None, None, hour=12.5)]
+    records = [detail("P", 1, "Phone"), *asked_twice]
     lines = frame(spark, "landing_lines", landed("f", *records, no_sellers("Q", 1)))
 
     with monkeypatch.context() as patch:
@@ -52,7 +55,7 @@ def test_a_run_fails_until_its_prices_arrive(spark, lake):
 
 def test_a_strict_build_skips_what_depends_on_a_failed_model(spark, lake):
     responses = frame(spark, "api_responses", [detail("P", 1, None), prices("P", 1, listing("A", 1, condition="odd"))])
-    names = ["mart_weekly_movers", "fct_product_daily", "dim_product", "dim_seller", "stg_products", "stg_listing_prices"]
+    names = set(MODELS) - {"scd_listing_prices", "fct_listing_daily", "fct_price_changes"}
     report = Warehouse(lake).build(responses, lake.tracked.read(), names, strict=True)
 
     assert set(report.built) == {"stg_listing_prices", "stg_products", "dim_seller"}
@@ -87,6 +90,26 @@ def test_the_daily_job_recovers_and_a_backfill_adds_what_it_skips(spark, lake, m
     assert (day(2), 1) in rows(lake.listings.read(), "snapshot_date", "price")
 
 
+def test_the_daily_job_matches_sql_on_the_sample_tables(spark, data_dir):
+    with connect(data_dir) as connection:
+        connection.execute(f"create table before as {expected_sql('stg_listing_prices')}")
+        connection.execute(
+            f"""create table enlarged as from api_responses union all by name
+            select *, (select max(id) from api_responses) + rank() over (order by file_name, line_no) as id
+            from ({expected_sql("landed_records")});
+            create or replace view api_responses as from enlarged;
+            create table stg_listing_prices as
+            from before where snapshot_date < (select max(snapshot_date) - 3 from before) union all
+            from ({expected_sql("stg_listing_prices")})
+            where snapshot_date >= (select max(snapshot_date) - 3 from before);
+            create table dim_product as {expected_sql("dim_product")}"""
+        )
+        for name in ("fct_product_daily", "weekly_movers_backfill"):
+            connection.execute(f"create table {name} as {statements()[name]}")
+        expected = pa.table(connection.sql(statements()["mart_weekly_movers"]))
+    assert_same_tables(queries.daily_update(spark, data_dir).toArrow(), expected)
+
+
 def test_commands_report_through_their_exit_code(spark, tmp_path, capsys):
     data = add_files(
         tmp_path / "data",

@@ -58,7 +58,7 @@ def test_a_record_is_dated_by_local_time_and_gets_defaults(parse):
 
 
 def test_payloads_keep_their_value(parse):
-    payloads = ['{"price": 1506043.15, "big": 12345678901234567.891}', '"text"', "[1, null]", '{"a": 1, "a": 2}', "false"]
+    payloads = ["[1506043.15, 12345678901234567.891, null]", '"text"', '{"a": 1, "a": 2}', "false"]
     stored = rows(parse(landed("f", *map(with_raw_payload, payloads))), "line_no", "payload", "reason")
     assert [(value_of(text), reason) for _, text, reason in stored] == [(value_of(text), None) for text in payloads]
 

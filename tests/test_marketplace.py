@@ -91,7 +91,8 @@ def test_fetched_answers_land_and_load(spark):
         ("/products/sold%20out/items", 404, 1),
     ]
     [(status, http)] = rows(lake.job_runs.read(), "status", "http")
-    assert (status, json.loads(http)) == ("failed", {"requests": 6, "retries": 2, "rate_limited": 0, "errors": {"500": 1}})
+    assert status == "failed"
+    assert json.loads(http) == {"requests": 6, "retries": 2, "rate_limited": 0, "errors": {"500": 1}}
 
     assert extract.load_runs(lake, landing.read_lines(spark, lake.landing))
     assert rows(lake.extract_runs.read(), "products", "products_without_sellers", "listings") == [(3, 1, 4)]

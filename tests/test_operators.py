@@ -58,7 +58,8 @@ def test_number_rows(spark, measurements):
 
 @pytest.mark.parametrize("groups", [[], ["grp"]])
 def test_rank_rows(spark, measurements, groups):
-    ranked = ordering.rank_rows(frame(spark, "id int, grp string, value int", measurements), F.col("value"), "rank", groups, "size")
+    df = frame(spark, "id int, grp string, value int", measurements)
+    ranked = ordering.rank_rows(df, F.col("value"), "rank", groups, "size")
     expected = []
     for row_id, group, value in measurements:
         peers = [other[2] for other in measurements if not groups or other[1] == group]
@@ -132,7 +133,8 @@ def test_point_in_time_join(spark, tangled_versions):
     covering = {(key, date): [v for v in tangled_versions if covers(v, key, date)] for key, date, _ in asked}
 
     joined = intervals.point_in_time_join(points.drop("price"), versions, ["key"], "d")
-    assert rows(joined, "key", "d", "version_n") == sorted((*point, v[1]) for point, found in covering.items() for v in found)
+    expected = [(*point, version[1]) for point, found in covering.items() for version in found]
+    assert rows(joined, "key", "d", "version_n") == sorted(expected)
 
 
 def test_coverage(spark, tangled_versions):
@@ -158,7 +160,9 @@ def test_take_in_turn(spark, rng):
     for taker, (quota, wanted) in sorted(lists.items()):
         taken |= dict.fromkeys([item for item in wanted if item not in taken][:quota], taker)
 
-    wishes = [(taker, item, place, quota) for taker, (quota, wanted) in lists.items() for place, item in enumerate(wanted)]
+    wishes = [
+        (taker, item, place, quota) for taker, (quota, wanted) in lists.items() for place, item in enumerate(wanted)
+    ]
     df = frame(spark, "taker int, item int, place int, quota int", wishes)
     assert rows(take_in_turn(df, "taker", "item", "place", "quota"), "item", "taker") == sorted(taken.items())
 
@@ -203,12 +207,13 @@ def test_similar_pairs_misses_nothing(spark, rng, monkeypatch, threshold):
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if x and Fraction(len(x & y), len(x | y)) >= Fraction(str(threshold))
     ]
-    df = frame(spark, "id int, words array<string>", [(n, sorted(words)) for n, words in enumerate(sets)] + [(-1, None)])
+    df = frame(spark, "id int, words array<string>", [*enumerate(map(sorted, sets)), (-1, None)])
     assert rows(similarity.similar_pairs(df, "id", "words", threshold)) == expected
 
 
 def test_checks_count_violations_and_only_errors_fail(spark):
-    child = frame(spark, "id int, parent int, kind string", [(1, 1, "a"), (1, 9, "b"), (None, 9, None), (-2, None, "a")])
+    records = [(1, 1, "a"), (1, 9, "b"), (None, 9, None), (-2, None, "a")]
+    child = frame(spark, "id int, parent int, kind string", records)
     warning = checks.accepted_values("kind_accepted", "kind", ["a"], checks.WARN)
     report = checks.report(
         [

@@ -1,6 +1,7 @@
 """Updating the stored tables gives what rebuilding them would, and touches no more than it must."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -27,7 +28,7 @@ def test_invalid_and_repeated_elements_are_quarantined(responses, listings):
     elements = [listing("A", "soon"), listing("A", "10.005"), listing("A", 11), None, listing("B", 0.004)]
     elements += [listing("C", 5, "n/a"), listing("D", 5, currency_id="ars"), listing("E", 5, currency_id=None)]
     listings.rebuild(responses([prices("P", 1, *elements), no_sellers("Q", 1)]))
-    assert [(item, str(price)) for item, price in rows(listings.read(), "item_id", "price")] == [("A", "10.01"), ("E", "5.00")]
+    assert rows(listings.read(), "item_id", "price") == [("A", Decimal("10.01")), ("E", 5)]
     assert rows(listings.quarantine(), "element_no", "reason") == [
         (1, "no_price"),
         (3, "repeated_item"),
@@ -49,7 +50,8 @@ def test_an_update_redoes_only_the_lookback(responses, listings):
     listings.update(responses(bronze), "first")
     early_folders = listings.table.version().folders[:2]
 
-    bronze += [prices("P", 2, listing("A", 99)), no_sellers("P", 3), prices("P", 4, listing("B", 7)), no_sellers("P", 6)]
+    bronze += [prices("P", 2, listing("A", 99)), prices("P", 4, listing("B", 7))]
+    bronze += [no_sellers("P", 3), no_sellers("P", 6)]
     expected = [(day(1), "A", 10), (day(2), "A", 10), (day(4), "B", 7), (day(5), "A", 10)]
     for _ in range(2):
         listings.update(responses(bronze), "second")
@@ -102,7 +104,7 @@ def test_late_responses_split_and_rejoin_versions(spark, tmp_path, responses, li
 
 def test_run_events_apply_in_any_order_and_any_number_of_times(spark, tmp_path):
     def event(event_id, run_id, kind, hour, status="running", **figures) -> dict:
-        return {"event_id": event_id, "run_id": run_id, "kind": kind, "event_at": at(40, hour), "status": status, **figures}
+        return dict(figures, event_id=event_id, run_id=run_id, kind=kind, event_at=at(40, hour), status=status)
 
     log = RunLog(spark, tmp_path)
     old = {"started_at": at(1), "status": "success", "products": 5}

@@ -25,8 +25,10 @@ SOURCES = {
 
 @pytest.mark.parametrize(("name", "source"), SOURCES.items())
 def test_a_stream_equals_the_batch_result_also_after_a_crash(spark, data_dir, tmp_path, monkeypatch, name, source):
-    made_up = source == "api_responses"
-    records = random_responses(seed=9, days=12) if made_up else pq.read_table(f"{data_dir}/{source}.parquet").to_pylist()
+    if source == "api_responses":
+        records = random_responses(seed=9, days=12)
+    else:
+        records = pq.read_table(f"{data_dir}/{source}.parquet").to_pylist()
     random.Random(9).shuffle(records)
     query, folder = getattr(queries, name), str(tmp_path / "job")
     write = Table.replace_partitions

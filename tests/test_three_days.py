@@ -16,7 +16,8 @@ D1, D2, D3 = day(1), day(2), day(3)
 def offer(number: int, price: int, **fields) -> dict:
     address = {"state": {"name": "South" if number == 4 else "North"}}
     shipping = {"free_shipping": True, "logistic_type": "drop_off"}
-    return listing(f"I{number}", price, 9 + number, condition="new", shipping=shipping, seller_address=address, **fields)
+    terms = {"condition": "new", "shipping": shipping, "seller_address": address, **fields}
+    return listing(f"I{number}", price, 9 + number, **terms)
 
 
 @pytest.fixture(scope="module")
