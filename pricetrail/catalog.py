@@ -1,8 +1,9 @@
-"""All named queries: the documented functions of ``(spark, data_dir)`` in each package's ``queries`` module."""
+"""All named queries: the public functions of ``(spark, data_dir)`` in each package's ``queries`` module."""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,10 @@ PACKAGES = (
 
 def named_queries() -> dict[str, Query]:
     modules = [import_module(f"pricetrail.{package}.queries") for package in PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and function.__doc__ and not name.startswith("_")
-    }
+    return {name: getattr(module, name) for module in modules for name in _exported(module)}
+
+
+def _exported(module: ModuleType) -> list[str]:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    own = [name for name, function in functions if function.__module__ == module.__name__]
+    return getattr(module, "__all__", [name for name in own if not name.startswith("_")])

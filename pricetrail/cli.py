@@ -9,11 +9,9 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from pricetrail.catalog import named_queries
-from pricetrail.jobs import daily, discovery, extract
+from pricetrail.jobs import audit, daily, discovery, extract
 from pricetrail.jobs.warehouse import MODELS, Warehouse
-from pricetrail.operators import checks
 from pricetrail.plans.discovery.queries import discover_products
-from pricetrail.plans.quality import suites
 from pricetrail.session import build_session
 from pricetrail.sources import landing, watchlist_files
 from pricetrail.sources.inputs import read_input
@@ -111,10 +109,9 @@ def run_backfill(options: Options) -> bool:
 def run_audit(options: Options) -> bool:
     """Test bronze and the archived history. Errors fail the command, warnings don't."""
     lake = _lake(options)
-    archived = read_input(lake.spark, options.data, "archived_versions")
-    lake.audit.overwrite(suites.audit(lake.bronze.responses(), archived))
+    passed = audit.run(lake, lake.bronze.responses(), read_input(lake.spark, options.data, "archived_versions"))
     lake.audit.read().show(truncate=False)
-    return checks.passed(lake.audit.read())
+    return passed
 
 
 def build_parser() -> argparse.ArgumentParser:

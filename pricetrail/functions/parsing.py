@@ -24,7 +24,8 @@ def is_json(text: Column) -> Column:
 
 def strip_escaped_nul(json_text: Column) -> Column:
     r"""Drop every ``\u0000`` escape, but not the letters ``u0000`` after an escaped backslash."""
-    return F.regexp_replace(json_text, r"(\\\\)|\\u0000", "$1")
+    stripped = F.regexp_replace(json_text, r"(\\\\)|\\u0000", "$1")
+    return F.when(json_text.contains(r"\u0000"), stripped).otherwise(json_text)
 
 
 def as_instant(text: Column) -> Column:

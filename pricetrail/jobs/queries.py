@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.times import MICROS_PER_HOUR
-from pricetrail.jobs import daily, discovery, extract
+from pricetrail.jobs import audit, daily, discovery, extract
 from pricetrail.jobs.warehouse import Warehouse
-from pricetrail.operators import checks
 from pricetrail.plans.discovery import tracking
 from pricetrail.plans.discovery.queries import discover_products
 from pricetrail.plans.models import silver
-from pricetrail.plans.quality import suites
 from pricetrail.sources import landing
 from pricetrail.sources.inputs import read_input
 from pricetrail.stores.followers import HistoryStore, merge_responses
@@ -106,13 +104,11 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all data tests on the raw responses and the archive, store the report and log its verdict."""
-    audit = Lake.scratch(spark).audit
+    lake = Lake.scratch(spark)
     responses = read_input(spark, data_dir, "api_responses")
-    audit.overwrite(suites.audit(responses, read_input(spark, data_dir, "archived_versions")))
-    report = audit.read()
-    if not checks.passed(report):
+    if not audit.run(lake, responses, read_input(spark, data_dir, "archived_versions")):
         logger.warning("The data tests found errors")
-    return report
+    return lake.audit.read()
 
 
 def _daily_load_times(responses: DataFrame, count: int) -> list[Column]:

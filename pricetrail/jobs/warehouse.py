@@ -1,11 +1,12 @@
 """Building, storing and testing the nine silver and gold models."""
 
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 from graphlib import TopologicalSorter
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,10 @@ from pricetrail.plans.models import gold, silver
 from pricetrail.plans.quality import suites
 from pricetrail.sources.table import Table
 from pricetrail.stores.lake import Lake
-from pricetrail.workspace import materialize
 
 LISTING_DAYS = "stg_listing_prices"
-# Models that don't depend on each other are submitted together, this many at a time.
-CONCURRENT_MODELS = 4
+# Models that don't depend on each other are built this many at a time, while as many earlier ones are tested.
+CONCURRENT_JOBS = 4
 
 
 @dataclass(frozen=True)
@@ -51,13 +51,13 @@ MODELS = {
 }
 
 
-@dataclass
+@dataclass(frozen=True)
 class BuildReport:
     """The models that were built, those of them that failed a test, and those skipped in strict mode."""
 
-    built: list[str] = field(default_factory=list)
-    failed: list[str] = field(default_factory=list)
-    skipped: list[str] = field(default_factory=list)
+    built: list[str]
+    failed: list[str]
+    skipped: list[str]
 
 
 class Warehouse:
@@ -90,28 +90,34 @@ class Warehouse:
                 frames[name] = self.read(name)
             return frames[name]
 
-        def build_and_test(name: str) -> DataFrame:
+        def store(name: str) -> None:
             self._store(name, [read(source) for source in MODELS[name].inputs], load_mark)
-            return materialize(suites.check_model(name, read).select(F.lit(name).alias("model"), "*"))
+            frames[name] = self.read(name)
+
+        def test(name: str) -> pa.Table:
+            return suites.check_model(name, read).selectExpr(f"'{name}' as model", "*").toArrow()
 
-        report, results = BuildReport(), []
-        with ThreadPoolExecutor(CONCURRENT_MODELS) as pool:
+        tests, skipped = {}, []
+        with ThreadPoolExecutor(CONCURRENT_JOBS) as builders, ThreadPoolExecutor(CONCURRENT_JOBS) as testers:
             for wave in _waves(needs):
                 if strict:
-                    report.skipped += [name for name in wave if needs[name] & {*report.failed, *report.skipped}]
-                wave = [name for name in wave if name not in report.skipped]
-                tasks = [pool.submit(inheritable_thread_target(self.lake.spark)(build_and_test), name) for name in wave]
-                tested = [task.result() for task in tasks]
-                report.built += wave
-                report.failed += [name for name, result in zip(wave, tested) if not checks.passed(result)]
-                results += tested
-        self._store_results(results, report.built)
-        return report
+                    unusable = {*_failed(tests), *skipped}
+                    skipped += [name for name in wave if needs[name] & unusable]
+                wave = [name for name in wave if name not in skipped]
+                for stored in [self._submit(builders, store, name) for name in wave]:
+                    stored.result()
+                tests |= {name: self._submit(testers, test, name) for name in wave}
+        self._store_results(tests)
+        return BuildReport(list(tests), _failed(tests), skipped)
 
     def inventory(self) -> DataFrame:
         """Rows, products and a control total of each stored model."""
         return reduce(DataFrame.unionByName, map(self._measure, MODELS))
 
+    def _submit(self, pool: ThreadPoolExecutor, work: Callable, name: str) -> Future:
+        """Each task gets its own copy of the caller's job group and tags, so that cancelling reaches it."""
+        return pool.submit(inheritable_thread_target(self.lake.spark)(work), name)
+
     def _store(self, name: str, inputs: list[DataFrame], load_mark: str | None) -> None:
         if name != LISTING_DAYS:
             self._table(name).overwrite(MODELS[name].plan(*inputs))
@@ -120,12 +126,14 @@ class Warehouse:
         else:
             self.lake.listings.update(*inputs, load_mark)
 
-    def _store_results(self, results: list[DataFrame], built: list[str]) -> None:
+    def _store_results(self, tests: dict[str, Future[pa.Table]]) -> None:
+        if not tests:
+            return
         stored = self.lake.model_tests
+        results = self.lake.spark.createDataFrame(pa.concat_tables(test.result() for test in tests.values()))
         if stored.exists():
-            results = [*results, stored.read().where(~F.col("model").isin(built))]
-        if results:
-            stored.overwrite(reduce(DataFrame.unionByName, results).hint("rebalance"))
+            results = results.unionByName(stored.read().where(~F.col("model").isin(*tests)))
+        stored.overwrite(results.hint("rebalance"))
 
     def _measure(self, name: str) -> DataFrame:
         model, rows = MODELS[name], self.read(name)
@@ -143,6 +151,11 @@ class Warehouse:
         return Table(self.lake.spark, f"{self.lake.root}/{model.layer}/{name}", model.partition_by)
 
 
+def _failed(tests: dict[str, Future[pa.Table]]) -> list[str]:
+    """The models with an error in their report, which has one row per check. Waits for the running tests."""
+    return [name for name, test in tests.items() if checks.ERROR in test.result()["status"].to_pylist()]
+
+
 def _waves(needs: dict[str, set[str]]) -> Iterable[list[str]]:
     """The chosen models in groups that depend on earlier groups only."""
     order = TopologicalSorter({name: before & needs.keys() for name, before in needs.items()})

@@ -52,6 +52,11 @@ def discovery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.preview(_entries(spark, data_dir), candidates, searched)
 
 
+def tracked_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that are tracked now, in the order of their searches."""
+    return tracking.by_search(read_input(spark, data_dir, "tracked_products"))
+
+
 def tracked_needs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which watchlists are due for discovery, and why."""
     now = tracking.latest_run_start(read_input(spark, data_dir, "extract_runs"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.text import fingerprint
 from pricetrail.functions.times import hours_between
+from pricetrail.operators.ordering import number_rows
 
 MAX_AGE_HOURS = 7 * 24
 
@@ -14,6 +15,11 @@ def latest_run_start(runs: DataFrame) -> Column:
     return runs.agg(F.max("started_at")).scalar()
 
 
+def by_search(tracked: DataFrame) -> DataFrame:
+    """The tracked products, numbered by search and id."""
+    return number_rows(tracked.select("product_id", "name", "domain_id", "search"), ["search", "product_id"])
+
+
 def refresh_status(watchlists: DataFrame, tracked: DataFrame, now: Column) -> DataFrame:
     """Why each watchlist needs a discovery: it has no products, its file was edited, or its list is old."""
     lists = tracked.groupBy("watchlist_id").agg(

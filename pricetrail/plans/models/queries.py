@@ -8,16 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.plans.models import gold, silver
 from pricetrail.sources.inputs import read_input
 
+# The named queries. The other functions are the steps that the queries of all packages start from.
+__all__ = [
+    "stg_products",
+    "scd_listing_prices",
+    "dim_product",
+    "dim_seller",
+    "fct_listing_daily",
+    "fct_product_daily",
+    "fct_price_changes",
+    "mart_weekly_movers",
+]
+
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "api_responses")
 
 
 def today(spark: SparkSession, data_dir: str) -> date | None:
+    """The newest date with listings. Finding it runs a small job."""
     return silver.newest_listing_date(responses(spark, data_dir))
 
 
 def listing_days(spark: SparkSession, data_dir: str, details: Sequence[str] = ()) -> DataFrame:
+    """Listing days with only the essential fields and the named ``details``."""
     return silver.listing_days(responses(spark, data_dir), details)
 
 
@@ -26,6 +40,7 @@ def cheapest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly movers without their rank."""
     return gold.weekly_moves(cheapest_prices(spark, data_dir), dim_product(spark, data_dir), today(spark, data_dir))
 
 

@@ -24,20 +24,20 @@ def listing_rules() -> list[checks.RowCheck]:
 
 
 def element_rules() -> list[checks.RowCheck]:
-    """The rules for :func:`winning_elements`."""
+    """The rules for the rows of :func:`with_occurrences`."""
     return [*listing_rules(), checks.RowCheck("listing_day_unique", F.col("occurrences") > 1)]
 
 
-def winning_elements(responses: DataFrame) -> DataFrame:
-    """Every element of the responses that silver is made from, with how often its item occurs there."""
-    elements = silver.listing_elements(silver.winning_responses(responses), ["condition"])
-    occurrences = F.count("item_id").over(Window.partitionBy(*silver.PRODUCT_DAY, "item_id"))
+def with_occurrences(elements: DataFrame) -> DataFrame:
+    """The elements of winning responses, each with how often its item occurs in its response."""
+    occurrences = F.count("item_id").over(Window.partitionBy("item_id", "product_id", "snapshot_date"))
     return elements.where("element_no is not null").withColumn("occurrences", occurrences)
 
 
 def listing_violations(responses: DataFrame) -> DataFrame:
-    """One row per element and rule that it breaks."""
-    return checks.broken_rows(winning_elements(responses), element_rules()).select(
+    """One row per element of the responses that silver is made from, and rule that it breaks."""
+    elements = with_occurrences(silver.listing_elements(silver.winning_responses(responses), ["condition"]))
+    return checks.broken_rows(elements, element_rules()).select(
         "response_id", "element_no", "rule", "severity", *silver.PRODUCT_DAY, "item_id"
     )
 

@@ -83,8 +83,9 @@ def orphan_facts(days: DataFrame, products: DataFrame) -> DataFrame:
 
 def audit(responses: DataFrame, archived: DataFrame) -> DataFrame:
     """One row per check on the raw responses, on the facts they give and on the history kept of them."""
-    days = materialize(silver.listing_days(responses, silver.TRACKED_TERMS).drop("listing_day_id", "run_id"))
-    products = silver.products(responses)
+    screened = silver.screened_elements(responses, [*silver.TRACKED_TERMS, "condition"])
+    elements = materialize(raw.with_occurrences(screened.drop("run_id", "fetched_at")))
+    days, products = silver.accepted(elements), silver.products(responses)
     orphans = orphan_facts(days, products).withColumnRenamed("orphan_rows", "weight")
     table_checks = [
         *(
@@ -96,7 +97,7 @@ def audit(responses: DataFrame, archived: DataFrame) -> DataFrame:
     known_endpoint = checks.accepted_values("endpoint_accepted", "endpoint", payloads.ENDPOINTS)
     return checks.report(
         [
-            checks.count_broken_rows(raw.winning_elements(responses), raw.element_rules()),
+            checks.count_broken_rows(elements, raw.element_rules()),
             checks.count_broken_rows(responses, [known_endpoint]),
             checks.count_broken_rows(products, [checks.not_null("name", "product_name_not_null")]),
             *map(checks.count_violations, table_checks),

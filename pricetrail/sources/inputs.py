@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream works off a backlog in micro-batches of this size, so that a stop never costs more than one of them.
+BATCH_BYTES = 256 << 30
+
 _RUN_OUTCOME = """duration_s decimal(10,1), status string, discovery boolean, products int,
     products_with_sellers int, products_without_sellers int, listings int, http string, error string,
     triggered_by string"""
@@ -32,12 +35,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One input table as a stream of its files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

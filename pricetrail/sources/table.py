@@ -13,6 +13,7 @@ from itself. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -49,10 +50,10 @@ class Table:
 
     def version(self) -> Version:
         """The newest version; number 0 if nothing was ever written."""
-        names = self._glob("_versions/*.json")
-        if not names:
+        files = self._glob("_versions/*.json")
+        if not files:
             return Version()
-        stream = self._files.open(self._locate(max(names)))
+        stream = self._files.open(files[-1].getPath())
         try:
             return Version(**json.loads(stream.readAllBytes()))
         finally:
@@ -89,6 +90,17 @@ class Table:
         kept = [name for name in base.folders if not where(_partition(name))]
         self._publish(Version(base.number + 1, kept + self._write(rows), rows.schema.jsonValue(), mark))
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        version = self.version()
+        folders = Counter(tuple(_partition(folder).values()) for folder in version.folders)
+
+        def spread(partition: Partition) -> bool:
+            return folders[tuple(partition.values())] > 1
+
+        if len(folders) < len(version.folders):
+            self.replace_partitions(self.read(spread), spread, version.mark)
+
     def unused_folders(self) -> list[str]:
         """Folders that the newest version no longer reads, for the owner's retention policy."""
         unused = set(self._folders_of("write_id=*")) - set(self.version().folders)
@@ -114,12 +126,13 @@ class Table:
             raise RuntimeError(f"Another job wrote {self.path} meanwhile; this write was left out.")
 
     def _folders_of(self, write: str) -> list[str]:
-        return self._glob("/".join([write, *(f"{column}=*" for column in self.partition_by)]))
+        levels = [write, *(f"{column}=*" for column in self.partition_by)]
+        paths = (status.getPath().toString() for status in self._glob("/".join(levels)))
+        return ["/".join(path.split("/")[-len(levels) :]) for path in paths]
 
-    def _glob(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._locate(pattern)) or []
-        depth = pattern.count("/") + 1
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+    def _glob(self, pattern: str) -> Sequence:
+        """Hadoop's file statuses, in the order of their names."""
+        return self._files.globStatus(self._locate(pattern)) or []
 
     def _locate(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")

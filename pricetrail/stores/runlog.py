@@ -50,29 +50,34 @@ class RunLog:
     def apply(self, events: DataFrame) -> None:
         """Insert the started runs and update the finished ones. Columns that ``events`` lacks count as null."""
         changed = materialize(_with_month(changed_runs(self.read(), _conform(events, _EVENT))))
-        months = partitions_of(changed, "month")
-        others = self.table.read(months).join(changed, "run_id", "left_anti")
-        self.table.replace_partitions(changed.unionByName(others), months)
+        self._upsert(changed)
 
     @contextmanager
     def run(self, triggered_by: str) -> Iterator[dict]:
-        """Log the enclosed work as one run. It gets the finish event, with the ``run_id``, to add figures to."""
+        """Log the enclosed work as one run. It gets its log row as a dict, to read the id and add figures."""
         started = datetime.now(UTC)
         run_id = f"{started:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-        self._apply_one(run_id=run_id, kind=START, event_at=started, triggered_by=triggered_by)
-        finish = {"run_id": run_id, "status": SUCCESS}
+        row = {"run_id": run_id, "started_at": started, "status": RUNNING, "triggered_by": triggered_by}
+        self.table.append(self._one_row(row))
+        row["status"] = SUCCESS
         try:
-            yield finish
+            yield row
         except BaseException as error:
-            finish.update(status=FAILED, error=repr(error))
+            row.update(status=FAILED, error=repr(error))
             raise
         finally:
             ended = datetime.now(UTC)
-            self._apply_one(kind=FINISH, event_at=ended, duration_s=(ended - started).total_seconds(), **finish)
+            row.update(finished_at=ended, duration_s=(ended - started).total_seconds())
+            self._upsert(self._one_row(row))
 
-    def _apply_one(self, **event) -> None:
-        values = (F.lit(value).alias(name) for name, value in event.items())
-        self.apply(self.table.spark.range(0, 1, 1, 1).select(*values))
+    def _one_row(self, row: dict) -> DataFrame:
+        values = self.table.spark.sql("values (1)").select(*(F.lit(value).alias(name) for name, value in row.items()))
+        return _with_month(_conform(values, _LOG))
+
+    def _upsert(self, rows: DataFrame) -> None:
+        months = partitions_of(rows, "month")
+        others = self.table.read(months).join(rows, "run_id", "left_anti")
+        self.table.replace_partitions(rows.unionByName(others), months)
 
 
 def changed_runs(log: DataFrame, events: DataFrame) -> DataFrame:

@@ -23,21 +23,30 @@ STUCK_AFTER_HOURS = 1
 
 
 class UpdateLog:
-    """A sink for a streaming aggregate: each micro-batch appends the rows it changed, and the newest count."""
+    """A sink for a streaming aggregate: each micro-batch appends the rows it changed, and the newest count.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    Superseded rows are dropped whenever ``compact_after`` micro-batches have piled up.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 100):
         self.table = Table(spark, path)
         self._keys = keys
+        self._compact_after = compact_after
 
     def writer(self, aggregate: DataFrame) -> DataStreamWriter:
         return aggregate.writeStream.outputMode("update").foreachBatch(self._append)
 
     def read(self) -> DataFrame:
+        return self._newest().drop("batch_id")
+
+    def _newest(self) -> DataFrame:
         """One row per key. A replayed micro-batch leaves equal rows, of which one is taken."""
-        return latest_per_key(self.table.read(), self._keys, ["batch_id"]).drop("batch_id")
+        return latest_per_key(self.table.read(), self._keys, ["batch_id"])
 
     def _append(self, changed: DataFrame, batch_id: int) -> None:
         self.table.append(changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        if len(self.table.version().folders) >= self._compact_after:
+            self.table.overwrite(self._newest())
 
 
 def request_windows(responses: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricetrail.expected import expected_sql
+from pricetrail.sources.inputs import stream_input
 from pricetrail.sources.table import Table
-from pricetrail.streaming import queries
+from pricetrail.streaming import jobs, monitors, queries
 from tests.builders import add_files, at
 from tests.comparison import assert_matches_sql, rows
 from tests.random_market import random_responses
@@ -47,6 +48,17 @@ def test_a_stream_equals_the_batch_result_also_after_a_crash(spark, data_dir, tm
     assert_matches_sql(query(spark, inputs, folder), inputs, expected_sql(name))
 
 
+def test_many_micro_batches_are_compacted_without_losing_counts(spark, tmp_path):
+    records = random_responses(seed=2, days=5)
+    for start in range(4):
+        inputs = add_files(tmp_path, api_responses=records[start::4])
+    log = monitors.UpdateLog(spark, tmp_path / "windows", monitors.WINDOW_KEYS, compact_after=3)
+    file_by_file = stream_input(spark, inputs, "api_responses", batch_bytes=1)
+    jobs.drain(log.writer(monitors.request_windows(file_by_file)), str(tmp_path / "checkpoint"))
+    assert len(log.table.version().folders) == 2
+    assert_matches_sql(log.read(), inputs, expected_sql("stream_request_windows"))
+
+
 def test_a_run_is_stuck_until_its_finish_arrives(spark, tmp_path):
     def state_after(run_id: str, kind: str, hour: float, status: str = "running") -> list[tuple]:
         event = {"event_id": int(hour * 10), "run_id": run_id, "kind": kind, "event_at": at(1, hour), "status": status}

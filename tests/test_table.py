@@ -40,6 +40,14 @@ def test_earlier_readers_keep_their_rows(table):
     assert rows(table.read(), "value") == [(-3,), (-2,), (-1,), (1,)]
 
 
+def test_compacting_merges_only_spread_partitions(spark, table):
+    whole = table.version().folders[:2]
+    table.append(frame(spark, SCHEMA, [(day(3), 4)]), mark="kept")
+    table.compact()
+    assert rows(table.read(), "value") == [(1,), (2,), (3,), (4,)]
+    assert (table.version().folders[:-1], table.version().mark) == (whole, "kept")
+
+
 def test_a_failed_write_changes_nothing(table):
     failing = table.read().withColumn("value", F.expr("if(value = 3, raise_error('stopped'), 0)"))
     with pytest.raises(Exception, match="stopped"):
