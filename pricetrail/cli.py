@@ -4,14 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.catalog import named_queries
 from pricetrail.jobs import audit, daily, discovery, extract
+from pricetrail.jobs.fetch import FetchRun, fetch_run
 from pricetrail.jobs.warehouse import MODELS, Warehouse
-from pricetrail.plans.discovery.queries import discover_products
 from pricetrail.session import build_session
 from pricetrail.sources import landing, watchlist_files
 from pricetrail.sources.inputs import read_input
@@ -20,6 +23,9 @@ from pricetrail.stores.lake import Lake
 
 Options = argparse.Namespace
 
+# The optional parameters that some named queries take.
+QUERY_PARAMETERS = ("product_id", "as_of", "now", "folder")
+
 
 def run_list(options: Options) -> bool:
     """List the named queries."""
@@ -30,7 +36,11 @@ def run_list(options: Options) -> bool:
 
 def run_query(options: Options) -> bool:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[options.name](build_session(), options.data)
+    query = named_queries()[options.name]
+    given = {name: value for name in QUERY_PARAMETERS if (value := getattr(options, name)) is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
+    result = query(build_session(), options.data, **given)
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -58,23 +68,26 @@ def run_watchlists(options: Options) -> bool:
 
 
 def run_discover(options: Options) -> bool:
-    """Renew the tracked list if a watchlist is due."""
+    """Search the marketplace and renew the tracked list, if a watchlist is due."""
     lake = _lake(options)
-    watchlists = read_input(lake.spark, options.data, "watchlists")
-    changes = discovery.refresh_tracked(
-        lake.tracked, watchlists, lambda: discover_products(lake.spark, options.data), F.now(), options.force
+    files, entries, pins = (
+        read_input(lake.spark, options.data, name) for name in ("watchlists", "watchlist_searches", "watchlist_pins")
     )
-    changes.groupBy("outcome").count().show()
+
+    def discover() -> DataFrame:
+        with _fetch_run(lake, options) as run:
+            return run.discover(entries, pins, options.site)
+
+    discovery.refresh_tracked(lake.tracked, files, discover, F.now(), options.force).groupBy("outcome").count().show()
     return True
 
 
 def run_fetch(options: Options) -> bool:
     """Ask the marketplace for the listings of every tracked product, and land the answers."""
-    lake, token_file = _lake(options), options.token_file
-    transport = HttpTransport(options.url, lambda: Path(token_file).read_text().strip())
-    policy = FetchPolicy(options.rate, options.connections)
-    answers = extract.fetch_prices(lake, lake.tracked.read().select("product_id"), transport, policy, options.trigger)
-    return answers.where(~F.col("status").isin(*extract.LANDED_STATUSES)).isEmpty()
+    lake = _lake(options)
+    with _fetch_run(lake, options) as run:
+        run.prices(lake.tracked.read().select("product_id"))
+    return not run.errors
 
 
 def run_load(options: Options) -> bool:
@@ -106,6 +119,14 @@ def run_backfill(options: Options) -> bool:
     return True
 
 
+def run_compact(options: Options) -> bool:
+    """Merge the small files that many loads leave in bronze."""
+    bronze = _lake(options).bronze
+    bronze.table.compact()
+    bronze.quarantine.compact()
+    return True
+
+
 def run_audit(options: Options) -> bool:
     """Test bronze and the archived history. Errors fail the command, warnings don't."""
     lake = _lake(options)
@@ -120,28 +141,35 @@ def build_parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder of input tables"},
         "--lake": {"required": True, "help": "root folder of the stored tables"},
         "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
+        "--product-id": {"help": "the product to look up"},
+        "--as-of": {"type": date.fromisoformat, "help": "the date to look at"},
+        "--now": {"type": datetime.fromisoformat, "help": "the instant that ages are measured against"},
+        "--folder": {"help": "where a streaming job keeps its tables and resumes from"},
         "--landing": {"help": "folder or glob of JSON Lines files, by default the lake's own"},
         "--files": {"required": True, "help": "folder of TOML watchlists"},
         "--force": {"action": "store_true", "help": "discover even if nothing is due"},
         "--strict": {"action": "store_true", "help": "a failed test skips dependent models and fails the command"},
         "--models": {"nargs": "+", "choices": list(MODELS), "default": list(MODELS), "metavar": "MODEL"},
         "--trigger": {"default": "local", "help": "what started the job, for the run log"},
+        "--site": {"required": True, "help": "the marketplace's code for the country site"},
         "--url": {"required": True, "help": "base URL of the marketplace API"},
         "--token-file": {"required": True, "help": "file with the current access token, readable on every executor"},
         "--rate": {"type": float, "default": FetchPolicy.requests_per_second, "help": "requests per second in all"},
         "--connections": {"type": int, "default": FetchPolicy.connections},
     }
+    connection = ["--url", "--token-file", "--rate", "--connections", "--trigger"]
     commands = {
         run_list: [],
-        run_query: ["name", "--data", "--out"],
+        run_query: ["name", "--data", "--out", "--product-id", "--as-of", "--now", "--folder"],
         run_adopt: ["--lake", "--data"],
         run_watchlists: ["--files", "--data"],
-        run_discover: ["--lake", "--data", "--force"],
-        run_fetch: ["--lake", "--url", "--token-file", "--rate", "--connections", "--trigger"],
+        run_discover: ["--lake", "--data", "--site", "--force", *connection],
+        run_fetch: ["--lake", *connection],
         run_load: ["--lake", "--landing", "--trigger"],
         run_build: ["--lake", "--models", "--strict"],
         run_daily: ["--lake", "--landing", "--trigger", "--strict"],
         run_backfill: ["--lake"],
+        run_compact: ["--lake"],
         run_audit: ["--lake", "--data"],
     }
     parser = argparse.ArgumentParser(prog="pricetrail")
@@ -162,3 +190,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _lake(options: Options) -> Lake:
     return Lake(build_session(), options.lake)
+
+
+def _fetch_run(lake: Lake, options: Options) -> AbstractContextManager[FetchRun]:
+    token_file = Path(options.token_file)
+    transport = HttpTransport(options.url, lambda: token_file.read_text().strip())
+    return fetch_run(lake, transport, FetchPolicy(options.rate, options.connections), options.trigger)

@@ -1,6 +1,5 @@
-"""Getting responses in: fetching prices, and loading landed files with an account of each run."""
+"""Moving responses between landing files and tables, with an account of each run."""
 
-import json
 import logging
 
 from pyspark.sql import DataFrame
@@ -9,48 +8,16 @@ from pyspark.sql import functions as F
 from pricetrail.functions.times import local_date
 from pricetrail.plans.operations import accounting
 from pricetrail.plans.operations.runs import FAILED, RUNNING
-from pricetrail.sources import landing, payloads
-from pricetrail.sources.marketplace import FetchPolicy, Transport, fetch_listings
+from pricetrail.sources import landing
 from pricetrail.stores.lake import Lake
 from pricetrail.stores.runlog import FINISH, START
 from pricetrail.workspace import materialize, stage
 
 logger = logging.getLogger(__name__)
 
-LANDED_STATUSES = (payloads.OK, payloads.NOT_FOUND)
 NOTHING_PRICED = "The run has no price response."
 
 
-def fetch_prices(
-    lake: Lake, products: DataFrame, transport: Transport, policy: FetchPolicy, triggered_by: str = "local"
-) -> DataFrame:
-    """Ask for the listings of every product, land the answers and log the job. Returns all final answers.
-
-    A 404 is landed like a 200: it says that the product has no sellers today. Products with any other last
-    status aren't landed and fail the logged job, but don't cost the others their day.
-    """
-    with lake.job_runs.run(triggered_by) as run:
-        answers = fetch_listings(products, transport, policy)
-        responses = answers.where(F.col("status").isin(*LANDED_STATUSES)).withColumns(
-            {
-                "run_id": F.lit(run["run_id"]),
-                "snapshot_date": local_date("fetched_at"),
-                "endpoint": F.lit(payloads.ITEMS_ENDPOINT),
-                "params": F.lit("{}"),
-            }
-        )
-        landing.write_responses(responses, lake.landing)
-
-        by_status = answers.groupBy("status").agg(F.count("*"), F.sum("requests"), F.sum("rate_limited")).collect()
-        asked, requests, rate_limited = (sum(row[index] for row in by_status) for index in (1, 2, 3))
-        errors = {status: count for status, count, *_ in by_status if status not in LANDED_STATUSES}
-        counters = {"requests": requests, "retries": requests - asked, "rate_limited": rate_limited}
-        run.update(products=asked, http=json.dumps({**counters, "errors": errors}))
-        if errors:
-            run.update(status=FAILED, error=f"{sum(errors.values())} of {asked} products got no usable answer.")
-    return answers
-
-
 def load_runs(lake: Lake, lines: DataFrame, triggered_by: str = "local") -> bool:
     """Store the landed runs' responses and account for each run in the log. Tells whether all succeeded.
 

@@ -1,5 +1,7 @@
 """First come, first served, without taking turns one by one."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,16 +15,28 @@ def take_in_turn(wishes: DataFrame, taker: str, item: str, preference: str, quot
     ``wishes`` has one row per taker and item. This is deferred acceptance (Gale and Shapley): all takers
     claim their best remaining items at once, and an item is struck from the list of everyone behind its
     earliest claimant. When no claim is lost, the claims equal the sequential outcome. The number of passes
-    is the longest chain of takers displacing each other, not the number of takers.
+    is the longest chain of takers displacing each other, not the number of takers. A claim on an item that no
+    earlier taker still wishes for is granted on the spot, so later passes see only what is contested.
     """
     columns = wishes.columns
-    best_first = Window.partitionBy(taker).orderBy(preference)
-    wishes = stage(wishes)
+    of_taker = Window.partitionBy(taker)
+    struck = F.expr(f"(_first_claimant < {taker}) is true")
+    certain = F.expr(f"_claimed and _first_wisher = {taker}")
+
+    granted = []
+    undecided = stage(wishes.withColumn("_room", F.col(quota)))
     while True:
-        claims = wishes.withColumn("_claimed", F.row_number().over(best_first) <= F.col(quota))
-        holders = claims.where("_claimed").groupBy(item).agg(F.min(taker).alias("_holder"))
-        behind = (F.col("_holder") < F.col(taker)).eqNullSafe(True)
-        judged = stage(skew_join(claims, holders, [item], "left").withColumn("_struck", behind))
-        if judged.where("_claimed and _struck").isEmpty():
-            return judged.where("_claimed").select(*columns)
-        wishes = judged.where("not _struck").select(*columns)
+        claims = undecided.withColumn("_claimed", F.row_number().over(of_taker.orderBy(preference)) <= F.col("_room"))
+        queues = claims.groupBy(item).agg(
+            F.expr(f"min({taker}) as _first_wisher"), F.expr(f"min({taker}) filter (where _claimed) as _first_claimant")
+        )
+        claims = stage(skew_join(claims, queues, [item]))
+        if claims.where("_claimed").where(struck).isEmpty():
+            granted.append(claims.where("_claimed").select(*columns))
+            return reduce(DataFrame.union, granted)
+        granted.append(claims.where(certain).select(*columns))
+        undecided = (
+            claims.withColumn("_room", F.col("_room") - F.count_if(certain).over(of_taker))
+            .where(~certain & ~struck & (F.col("_room") > 0))
+            .select(*columns, "_room")
+        )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.plans.discovery import selection, tracking, watchlists
-from pricetrail.plans.models import queries as models
 from pricetrail.sources import watchlist_files
 from pricetrail.sources.inputs import read_input
 from pricetrail.workspace import materialize
@@ -35,21 +34,17 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     broken, first = invalid_search_patterns(spark, data_dir).agg(F.count("*"), F.min("entry_id")).first()
     if broken:
         logger.warning("%d invalid patterns, the first in entry %d; see invalid_search_patterns", broken, first)
-    return _candidates(spark, data_dir)
+    return watchlists.candidates(_entries(spark, data_dir), read_input(spark, data_dir, "api_responses"))
 
 
 def discover_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the watchlists would track now."""
-    pinned = _pinned(spark, data_dir)
-    searched = _searched(spark, data_dir, _candidates(spark, data_dir), pinned)
-    return selection.tracked_list(pinned, searched, models.stg_products(spark, data_dir))
+    return selection.discover(*_selection_inputs(spark, data_dir))
 
 
 def discovery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what each search would keep and what its patterns throw away."""
-    candidates = materialize(_candidates(spark, data_dir))
-    searched = _searched(spark, data_dir, candidates, _pinned(spark, data_dir))
-    return selection.preview(_entries(spark, data_dir), candidates, searched)
+    return selection.preview(*_selection_inputs(spark, data_dir))
 
 
 def tracked_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +63,6 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "watchlist_searches")
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watchlists.candidates(_entries(spark, data_dir), models.responses(spark, data_dir))
-
-
-def _pinned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.pinned_products(parse_product_refs(spark, data_dir), models.stg_products(spark, data_dir))
-
-
-def _searched(spark: SparkSession, data_dir: str, candidates: DataFrame, pinned: DataFrame) -> DataFrame:
-    probes = read_input(spark, data_dir, "seller_probes")
-    return selection.searched_products(_entries(spark, data_dir), candidates, probes, pinned)
+def _selection_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = ("watchlist_searches", "watchlist_pins", "api_responses", "seller_probes")
+    return [read_input(spark, data_dir, name) for name in names]

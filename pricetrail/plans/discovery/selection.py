@@ -7,7 +7,10 @@ from pricetrail.functions.text import non_empty
 from pricetrail.operators.allocation import take_in_turn
 from pricetrail.operators.picking import first_per_key
 from pricetrail.operators.skew import skew_join
+from pricetrail.plans.discovery import watchlists
+from pricetrail.plans.models import silver
 from pricetrail.sources import payloads
+from pricetrail.workspace import materialize
 
 DEFAULT_MAX_PRODUCTS = 10
 # A search looks at this many accepted hits per product it may take; deeper hits are rarely what was meant.
@@ -21,14 +24,15 @@ def products_on_offer(probes: DataFrame) -> DataFrame:
     return newest.where(F.col("status") == payloads.OK).select("product_id")
 
 
-def pinned_products(resolved_pins: DataFrame, catalogue: DataFrame) -> DataFrame:
+def pinned_products(pins: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pinned products that exist, each under its first pin. They are tracked with or without sellers."""
-    first_pins = first_per_key(resolved_pins.where("product_id is not null"), ["product_id"], ["pin_id"])
+    resolved = watchlists.resolve_pins(pins).where("product_id is not null")
+    first_pins = first_per_key(resolved, ["product_id"], ["pin_id"])
     return first_pins.join(catalogue, "product_id").select("product_id", "domain_id", "search", "watchlist_id")
 
 
-def searched_products(entries: DataFrame, candidates: DataFrame, probes: DataFrame, pinned: DataFrame) -> DataFrame:
-    """The candidates that each entry takes: its first ones that have sellers and that nobody took before it."""
+def shortlist(entries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The distinct products that each entry looks at, with the ``quota`` of them that it may take."""
     quotas = entries.select(
         "entry_id",
         "watchlist_id",
@@ -41,13 +45,21 @@ def searched_products(entries: DataFrame, candidates: DataFrame, probes: DataFra
         .withColumn("look", F.row_number().over(Window.partitionBy("entry_id").orderBy("search_rank")))
         .where(F.col("look") <= F.col("quota") * HITS_PER_PRODUCT)
     )
+    return first_per_key(looked_at, ["entry_id", "product_id"], ["search_rank"]).drop("accepted", "look")
+
+
+def searched_products(entries: DataFrame, candidates: DataFrame, probes: DataFrame, pinned: DataFrame) -> DataFrame:
+    """The candidates that each entry takes: its first ones that have sellers and that nobody took before it."""
     free = products_on_offer(probes).join(pinned, "product_id", "left_anti")
-    wishes = skew_join(first_per_key(looked_at, ["entry_id", "product_id"], ["search_rank"]), free, ["product_id"])
-    return take_in_turn(wishes.drop("accepted", "look"), "entry_id", "product_id", "search_rank", "quota")
+    wishes = skew_join(shortlist(entries, candidates), free, ["product_id"])
+    return take_in_turn(wishes, "entry_id", "product_id", "search_rank", "quota")
 
 
-def tracked_list(pinned: DataFrame, searched: DataFrame, catalogue: DataFrame) -> DataFrame:
+def discover(entries: DataFrame, pins: DataFrame, responses: DataFrame, probes: DataFrame) -> DataFrame:
     """All chosen products, under their catalogue name or else the one that the search showed."""
+    catalogue = silver.products(responses)
+    pinned = pinned_products(pins, catalogue)
+    searched = searched_products(entries, watchlists.candidates(entries, responses), probes, pinned)
     names = catalogue.select("product_id", non_empty("name").alias("catalogue_name"))
     return (
         pinned.unionByName(searched, allowMissingColumns=True)
@@ -63,8 +75,10 @@ def tracked_list(pinned: DataFrame, searched: DataFrame, catalogue: DataFrame) -
     )
 
 
-def preview(entries: DataFrame, candidates: DataFrame, searched: DataFrame) -> DataFrame:
+def preview(entries: DataFrame, pins: DataFrame, responses: DataFrame, probes: DataFrame) -> DataFrame:
     """Per entry, what it would track and the first names that its patterns turn down, to tune them by."""
+    candidates = materialize(watchlists.candidates(entries, responses))
+    searched = searched_products(entries, candidates, probes, pinned_products(pins, silver.products(responses)))
     so_far = Window.partitionBy("entry_id").orderBy("search_rank")
     rejected = ~F.col("accepted")
     seen = (

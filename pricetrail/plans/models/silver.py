@@ -95,7 +95,7 @@ def screened_elements(responses: DataFrame, details: Sequence[str] = DETAILS) ->
     plan's only shuffle.
     """
     elements = listing_elements(winning_responses(responses), details).withColumn("reason", element_defect())
-    copy_no = "row_number() over (partition by item_id, product_id, snapshot_date, reason order by element_no)"
+    copy_no = "row_number() over (partition by snapshot_date, product_id, item_id, reason order by element_no)"
     return elements.withColumn("reason", F.expr(f"coalesce(reason, if({copy_no} > 1, 'repeated_item', null))"))
 
 

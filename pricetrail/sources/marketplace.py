@@ -1,5 +1,6 @@
-"""Asking the marketplace for listings from Spark tasks, within a rate limit that holds for the whole cluster."""
+"""Asking the marketplace from Spark tasks, within a rate limit that holds for the whole cluster."""
 
+import json
 import random
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -9,6 +10,7 @@ from http.client import HTTPException
 from itertools import batched
 from typing import NamedTuple
 from urllib.error import HTTPError
+from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricetrail.sources.payloads import ITEMS_ENDPOINT
+from pricetrail.sources.payloads import SEARCH_ENDPOINT
 from pricetrail.workspace import materialize
 
 UNAUTHORIZED = 401
@@ -27,9 +29,11 @@ NO_ANSWER = 0
 # The statuses that may well be different on the next try.
 TRANSIENT = frozenset({NO_ANSWER, RATE_LIMITED, 500, 502, 503, 504})
 
+SEARCH_PAGE_SIZE = 30
+
 _ANSWERS_PER_BATCH = 100
-_ANSWER = """product_id string, path string, status int, fetched_at timestamp, payload string,
-    requests int, rate_limited int"""
+_ANSWER = """endpoint string, path string, params string, product_id string, status int, fetched_at timestamp,
+    payload string, requests int, rate_limited int"""
 
 
 class Reply(NamedTuple):
@@ -38,7 +42,7 @@ class Reply(NamedTuple):
     retry_after: float | None = None
 
 
-# Sends one request, given as the product's row with its ``path``. It is pickled and runs on the executors.
+# Sends one request, given as its row with ``path`` and ``params``. It is pickled and runs on the executors.
 Transport = Callable[[Mapping], Reply]
 
 
@@ -68,14 +72,16 @@ class HttpTransport:
     _bearer: str | None = None
 
     def __call__(self, request: Mapping) -> Reply:
-        reply = self._get(request["path"]) if self._bearer else Reply(UNAUTHORIZED)
+        query = urlencode(json.loads(request["params"]))
+        target = f"{request['path']}?{query}" if query else request["path"]
+        reply = self._get(target) if self._bearer else Reply(UNAUTHORIZED)
         if reply.status == UNAUTHORIZED:
             self._bearer = self.token()
-            reply = self._get(request["path"])
+            reply = self._get(target)
         return reply
 
-    def _get(self, path: str) -> Reply:
-        request = Request(self.base_url.rstrip("/") + path, headers={"Accept": "application/json"})
+    def _get(self, target: str) -> Reply:
+        request = Request(self.base_url.rstrip("/") + target, headers={"Accept": "application/json"})
         request.add_unredirected_header("Authorization", f"Bearer {self._bearer}")
         try:
             response = urlopen(request, timeout=self.timeout)
@@ -113,10 +119,28 @@ class Connection:
             return Reply(NO_ANSWER, repr(error))
 
 
-def fetch_listings(products: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """The final answer for each product, with the number of ``requests`` it took and how many were rate limited.
+def product_requests(products: DataFrame, endpoint: str) -> DataFrame:
+    """One request to ``endpoint`` for each row's ``product_id``."""
+    path = F.expr(f"replace('{endpoint}', '{{id}}', replace(url_encode(product_id), '+', '%20'))")
+    return products.withColumns({"endpoint": F.lit(endpoint), "path": path, "params": F.lit("{}")})
+
+
+def search_requests(pages: DataFrame, site_id: str) -> DataFrame:
+    """One request for each row's page of active products, given by ``q``, ``domain_id`` and ``offset``."""
+    fixed = {"status": "active", "site_id": site_id, "limit": SEARCH_PAGE_SIZE}
+    params = F.struct("q", "domain_id", "offset", *(F.lit(value).alias(name) for name, value in fixed.items()))
+    return pages.select(
+        F.lit(SEARCH_ENDPOINT).alias("endpoint"),
+        F.lit(SEARCH_ENDPOINT).alias("path"),
+        F.to_json(params, {"ignoreNullFields": "true"}).alias("params"),
+        F.lit(None).cast("string").alias("product_id"),
+    )
+
+
+def send(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
+    """The final answer to each request, with the number of ``requests`` it took and how many were rate limited.
 
-    A product that keeps failing gives a row with its last status instead of failing the task. The answers
+    A request that keeps failing gives a row with its last status instead of failing the task. The answers
     are checkpointed, so no later action asks again.
     """
     schema = StructType.fromDDL(_ANSWER)
@@ -124,19 +148,17 @@ def fetch_listings(products: DataFrame, transport: Transport, policy: FetchPolic
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connection = Connection(transport, policy)
-        requests = (request for batch in batches for request in batch.to_pylist())
-        for some in batched(requests, _ANSWERS_PER_BATCH):
+        waiting = (request for batch in batches for request in batch.to_pylist())
+        for some in batched(waiting, _ANSWERS_PER_BATCH):
             answers = [_answer(request, connection.ask(request)) for request in some]
             yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
-    path = F.expr(f"replace('{ITEMS_ENDPOINT}', '{{id}}', replace(url_encode(product_id), '+', '%20'))")
-    return materialize(products.withColumn("path", path).repartition(policy.connections).mapInArrow(fetch, schema))
+    return materialize(requests.repartition(policy.connections).mapInArrow(fetch, schema))
 
 
 def _answer(request: Mapping, replies: list[Reply]) -> dict:
     return {
-        "product_id": request["product_id"],
-        "path": request["path"],
+        **request,
         "status": replies[-1].status,
         "fetched_at": datetime.now(UTC),
         "payload": replies[-1].body,

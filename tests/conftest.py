@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             # Hundreds of tiny jobs never pay back the optimising compiler.
             JVM_OPTIONS: f"{LOCAL_SETTINGS[JVM_OPTIONS]} -XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "256k",
             # Neither UTC nor the market's zone, so that a result which leans on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -8,13 +8,15 @@ from urllib.response import addinfourl
 import pytest
 
 from pricetrail.jobs import extract
-from pricetrail.sources import landing, marketplace
+from pricetrail.jobs.fetch import fetch_run
+from pricetrail.sources import landing, marketplace, payloads
 from pricetrail.sources.marketplace import Connection, FetchPolicy, HttpTransport, Reply
 from pricetrail.stores.lake import Lake
 from tests.builders import frame, listing
 from tests.comparison import rows
 
-REQUEST = {"path": "/products/P/items"}
+REQUEST = {"path": "/products/search", "params": '{"q": "ñ 7"}'}
+QUICK = FetchPolicy(requests_per_second=1e4, connections=2, retries=2, first_wait=0.001)
 
 
 class Scripted:
@@ -38,8 +40,17 @@ class Scripted:
 
 
 def shop(request) -> Reply:
-    on_offer = Reply(200, json.dumps({"results": [listing("A", 5), listing("B", 6)]}))
-    return {"sold out": Reply(404, "{}"), "broken": Reply(500, "oops")}.get(request["product_id"], on_offer)
+    """A search finds P0 to P39. P1 has no sellers, and one product always fails."""
+    product_id = request["product_id"]
+    if request["endpoint"] == payloads.SEARCH_ENDPOINT:
+        hits = [{"id": f"P{number}", "name": f"Phone {number}"} for number in range(40)]
+        offset = json.loads(request["params"])["offset"]
+        return Reply(200, json.dumps({"paging": {"total": len(hits)}, "results": hits[offset : offset + 30]}))
+    if product_id == "BAD1":
+        return Reply(500, "oops")
+    if request["endpoint"] == payloads.DETAIL_ENDPOINT:
+        return Reply(200, json.dumps({"name": f"All about {product_id}"}))
+    return Reply(404, "{}") if product_id == "P1" else Reply(200, json.dumps({"results": [listing("A", 5)] * 2}))
 
 
 def test_a_connection_keeps_to_its_share_of_the_rate():
@@ -69,6 +80,7 @@ def test_a_refused_token_is_renewed_once(monkeypatch):
     tokens, statuses, sent = iter(["old", "new", "newer"]), iter([200, 401, 429, 401, 401]), []
 
     def urlopen(request, timeout):
+        assert request.full_url == "https://api.example/products/search?q=%C3%B1+7"
         sent.append(request.get_header("Authorization").removeprefix("Bearer "))
         if (status := next(statuses)) != 200:
             raise HTTPError(request.full_url, status, "", {"Retry-After": "3"}, io.BytesIO(b"no"))
@@ -82,13 +94,13 @@ def test_a_refused_token_is_renewed_once(monkeypatch):
 
 def test_fetched_answers_land_and_load(spark):
     lake = Lake.scratch(spark)
-    products = frame(spark, "product_id string", [("P1",), ("P2",), ("sold out",), ("broken",)])
-    policy = FetchPolicy(requests_per_second=1e4, connections=2, retries=2, first_wait=0.001)
-    answers = extract.fetch_prices(lake, products, shop, policy)
+    with fetch_run(lake, shop, QUICK) as run:
+        responses = run.prices(frame(spark, "product_id string", [("P1",), ("P2",), ("a/b c",), ("BAD1",)]))
 
-    assert rows(answers, "path", "status", "requests")[2:] == [
-        ("/products/broken/items", 500, 3),
-        ("/products/sold%20out/items", 404, 1),
+    assert rows(responses, "path", "status") == [
+        ("/products/P1/items", 404),
+        ("/products/P2/items", 200),
+        ("/products/a%2Fb%20c/items", 200),
     ]
     [(status, http)] = rows(lake.job_runs.read(), "status", "http")
     assert status == "failed"
@@ -96,3 +108,19 @@ def test_fetched_answers_land_and_load(spark):
 
     assert extract.load_runs(lake, landing.read_lines(spark, lake.landing))
     assert rows(lake.extract_runs.read(), "products", "products_without_sellers", "listings") == [(3, 1, 4)]
+
+
+def test_discovery_asks_for_each_page_and_product_once(spark):
+    entries = [(1, 1, "first", "phone", None, 2, None, None), (2, 2, "deep", "phone", "", 1, r"\b(0|39)\b", None)]
+    pins = frame(spark, "watchlist_pins", [(1, 1, None, "PIN1", None)])
+    with fetch_run(Lake.scratch(spark), shop, QUICK) as run:
+        chosen = run.discover(frame(spark, "watchlist_searches", entries), pins, "XYZ")
+
+    assert rows(chosen, "name", "search") == [
+        ("All about P0", "first"),
+        ("All about P2", "first"),
+        ("All about P39", "deep"),
+        ("All about PIN1", "favoritos"),
+    ]
+    pages, probes, details = 2, 7, 7
+    assert run.counters["requests"] == pages + probes + details
