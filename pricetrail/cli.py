@@ -29,8 +29,7 @@ QUERY_PARAMETERS = ("product_id", "as_of", "now", "folder")
 
 def run_list(options: Options) -> bool:
     """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:32}{inspect.getdoc(query).splitlines()[0]}" for name, query in named_queries().items()))
     return True
 
 

@@ -7,24 +7,24 @@ MONEY = "decimal(14,2)"
 PERCENT = "decimal(20,2)"
 
 
-def percent_of(part: Column, whole: Column) -> Column:
-    """``100 * part / whole`` to two decimals, halves away from zero; null if ``whole`` is zero."""
-    return F.try_divide(part * 100, whole).cast(PERCENT)
+def percent_of(part: str, whole: str) -> Column:
+    """``100 * part / whole`` in SQL, to two decimals with halves away from zero; null if ``whole`` is zero."""
+    return F.expr(f"cast(try_divide(({part}) * 100, {whole}) as {PERCENT})")
 
 
 def percent_change(new: str, old: str) -> Column:
     """How far column ``new`` lies above column ``old``, as a percent of ``old``."""
-    return percent_of(F.col(new) - F.col(old), F.col(old))
+    return percent_of(f"{new} - {old}", old)
 
 
 def percent_below(low: str, high: str) -> Column:
     """How far column ``low`` lies below column ``high``, as a percent of ``high``."""
-    return percent_of(F.col(high) - F.col(low), F.col(high))
+    return percent_of(f"{high} - {low}", high)
 
 
 def difference(new: str, old: str) -> Column:
     """``new - old`` of two positive money columns, as money."""
-    return (F.col(new) - F.col(old)).cast(MONEY)
+    return F.expr(f"cast({new} - {old} as {MONEY})")
 
 
 def median_of_sorted(amounts: str) -> Column:

@@ -16,10 +16,12 @@ def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value.
 
     Spark's parsers stop after the first value and ignore the rest, so the text is read as the first
-    of two array elements, where anything left over breaks the array.
+    of two array elements, where anything left over breaks the array. An object is only skipped over, which
+    is faster than reading it as text.
     """
-    pair = parse_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>")
-    return F.array_size(pair).eqNullSafe(2)
+    pair = F.concat(F.lit("["), text, F.lit(",null]"))
+    sizes = (F.array_size(parse_json(pair, f"array<{element}>")) for element in ("struct<>", "string"))
+    return F.coalesce(*sizes).eqNullSafe(2)
 
 
 def strip_escaped_nul(json_text: Column) -> Column:

@@ -6,9 +6,7 @@ from pricetrail.jobs.warehouse import BuildReport, Warehouse
 from pricetrail.plans.models import silver
 from pricetrail.plans.operations import freshness
 from pricetrail.plans.operations.runs import FAILED
-from pricetrail.sources import landing
 from pricetrail.stores.lake import Lake
-from pricetrail.workspace import materialize
 
 
 def adopt(lake: Lake, responses: DataFrame) -> None:
@@ -26,7 +24,7 @@ def update(
     Failed data tests are stored; only in ``strict`` mode do they also fail the logged job.
     """
     with lake.job_runs.run(triggered_by) as run:
-        lake.bronze.load(materialize(landing.parse_lines(lines)))
+        lake.bronze.ingest(lines)
         report = Warehouse(lake).build(lake.bronze.responses(), tracked, strict=strict, load_mark=_load_mark(lake))
         if strict and report.failed:
             run.update(status=FAILED, error=f"Data tests failed in {', '.join(report.failed)}.")

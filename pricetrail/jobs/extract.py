@@ -11,7 +11,7 @@ from pricetrail.plans.operations.runs import FAILED, RUNNING
 from pricetrail.sources import landing
 from pricetrail.stores.lake import Lake
 from pricetrail.stores.runlog import FINISH, START
-from pricetrail.workspace import materialize, stage
+from pricetrail.workspace import stage
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def load_runs(lake: Lake, lines: DataFrame, triggered_by: str = "local") -> bool
     bronze, so they are right also for a run whose files arrive in several loads.
     """
     log = lake.extract_runs
-    parsed = materialize(landing.parse_lines(lines))
+    parsed = stage(landing.parse_lines(lines))
     runs = stage(parsed.where("reason is null").groupBy("run_id").agg(F.min("fetched_at").alias("event_at")))
     log.apply(runs.withColumns({"kind": F.lit(START), "triggered_by": F.lit(triggered_by)}))
     logged = log.read().join(runs, "run_id", "left_semi")

@@ -11,12 +11,11 @@ from pricetrail.jobs.warehouse import Warehouse
 from pricetrail.plans.discovery import tracking
 from pricetrail.plans.discovery.queries import discover_products
 from pricetrail.plans.models import silver
-from pricetrail.sources import landing
 from pricetrail.sources.inputs import read_input
 from pricetrail.stores.followers import HistoryStore, merge_responses
 from pricetrail.stores.lake import Lake
 from pricetrail.stores.listings import ListingStore
-from pricetrail.workspace import materialize, new_folder
+from pricetrail.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +23,7 @@ logger = logging.getLogger(__name__)
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed lines into bronze, quarantine the broken ones, and return the stored records."""
     bronze = Lake.scratch(spark).bronze
-    bronze.load(materialize(landing.parse_lines(read_input(spark, data_dir, "landing_lines"))))
+    bronze.ingest(read_input(spark, data_dir, "landing_lines"))
     return bronze.landed_records()
 
 

@@ -38,22 +38,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A record is dated by its own ``fetched_at``, because a run may go on past midnight. NUL characters are
     removed, because many stores and tools can't hold them.
     """
-    record = parse_json("clean", f"{_ENVELOPE}, fetched_at string, params variant, payload variant")
+    distinct = lines.dropDuplicates(["file_name", "line_no"])
+    record = parse_json("record", f"{_ENVELOPE}, fetched_at string, params variant, payload variant")
     parsed = (
-        lines.dropDuplicates(["file_name", "line_no"])
-        .withColumn("clean", strip_escaped_nul(F.col("line_text")))
+        _cut_out_payload(distinct.withColumn("record", strip_escaped_nul(F.col("line_text"))))
         .select("*", F.inline(F.array(record)))
         .withColumns(
             {
                 "fetched_at": as_instant(F.col("fetched_at")),
                 "params": F.coalesce(_member_text("params"), F.lit("{}")),
-                "payload": _member_text("payload"),
+                "payload": F.coalesce("verbatim", _member_text("payload")),
             }
         )
     )
     reason = F.coalesce(
         F.when(F.trim("line_text") == "", "empty_line"),
-        F.when(~is_json(F.col("clean")), "not_json"),
+        F.when(~is_json(F.col("record")), "not_json"),
         *(F.when(F.isnull(name), f"no_{name}") for name in ("run_id", "endpoint", "path", "status", "fetched_at")),
     )
     return parsed.withColumn("reason", reason).select(
@@ -97,6 +97,22 @@ def read_responses(spark: SparkSession, folder: str, payload_type: str = "varian
     return spark.read.schema(schema).options(**_TIME_OPTIONS).json(folder)
 
 
+def _cut_out_payload(records: DataFrame) -> DataFrame:
+    """Where an object payload ends the ``record``, as it nearly always does, move its text to ``verbatim``.
+
+    Such a payload is stored exactly as it came, without the cost of taking it apart and writing it again.
+    """
+    head = F.regexp_extract("record", r'(?s)^.*?[{,]\s*"payload"\s*:\s*(?=\{)', 0)
+    tail = F.expr("substr(record, length(head) + 1, length(record) - length(head) - 1)")
+    ends_record = (F.col("head") != "") & F.col("record").endswith("}") & is_json(F.col("tail"))
+    return (
+        records.withColumn("head", head)
+        .withColumn("tail", tail)
+        .withColumn("verbatim", F.when(ends_record, F.col("tail")))
+        .withColumn("record", F.expr("nvl2(verbatim, head || 'null}', record)"))
+    )
+
+
 def _member_text(name: str) -> Column:
     """A variant member of the record as JSON text; null for JSON null.
 
@@ -104,7 +120,7 @@ def _member_text(name: str) -> Column:
     member arrives as null, and is then read from the line as plain text.
     """
     exact = F.when(~F.is_variant_null(name), F.to_json(name))
-    return F.coalesce(exact, parse_json("clean", f"{name} string")[name])
+    return F.coalesce(exact, parse_json("record", f"{name} string")[name])
 
 
 def _on_one_line(name: str) -> Column:

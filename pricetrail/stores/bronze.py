@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.ordering import number_rows
+from pricetrail.sources import landing
 from pricetrail.sources.table import Table, partitions_of, starting_at
+from pricetrail.workspace import stage
 
 LINE = ["file_name", "line_no"]
 
@@ -39,8 +41,12 @@ class Bronze:
             rows = self.responses().unionByName(responses, allowMissingColumns=True)
             self.table.append(rows, mark=str(highest))
 
+    def ingest(self, lines: DataFrame) -> None:
+        """Store each landed line that isn't stored yet: as a response if it is valid, else in the quarantine."""
+        self.load(stage(landing.parse_lines(lines)))
+
     def load(self, parsed: DataFrame) -> None:
-        """Store each of the parsed lines that isn't stored yet. ``parsed`` is read more than once."""
+        """The same for lines that are parsed and staged already; all passes but the last skip their payloads."""
         refused = parsed.where("reason is not null").select(*LINE, "reason", "line_text")
         refused = refused.join(self.quarantine.read(), LINE, "left_anti")
         if not refused.isEmpty():

@@ -9,16 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricetrail.sources import landing
 from pricetrail.stores.bronze import Bronze
 from pricetrail.stores.followers import Follower, merge_responses
 from pricetrail.stores.listings import ListingStore
-from pricetrail.workspace import materialize
 
 
 def ingest(lines: DataFrame, bronze: Bronze) -> DataStreamWriter:
     """Load a stream of landed lines. Bronze itself knows what it holds, so no state grows with the stream."""
-    return lines.writeStream.foreachBatch(lambda batch, _: bronze.load(materialize(landing.parse_lines(batch))))
+    return lines.writeStream.foreachBatch(lambda batch, _: bronze.ingest(batch))
 
 
 def maintain(responses: DataFrame, listings: ListingStore, followers: Sequence[Follower] = ()) -> DataStreamWriter:

@@ -86,7 +86,7 @@ def test_the_market_day_ends_at_three_utc(check):
 
 def test_percent_halves_go_away_from_zero(check):
     cases = {"0.01": Decimal("0.01"), "-0.01": Decimal("-0.01"), None: None}
-    check(lambda part: numbers.percent_of(part, F.lit(200).cast(numbers.MONEY)), numbers.MONEY, cases)
+    check(lambda _: numbers.percent_of("value", "200.00"), numbers.MONEY, cases)
 
 
 def test_ratio_sort_key_is_exact_where_doubles_tie(spark):

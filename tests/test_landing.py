@@ -42,6 +42,8 @@ def test_invalid_lines_get_a_reason(parse):
         ("", "empty_line"),
         (line()[:-5], "not_json"),
         (line() + line(), "not_json"),
+        (with_raw_payload('{"a": [1, oops]}'), "not_json"),
+        (with_raw_payload('{"a": {}}')[:-1], "not_json"),
         (f"[{line()}]", "no_run_id"),
         (line(path=None), "no_path"),
         (line(status="200"), "no_status"),
@@ -63,6 +65,17 @@ def test_payloads_keep_their_value(parse):
     assert [(value_of(text), reason) for _, text, reason in stored] == [(value_of(text), None) for text in payloads]
 
 
+def test_only_the_top_level_payload_is_taken(parse):
+    texts = [
+        line(params={"payload": {"a": 1}}),
+        line(params={"payload": {"a": 1}}, payload={"b": 2}),
+        line(payload={"b": 2}, params={"a": 1}),
+        with_raw_payload('{"z": 1.50,  "a": "ñ"}'),
+    ]
+    stored = rows(parse(landed("f", *texts)), "line_no", "payload", "reason")
+    assert stored == [(1, None, None), (2, '{"b":2}', None), (3, '{"b":2}', None), (4, '{"z": 1.50,  "a": "ñ"}', None)]
+
+
 def test_nul_characters_are_removed(parse):
     parsed = parse(landed("f", line(payload={"name": "a\0b \\u0000"}, params={"q": "\0"})))
     [(name, params)] = rows(parsed, "payload_name", "params")
