@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,10 +76,9 @@ def fair_prices(days: DataFrame, products: DataFrame, today: date | None) -> Dat
     if training.isEmpty():
         return offers.selectExpr(*LISTING, "price", "double(null) as fair_price")
 
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_PRICED_TRAITS),
-            LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, solver="normal"),
-        ]
-    ).fit(training)
-    return model.transform(offers).select(*LISTING, "price", F.exp("prediction").alias("fair_price"))
+    counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    frequent = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(_PRICED_TRAITS)]
+    encoder = CountVectorizerModel.from_vocabulary(frequent, "traits", "features")
+    regression = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, solver="normal")
+    scored = regression.fit(encoder.transform(training)).transform(encoder.transform(offers))
+    return scored.select(*LISTING, "price", F.exp("prediction").alias("fair_price"))

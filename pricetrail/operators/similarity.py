@@ -10,8 +10,8 @@ from pricetrail.workspace import materialize
 
 # Sets that share up to this many words are found by triples of words; larger ones would have too many triples.
 _MAX_OVERLAP_FOR_TRIPLES = 40
-# Rows with the same set are paired in tiles of about this many, each pair of tiles wherever it falls.
-_TILE_ROWS = 1000
+# The rows that have one set are split into tiles of about this many, which are paired in different tasks.
+_TILE_ROWS = 100
 
 
 def similar_pairs(df: DataFrame, key: str, words: str, threshold: float) -> DataFrame:
@@ -20,29 +20,38 @@ def similar_pairs(df: DataFrame, key: str, words: str, threshold: float) -> Data
     Rows with equal sets are compared once, as one set. The pairs among their rows are the result itself, and
     are spread over the cluster even if one set has a large part of all rows.
     """
-    rows = materialize(df.select(key, F.sort_array(words).alias("words"))).where("size(words) > 0")
-    sets = materialize(rows.groupBy("words").agg(F.ceil(F.count("*") / _TILE_ROWS).alias("tiles")))
-    with_itself = sets.selectExpr("words as words_a", "tiles as tiles_a", "words as words_b", "tiles as tiles_b")
-
+    rows = materialize(df.select(F.col(key).alias("key"), F.sort_array(words).alias("words")))
+    sets = materialize(
+        rows.where("size(words) > 0")
+        .groupBy("words")
+        .agg(F.min("key").alias("set_id"), F.ceil(F.count("*") / _TILE_ROWS).alias("tiles"))
+    )
     limit = Fraction(str(threshold))
     shared, either = F.size(F.array_intersect("words_a", "words_b")), F.size(F.array_union("words_a", "words_b"))
-    pairs = (
+    similar_sets = (
         _candidates(sets, limit)
-        .unionByName(with_itself)
+        .union(sets.select("set_id", "set_id"))
+        .join(sets.toDF("words_a", "set_a", "tiles_a"), "set_a")
+        .join(sets.toDF("words_b", "set_b", "tiles_b"), "set_b")
         .where(shared * limit.denominator >= either * limit.numerator)
-        .withColumn("similarity", shared / either)
+        .select("set_a", "set_b", "tiles_a", "tiles_b", (shared / either).alias("similarity"))
     )
+    members = rows.join(sets, "words").select("set_id", F.pmod(F.xxhash64("key"), "tiles"), "key")
+    return _pairs_of_members(similar_sets, members)
+
 
-    tiled = skew_join(rows, sets, ["words"]).select("words", F.pmod(F.xxhash64(key), "tiles"), key)
-    for side in "ab":
-        pairs = pairs.withColumn(f"tile_{side}", F.expr(f"explode(sequence(0L, tiles_{side} - 1))"))
+def _pairs_of_members(similar_sets: DataFrame, members: DataFrame) -> DataFrame:
     # A fixed partition count, because adaptive execution sizes partitions by their input, which is tiny here.
-    pairs = pairs.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    for side in "ab":
-        tile = [f"words_{side}", f"tile_{side}"]
-        pairs = pairs.join(tiled.toDF(*tile, f"key_{side}"), tile)
-    return pairs.where("words_a != words_b or key_a < key_b").select(
-        F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b"), "similarity"
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        similar_sets.withColumn("tile_a", F.expr("explode(sequence(0L, tiles_a - 1))"))
+        .withColumn("tile_b", F.expr("explode(sequence(0L, tiles_b - 1))"))
+        .repartition(partitions, "set_a", "tile_a")
+        .join(members.toDF("set_a", "tile_a", "key_a"), ["set_a", "tile_a"])
+        .repartition(partitions, "set_b", "tile_b")
+        .join(members.toDF("set_b", "tile_b", "key_b"), ["set_b", "tile_b"])
+        .where("set_a != set_b or key_a < key_b")
+        .selectExpr("least(key_a, key_b) as key_a", "greatest(key_a, key_b) as key_b", "similarity")
     )
 
 
@@ -53,21 +62,17 @@ def _candidates(sets: DataFrame, limit: Fraction) -> DataFrame:
     either set can be missing from the other: ``1 - limit`` of the larger, and less still of the smaller. With
     words ordered from rare to common, the first words that the two share thus lie near the front of both.
     """
-    occurrences = sets.withColumn("word", F.explode("words"))
+    occurrences = sets.select("set_id", F.explode("words").alias("word"))
     frequencies = occurrences.groupBy("word").agg(F.count("*").alias("frequency"))
     ordered = (
         skew_join(occurrences, frequencies, ["word"])
-        .groupBy("words", "tiles")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"].alias("rarest"))
-    )
-    smaller = _signatures(ordered, (1 - limit) / (1 + limit)).toDF("signature", "words_a", "tiles_a")
-    larger = _signatures(ordered, 1 - limit).toDF("signature", "words_b", "tiles_b")
-    return (
-        smaller.join(larger, "signature")
-        .where("size(words_a) < size(words_b) or size(words_a) = size(words_b) and words_a < words_b")
-        .drop("signature")
-        .distinct()
+        .groupBy("set_id")
+        .agg(F.count("*").alias("n"), F.expr("sort_array(collect_list(struct(frequency, word))).word as rarest"))
     )
+    smaller = _signatures(ordered, (1 - limit) / (1 + limit)).toDF("signature", "n_a", "set_a")
+    larger = _signatures(ordered, 1 - limit).toDF("signature", "n_b", "set_b")
+    meeting = smaller.join(larger, "signature").where("n_a < n_b or n_a = n_b and set_a < set_b")
+    return meeting.select("set_a", "set_b").distinct()
 
 
 def _signatures(ordered: DataFrame, unshared: Fraction) -> DataFrame:
@@ -82,6 +87,5 @@ def _signatures(ordered: DataFrame, unshared: Fraction) -> DataFrame:
                 transform(sequence(0, j - 1), i -> xxhash64(rarest[i], rarest[j], rarest[k])))))), array())"""
     singles = f"""if(n - slack < 3 or n > {_MAX_OVERLAP_FOR_TRIPLES},
         transform(slice(rarest, 1, slack + 1), word -> xxhash64(word)), array())"""
-    return ordered.selectExpr(
-        "*", "size(words) as n", f"int(size(words) * {unshared.numerator}L div {unshared.denominator}) as slack"
-    ).selectExpr(f"explode(concat({triples}, {singles})) as signature", "words", "tiles")
+    slack = F.expr(f"n * {unshared.numerator} div {unshared.denominator}")
+    return ordered.withColumn("slack", slack).selectExpr(f"explode(concat({triples}, {singles}))", "n", "set_id")

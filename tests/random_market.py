@@ -1,4 +1,4 @@
-"""A small made-up market with far more ties, gaps and broken values than a real one."""
+"""Small made-up markets."""
 
 import random
 
@@ -18,6 +18,7 @@ _SHIPPING = [_USUAL_SHIPPING] * 8 + [{"free_shipping": "false"}, {"free_shipping
 
 
 def random_responses(seed: int, products: int = 6, days: int = 24) -> list[dict]:
+    """A market with far more ties, gaps and broken values than a real one."""
     rng = random.Random(seed)
     rows = []
     for product_id in [f"P{number}" for number in range(products)] + [None]:
@@ -28,6 +29,34 @@ def random_responses(seed: int, products: int = 6, days: int = 24) -> list[dict]
     return rows
 
 
+def patterned_responses(seed: int) -> list[dict]:
+    """A market with rules to learn, and some broken rows between them.
+
+    The kind of product sets the price, and each of four kinds of seller has its own terms and habit of cutting.
+    """
+    rng = random.Random(seed)
+    levels = {"Cable": 10, "Phone": 500, "Laptop": 2000}
+    habits = [
+        (0.4, {"condition": "new", "shipping": _USUAL_SHIPPING}),
+        (0.1, {"condition": "new", "official_store_id": 7}),
+        (0.02, {"condition": "used"}),
+        (0.02, {"condition": None, "original_price": 9999}),
+    ]
+    rows = [detail("nameless", 1, None), detail("P999", 1, "PHONE", domain_id=None), no_sellers("P1", 9, hour=20)]
+    for number in range(45):
+        kind = rng.choice(list(levels))
+        rows.append(detail(f"P{number}", 1, f"{kind} {rng.choice(['red', 'blue'])} {number}", domain_id=kind))
+        asking = {seller: levels[kind] * rng.uniform(0.9, 1.1) for seller in rng.sample(range(40), 3)}
+        for day_number in range(1, 31):
+            offers = [listing(f"I{s}", f"{price:.2f}", s, **habits[s % 4][1]) for s, price in asking.items()]
+            if rng.random() < 0.9:
+                rows.append(prices(f"P{number}", day_number, *offers, None, listing("junk", "soon")))
+            for seller in asking:
+                cut, rise = rng.random() < habits[seller % 4][0], rng.random() < 0.15
+                asking[seller] *= rng.uniform(0.97, 1) if cut else rng.uniform(1, 1.03) if rise else 1
+    return rows
+
+
 def _prices(rng: random.Random, product_id: str | None, day_number: int) -> dict:
     timing = {"hour": rng.choice([12, 12, 15]), "loaded_at": at(day_number + rng.choice([0, 0, 0, 2, 5]), 16)}
     elements = [_element(rng) for _ in range(rng.choice([0, 2, 5, 8]))]

@@ -10,15 +10,25 @@ import pytest
 
 from pricetrail.plans.insights import levels, queries
 from pricetrail.plans.models import queries as models
-from tests.builders import at, day, frame
+from tests.builders import add_files, at, day, frame
 from tests.comparison import rows
+from tests.random_market import random_responses
 
 PRODUCT_DAYS = "snapshot_date date, product_id string, min_price decimal(14,2)"
 
 
+@pytest.fixture(scope="module", params=["sample", "broken"])
+def tables(request, spark, data_dir, tmp_path_factory) -> str:
+    """The sample tables, or a made-up market with broken rows and a gap of over a week."""
+    if request.param == "sample":
+        return data_dir
+    responses = [row for row in random_responses(seed=3, products=60) if not day(8) < row["snapshot_date"] < day(18)]
+    return add_files(tmp_path_factory.mktemp("market"), api_responses=responses)
+
+
 @pytest.fixture(scope="module")
-def listing_days(spark, data_dir) -> list[dict]:
-    return models.listing_days(spark, data_dir).toArrow().to_pylist()
+def listing_days(spark, tables) -> list[dict]:
+    return models.listing_days(spark, tables).toArrow().to_pylist()
 
 
 def test_fixed_effects_index_is_the_least_squares_fit(spark):
@@ -50,8 +60,8 @@ def test_dollar_prices_use_the_last_good_rate(spark):
     assert rows(converted, "snapshot_date", "usd") == [(day(2), 10), (day(4), 10), (day(9), 1), (day(30), 5)]
 
 
-def test_weekly_reach_is_close_to_the_exact_counts(spark, data_dir, listing_days):
-    reach = rows(queries.approx_market_reach(spark, data_dir))
+def test_weekly_reach_is_close_to_the_exact_counts(spark, tables, listing_days):
+    reach = rows(queries.approx_market_reach(spark, tables))
     assert [row[0] for row in reach] == sorted({row["snapshot_date"] for row in listing_days})
     for date, count, *estimates in reach:
         week = [row for row in listing_days if date - timedelta(days=6) <= row["snapshot_date"] <= date]
@@ -60,14 +70,14 @@ def test_weekly_reach_is_close_to_the_exact_counts(spark, data_dir, listing_days
             assert estimate == pytest.approx(len({tuple(row[key] for key in keys) for row in week}), rel=0.05, abs=2)
 
 
-def test_price_bands_are_prices_near_the_right_place(spark, data_dir, listing_days):
-    domains = dict(rows(models.stg_products(spark, data_dir), "product_id", "domain_id"))
+def test_price_bands_are_prices_near_the_right_place(spark, tables, listing_days):
+    domains = dict(rows(models.stg_products(spark, tables), "product_id", "domain_id"))
     groups = defaultdict(list)
     for row in sorted(listing_days, key=lambda row: row["price"]):
         labels = (domains.get(row["product_id"]), row["currency_id"])
         groups[row["snapshot_date"], *("unknown" if label is None else label for label in labels)].append(row["price"])
 
-    bands = {row[:3]: row[3:] for row in rows(queries.approx_price_quantiles(spark, data_dir))}
+    bands = {row[:3]: row[3:] for row in rows(queries.approx_price_quantiles(spark, tables))}
     assert bands.keys() == groups.keys()
     for key, (count, *quantiles) in bands.items():
         assert count == len(groups[key]) and quantiles == sorted(quantiles)

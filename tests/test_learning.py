@@ -13,16 +13,27 @@ from pricetrail.plans.models import queries as models
 from pricetrail.workspace import stage
 from tests.builders import add_files, day, detail, frame, listing, prices
 from tests.comparison import rows
+from tests.random_market import patterned_responses
 
 
 @pytest.fixture(scope="module")
-def days(spark, data_dir):
-    return stage(models.listing_days(spark, data_dir, silver.DETAILS))
+def planted(spark, tmp_path_factory) -> str:
+    return add_files(tmp_path_factory.mktemp("market"), api_responses=patterned_responses(seed=6))
+
+
+@pytest.fixture(params=["sample", "planted"])
+def tables(request, data_dir, planted) -> str:
+    return data_dir if request.param == "sample" else planted
 
 
 @pytest.fixture(scope="module")
-def today(spark, data_dir):
-    return models.today(spark, data_dir)
+def days(spark, planted):
+    return stage(models.listing_days(spark, planted, silver.DETAILS))
+
+
+@pytest.fixture(scope="module")
+def today(spark, planted):
+    return models.today(spark, planted)
 
 
 def with_prices_tripled(days, where):
@@ -33,13 +44,13 @@ def log_errors(estimates, prices) -> np.ndarray:
     return np.abs(np.log(np.asarray(estimates, dtype=float) / np.asarray(prices, dtype=float)))
 
 
-def test_price_drops_are_ranked_above_the_rest(spark, data_dir, today):
-    scored = queries.price_drop_model(spark, data_dir).toPandas()
+def test_price_drops_are_ranked_above_the_rest(spark, tables):
+    scored = queries.price_drop_model(spark, tables).toPandas()
     drops, others = scored.dropped.sum(), (~scored.dropped).sum()
     area_under_curve = (scored.probability.rank()[scored.dropped].sum() - drops * (drops + 1) / 2) / (drops * others)
     assert area_under_curve >= 0.65
     assert scored.probability.between(0, 1).all()
-    assert scored.snapshot_date.min() == today - timedelta(days=7)
+    assert scored.snapshot_date.min() == models.today(spark, tables) - timedelta(days=7)
 
 
 def test_price_drop_features_dont_see_the_future(days, today):
@@ -52,24 +63,28 @@ def test_price_drop_features_dont_see_the_future(days, today):
     assert features(days) == features(with_prices_tripled(days, F.col("snapshot_date") > cut)) != {}
 
 
-def test_fair_prices_beat_the_median_without_seeing_held_out_prices(spark, data_dir, days, today):
-    scored = queries.fair_price_model(spark, data_dir).orderBy("product_id", "item_id").toPandas()
-    median = days.where(~catalogue.held_out() & (F.col("currency_id") == "ARS")).agg(F.median("price")).first()[0]
+def test_fair_prices_beat_the_median(spark, tables):
+    scored = queries.fair_price_model(spark, tables).toPandas()
+    training = models.listing_days(spark, tables).where(~catalogue.held_out() & (F.col("currency_id") == "ARS"))
+    median = training.agg(F.median("price")).first()[0]
     assert np.median(log_errors(scored.fair_price, scored.price)) <= 0.6 * np.median(log_errors(median, scored.price))
 
-    altered = with_prices_tripled(days, catalogue.held_out())
-    again = catalogue.fair_prices(altered, models.stg_products(spark, data_dir), today)
-    assert [row[-1] for row in rows(again)] == pytest.approx(list(scored.fair_price))
+
+def test_fair_prices_dont_see_held_out_prices(spark, planted, days, today):
+    def estimates(source) -> list[float]:
+        return [row[-1] for row in rows(catalogue.fair_prices(source, models.stg_products(spark, planted), today))]
+
+    assert estimates(with_prices_tripled(days, catalogue.held_out())) == pytest.approx(estimates(days))
 
 
-def test_domains_of_held_out_products(spark, data_dir):
-    known = queries.domain_classifier(spark, data_dir).where("domain_id is not null").toPandas()
+def test_domains_of_held_out_products(spark, tables):
+    known = queries.domain_classifier(spark, tables).where("domain_id is not null").toPandas()
     assert known.product_id.str[-1].isin(["0", "5"]).all()
     assert (known.domain_id == known.predicted_domain).mean() >= 0.8
 
 
-def test_the_forecast_band_holds_about_four_prices_in_five(spark, data_dir):
-    result = queries.min_price_forecast(spark, data_dir).toPandas()
+def test_the_forecast_band_holds_about_four_prices_in_five(spark, tables):
+    result = queries.min_price_forecast(spark, tables).toPandas()
     assert (result.low_price > 0).all() and result.forecast_price.between(result.low_price, result.high_price).all()
     assert set(result.groupby("product_id").size()) == {7}
 
@@ -87,8 +102,8 @@ def test_the_forecast_doesnt_see_the_future(days, today):
     assert forecasts(days) == forecasts(with_prices_tripled(days, F.col("snapshot_date") > today - timedelta(days=7)))
 
 
-def test_segments_explain_much_of_the_difference_between_sellers(spark, data_dir):
-    sellers = queries.seller_segments(spark, data_dir).toPandas()
+def test_segments_explain_much_of_the_difference_between_sellers(spark, tables):
+    sellers = queries.seller_segments(spark, tables).toPandas()
     points = sellers.filter(like="_share").assign(size=np.log(sellers.listing_days))
     points = (points - points.mean()) / points.std(ddof=0)
     within = ((points - points.groupby(sellers.segment).transform("mean")) ** 2).to_numpy().sum()
@@ -98,12 +113,12 @@ def test_segments_explain_much_of_the_difference_between_sellers(spark, data_dir
 
 def test_planted_outliers_are_found_and_nothing_else(spark):
     rng = random.Random(4)
-    planted = {3: [listing("typo", 20000)], 5: [listing("bait", 60)], 7: [listing("dollars", 1, currency_id="USD")]}
+    strays = {3: [listing("typo", 20000)], 5: [listing("bait", 60)], 7: [listing("dollars", 1, currency_id="USD")]}
     responses = []
     for number in range(1, 11):
         normal = [listing(f"N{n}", rng.randint(900, 1100), condition="new") for n in range(6)]
         used = [listing(f"U{n}", rng.randint(450, 550), condition="used") for n in range(2)]
-        responses.append(prices("P", number, *normal, *used, *planted.get(number, [])))
+        responses.append(prices("P", number, *normal, *used, *strays.get(number, [])))
         responses.append(prices("single", number, listing("only", 7000 if number == 4 else 700, condition="new")))
         responses.append(prices("imported", number, listing("abroad", 3, currency_id="USD", condition="new")))
     flagged = outliers.off_market(silver.listing_days(frame(spark, "api_responses", responses)))
