@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.operators.skew import skew_join
+from pricetrail.operators.skew import expanding_join, repeat_rows, skew_join, spread
 from pricetrail.operators.versioning import valid_on
 
 # Intervals meet in buckets of this many days, which turns a range join into an equi-join.
 _BUCKET_DAYS = 16
 # A long history is scanned in blocks of this many version numbers.
 _BLOCK_VERSIONS = 4096
+# The overlaps of one key and bucket are found in up to this many tasks.
+_SALTS = 16
 
 
 def point_in_time_join(points: DataFrame, versions: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -65,25 +67,28 @@ def overlapping_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     pairing anything. A row that runs past that date meets only the versions starting in the buckets it reaches.
     """
     last_reached = F.least(F.date_sub("valid_to", 1), "last_start")
+    overrunning = skew_join(versions, _later_starts(versions, keys), [*keys, "version_n"]).where(
+        "first_start is not null and (valid_to is null or valid_to > first_start)"
+    )
     suspects = (
-        skew_join(versions, _later_starts(versions, keys), [*keys, "version_n"])
-        .where("first_start is not null and (valid_to is null or valid_to > first_start)")
-        .select(
-            *keys,
-            F.col("version_n").alias("version_a"),
-            "valid_to",
-            F.explode(F.sequence(_bucket(F.col("first_start")), _bucket(last_reached))).alias("_bucket"),
-        )
+        spread(overrunning, [*keys, "version_n", "valid_from"])
+        .withColumn("_bucket", F.explode(F.sequence(_bucket(F.col("first_start")), _bucket(last_reached))))
+        .withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+        .selectExpr(*keys, "version_n as version_a", "valid_to", "_bucket", "_salt")
     )
     # Repeated rows are matched as one, so that a row's copies never meet each other, and are restored after.
-    starts = versions.selectExpr(*keys, "version_n as version_b", "valid_from")
-    distinct_starts = starts.distinct().withColumn("_bucket", _bucket(F.col("valid_from")))
-    return (
-        suspects.join(distinct_starts, [*keys, "_bucket"])
+    starts = (
+        versions.groupBy(*keys, F.col("version_n").alias("version_b"), "valid_from")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("_bucket", _bucket(F.col("valid_from")))
+        .withColumn("_salt", F.expr(f"pmod(hash(version_b, valid_from), {_SALTS})"))
+    )
+    pairs = (
+        expanding_join(suspects, starts, [*keys, "_bucket", "_salt"])
         .where("version_a < version_b and (valid_to is null or valid_to > valid_from)")
-        .join(starts, starts.columns)
-        .select(*keys, "version_a", "version_b")
+        .select(*keys, "version_a", "version_b", "copies")
     )
+    return repeat_rows(pairs, "copies")
 
 
 def _later_starts(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.skew import skew_join
+from pricetrail.operators.skew import expanding_join, skew_join
 from pricetrail.workspace import materialize
 
 # Sets that share up to this many words are found by triples of words; larger ones would have too many triples.
@@ -41,17 +41,13 @@ def similar_pairs(df: DataFrame, key: str, words: str, threshold: float) -> Data
 
 
 def _pairs_of_members(similar_sets: DataFrame, members: DataFrame) -> DataFrame:
-    # A fixed partition count, because adaptive execution sizes partitions by their input, which is tiny here.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        similar_sets.withColumn("tile_a", F.expr("explode(sequence(0L, tiles_a - 1))"))
-        .withColumn("tile_b", F.expr("explode(sequence(0L, tiles_b - 1))"))
-        .repartition(partitions, "set_a", "tile_a")
-        .join(members.toDF("set_a", "tile_a", "key_a"), ["set_a", "tile_a"])
-        .repartition(partitions, "set_b", "tile_b")
-        .join(members.toDF("set_b", "tile_b", "key_b"), ["set_b", "tile_b"])
-        .where("set_a != set_b or key_a < key_b")
-        .selectExpr("least(key_a, key_b) as key_a", "greatest(key_a, key_b) as key_b", "similarity")
+    pairs = similar_sets
+    for side in "ab":
+        tile = [f"set_{side}", f"tile_{side}"]
+        per_tile = pairs.withColumn(f"tile_{side}", F.expr(f"explode(sequence(0L, tiles_{side} - 1))"))
+        pairs = expanding_join(per_tile, members.toDF(*tile, f"key_{side}"), tile)
+    return pairs.where("set_a != set_b or key_a < key_b").selectExpr(
+        "least(key_a, key_b) as key_a", "greatest(key_a, key_b) as key_b", "similarity"
     )
 
 
@@ -71,7 +67,7 @@ def _candidates(sets: DataFrame, limit: Fraction) -> DataFrame:
     )
     smaller = _signatures(ordered, (1 - limit) / (1 + limit)).toDF("signature", "n_a", "set_a")
     larger = _signatures(ordered, 1 - limit).toDF("signature", "n_b", "set_b")
-    meeting = smaller.join(larger, "signature").where("n_a < n_b or n_a = n_b and set_a < set_b")
+    meeting = expanding_join(smaller, larger, ["signature"]).where("n_a < n_b or n_a = n_b and set_a < set_b")
     return meeting.select("set_a", "set_b").distinct()
 
 

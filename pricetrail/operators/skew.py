@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_REPEAT_STEP = 100_000
+
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows``, which may have hot keys, with a summary of those keys.
@@ -16,3 +18,26 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     packed = F.struct(*keys)
     lookup = lookup.withColumn("_key", packed).drop(*keys)
     return rows.withColumn("_key", packed).join(lookup, "_key", how).drop("_key")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash ``rows`` over all shuffle partitions, which adaptive execution then can't merge for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def expanding_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that may give far more rows than go in. ``keys`` must spread the work, by a salt if need be.
+
+    Spark sizes tasks and picks broadcasts by a join's input, and would leave all of this one to a single task.
+    So the partition count and the join strategy are fixed.
+    """
+    return spread(rows, keys).join(matches.hint("merge"), list(keys))
+
+
+def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its positive column ``copies`` says. Two steps keep the arrays for that short."""
+    return (
+        df.withColumn("_done", F.expr(f"explode(sequence(0L, {copies} - 1, {_REPEAT_STEP}L))"))
+        .withColumn("_copy", F.expr(f"explode(sequence(1L, least({copies} - _done, {_REPEAT_STEP}L)))"))
+        .drop(copies, "_done", "_copy")
+    )

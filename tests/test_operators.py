@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.operators import checks, graph, intervals, ordering, series, similarity, versioning
+from pricetrail.operators import checks, graph, intervals, ordering, series, similarity, skew, versioning
 from pricetrail.operators.allocation import take_in_turn
 from tests.builders import day, frame
 from tests.comparison import rows
@@ -118,7 +118,8 @@ def test_baselines_fall_back_to_the_first_day(spark):
     assert rows(series.with_baselines(daily, ["key"], "d", "v", 7).where(F.col("d") == day(10)), *columns) == expected
 
 
-def test_overlapping_versions(spark, tangled_versions):
+def test_overlapping_versions(spark, tangled_versions, monkeypatch):
+    monkeypatch.setattr(skew, "_REPEAT_STEP", 2)
     expected = [
         (a[0], a[1], b[1])
         for a, b in permutations(tangled_versions, 2)

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.intervals import overlapping_versions
 from pricetrail.operators.skew import skew_join
 from pricetrail.plans.dashboard import queries as dashboard
 from pricetrail.plans.insights import bargains, competition
 from pricetrail.plans.models import gold, silver
 from pricetrail.plans.models import queries as models
 from pricetrail.plans.operations import queries as operations
+from tests.builders import day, frame
 
 
 def plan_of(df: DataFrame) -> str:
@@ -64,6 +66,15 @@ def test_recent_runs_dont_sort_the_whole_log(spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(operations.recent_runs(spark, data_dir))
 
 
+def test_the_many_overlaps_of_one_listing_are_spread_over_tasks(spark):
+    never_closed = [("one", number, day(1), None) for number in range(400)]
+    versions = frame(spark, "key string, version_n bigint, valid_from date, valid_to date", never_closed)
+    pairs = overlapping_versions(versions, ["key"])
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 * 399 // 2
+    assert max(per_task) <= sum(per_task) / 2
+
+
 def test_skew_join_lets_a_hot_key_be_split_where_a_plain_join_doesnt(spark, settings):
     facts = spark.range(0, 60_000, 1, 8).select(F.expr("if(id % 3 = 0, id % 500, -1) as key"), F.xxhash64("id"))
     summary = facts.groupBy("key").count()
