@@ -1 +1,4 @@
-"""General DataFrame operators that Spark lacks as a single call. They know nothing about prices."""
+"""General DataFrame operators that Spark lacks as a single call. They know nothing about prices.
+
+Columns are given by name. Names must be plain SQL identifiers, and those with a leading underscore are reserved.
+"""

@@ -14,6 +14,8 @@ from pricetrail.workspace import materialize
 FEED_DAYS = 30
 # The periods that readers can choose from, in days.
 PERIODS = (7, 14, 30, 90)
+# The two directions as readers see them.
+DROP_LABEL, RISE_LABEL = "Baja", "Suba"
 
 
 def summary(changes: DataFrame, today: date | None, days: int = 7) -> DataFrame:
@@ -71,7 +73,7 @@ def searches_in_order(ordered_feed: DataFrame) -> DataFrame:
 
 def per_day(feed_rows: DataFrame) -> DataFrame:
     """Changes per date and direction. Whatever isn't a drop is charted as a rise."""
-    direction = F.when(F.col("change_pct") < 0, "Baja").otherwise("Suba").alias("direction")
+    direction = F.when(F.col("change_pct") < 0, DROP_LABEL).otherwise(RISE_LABEL).alias("direction")
     return feed_rows.groupBy("change_date", direction).agg(F.count("*").alias("changes"))
 
 

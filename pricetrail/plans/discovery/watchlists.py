@@ -10,6 +10,7 @@ from pricetrail.operators.skew import skew_join
 from pricetrail.plans.models.silver import RESPONSE_ORDER
 from pricetrail.sources import payloads
 
+# The search under which pins without a group are shown.
 DEFAULT_PIN_GROUP = "favoritos"
 # The marketplace serves no search page beyond this offset.
 LAST_OFFSET = 100

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.numbers import MONEY
 from pricetrail.functions.parsing import parse_json
 
+# The path templates under which responses are filed.
 SEARCH_ENDPOINT = "/products/search"
 DETAIL_ENDPOINT = "/products/{id}"
 ITEMS_ENDPOINT = "/products/{id}/items"

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             **LOCAL_SETTINGS,
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # Hundreds of tiny jobs never pay back the optimising compiler.
             JVM_OPTIONS: f"{LOCAL_SETTINGS[JVM_OPTIONS]} -XX:TieredStopAtLevel=1",

@@ -1,3 +1,5 @@
+"""Watchlists and the choice of products. The links and broken files here are made up for the tests."""
+
 import hashlib
 
 import pytest

@@ -1,3 +1,5 @@
+"""Column functions, case by case. The names and the corrupted JSON here are made up for the tests."""
+
 import hashlib
 import random
 from datetime import UTC, date, datetime

@@ -1,9 +1,13 @@
+"""Stored tables and intermediate results, also when tasks and writes fail."""
+
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pricetrail import workspace
+from pricetrail.operators.ordering import number_rows
 from pricetrail.sources.table import Table, starting_at
 from tests.builders import day, frame
 from tests.comparison import rows
@@ -55,6 +59,20 @@ def test_a_failed_write_changes_nothing(table):
     assert rows(table.read(), "value") == [(1,), (2,), (3,)]
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, tmp_path, many_slices):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    def unreliable(df):
+        return df.mapInArrow(die_on_first_attempt, df.schema)
+
+    stored = Table(spark, tmp_path)
+    stored.append(unreliable(number_rows(unreliable(spark.range(0, 500, 1, 3)), [F.desc("id")])))
+    assert rows(stored.read()) == [(number, 500 - number) for number in range(500)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, table, monkeypatch):
     stale = table.version()
     Table(spark, table.path, ["d"]).append(frame(spark, SCHEMA, [(day(4), 4)]))
