@@ -1,4 +1,5 @@
--- These patterns consume the character beside a word, so the whole-word rules run twice for neighbours.
+-- These patterns consume the character beside a word, which hides its neighbour. So whole words are marked
+-- in two passes, and spelled out afterwards.
 -- uses: stg_products
 select p.product_id, p.name,
        trim(list_reduce(
@@ -8,10 +9,12 @@ select p.product_id, p.name,
                ['[[:space:]]+,', ','],
                ['(\d)[[:space:]]*gb([^\pL\p{Nd}]|$)', '\1 GB\2'],
                ['(\d)[[:space:]]*tb([^\pL\p{Nd}]|$)', '\1 TB\2'],
-               ['(^|[^\pL\p{Nd}])iphone([^\pL\p{Nd}]|$)', '\1iPhone\2'],
-               ['(^|[^\pL\p{Nd}])iphone([^\pL\p{Nd}]|$)', '\1iPhone\2'],
-               ['(^|[^\pL\p{Nd}])playstation([^\pL\p{Nd}]|$)', '\1PlayStation\2'],
-               ['(^|[^\pL\p{Nd}])playstation([^\pL\p{Nd}]|$)', '\1PlayStation\2'],
+               ['(^|[^\pL\p{Nd}])iphone([^\pL\p{Nd}]|$)', '\1' || chr(1) || '\2'],
+               ['(^|[^\pL\p{Nd}])iphone([^\pL\p{Nd}]|$)', '\1' || chr(1) || '\2'],
+               ['(^|[^\pL\p{Nd}])playstation([^\pL\p{Nd}]|$)', '\1' || chr(2) || '\2'],
+               ['(^|[^\pL\p{Nd}])playstation([^\pL\p{Nd}]|$)', '\1' || chr(2) || '\2'],
+               [chr(1), 'iPhone'],
+               [chr(2), 'PlayStation'],
                ['(\d)g([^\pL\p{Nd}]|$)', '\1G\2'],
                ['[[:space:]]{2,}', ' ']
            ],
