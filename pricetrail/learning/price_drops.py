@@ -60,14 +60,14 @@ def examples(days: DataFrame) -> DataFrame:
         F.sum(F.count("move")).over(so_far).alias("seller_days"),
     )
     features = F.expr(f"array({', '.join(f'coalesce(double({feature}), 0)' for feature in _FEATURES)})")
-    return skew_join(listings.where("dropped is not null"), habits, ["seller_id", "snapshot_date"]).select(
+    return skew_join(listings.where("dropped is not null"), habits, ["seller_id", "snapshot_date"], "left").select(
         "listing_day_id", "snapshot_date", "dropped", array_to_vector(features).alias("features")
     )
 
 
 def score_last_week(days: DataFrame, today: date | None) -> DataFrame:
     """Fit a logistic regression to the earlier examples, and give those of the last week a ``probability``."""
-    labelled = examples(days)
+    labelled = materialize(examples(days))
     earlier = F.col("snapshot_date") < days_before(today, SCORED_DAYS)
     training = labelled.where(earlier).select("features", F.col("dropped").cast("double").alias("label"))
     scored = labelled.where(~earlier)

@@ -30,7 +30,7 @@ def take_in_turn(wishes: DataFrame, taker: str, item: str, preference: str, quot
         queues = claims.groupBy(item).agg(
             F.expr(f"min({taker}) as _first_wisher"), F.expr(f"min({taker}) filter (where _claimed) as _first_claimant")
         )
-        claims = stage(skew_join(claims, queues, [item]))
+        claims = stage(skew_join(claims, queues, [item], "left"))
         if claims.where("_claimed").where(struck).isEmpty():
             granted.append(claims.where("_claimed").select(*columns))
             return reduce(DataFrame.union, granted)

@@ -45,7 +45,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     fraction = (damping * F.col("weight") / F.col("total")).alias("fraction")
-    links = stage(skew_join(edges, totals, ["src"]).select(F.col("src").alias("node"), "dst", fraction))
+    links = stage(skew_join(edges, totals, ["src"], "left").select(F.col("src").alias("node"), "dst", fraction))
 
     walked = nodes.selectExpr("node", "0 as step", "1d as mass")
     stored, pending = [walked], []

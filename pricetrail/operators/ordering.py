@@ -54,7 +54,7 @@ def value_positions(
         )
     )
     up_to = F.sum("rows_at").over(Window.partitionBy(*groups, "_slice").orderBy(value))
-    return skew_join(sliced, offsets, [*groups, "_slice"]).select(
+    return skew_join(sliced, offsets, [*groups, "_slice"], "left").select(
         *groups,
         value,
         "rows_at",
@@ -74,7 +74,7 @@ def rank_rows(
         (F.col("rows_below") + 1).alias(name),
         *([F.col("rows_in_group").alias(size_name)] if size_name else []),
     )
-    return skew_join(rows, ranks, [*groups, "_value"]).drop("_value")
+    return skew_join(rows, ranks, [*groups, "_value"], "left").drop("_value")
 
 
 def exact_median(

@@ -61,7 +61,7 @@ def _candidates(sets: DataFrame, limit: Fraction) -> DataFrame:
     occurrences = sets.select("set_id", F.explode("words").alias("word"))
     frequencies = occurrences.groupBy("word").agg(F.count("*").alias("frequency"))
     ordered = (
-        skew_join(occurrences, frequencies, ["word"])
+        skew_join(occurrences, frequencies, ["word"], "left")
         .groupBy("set_id")
         .agg(F.count("*").alias("n"), F.expr("sort_array(collect_list(struct(frequency, word))).word as rarest"))
     )

@@ -14,6 +14,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. A summary
     is usually partitioned by the key already, gets no shuffle, and so silently turns the splitting off.
     Joining on the keys packed in a struct gives each side a shuffle of its own. Null keys match each other.
+    Where every row has a match, prefer a left join: Spark can then never broadcast ``rows`` on a wrong estimate.
     """
     packed = F.struct(*keys)
     lookup = lookup.withColumn("_key", packed).drop(*keys)

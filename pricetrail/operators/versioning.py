@@ -33,7 +33,7 @@ def with_next_day(df: DataFrame, group: Sequence[str], day: str, wide_groups: bo
     are sorted and then joined back, so a group may be of any size.
     """
     if wide_groups:
-        return skew_join(df, with_next_day(df.select(*group, day).distinct(), group, day), [*group, day])
+        return skew_join(df, with_next_day(df.select(*group, day).distinct(), group, day), [*group, day], "left")
     # Going backwards makes this a running minimum; a frame that looks ahead would be rescanned for every row.
     later = f"partition by {', '.join(group)} order by {day} desc range between unbounded preceding and 1 preceding"
     return df.withColumn("next_day", F.expr(f"min({day}) over ({later})"))

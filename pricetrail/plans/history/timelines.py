@@ -7,6 +7,7 @@ from pricetrail.functions.text import row_hash
 from pricetrail.operators.versioning import build_versions, number_islands
 from pricetrail.plans.models import silver
 from pricetrail.sources import payloads
+from pricetrail.workspace import stage
 
 # A change in any of these starts a new version of a catalogue entry.
 CATALOGUE_TERMS = ("name", "catalog_status", "brand", "model", "color")
@@ -64,7 +65,8 @@ def intraday_revisions(responses: DataFrame) -> DataFrame:
     """
     prices = silver.price_responses(responses)
     order = F.struct(*silver.RESPONSE_ORDER)
-    ends = (
+    # Staged, so that the join knows how small this side really is and never broadcasts the payloads instead.
+    ends = stage(
         prices.groupBy(*silver.PRODUCT_DAY)
         .agg(F.min(order)["id"].alias("first_id"), F.max(order)["id"].alias("last_id"))
         .where("first_id != last_id")

@@ -122,13 +122,14 @@ def newest_listing_date(responses: DataFrame) -> date | None:
 
     It is nearly always the newest date with a response, so only that date is parsed unless it has no listing.
     """
-    prices = price_responses(responses)
-    last_asked = prices.agg(F.max("snapshot_date")).scalar()
-    for scope in (prices.where(F.col("snapshot_date") == last_asked), prices):
-        valid = listing_elements(winning_responses(scope), details=()).where(element_defect().isNull())
-        if newest := valid.agg(F.max("snapshot_date")).first()[0]:
-            return newest
-    return None
+
+    def valid_elements(scope: DataFrame) -> DataFrame:
+        return listing_elements(winning_responses(scope), details=()).where(element_defect().isNull())
+
+    last_asked = price_responses(responses).selectExpr("max(snapshot_date)").first()[0]
+    if last_asked is None or not valid_elements(responses.where(F.col("snapshot_date") == last_asked)).isEmpty():
+        return last_asked
+    return valid_elements(responses).selectExpr("max(snapshot_date)").first()[0]
 
 
 def listing_versions(days: DataFrame, carried: Sequence[str] = (), keep_days: bool = False) -> DataFrame:
