@@ -1,52 +1,52 @@
 """Byte-level BPE encoding and decoding as Spark higher-order functions.
 
-A task splits its texts into words and lists the distinct words of each block of documents. Spark folds the ranked
-merges over the bytes of those words, against a literal rank map, and puts the documents together from the results.
-Words are made distinct per block and not per corpus, so that no text is shuffled and no dictionary is broadcast.
+Tasks list the distinct words of each block of documents. Spark folds the ranked merges over the bytes of those
+words, against a literal rank map, and puts the documents together from the results. The words that many blocks
+share are merged once, into a dictionary of bounded size; every other word is merged in its own block. So no text
+is ever shuffled.
 """
 
 import base64
 import json
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import count
+from collections.abc import Callable, Mapping
 
-import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.batches import by_bytes
+from pricetrail.llm import word_blocks
 from pricetrail.llm.frames import let, text_of
-from pricetrail.llm.vocabulary import merge_by_rank, read_byte_ranks
+from pricetrail.llm.vocabulary import read_byte_ranks
+from pricetrail.operators.skew import spread
 from pricetrail.shipping import ship_library
+from pricetrail.workspace import stage
 
-# The split pattern that was published with the 50,000-piece byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_BLOCK_SCHEMA = "words array<array<array<int>>>, docs array<struct<doc_id: long, places: array<int>>>"
-_SLICE_BYTES = 1 << 20
-_BYTES_PER_ROW = 128
-_SIGN_BIT = -(1 << 31)
+_SIGN_BIT = -(1 << 63)
+_RANK_SHIFT, _PLACE_SHIFT = 42, 21
 _GOLDEN_SECTION = 0.618
-# A fold takes time in the square of its length, so a longer word is first cut at boundaries of its own tokens.
-_LONGEST_FOLD = 512
+# The most that a word of n bytes takes in the dictionary: its bytes, n ids and two offsets.
+_ENTRY_BYTES = "5 * length(word) + 8"
 
 
 def encode(
-    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, block_bytes: int = 40 << 20
+    docs: DataFrame, ranks_path: str, block_bytes: int = 40 << 20, dictionary_bytes: int = 80 << 20
 ) -> DataFrame:
-    """``doc_id`` and the ``token_ids`` of every row's ``text``, each match of ``pattern`` being merged on its own.
+    """``doc_id`` and the ``token_ids`` of every row's ``text``, each match of the split pattern being merged alone.
 
     There are no special tokens. A null or empty text has no ids, and texts and words of any length are encoded
-    whole. Every row gives one row, whether its id is null or repeated; other columns are ignored.
-    ``block_bytes`` trades a task's memory against words merged again. The executors needn't see ``ranks_path``.
+    whole. Every row gives one row, whether its id is null or repeated; other columns are ignored. ``block_bytes``
+    and ``dictionary_bytes``, the bound on the broadcast, only trade memory against words merged more than once.
+    The executors needn't see ``ranks_path``.
     """
     ranks = read_byte_ranks(ranks_path)
+    merged = _merge_words(F.col("words"), ranks)
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_of()).alias("text"))
-    blocks = texts.mapInArrow(lambda batches: _blocks(batches, pattern, ranks, block_bytes), _BLOCK_SCHEMA)
+    listed = texts.mapInArrow(lambda batches: word_blocks.words(batches, block_bytes), "word binary")
+    dictionary = docs.sparkSession.sparkContext.broadcast(_dictionary(listed, merged, dictionary_bytes))
+    blocks = texts.mapInArrow(
+        lambda batches: word_blocks.blocks(batches, block_bytes, dictionary.value, ranks), word_blocks.BLOCK_SCHEMA
+    )
 
     def documents(encoded: Column) -> Column:
         def assemble(doc: Column) -> Column:
@@ -55,9 +55,7 @@ def encode(
 
         return F.transform("docs", assemble)
 
-    merged = _merger(ranks)
-    encoded_words = F.transform("words", lambda parts: F.flatten(F.transform(parts, merged)))
-    return blocks.select(F.inline(let(encoded_words, documents)))
+    return blocks.select(F.inline(let(F.concat("known", merged), documents)))
 
 
 def decode(token_ids: Column, ranks_path: str) -> Column:
@@ -68,88 +66,83 @@ def decode(token_ids: Column, ranks_path: str) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
-def _merger(ranks: Mapping[bytes, int]) -> Callable[[Column], Column]:
-    """The function from a word's bytes to its ids.
-
-    The fold's state is one array in which tokens alternate with what their pair would merge into, or null, between
-    two edge tokens that merge with nothing. Merges have the sign bit set, so the first minimum is the next to do.
-    """
-    edge = max(ranks.values()) + 1
-    merge_of = _rank_lookup(ranks, edge)
-    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
-
-    def unmerged(ids: Column) -> Column:
-        pairs = F.transform(ids, lambda left, at: F.array(left, merge_of(left, F.get(ids, at + 1))))
-        return F.concat(F.lit([edge, None]), F.flatten(pairs), F.lit([edge]))
-
-    def merge_lowest(state: Column, _: Column) -> Column:
-        def merge(place: Column) -> Column:
-            token = F.element_at(state, place).bitwiseAND(~_SIGN_BIT)
-            before, after = F.element_at(state, place - 3), F.element_at(state, place + 3)
-            middle = F.array(merge_of(before, token), token, merge_of(token, after))
-            return F.concat(F.slice(state, 1, place - 3), middle, F.slice(state, place + 3, F.size(state)))
-
-        lowest = F.array_min(state)
-        return F.when(lowest < 0, let(F.array_position(state, lowest).cast("int"), merge)).otherwise(state)
-
-    def merged(word: Column) -> Column:
-        start = let(F.transform(word, lambda byte: byte_ids[byte]), unmerged)
-        return F.aggregate(word, start, merge_lowest, lambda state: F.filter(state, lambda token: token < edge))
+def _dictionary(listed: DataFrame, merged: Column, max_bytes: int) -> pa.Table:
+    """The ``ids`` of each ``word`` that is listed often enough, which is twice or as often as ``max_bytes`` demands."""
+    shared = stage(listed.groupBy("word").agg(F.count("*").alias("blocks")).where("blocks > 1"))
+    sizes = shared.groupBy("blocks").agg(F.expr(f"sum({_ENTRY_BYTES})")).collect()
+    too_rare = 1
+    for blocks, size in sorted(sizes, reverse=True):
+        if (max_bytes := max_bytes - size) < 0:
+            too_rare = blocks
+            break
+    chosen = spread(shared.where(F.col("blocks") > too_rare), ["word"]).withColumn("words", F.array(F.array("word")))
+    return chosen.select("word", merged[0].alias("ids")).toArrow().combine_chunks()
 
-    return merged
 
+def _merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The ids of each of the ``words``, which come as arrays of their parts.
 
-def _rank_lookup(ranks: Mapping[bytes, int], edge: int) -> Callable[[Column, Column], Column]:
-    """The function from two tokens to the rank of their merge, with the sign bit set, or to null.
-
-    Spark searches a map from its first key on, so the literal is an array of very short maps. There are more of
+    Spark searches a map from its first key on, so the rank map is an array of very short maps. There are more of
     them than tokens, which lets the left token alone tell apart the pairs in one.
     """
-    mask = (1 << edge.bit_length()) - 1
-    stride = int(min(mask, ~_SIGN_BIT // mask) * _GOLDEN_SECTION) | 1
+    mask = (1 << (max(ranks.values()) + 1).bit_length()) - 1
+    stride = int(mask * _GOLDEN_SECTION) | 1
     buckets = [{} for _ in range(mask + 1)]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                buckets[(left * stride ^ right) & mask][left] = rank | _SIGN_BIT
-    rank_map = _literal(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
-    return lambda left, right: rank_map[(left * stride).bitwiseXOR(right).bitwiseAND(mask)][left]
+                buckets[(left * stride ^ right) & mask][left] = _SIGN_BIT | rank << _RANK_SHIFT | left
+    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<long>")
+
+    def merged(rank_map: Column) -> Column:
+        def cell(left: Column, right: Column) -> Column:
+            return F.coalesce(rank_map[(left * stride).bitwiseXOR(right).bitwiseAND(mask)][left], left)
+
+        def fold(word: Column) -> Column:
+            return let(F.transform(_bytes(word), lambda byte: byte_ids[byte]), lambda ids: _fold(ids, cell, mask))
+
+        return F.transform(words, lambda parts: F.flatten(F.transform(parts, fold)))
+
+    maps = _literal([bucket or None for bucket in buckets], "array<map<string, long>>")
+    return let(maps.cast("array<map<long, long>>"), merged)
+
+
+def _fold(ids: Column, cell: Callable[[Column, Column], Column], mask: int) -> Column:
+    """Do a word's lowest merge as often as it has bytes.
+
+    A ``cell`` holds a token in the bits of ``mask``. If it can merge with the next token, it also holds the rank of
+    that merge and the sign bit. With each cell's place filled in between the two, the minimum tells both the next
+    merge and where it is. The mask itself is no token, and stands at both ends of the word.
+    """
+    edge = F.array(F.lit(mask).cast("long"))
+
+    def merge_lowest(cells: Column, _: Column) -> Column:
+        def replace(token: Column, at: Column) -> Column:
+            middle = F.array(cell(cells[at - 1].bitwiseAND(mask), token), cell(token, cells[at + 2]))
+            return F.concat(F.slice(cells, 1, at - 1), middle, F.slice(cells, at + 3, F.size(cells)))
+
+        def merge(lowest: Column) -> Column:
+            rank = F.shiftright(lowest, _RANK_SHIFT).bitwiseAND(mask)
+            place = F.shiftright(lowest, _PLACE_SHIFT).bitwiseAND((1 << _RANK_SHIFT - _PLACE_SHIFT) - 1).cast("int")
+            merged = let(rank, lambda token: let(place, lambda at: replace(token, at)))
+            return F.when(lowest < 0, merged).otherwise(cells)
+
+        placed = F.transform(cells, lambda value, at: value.bitwiseOR(F.shiftleft(at.cast("long"), _PLACE_SHIFT)))
+        return let(F.array_min(placed), merge)
+
+    def tokens(cells: Column) -> Column:
+        return F.transform(F.slice(cells, 2, F.size(cells) - 2), lambda token: token.cast("int"))
+
+    unmerged = F.concat(edge, F.transform(ids, lambda left, at: cell(left, F.get(ids, at + 1))), edge)
+    return F.aggregate(ids, unmerged, merge_lowest, tokens)
+
+
+def _bytes(word: Column) -> Column:
+    """A binary value as an array of numbers. In Latin-1, every byte is the character of its own number."""
+    return F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), F.ascii)
 
 
 def _literal(value: list, schema: str) -> Column:
     """A large constant. It reaches the JVM as one JSON text, which Catalyst folds into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
-
-
-def _blocks(
-    batches: Iterator[pa.RecordBatch], pattern: str, ranks: Mapping[bytes, int], block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and each of its documents as places in that list."""
-    split = regex.compile(pattern).findall
-    slices = by_bytes(batches, "text", min(_SLICE_BYTES, block_bytes))
-    while True:
-        place_of, ids, places, size = defaultdict(count().__next__), [], [], 0
-        for batch in slices:
-            ids += batch["doc_id"].to_pylist()
-            for words in map(split, batch["text"].to_pylist()):
-                places.append(np.fromiter(map(place_of.__getitem__, words), np.int32, len(words)))
-            if (size := size + batch.nbytes + _BYTES_PER_ROW * batch.num_rows) >= block_bytes:
-                break
-        if not ids:
-            return
-        docs = pa.StructArray.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(places, pa.list_(pa.int32()))], ["doc_id", "places"]
-        )
-        columns = {"words": _byte_arrays(map(str.encode, place_of), ranks), "docs": docs}
-        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()})
-
-
-def _byte_arrays(words: Iterable[bytes], ranks: Mapping[bytes, int]) -> pa.ListArray:
-    """Each word as a list of byte arrays: one, unless the word is too long to fold."""
-    parts = [[word] if len(word) <= _LONGEST_FOLD else merge_by_rank(word, ranks) for word in words]
-    listed = pa.array(parts, pa.list_(pa.binary()))
-    _, offsets, data = listed.values.buffers()
-    starts = np.frombuffer(offsets, np.int32, len(listed.values) + 1)
-    arrays = pa.ListArray.from_arrays(starts, np.frombuffer(data, np.uint8).astype(np.int32))
-    return pa.ListArray.from_arrays(listed.offsets, arrays)
