@@ -66,7 +66,7 @@ def search_hits(responses: DataFrame) -> DataFrame:
         .where(F.col("offset").between(0, LAST_OFFSET))
     )
     hits = F.posexplode(payloads.results("payload", payloads.SEARCH_HIT)).alias("position", "hit")
-    model = F.expr(payloads.attribute("hit", "MODEL", last=True))
+    model = payloads.attribute(payloads.parse_each("hit.attributes", payloads.ATTRIBUTE), "MODEL", last=True)
     return (
         latest_per_key(pages, [*_SEARCH, "offset"], RESPONSE_ORDER)
         .select(*_SEARCH, "offset", hits)
@@ -77,8 +77,9 @@ def search_hits(responses: DataFrame) -> DataFrame:
             F.col("hit.id").alias("product_id"),
             "hit.name",
             "hit.domain_id",
-            F.concat_ws(" ", non_empty(model), non_empty("hit.name")).alias("match_text"),
+            model.alias("model"),
         )
+        .withColumn("match_text", F.concat_ws(" ", non_empty("model"), non_empty("name")))
     )
 
 

@@ -168,14 +168,15 @@ def catalogue_details(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         latest_per_key(found, keys, RESPONSE_ORDER)
         .withColumn("detail", parse_json("payload", payloads.DETAIL))
-        .selectExpr(
+        .withColumn("attributes", payloads.results("payload", payloads.ATTRIBUTE, key="attributes"))
+        .select(
             *keys,
             "detail.name",
             "detail.domain_id",
             "detail.family_name",
-            "detail.status as catalog_status",
-            *(f"{payloads.attribute('detail', name)} as {name.lower()}" for name in CATALOGUE_ATTRIBUTES),
-            "fetched_at as detail_fetched_at",
+            F.col("detail.status").alias("catalog_status"),
+            *(payloads.attribute("attributes", name).alias(name.lower()) for name in CATALOGUE_ATTRIBUTES),
+            F.col("fetched_at").alias("detail_fetched_at"),
         )
     )
 

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricetrail.functions.binding import let
 from pricetrail.functions.numbers import MONEY
 from pricetrail.functions.parsing import parse_json
 
@@ -22,9 +23,9 @@ ENDPOINTS = (SEARCH_ENDPOINT, DETAIL_ENDPOINT, ITEMS_ENDPOINT)
 OK = 200
 NOT_FOUND = 404
 
-_ATTRIBUTES = "array<struct<id:string,value_name:string>>"
-DETAIL = f"struct<name:string,domain_id:string,family_name:string,status:string,attributes:{_ATTRIBUTES}>"
-SEARCH_HIT = f"struct<id:string,name:string,domain_id:string,attributes:{_ATTRIBUTES}>"
+ATTRIBUTE = "struct<id:string,value_name:string>"
+DETAIL = "struct<name:string,domain_id:string,family_name:string,status:string>"
+SEARCH_HIT = "struct<id:string,name:string,domain_id:string,attributes:array<string>>"
 SEARCH_PARAMS = "struct<q:string,domain_id:string,offset:string>"
 
 
@@ -71,19 +72,51 @@ def results(payload: Column | str, element_type: str, key: str = "results") -> C
     """The array under a payload's ``key``, null if it has none. An element that is no object is null.
 
     The streaming parser is the fast way, but it gives up on an array with such an element. Only the
-    payloads it gives up on are read a second time, as a variant.
+    payloads it gives up on are split into the texts of their elements, which the same parser reads one by one.
     """
-    array_type = f"array<{element_type}>"
-    return F.coalesce(
-        parse_json(payload, f"`{key}` {array_type}")[key],
-        F.try_variant_get(F.try_parse_json(payload), f"$['{key}']", array_type),
-    )
+
+    def array_of(text: Column | str, name: str, kind: str) -> Column:
+        return parse_json(text, f"`{name}` array<{kind}>")[name]
+
+    # As a text, a string loses its quotes and could spell an object. A space after every quote gives it away.
+    spaced = array_of(F.replace(payload, F.lit('"'), F.lit('" ')), f" {key}", "string")
+    texts = F.zip_with(array_of(payload, key, "string"), spaced, lambda text, twin: F.when(twin.startswith("{"), text))
+    return F.coalesce(array_of(payload, key, element_type), parse_each(texts, element_type))
+
+
+def parse_each(texts: Column | str, object_type: str) -> Column:
+    """Each text of an array as an object, or as null if it is none."""
+    return F.transform(texts, lambda text: F.when(text.startswith("{"), parse_json(text, object_type)))
 
 
 def listings(payload: Column | str, columns: Iterable[str]) -> Column:
-    """The listings of a price answer. The parser skips every field that ``columns`` don't need."""
+    """The listings of a price answer. The parser skips every field that ``columns`` don't need.
+
+    It takes a bare number through a double, which can move a long one onto half a cent from just below. The
+    few payloads that show such an amount are read again with their numbers in quotes.
+    """
     fields = [LISTING_FIELDS[name] for name in columns]
-    return results(payload, _struct_type([(field.path.split("."), field.json_type) for field in fields]))
+    listing_type = _struct_type([(field.path.split("."), field.json_type) for field in fields])
+
+    def on_half_cent(listing: Column) -> Column:
+        amounts = [listing[field.path] for field in fields if field.typing == _AS_MONEY]
+        return F.concat_ws(" ", *amounts).rlike(r"\.\d\d5|5E")
+
+    def exact(parsed: Column) -> Column:
+        return F.when(F.exists(parsed, on_half_cent), results(quote_numbers(payload), listing_type)).otherwise(parsed)
+
+    return let(results(payload, listing_type), exact)
+
+
+def quote_numbers(payload: Column | str) -> Column:
+    """The payload with the bare numbers of typed fields in quotes, so that they are parsed as they are written."""
+    typed = "|".join(name for name, field in LISTING_FIELDS.items() if field.typing)
+    return F.regexp_replace(payload, rf'("(?:{typed})"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+
+
+def paging_total(payload: Column | str) -> Column:
+    """How many hits or listings an answer says there are in all; null unless that is a 64-bit integer."""
+    return parse_json(payload, "paging struct<total:string>")["paging"]["total"].try_cast("bigint")
 
 
 def results_length(payload: Column | str) -> Column:
@@ -91,10 +124,10 @@ def results_length(payload: Column | str) -> Column:
     return F.array_size(results(payload, "struct<id:string>"))
 
 
-def attribute(product: str, attribute_id: str, last: bool = False) -> str:
-    """SQL for the value of a parsed product's first, or last, attribute with this id."""
-    matches = f"filter({product}.attributes, entry -> entry.id = '{attribute_id}')"
-    return f"try_element_at({matches}, {-1 if last else 1}).value_name"
+def attribute(attributes: Column | str, attribute_id: str, last: bool = False) -> Column:
+    """The value of the first, or last, of the parsed ``attributes`` that has this id."""
+    matches = F.filter(attributes, lambda entry: entry["id"] == attribute_id)
+    return F.try_element_at(matches, F.lit(-1 if last else 1))["value_name"]
 
 
 def _struct_type(leaves: Sequence[tuple[list[str], str]]) -> str:
