@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.frames import let, text_of, words_of
+from pricetrail.functions.binding import let
+from pricetrail.llm.frames import text_of, words_of
 
 _SLOT_DIGITS = 4
 _UNIFORM_BITS = 16

@@ -58,14 +58,6 @@ def unpack_with_text(packed: DataFrame, text: Column, **results: Column) -> Data
     return unpack(packed, text=text, **length, **results)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, even if ``body`` uses it for every element of an array.
-
-    This is a fold over nothing, the one higher-order function that copies neither the value nor the result.
-    """
-    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
-
-
 def once(value: Column) -> Column:
     """``value`` as a column that later filters and projections read, where Catalyst would copy its expression."""
     return F.explode(F.array(value))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.frames import DOCUMENT, WORD, document_key, gaps_between, let, pack, text_of, unpack_with_text
+from pricetrail.functions.binding import let
+from pricetrail.llm.frames import DOCUMENT, WORD, document_key, gaps_between, pack, text_of, unpack_with_text
 from pricetrail.llm.suffix_array import POSITION, common_prefixes, earlier_matches, suffix_array
 from pricetrail.operators.skew import skew_join
 from pricetrail.shipping import ship_library

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.frames import WORD, let, lookup_join, once, pack, text_of, unpack, with_plain_spaces, words_of
+from pricetrail.functions.binding import let
+from pricetrail.llm.frames import WORD, lookup_join, once, pack, text_of, unpack, with_plain_spaces, words_of
 from pricetrail.operators.picking import top_per_key
 from pricetrail.workspace import stage
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from pricetrail.functions.binding import let
 from pricetrail.llm.batches import by_bytes
-from pricetrail.llm.frames import DOCUMENT, document_key, gaps_between, let, pack, text_of, unpack_with_text
+from pricetrail.llm.frames import DOCUMENT, document_key, gaps_between, pack, text_of, unpack_with_text
 from pricetrail.operators.skew import skew_join
 from pricetrail.shipping import ship_library
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pricetrail.llm import queries
 from pricetrail.llm.decision_tree import Split, verdict
 from pricetrail.llm.html_blocks import split_blocks
-from pricetrail.llm.html_extraction import FEATURES, block_features, extract_main_text, labelled_blocks, train_block_tree
+from pricetrail.llm.html_extraction import (
+    FEATURES,
+    block_features,
+    extract_main_text,
+    labelled_blocks,
+    train_block_tree,
+)
 from tests.builders import frame
 from tests.comparison import rows
 from tests.llm.corpus import prose, with_clashing_columns
@@ -64,13 +70,15 @@ def test_the_sample_pages_give_their_whole_articles(spark, data_dir):
         return "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = rows(queries.read_table(spark, data_dir, "pages"), "page_id", "html")
-    assert rows(queries.html_extraction(spark, data_dir), "page_id", "text") == [(n, article(page)) for n, page in pages]
+    expected = [(page_id, article(page)) for page_id, page in pages]
+    assert rows(queries.html_extraction(spark, data_dir), "page_id", "text") == expected
 
 
 def test_accuracy_on_held_out_pages_of_the_labelled_table(spark):
     blocks, right = labelled_blocks(spark).withColumn("fold", F.expr("pmod(hash(page_id), 4)")), 0
     for fold in range(4):
-        predicted = verdict(train_block_tree(blocks.where(F.col("fold") != fold)), {name: F.col(name) for name in FEATURES})
+        tree = train_block_tree(blocks.where(F.col("fold") != fold))
+        predicted = verdict(tree, {name: F.col(name) for name in FEATURES})
         right += blocks.where((F.col("fold") == fold) & (predicted == F.col("is_main"))).count()
     assert right >= 0.85 * blocks.count()
 
@@ -83,7 +91,8 @@ def test_a_tree_can_be_trained_on_ones_own_labels(spark):
 
 
 def test_odd_rows_and_extra_columns(spark):
-    records = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", MENU), (3, "u", f"<article>{'<p>Go on.' * 50_000}")]
+    records = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", MENU)]
+    records.append((3, "u", f"<article>{'<p>Go on.' * 50_000}"))
     extracted = extract_main_text(with_clashing_columns(frame(spark, PAGES, records)).withColumn("text", F.lit(1)))
     assert rows(extracted, "page_id", "n_chars") == [(None, 0), (1, 0), (1, 0), (2, 0), (3, 8 * 50_000 - 2)]
     assert rows(extract_main_text(frame(spark, PAGES, []))) == []

@@ -44,7 +44,8 @@ def test_suffix_order_common_prefixes_and_earlier_matches(spark, many_slices):
     symbols = frame(spark, "doc long, variant long, place int, symbol long", symbols)
     prefixes = stage(common_prefixes(suffix_array(symbols)))
 
-    in_order = [(suffixes[doc, at], common) for _, doc, at, common in rows(prefixes, "row_no", "doc", "place", "common")]
+    numbered = rows(prefixes, "row_no", "doc", "place", "common")
+    in_order = [(suffixes[doc, place], common) for _, doc, place, common in numbered]
     expected = sorted(suffixes.values())
     assert in_order == [(own, len(commonprefix([own, before]))) for before, own in zip([[], *expected], expected)]
 

@@ -37,8 +37,10 @@ def plain_counts(text: str) -> tuple:
 
 def test_counts_equal_plain_python(spark, references):
     rng = random.Random(5)
-    noise = ["".join(rng.choices(["a", "A", "b|", "😀", " ", " ", "\n", "\r\n"], k=rng.randint(1, 80))) for _ in range(80)]
-    numbered = [" ".join(map(str, [*range(size), *range(again)])) for size, again in [(49, 0), (50, 0), (45, 15), (44, 15)]]
+    parts = ["a", "A", "b|", "😀", " ", " ", "\n", "\r\n"]
+    noise = ["".join(rng.choices(parts, k=rng.randint(1, 80))) for _ in range(80)]
+    at_the_limits = [(49, 0), (50, 0), (45, 15), (44, 15)]
+    numbered = [" ".join(map(str, [*range(size), *range(again)])) for size, again in at_the_limits]
     texts = [*ODD_TEXTS, *noise, *numbered, "a a a", "a a a a", prose(1, 60_000), "la di da\n" * 30_000]
     assessed = assess_quality(documents(spark, texts), references)
     assert rows(assessed, "doc_id", *COUNTS) == [(n, *plain_counts(text or "")) for n, text in enumerate(texts)]

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -32,8 +33,8 @@ def smallest_reachable(size: int, edges: list[tuple[int, int]]) -> list[int]:
 
 
 def close_pairs(prints: list[int], distance: int) -> list[tuple[int, int]]:
-    pairs = ((first, second) for first in range(len(prints)) for second in range(first))
-    return [(first, second) for first, second in pairs if ((prints[first] ^ prints[second]) % 2**64).bit_count() <= distance]
+    pairs = combinations(enumerate(prints), 2)
+    return [(first, second) for (first, a), (second, b) in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
 @pytest.mark.parametrize(("distance", "tile_size"), [(2, 512), (2, 1), (3, 8), (0, 4)])

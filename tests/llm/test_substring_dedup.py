@@ -71,6 +71,7 @@ def test_odd_rows_and_extra_columns(spark):
     text = prose(3, 60)
     unchanged = [(0, text), (0, text), *enumerate(ODD_TEXTS, start=1)]
     cleaned = remove_repeated_passages(with_clashing_columns(with_ids(spark, [(None, text), *unchanged])))
-    assert rows(cleaned, "doc_id", "text", "start", "row") == [(*row, "extra", "extra") for row in [(None, ""), *unchanged]]
+    expected = [(*row, "extra", "extra") for row in [(None, ""), *unchanged]]
+    assert rows(cleaned, "doc_id", "text", "start", "row") == expected
     assert rows(remove_repeated_passages(documents(spark, [None])), "text") == [(None,)]
     assert rows(remove_repeated_passages(documents(spark, []))) == []

@@ -51,7 +51,8 @@ def test_the_directory_locates_every_member(monkeypatch, zip64):
             package.writestr(name, data)
     data = buffer.getvalue()
     assert (b"PK\x06\x06" in data) == zip64
-    assert {name: data[start : start + size] for name, _, start, size in read_directory(pa.BufferReader(data))} == contents
+    members = read_directory(pa.BufferReader(data))
+    assert {name: data[start : start + size] for name, _, start, size in members} == contents
     with pytest.raises(ValueError, match="ZIP directory"):
         list(read_directory(pa.BufferReader(data[:-70])))
 
@@ -94,7 +95,8 @@ def test_small_payloads_are_not_revisited_and_lost_tasks_double_nothing(spark, t
 
 
 def test_an_empty_table_gives_no_records(spark, tmp_path):
-    assert rows(resolve_revisits(read_records(read_index(write_archives(frame(spark, PAGES, []), str(tmp_path)))))) == []
+    archives = write_archives(frame(spark, PAGES, []), str(tmp_path))
+    assert rows(resolve_revisits(read_records(read_index(archives)))) == []
 
 
 def test_chosen_records_of_a_foreign_package(spark, tmp_path):
