@@ -2,24 +2,21 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import clean_name, words
 from pricetrail.functions.times import days_before
+from pricetrail.learning.ridge import fit_trait_weights
+from pricetrail.operators.picking import first_per_key
+from pricetrail.operators.skew import skew_join
 from pricetrail.plans.models.silver import LISTING
 from pricetrail.workspace import materialize
 
 TERMS = ("condition", "listing_type_id", "free_shipping", "logistic_type")
 _ATTRIBUTES = ("domain_id", "brand", "line", "internal_memory", "ram")
-# The most frequent traits that get a weight. So few can be solved for exactly, in one pass over the data.
-_PRICED_TRAITS = 1024
-# Words are hashed into this many slots, so the classifier doesn't grow with the vocabulary.
-_WORD_SLOTS = 1 << 16
+# What a word counts for in a domain that never showed it.
+_SMOOTHING = 1e-3
 
 
 def held_out() -> Column:
@@ -28,25 +25,35 @@ def held_out() -> Column:
 
 
 def predict_domains(products: DataFrame) -> DataFrame:
-    """Naive Bayes on the words of the name, for the held-out products and those without a domain."""
+    """Naive Bayes on the words of the name, for the held-out products and those without a domain.
+
+    The model is a table of counts by word and domain, and a name is scored against the domains that share a word
+    with it. A name without a known word gets the largest domain.
+    """
     named = materialize(products.select("product_id", "domain_id", words("name").alias("words")))
     named = named.where("words is not null")
     known = F.col("domain_id").isNotNull() & ~held_out()
-    training, others = named.where(known), named.where(~known)
-    if training.isEmpty():
-        return others.selectExpr("product_id", "domain_id", "string(null) as predicted_domain")
+    training, others = named.where(known).withColumnRenamed("domain_id", "domain"), named.where(~known)
+
+    counts = materialize(training.select("domain", F.explode("words").alias("word")).groupBy("word", "domain").count())
+    vocabulary = counts.select("word").distinct()
+    domains = training.groupBy("domain").agg(F.count("*").alias("products"), F.sum(F.size("words")).alias("length"))
+    asked = skew_join(others.select("product_id", F.explode("words").alias("word")), vocabulary, ["word"])
+    asked = asked.withColumn("known_words", F.count("*").over(Window.partitionBy("product_id")))
 
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="domain_id", outputCol="label"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS),
-            NaiveBayes(smoothing=1e-3),
-        ]
-    ).fit(training)
-    domains, hasher, classifier = model.stages
-    to_domain = IndexToString(inputCol="prediction", outputCol="predicted_domain", labels=domains.labels)
-    predicted = to_domain.transform(classifier.transform(hasher.transform(others)))
-    return predicted.select("product_id", "domain_id", "predicted_domain")
+    evidence = (
+        skew_join(asked, counts, ["word"])
+        .groupBy("product_id", "known_words", "domain")
+        .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
+    )
+    dilution = F.log(F.col("length") / _SMOOTHING + vocabulary.agg(F.count("*")).scalar())
+    score = F.round(F.log("products") + F.col("evidence") - F.col("known_words") * dilution, 9)
+    scored = skew_join(evidence, domains, ["domain"], "left").withColumn("score", score)
+    best = first_per_key(scored, ["product_id"], [F.desc("score"), "domain"])
+    largest = domains.agg(F.max_by("domain", F.struct("products", "domain"))).scalar()
+    return others.join(best, "product_id", "left").select(
+        "product_id", "domain_id", F.coalesce("domain", largest).alias("predicted_domain")
+    )
 
 
 def fair_prices(days: DataFrame, products: DataFrame, today: date | None) -> DataFrame:
@@ -73,12 +80,11 @@ def fair_prices(days: DataFrame, products: DataFrame, today: date | None) -> Dat
         .join(products, "product_id")
         .select(*LISTING, "price", traits)
     )
-    if training.isEmpty():
+    level = training.selectExpr("sum(weight * label) / sum(weight)").first()[0]
+    if level is None:
         return offers.selectExpr(*LISTING, "price", "double(null) as fair_price")
 
-    counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    frequent = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(_PRICED_TRAITS)]
-    encoder = CountVectorizerModel.from_vocabulary(frequent, "traits", "features")
-    regression = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, solver="normal")
-    scored = regression.fit(encoder.transform(training)).transform(encoder.transform(offers))
-    return scored.select(*LISTING, "price", F.exp("prediction").alias("fair_price"))
+    effects = fit_trait_weights(training.withColumn("label", F.col("label") - level))
+    offered = offers.withColumn("trait", F.explode(F.array_distinct("traits"))).drop("traits")
+    fair_price = F.exp(level + F.zeroifnull(F.sum("effect"))).alias("fair_price")
+    return skew_join(offered, effects, ["trait"], "left").groupBy(*LISTING, "price").agg(fair_price)

@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.times import days_before
@@ -11,15 +12,15 @@ from pricetrail.workspace import materialize
 HORIZON_DAYS = 7
 # The band should hold 80 % of the prices.
 QUANTILES = (0.1, 0.5, 0.9)
-# Moves are learnt over up to this many days; a product unseen for longer gets the band of that many.
-_LONGEST_LEAD = 14
+# A random walk's band grows with the square root of the lead. No band shrinks, or outgrows a steady trend.
+_RANDOM_WALK, _SLOWEST, _FASTEST = 0.5, 0.1, 1.0
 
 
 def back_test(product_days: DataFrame, today: date | None) -> DataFrame:
     """Forecast the last week from the days before it, and put the actual prices beside the forecasts.
 
     Prices mostly stay and sometimes jump, which a normal curve describes badly. So the last price is scaled by
-    the quantiles of all past moves over the same number of days.
+    the quantiles of past moves, which grow as a learnt power of the days since that price was seen.
     """
     origin = days_before(today, HORIZON_DAYS)
     product_days = materialize(product_days.select("product_id", "snapshot_date", "min_price"))
@@ -31,33 +32,45 @@ def back_test(product_days: DataFrame, today: date | None) -> DataFrame:
         .agg(F.max("snapshot_date").alias("last_date"), F.max_by("min_price", "snapshot_date").alias("last_price"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
         .withColumn("forecast_date", F.date_add(origin, "ahead"))
-        .withColumn("lead", F.least(F.datediff("forecast_date", "last_date"), F.lit(_LONGEST_LEAD)))
     )
-    return (
-        targets.join(F.broadcast(move_quantiles(known)), "lead", "left")
-        .join(actual, ["product_id", "forecast_date"], "left")
-        .select(
-            "product_id",
-            "forecast_date",
-            "last_price",
-            "actual_price",
-            _moved(1).alias("forecast_price"),
-            _moved(0).alias("low_price"),
-            _moved(2).alias("high_price"),
-        )
+    (low, middle, high), growth = _fit_band(move_quantiles(known))
+    reach = F.pow(F.datediff("forecast_date", "last_date"), growth)
+    prices = {"forecast_price": middle, "low_price": low, "high_price": high}
+    return targets.join(actual, ["product_id", "forecast_date"], "left").select(
+        "product_id",
+        "forecast_date",
+        "last_price",
+        "actual_price",
+        *((F.col("last_price") * F.exp(move * reach)).alias(name) for name, move in prices.items()),
     )
 
 
 def move_quantiles(product_days: DataFrame) -> DataFrame:
-    """One row for each ``lead`` of up to two weeks: the ``ratios`` by which prices moved over that many days."""
-    ahead = Window.partitionBy("product_id").orderBy(F.unix_date("snapshot_date")).rangeBetween(1, _LONGEST_LEAD)
+    """One row for each ``lead`` in days: the quantiles of the log ``moves`` over it, and how many ``pairs`` show them.
+
+    A day is paired with the product's next, second, fourth, eighth day and so on, as far as the history goes.
+    """
+    span = product_days.selectExpr("datediff(max(snapshot_date), min(snapshot_date))").first()[0] or 1
+    in_time = Window.partitionBy("product_id").orderBy("snapshot_date")
+    later = [F.lead(F.struct("snapshot_date", "min_price"), 1 << bit).over(in_time) for bit in range(span.bit_length())]
+    move = F.expr("ln(double(later.min_price) / min_price)")
     return (
-        product_days.withColumn("later", F.collect_list(F.struct("snapshot_date", "min_price")).over(ahead))
+        product_days.withColumn("later", F.array(*later))
         .withColumn("later", F.explode("later"))
+        .where("later is not null")
         .groupBy(F.datediff("later.snapshot_date", "snapshot_date").alias("lead"))
-        .agg(F.percentile_approx(F.expr("double(later.min_price) / min_price"), QUANTILES, 1000).alias("ratios"))
+        .agg(F.percentile_approx(move, QUANTILES, 1000).alias("moves"), F.count("*").alias("pairs"))
     )
 
 
-def _moved(quantile_no: int) -> Column:
-    return F.col("last_price") * F.coalesce(F.col("ratios")[quantile_no], F.lit(1.0))
+def _fit_band(quantiles: DataFrame) -> tuple[list[float], float]:
+    """Each quantile's move over one day, and the power of the lead by which all grow. Leads are few, as days are."""
+    if not (by_lead := sorted(quantiles.collect())):
+        return [0.0] * len(QUANTILES), _RANDOM_WALK
+    leads, moves, pairs = map(np.array, zip(*by_lead))
+    widths = moves[:, -1] - moves[:, 0]
+    wide, growth = widths > 0, _RANDOM_WALK
+    if wide.sum() > 1:
+        slope = np.polyfit(np.log(leads[wide]), np.log(widths[wide]), 1, w=np.sqrt(pairs[wide]))[0]
+        growth = float(np.clip(slope, _SLOWEST, _FASTEST))
+    return (pairs @ moves / (pairs @ leads**growth)).tolist(), growth

@@ -10,12 +10,10 @@ DETAILS = ("condition",)
 
 # A product's market price on a date is the median of its daily medians this many days around it.
 _NEARBY_DAYS = 7
-# With fewer offers on a day, each is too much a part of the median to tell anything about the spread.
-_MIN_PEERS = 3
-# With fewer offers in a condition, its deciles could be the outliers themselves.
-_MIN_OFFERS = 20
-# The smallest spread of log prices that is believed, and the one assumed where nothing could be learnt.
-_MIN_SPREAD, _DEFAULT_SPREAD = 0.05, 0.15
+# A condition's own figures count for half at this many offers; with very few, they could be the outliers themselves.
+_HALF_TRUST_OFFERS = 8
+# The smallest spread of log prices that is believed.
+_MIN_SPREAD = 0.05
 # The distance between the 10th and the 90th percentile of a normal curve, in standard deviations.
 _DECILE_RANGE = 2.563
 
@@ -28,21 +26,8 @@ def off_market(days: DataFrame, threshold: float = 8.0) -> DataFrame:
     so an offer in the product's less common currency is flagged as such.
     """
     gaps = materialize(_gaps_to_market(days))
-    deciles = F.percentile_approx("gap", [0.1, 0.5, 0.9])
-    # One row for each known condition, and one for all others.
-    usual = (
-        gaps.where(f"peers >= {_MIN_PEERS} and in_main_currency")
-        .groupBy("wear")
-        .agg(
-            F.count("*").alias("offers"),
-            deciles[1].alias("usual_gap"),
-            F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_MIN_SPREAD)).alias("spread"),
-        )
-        .where(f"offers >= {_MIN_OFFERS}")
-    )
     return (
-        gaps.join(F.broadcast(usual), "wear", "left")
-        .fillna({"usual_gap": 0.0, "spread": _DEFAULT_SPREAD})
+        gaps.join(F.broadcast(_usual_gaps(gaps)), "wear", "left")
         .withColumn("score", F.expr("(gap - usual_gap) / spread"))
         .where(F.abs("score") > threshold)
         .selectExpr(
@@ -58,6 +43,25 @@ def off_market(days: DataFrame, threshold: float = 8.0) -> DataFrame:
     )
 
 
+def _usual_gaps(gaps: DataFrame) -> DataFrame:
+    """The ``usual_gap`` and ``spread`` of each known condition and of all others, shrunk towards the whole market's.
+
+    An offer with few peers is itself much of its day's median, and so weighs less.
+    """
+    weight = F.expr("if(in_main_currency, 100 * peers div (peers + 2), 0)")
+    # Rounded gaps have few values, which bounds the state of exact percentiles.
+    deciles = F.percentile(F.round("gap", 3), [0.1, 0.5, 0.9], weight)
+    own = gaps.groupBy("wear").agg(
+        (F.sum(weight) / 100).alias("offers"),
+        F.zeroifnull(deciles[1]).alias("median_gap"),
+        F.log(F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_MIN_SPREAD))).alias("log_spread"),
+    )
+    pooled = own.selectExpr("try_divide(sum(offers * log_spread), sum(offers))").scalar()
+    trust = F.col("offers") ** 2 / (F.col("offers") ** 2 + _HALF_TRUST_OFFERS**2)
+    spread = F.exp(trust * F.col("log_spread") + (1 - trust) * pooled)
+    return own.select("wear", (trust * F.col("median_gap")).alias("usual_gap"), spread.alias("spread"))
+
+
 def _gaps_to_market(days: DataFrame) -> DataFrame:
     """Each listing day with the ``gap`` from its product's market price to its own, in logs."""
     in_dollars = F.col("currency_id").eqNullSafe("USD")

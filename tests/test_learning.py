@@ -77,6 +77,24 @@ def test_fair_prices_dont_see_held_out_prices(spark, planted, days, today):
     assert estimates(with_prices_tripled(days, catalogue.held_out())) == pytest.approx(estimates(days))
 
 
+def test_every_word_of_a_large_catalogue_carries_its_price_and_domain(spark):
+    rng = random.Random(3)
+    worth = [round(10 ** rng.uniform(2, 6)) for _ in range(3000)]
+    responses = []
+    for number in range(15_000):
+        product, model = f"P{number}", number // 5
+        responses.append(detail(product, 1, f"Phone m{model} {rng.choice('abcdefg')}", domain_id=f"D{model}"))
+        responses.append(prices(product, 1, listing("A", worth[model])))
+    responses = stage(frame(spark, "api_responses", responses))
+    products = stage(silver.products(responses))
+
+    scored = catalogue.fair_prices(silver.listing_days(responses), products, day(1)).toPandas()
+    baseline = np.median(log_errors(np.median(worth), scored.price))
+    assert np.median(log_errors(scored.fair_price, scored.price)) <= 0.1 * baseline
+    named_by_model = products.withColumn("name", F.regexp_extract("name", r"m\d+", 0))
+    assert catalogue.predict_domains(named_by_model).where("domain_id = predicted_domain").count() == 3000
+
+
 def test_domains_of_held_out_products(spark, tables):
     known = queries.domain_classifier(spark, tables).where("domain_id is not null").toPandas()
     assert known.product_id.str[-1].isin(["0", "5"]).all()
@@ -95,6 +113,19 @@ def test_the_forecast_band_holds_about_four_prices_in_five(spark, tables):
     assert (known.high_price / known.low_price).median() <= 1.5
 
 
+def test_the_band_keeps_widening_for_products_long_unseen(spark):
+    rng = random.Random(8)
+    records = [("gone 14", day(46), 100.0), ("gone 30", day(30), 100.0), ("gone 200", day(-140), 100.0)]
+    for product in range(40):
+        walk = np.exp(np.cumsum([rng.gauss(0, 0.01) for _ in range(60)])).tolist()
+        records += [(f"P{product}", day(number + 1), 100 * level) for number, level in enumerate(walk)]
+    history = frame(spark, "product_id string, snapshot_date date, min_price double", records)
+    first_day = forecast.back_test(history, day(67)).where(F.col("forecast_date") == day(61))
+    widths = dict(rows(first_day.selectExpr("product_id", "ln(high_price / low_price)")))
+    for gone in (14, 30, 200):
+        assert widths[f"gone {gone}"] == pytest.approx(2.563 * 0.01 * (gone + 1) ** 0.5, rel=0.15)
+
+
 def test_the_forecast_doesnt_see_the_future(days, today):
     def forecasts(source):
         return rows(forecast.back_test(gold.cheapest_prices(source), today).drop("actual_price"))
