@@ -5,12 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.skew import expanding_join, skew_join
+from pricetrail.operators.skew import expanding_join, skew_join, tiled_join
 from pricetrail.workspace import materialize
 
-# Sets that share up to this many words are found by triples of words; larger ones would have too many triples.
-_MAX_OVERLAP_FOR_TRIPLES = 40
-# The rows that have one set are split into tiles of about this many, which are paired in different tasks.
+# Words are dealt into one class for about this many that two sets share, which keeps a long set's triples few.
+_SHARED_PER_CLASS = 16
+# Rows with one set, and sets with one signature, are split into tiles of about this many for different tasks.
 _TILE_ROWS = 100
 
 
@@ -60,28 +60,35 @@ def _candidates(sets: DataFrame, limit: Fraction) -> DataFrame:
     """
     occurrences = sets.select("set_id", F.explode("words").alias("word"))
     frequencies = occurrences.groupBy("word").agg(F.count("*").alias("frequency"))
-    ordered = (
+    ordered = materialize(
         skew_join(occurrences, frequencies, ["word"], "left")
         .groupBy("set_id")
         .agg(F.count("*").alias("n"), F.expr("sort_array(collect_list(struct(frequency, word))).word as rarest"))
     )
     smaller = _signatures(ordered, (1 - limit) / (1 + limit)).toDF("signature", "n_a", "set_a")
     larger = _signatures(ordered, 1 - limit).toDF("signature", "n_b", "set_b")
-    meeting = expanding_join(smaller, larger, ["signature"]).where("n_a < n_b or n_a = n_b and set_a < set_b")
+    meeting = tiled_join(smaller, larger, "signature", _TILE_ROWS).where("n_a < n_b or n_a = n_b and set_a < set_b")
     return meeting.select("set_a", "set_b").distinct()
 
 
 def _signatures(ordered: DataFrame, unshared: Fraction) -> DataFrame:
-    """Each set under every triple that may be the first three words it shares, if ``unshared`` of it may differ.
+    """Each set under every triple of words of one class near its front, if ``unshared`` of the set may differ.
 
-    An overlap that is too small or too large for triples is found by its first word alone. It lies between
-    ``n - slack`` and ``n`` words for both sets of a pair, so both file under the same kind.
+    Among the first 2c + 1 words that a pair shares, three are of the same one of c classes. Two blank words end
+    every set, so even the shortest have three to share. The number of classes follows from the overlap, which lies
+    between ``n - slack`` and ``n`` for both sets of a pair, so both file under the one that it gives.
     """
-    triples = f"""if(n >= 3 and n - slack <= {_MAX_OVERLAP_FOR_TRIPLES},
-        flatten(transform(sequence(2, least(slack + 2, n - 1)), k ->
-            flatten(transform(sequence(1, k - 1), j ->
-                transform(sequence(0, j - 1), i -> xxhash64(rarest[i], rarest[j], rarest[k])))))), array())"""
-    singles = f"""if(n - slack < 3 or n > {_MAX_OVERLAP_FOR_TRIPLES},
-        transform(slice(rarest, 1, slack + 1), word -> xxhash64(word)), array())"""
-    slack = F.expr(f"n * {unshared.numerator} div {unshared.denominator}")
-    return ordered.withColumn("slack", slack).selectExpr(f"explode(concat({triples}, {singles}))", "n", "set_id")
+    least, most = (f"int(log2(greatest(({size}) div {_SHARED_PER_CLASS}, 1)))" for size in ("n - slack", "n"))
+    front = "slice(concat(rarest, array('', '')), 1, slack + 2 * classes + 1)"
+    triples = """flatten(transform(sequence(2, size(words) - 1), k ->
+        flatten(transform(sequence(1, k - 1), j ->
+            transform(sequence(0, j - 1), i -> xxhash64(classes, words[i], words[j], words[k]))))))"""
+    by_class = "transform(sequence(0, classes - 1), class -> filter(front, word -> pmod(hash(word), classes) = class))"
+    return (
+        ordered.withColumn("slack", F.expr(f"n * {unshared.numerator} div {unshared.denominator}"))
+        .withColumn("classes", F.expr(f"explode(transform(sequence({least}, {most}), power -> shiftleft(1, power)))"))
+        .withColumn("front", F.expr(front))
+        .withColumn("words", F.expr(f"explode({by_class})"))
+        .where("size(words) >= 3")
+        .selectExpr(f"explode({triples})", "n", "set_id")
+    )

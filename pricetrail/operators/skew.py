@@ -35,6 +35,28 @@ def expanding_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) ->
     return spread(rows, keys).join(matches.hint("merge"), list(keys))
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> DataFrame:
+    """An inner join on a ``key`` that may be hot on both sides, which are read twice and share no other column.
+
+    Each side of a key is cut into tiles of about ``tile_rows``, and every pair of tiles may meet in another task.
+    """
+    sides = left.selectExpr(key, "true as is_left").union(right.selectExpr(key, "false"))
+    grids = sides.groupBy(key).agg(
+        F.expr(f"ceil(count_if(is_left) / {tile_rows}) as _rows"),
+        F.expr(f"ceil(count_if(not is_left) / {tile_rows}) as _columns"),
+    )
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        return skew_join(side, grids.where("_rows > 0 and _columns > 0"), [key]).select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own),
+            F.expr(f"explode(sequence(0L, {other}s - 1))").alias(other),
+        )
+
+    tiles = tiled(left, "_row", "_column"), tiled(right, "_column", "_row")
+    return expanding_join(*tiles, [key, "_row", "_column"]).drop("_row", "_column")
+
+
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its positive column ``copies`` says. Two steps keep the arrays for that short."""
     return (

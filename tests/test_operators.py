@@ -212,6 +212,16 @@ def test_similar_pairs_misses_nothing(spark, rng, monkeypatch, threshold):
     assert rows(similarity.similar_pairs(df, "id", "words", threshold)) == expected
 
 
+def test_names_that_differ_in_one_word_are_paired_in_many_tasks(spark, many_slices, monkeypatch):
+    joins, join = [], similarity.tiled_join
+    monkeypatch.setattr(similarity, "tiled_join", lambda *sides: joins.append(join(*sides)) or joins[-1])
+    names = [(number, [*"abcdefghij", f"own{number}"]) for number in range(1500)]
+    pairs = similarity.similar_pairs(frame(spark, "id int, words array<string>", names), "id", "words", 0.8)
+    assert pairs.count() == 1500 * 1499 // 2
+    per_task = [count for _, count in rows(joins[0].groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) <= sum(per_task) / 3
+
+
 def test_checks_count_violations_and_only_errors_fail(spark):
     records = [(1, 1, "a"), (1, 9, "b"), (None, 9, None), (-2, None, "a")]
     child = frame(spark, "id int, parent int, kind string", records)
