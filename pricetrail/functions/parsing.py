@@ -12,6 +12,12 @@ def parse_json(text: Column | str, schema: str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
+def parse_json_sql(text: str, schema: str) -> str:
+    """:func:`parse_json` as SQL. A large expression reaches the JVM much faster as one text than as columns."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STANDARD_JSON.items())
+    return f"from_json({text}, '{schema}', map({options}))"
+
+
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value.
 

@@ -10,9 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricetrail.functions.binding import let
 from pricetrail.functions.numbers import MONEY
-from pricetrail.functions.parsing import parse_json
+from pricetrail.functions.parsing import parse_json, parse_json_sql
 
 # The path templates under which responses are filed.
 SEARCH_ENDPOINT = "/products/search"
@@ -45,6 +44,8 @@ class Field(NamedTuple):
         return (self.typing or "{}").format(self.raw(listing))
 
 
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_BEYOND_DOUBLE = "[0-9.]{17}"
 _AS_INTEGER = "try_cast({} as bigint)"
 _AS_MONEY = f"try_cast({{}} as {MONEY})"
 # A cast would also take 'y', '1' and the like.
@@ -68,20 +69,13 @@ LISTING_FIELDS = {
 }
 
 
-def results(payload: Column | str, element_type: str, key: str = "results") -> Column:
-    """The array under a payload's ``key``, null if it has none. An element that is no object is null.
+def results(payload: str, element_type: str, key: str = "results") -> Column:
+    """The array under the ``key`` of a payload given as SQL, null if it has none. An element that is no object is null.
 
     The streaming parser is the fast way, but it gives up on an array with such an element. Only the
     payloads it gives up on are split into the texts of their elements, which the same parser reads one by one.
     """
-
-    def array_of(text: Column | str, name: str, kind: str) -> Column:
-        return parse_json(text, f"`{name}` array<{kind}>")[name]
-
-    # As a text, a string loses its quotes and could spell an object. A space after every quote gives it away.
-    spaced = array_of(F.replace(payload, F.lit('"'), F.lit('" ')), f" {key}", "string")
-    texts = F.zip_with(array_of(payload, key, "string"), spaced, lambda text, twin: F.when(twin.startswith("{"), text))
-    return F.coalesce(array_of(payload, key, element_type), parse_each(texts, element_type))
+    return F.expr(f"coalesce({_array(payload, key, element_type)}, {_one_by_one(payload, key, element_type)})")
 
 
 def parse_each(texts: Column | str, object_type: str) -> Column:
@@ -89,29 +83,34 @@ def parse_each(texts: Column | str, object_type: str) -> Column:
     return F.transform(texts, lambda text: F.when(text.startswith("{"), parse_json(text, object_type)))
 
 
-def listings(payload: Column | str, columns: Iterable[str]) -> Column:
-    """The listings of a price answer. The parser skips every field that ``columns`` don't need.
+def listings(payload: str, columns: Iterable[str]) -> Column:
+    """The listings of a price answer, as :func:`results`. The parser skips every field that ``columns`` don't need.
 
     It takes a bare number through a double, which can move a long one onto half a cent from just below. The
-    few payloads that show such an amount are read again with their numbers in quotes.
+    few payloads that show both such an amount and a long number are read again with their numbers in quotes.
     """
     fields = [LISTING_FIELDS[name] for name in columns]
     listing_type = _struct_type([(field.path.split("."), field.json_type) for field in fields])
+    amounts = [field.raw("listing") for field in fields if field.typing == _AS_MONEY]
+    doubtful = " or ".join(f"substr({amount}, -4, 1) = '.' or contains({amount}, '5E')" for amount in amounts)
+    # A fold over nothing names the parsed array, so that the payload is parsed only once.
+    return F.expr(
+        f"""aggregate(array(), {_array(payload, "results", listing_type)}, (parsed, nothing) -> parsed, parsed -> if(
+            parsed is null or exists(parsed, listing -> {doubtful}) and {payload} rlike '{_BEYOND_DOUBLE}',
+            {_one_by_one(quote_numbers(payload), "results", listing_type)},
+            parsed))"""
+    )
+
+
+def quote_numbers(payload: str) -> str:
+    """SQL for the payload with the bare numbers of typed fields in quotes, so that they are parsed as written."""
+    typed = "|".join(name for name, field in LISTING_FIELDS.items() if field.typing)
+    return rf"""regexp_replace({payload}, r'("(?:{typed})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')"""
 
-    def on_half_cent(listing: Column) -> Column:
-        amounts = [listing[field.path] for field in fields if field.typing == _AS_MONEY]
-        return F.concat_ws(" ", *amounts).rlike(r"\.\d\d5|5E")
-
-    def exact(parsed: Column) -> Column:
-        return F.when(F.exists(parsed, on_half_cent), results(quote_numbers(payload), listing_type)).otherwise(parsed)
-
-    return let(results(payload, listing_type), exact)
 
-
-def quote_numbers(payload: Column | str) -> Column:
-    """The payload with the bare numbers of typed fields in quotes, so that they are parsed as they are written."""
-    typed = "|".join(name for name, field in LISTING_FIELDS.items() if field.typing)
-    return F.regexp_replace(payload, rf'("(?:{typed})"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+def space_strings(payload: str) -> str:
+    """SQL for the payload with a space after every quote. It stays valid, and only its strings begin with a space."""
+    return f"""replace({payload}, '"', '" ')"""
 
 
 def paging_total(payload: Column | str) -> Column:
@@ -119,7 +118,7 @@ def paging_total(payload: Column | str) -> Column:
     return parse_json(payload, "paging struct<total:string>")["paging"]["total"].try_cast("bigint")
 
 
-def results_length(payload: Column | str) -> Column:
+def results_length(payload: str) -> Column:
     """The length of the ``results`` array, null if there is none."""
     return F.array_size(results(payload, "struct<id:string>"))
 
@@ -130,6 +129,17 @@ def attribute(attributes: Column | str, attribute_id: str, last: bool = False) -
     return F.try_element_at(matches, F.lit(-1 if last else 1))["value_name"]
 
 
+def _array(payload: str, key: str, element_type: str) -> str:
+    return f"{parse_json_sql(payload, f'`{key}` array<{element_type}>')}.`{key}`"
+
+
+def _one_by_one(payload: str, key: str, element_type: str) -> str:
+    """As a text, a string loses its quotes and could spell an object. Its spaced twin gives it away."""
+    texts, twins = _array(payload, key, "string"), _array(space_strings(payload), f" {key}", "string")
+    element = f"if(startswith(twin, '{{'), {parse_json_sql('text', element_type)}, null)"
+    return f"zip_with({texts}, {twins}, (text, twin) -> {element})"
+
+
 def _struct_type(leaves: Sequence[tuple[list[str], str]]) -> str:
     members = []
     for name in dict.fromkeys(path[0] for path, _ in leaves):
