@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One job generates more classes than the default cache of 100 holds, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A long stream would otherwise keep the checkpoints of every micro-batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

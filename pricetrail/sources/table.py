@@ -45,15 +45,20 @@ class Table:
         self.path = str(path).rstrip("/")
         self.partition_by = tuple(partition_by)
         self._schema = schema
+        self._known: int | None = None
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def version(self) -> Version:
-        """The newest version; number 0 if nothing was ever written."""
-        files = self._glob("_versions/*.json")
-        if not files:
+        """The newest version; number 0 if nothing was ever written. Only the first call lists the versions."""
+        if self._known is None:
+            files = self._glob("_versions/*.json")
+            self._known = int(files[-1].getPath().getName().removesuffix(".json")) if files else 0
+        while self._files.exists(self._version_file(self._known + 1)):
+            self._known += 1
+        if not self._known:
             return Version()
-        stream = self._files.open(files[-1].getPath())
+        stream = self._files.open(self._version_file(self._known))
         try:
             return Version(**json.loads(stream.readAllBytes()))
         finally:
@@ -121,7 +126,7 @@ class Table:
             stream.write(json.dumps(asdict(version)).encode())
         finally:
             stream.close()
-        final = self._locate(f"_versions/{version.number:010d}.json")
+        final = self._version_file(version.number)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"Another job wrote {self.path} meanwhile; this write was left out.")
 
@@ -134,6 +139,9 @@ class Table:
         """Hadoop's file statuses, in the order of their names."""
         return self._files.globStatus(self._locate(pattern)) or []
 
+    def _version_file(self, number: int):
+        return self._locate(f"_versions/{number:010d}.json")
+
     def _locate(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 

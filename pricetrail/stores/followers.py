@@ -1,16 +1,18 @@
 """Stored results that follow the silver listing table, redoing only what a batch of responses can change."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail.operators.picking import first_per_key
 from pricetrail.plans.models import silver
-from pricetrail.sources.table import Table, starting_at
+from pricetrail.sources.table import Table
 from pricetrail.stores.listings import ListingStore
+from pricetrail.stores.tails import TailTable
+from pricetrail.workspace import held
 
 
 class Follower(Protocol):
@@ -19,8 +21,8 @@ class Follower(Protocol):
     def rebuild(self, days: DataFrame) -> None:
         """Start over from all listing days."""
 
-    def redo(self, products: DataFrame, since: date, days: DataFrame) -> None:
-        """Redo ``products`` from ``since`` on; ``days`` are their listing days from that date."""
+    def redo(self, tails: DataFrame, earliest: date, days: DataFrame) -> None:
+        """Redo each product in ``tails`` from its own date ``since``; ``days`` are its listing days from then on."""
 
 
 def merge_responses(responses: DataFrame, listings: ListingStore, followers: Sequence[Follower] = ()) -> None:
@@ -29,82 +31,79 @@ def merge_responses(responses: DataFrame, listings: ListingStore, followers: Seq
     What followers redo depends on the batch alone, not on what it changed in silver. A batch that is run
     again after a stop between the two commits therefore still reaches them.
     """
-    touched = listings.merge(responses)
-    products = touched.select("product_id").distinct()
+    listings.merge(responses)
+    touched = silver.price_responses(responses).groupBy("product_id").agg(F.min("snapshot_date").alias("since"))
     for follower in followers:
         if not follower.table.exists():
             follower.rebuild(listings.read())
-        elif since := touched.agg(F.min("snapshot_date")).first()[0]:
-            follower.redo(products, since, listings.read(since).join(products, "product_id", "left_semi"))
+            continue
+        with held(touched) as tails:
+            if earliest := tails.agg(F.min("since")).first()[0]:
+                follower.redo(tails, earliest, _from_since(listings.read(earliest), "snapshot_date", tails))
 
 
 class HistoryStore:
-    """The type-2 listing history, partitioned by the week in which versions closed, open ones last.
+    """The type-2 listing history. A version that closed before a product's first new date is final.
 
-    A version that closed before a batch's first date is final, so a merge rewrites only the last partitions.
-    Each version keeps its dates in ``observed_on``, which spares reading old listing days to reopen it.
+    Each version keeps its dates in ``observed_on``, which spares reading old listing days to reopen it. Each
+    listing also has a row without dates that holds its last version number, which spares reading final versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, ["closed_week"])
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
+        self._rows = TailTable(spark, path, compact_after)
+        self.table = self._rows.table
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("observed_on", "closed_week")
+        return self._rows.read().where("valid_from is not null").select(*silver.version_columns())
 
     def rebuild(self, days: DataFrame) -> None:
-        self.table.overwrite(self._stored(silver.listing_versions(days, keep_days=True)))
+        versions = silver.listing_versions(days, keep_days=True)
+        self._rows.overwrite(self._stored(versions, numbered=versions))
 
-    def redo(self, products: DataFrame, since: date, days: DataFrame) -> None:
-        tail = starting_at("closed_week", since - timedelta(days=since.weekday()))
-        final = (F.col("valid_to") < since).eqNullSafe(True)
-        recent = self.table.read(tail).join(products.withColumn("touched", F.lit(True)), "product_id", "left")
-        stays = final | F.isnull("touched")
-
-        reopened = recent.where(~stays).withColumn("snapshot_date", F.explode("observed_on"))
+    def redo(self, tails: DataFrame, earliest: date, days: DataFrame) -> None:
+        tail = self._rows.read(earliest).join(tails, "product_id").where("horizon >= since")
+        reopened = tail.withColumn("snapshot_date", F.explode("observed_on")).where("snapshot_date < since")
         columns = [*silver.LISTING, "snapshot_date", "seller_id", *silver.TRACKED_TERMS]
-        days = reopened.where(F.col("snapshot_date") < since).select(*columns).union(days.select(*columns))
-
-        finals = self.table.read().where(final).groupBy(*silver.LISTING).agg(F.count("*").alias("finals"))
+        finals = tail.groupBy(*silver.LISTING).agg(F.expr("min(version_n - nvl2(valid_from, 1, 0)) as finals"))
         renumbered = (
-            silver.listing_versions(days, keep_days=True)
-            .join(finals.join(products, "product_id", "left_semi"), list(silver.LISTING), "left")
-            .withColumn("version_n", F.col("version_n") + F.zeroifnull("finals"))
+            silver.listing_versions(reopened.select(*columns).union(days.select(*columns)), keep_days=True)
+            .join(finals, list(silver.LISTING), "full")
+            .withColumn("version_n", F.zeroifnull("version_n") + F.zeroifnull("finals"))
         )
-        self.table.replace_partitions(self._stored(renumbered).union(self._stored(recent.where(stays))), tail)
+        self._rows.replace_tails(tails, self._stored(renumbered.where("valid_from is not null"), renumbered))
 
     @staticmethod
-    def _stored(versions: DataFrame) -> DataFrame:
-        closed_week = F.coalesce(F.trunc("valid_to", "week"), F.lit(date.max)).alias("closed_week")
-        return versions.select(*silver.version_columns(), "observed_on", closed_week)
+    def _stored(versions: DataFrame, numbered: DataFrame) -> DataFrame:
+        last_numbers = numbered.groupBy(*silver.LISTING).agg(F.max("version_n").alias("version_n"))
+        rows = versions.select(*silver.version_columns(), "observed_on")
+        return rows.unionByName(last_numbers, allowMissingColumns=True).withColumn("horizon", _or_ever("valid_to"))
 
 
 class RecordLowStore:
     """The days on which a product was cheaper than ever before.
 
-    A product's first day is stored too, though it is no alert. The stored rows before a date thus tell the
-    lowest price until then, and older listing days are never read again.
+    A product's first day is stored too, though it is no alert, and a record stays in the product's tail until it is
+    broken. The tail thus tells the lowest price before it, and nothing older is ever read again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, ["month"])
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
+        self._rows = TailTable(spark, path, compact_after)
+        self.table = self._rows.table
 
     def read(self) -> DataFrame:
         """The standing alerts."""
-        return self.table.read().where("previous_low is not null").drop("month")
+        return self._rows.read().where("previous_low is not null").drop("horizon")
 
     def rebuild(self, days: DataFrame) -> None:
-        self.table.overwrite(self._records(self._cheapest(days)))
+        self._rows.overwrite(self._until_broken(self._records(self._cheapest(days))))
 
-    def redo(self, products: DataFrame, since: date, days: DataFrame) -> None:
-        tail = starting_at("month", since.replace(day=1))
-        earlier = F.col("snapshot_date") < since
+    def redo(self, tails: DataFrame, earliest: date, days: DataFrame) -> None:
+        tail = self._rows.read(earliest).join(tails, "product_id")
+        standing = tail.where("snapshot_date < since and since <= horizon").drop("since", "horizon")
         cheapest = self._cheapest(days)
-        standing = self.table.read().where(earlier).join(products, "product_id", "left_semi")
-        redone = self._records(standing.select(*cheapest.columns).union(cheapest)).where(~earlier)
-
-        recent = self.table.read(tail)
-        untouched = recent.where(~earlier).join(products, "product_id", "left_anti")
-        self.table.replace_partitions(redone.unionByName(untouched).unionByName(recent.where(earlier)), tail)
+        records = self._records(standing.select(*cheapest.columns).union(cheapest))
+        redone = _from_since(records, "snapshot_date", tails)
+        self._rows.replace_tails(tails, self._until_broken(redone.unionByName(standing)))
 
     @staticmethod
     def _cheapest(days: DataFrame) -> DataFrame:
@@ -118,5 +117,19 @@ class RecordLowStore:
         return (
             cheapest.withColumn("low", F.min(low).over(before))
             .where("low is null or min_price < low.previous_low")
-            .select(*cheapest.columns, "low.*", F.trunc("snapshot_date", "month").alias("month"))
+            .select(*cheapest.columns, "low.*")
         )
+
+    @staticmethod
+    def _until_broken(records: DataFrame) -> DataFrame:
+        next_record = F.lead("snapshot_date").over(Window.partitionBy("product_id").orderBy("snapshot_date"))
+        return records.withColumn("horizon", _or_ever(next_record))
+
+
+def _from_since(rows: DataFrame, day: str, tails: DataFrame) -> DataFrame:
+    starts = tails.withColumnRenamed("product_id", "touched")
+    return rows.join(starts, F.expr(f"product_id = touched and {day} >= since"), "left_semi")
+
+
+def _or_ever(day: Column | str) -> Column:
+    return F.coalesce(day, F.lit(date.max))

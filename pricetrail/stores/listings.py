@@ -1,5 +1,6 @@
 """The stored silver table of listing days, with the quarantine of what was set aside."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -8,10 +9,9 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.picking import leading_rows
 from pricetrail.plans.models import silver
-from pricetrail.sources.table import Table, partitions_of, starting_at
-from pricetrail.workspace import materialize
+from pricetrail.sources.table import Table, starting_at
 
-_LISTING, _QUARANTINE = "listing", "quarantine"
+_LISTING, _QUARANTINE, _MERGED = "listing", "quarantine", "merged"
 
 
 class ListingStore:
@@ -19,25 +19,31 @@ class ListingStore:
 
     A winning response without listings leaves a row in the quarantine too. So the table always knows which
     response each product day stands on, and an older one can't bring erased listings back.
+
+    A merge only appends its own rows, to a third partition. The newest response wins when such a date is read,
+    and the date is written anew once ``compact_after`` merges have touched it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, details: Sequence[str] = silver.DETAILS):
+    def __init__(
+        self, spark: SparkSession, path: str, details: Sequence[str] = silver.DETAILS, compact_after: int = 32
+    ):
         self.table = Table(spark, path, ["kind", "snapshot_date"])
         self._details = details
+        self._compact_after = compact_after
 
     def read(self, since: date = date.min) -> DataFrame:
         """The listing days dated ``since`` or later."""
-        recent = starting_at("snapshot_date", since)
-        rows = self.table.read(lambda partition: partition["kind"] == _LISTING and recent(partition))
-        return silver.accepted(rows.drop("kind"))
+        return silver.accepted(self._standing(_LISTING, since))
 
     def quarantine(self) -> DataFrame:
         """The elements that were set aside, with the reason and their place in bronze."""
-        return silver.rejected(self.table.read(lambda partition: partition["kind"] == _QUARANTINE))
+        return silver.rejected(self._standing(_QUARANTINE, date.min))
 
     def newest_date(self) -> date | None:
-        dates = [part["snapshot_date"] for part in self.table.partitions() if part["kind"] == _LISTING]
-        return date.fromisoformat(max(dates)) if dates else None
+        merged = self._merges()
+        dates = {part["snapshot_date"] for part in self.table.partitions() if part["kind"] != _QUARANTINE}
+        newest_first = map(date.fromisoformat, sorted(dates, reverse=True))
+        return next((day for day in newest_first if str(day) not in merged or not self.read(day).isEmpty()), None)
 
     def rebuild(self, responses: DataFrame, mark: str | None = None) -> None:
         """The full refresh."""
@@ -59,22 +65,42 @@ class ListingStore:
         recent = self._rows(responses.where(F.col("snapshot_date") >= cutoff))
         self.table.replace_partitions(recent, starting_at("snapshot_date", cutoff), mark)
 
-    def merge(self, responses: DataFrame) -> DataFrame:
-        """Take in responses of any age: each replaces its product day if it is newer than what that stands on.
-
-        Returns the product days that ``responses`` are about, whether or not they changed anything.
-        """
+    def merge(self, responses: DataFrame) -> None:
+        """Take in responses of any age: each replaces its product day if it is newer than what that stands on."""
         version = self.table.version()
         if not version.number:
             self.rebuild(responses)
-            return silver.price_responses(responses).select(*silver.PRODUCT_DAY)
-        incoming = materialize(self._rows(responses))
-        touched = partitions_of(incoming, "snapshot_date")
-        both = self.table.read(touched).selectExpr("*", "false as incoming").union(incoming.selectExpr("*", "true"))
-        standing = leading_rows(both, silver.PRODUCT_DAY, [F.desc("fetched_at"), F.desc("response_id"), "incoming"])
-        self.table.replace_partitions(standing.drop("incoming"), touched, version.mark)
-        return incoming.select(*silver.PRODUCT_DAY)
+            return
+        batch = {"kind": F.lit(_MERGED), "batch": F.lit(version.number).cast("long")}
+        self.table.append(self._rows(responses).withColumns(batch), version.mark)
+        self.compact(self._compact_after)
+
+    def compact(self, min_merges: int = 1) -> None:
+        """Write anew, without what has been superseded, the dates that this many merges have touched."""
+        if dates := {day for day, merges in self._merges().items() if merges >= min_merges}:
+            self.table.replace_partitions(
+                _filed(self._winners(dates)), lambda part: part["snapshot_date"] in dates, self.table.version().mark
+            )
+
+    def _merges(self) -> Counter[str]:
+        return Counter(part["snapshot_date"] for part in self.table.partitions() if part["kind"] == _MERGED)
+
+    def _standing(self, kind: str, since: date) -> DataFrame:
+        """The rows of one ``kind`` on the settled dates, and the winning rows of any kind on the others."""
+        dates = {day for part in self.table.partitions() if (day := part["snapshot_date"]) >= str(since)}
+        merged = dates & self._merges().keys()
+        settled = dates - merged
+        rows = self.table.read(lambda part: part["kind"] == kind and part["snapshot_date"] in settled)
+        return (rows.union(self._winners(merged)) if merged else rows).drop("kind", "batch")
+
+    def _winners(self, dates: set[str]) -> DataFrame:
+        """A response that was merged twice, as after a stop, counts from its first batch."""
+        rows = self.table.read(lambda part: part["snapshot_date"] in dates)
+        return leading_rows(rows, silver.PRODUCT_DAY, [F.desc("fetched_at"), F.desc("response_id"), "batch"])
 
     def _rows(self, responses: DataFrame) -> DataFrame:
-        screened = silver.screened_elements(responses, self._details)
-        return screened.withColumn("kind", F.nvl2("reason", F.lit(_QUARANTINE), F.lit(_LISTING)))
+        return _filed(silver.screened_elements(responses, self._details))
+
+
+def _filed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"batch": F.expr("0L"), "kind": F.nvl2("reason", F.lit(_QUARANTINE), F.lit(_LISTING))})

@@ -9,7 +9,7 @@ from pricetrail.plans.models import silver
 from pricetrail.stores.followers import HistoryStore, RecordLowStore, merge_responses
 from pricetrail.stores.listings import ListingStore
 from pricetrail.stores.runlog import RunLog
-from tests.builders import at, day, frame, listing, no_sellers, prices
+from tests.builders import at, day, detail, frame, listing, no_sellers, prices
 from tests.comparison import assert_same_rows, rows
 from tests.random_market import random_responses
 
@@ -68,13 +68,15 @@ def test_an_older_response_never_revives_an_erased_day(responses, listings):
     assert rows(listings.read()) == []
 
 
-@pytest.mark.parametrize("arrival", ["as loaded", "shuffled"])
-def test_merging_batches_equals_a_rebuild(spark, tmp_path, responses, listings, arrival):
+@pytest.mark.parametrize(("arrival", "compact_after"), [("as loaded", 32), ("shuffled", 2)])
+def test_merging_batches_equals_a_rebuild(spark, tmp_path, responses, arrival, compact_after):
     bronze = sorted(random_responses(seed=5, days=36), key=lambda row: row["loaded_at"])
     if arrival == "shuffled":
         random.Random(5).shuffle(bronze)
     batches = [bronze[:-60], bronze[-60:-5], bronze[-5:], bronze[-60:-5]]
-    history, lows = HistoryStore(spark, tmp_path / "history"), RecordLowStore(spark, tmp_path / "lows")
+    listings = ListingStore(spark, tmp_path / "listings", compact_after=compact_after)
+    history = HistoryStore(spark, tmp_path / "history", compact_after)
+    lows = RecordLowStore(spark, tmp_path / "lows", compact_after)
     for batch in batches:
         merge_responses(responses(batch), listings, [history, lows])
 
@@ -102,6 +104,45 @@ def test_late_responses_split_and_rejoin_versions(spark, tmp_path, responses, li
     assert final_folder in history.table.version().folders
 
 
+def test_a_merge_writes_only_the_tails_of_its_own_products(spark, tmp_path, responses, listings):
+    followers = [HistoryStore(spark, tmp_path / "history"), RecordLowStore(spark, tmp_path / "lows")]
+    tables = [listings.table, *(follower.table for follower in followers)]
+    market = [prices(f"P{number}", when, listing("A", 100 - when)) for number in range(500) for when in (1, 2, 3)]
+    merge_responses(responses(market), listings, followers)
+    before = [(table.version().folders, table.read()) for table in tables]
+
+    batch = [prices("P7", 3, listing("A", 5), hour=13), prices("P8", 1, listing("A", 99), hour=13)]
+    merge_responses(responses(batch), listings, followers)
+    assert all(set(folders) < set(table.version().folders) for table, (folders, _) in zip(tables, before))
+    written = [table.read().exceptAll(old).groupBy("product_id").count() for table, (_, old) in zip(tables, before)]
+    assert [dict(rows(counts)) for counts in written] == [{"P7": 1, "P8": 1}, {"P7": 4, "P8": 5}, {"P7": 3, "P8": 4}]
+
+
+def test_a_listing_that_returns_goes_on_counting_also_after_an_erasure(spark, tmp_path, responses, listings):
+    history = HistoryStore(spark, tmp_path / "history")
+    first = [prices("P", 1, listing("A", 1)), prices("P", 2, listing("B", 1)), prices("P", 30, listing("A", 2))]
+    for batch in (first, [no_sellers("P", 30)]):
+        merge_responses(responses(batch), listings, [history])
+    assert listings.newest_date() == day(2)
+    merge_responses(responses([prices("P", 60, listing("A", 3))]), listings, [history])
+    assert rows(history.read(), "listing_version_id", "price") == [("P|A|1", 1), ("P|A|2", 3), ("P|B|1", 1)]
+
+
+@pytest.mark.parametrize("scalar", ["", "5,", '"{\\"item_id\\":\\"S\\",\\"seller_id\\":1,\\"price\\":1}",'])
+def test_an_element_is_read_the_same_whatever_stands_beside_it(responses, scalar):
+    # Sloppy JSON, made up for the test: a repeated key, a seller with a fraction, and a price too long for a double.
+    elements = """{"item_id": "A", "seller_id": 1, "price": 3, "extra": 1, "extra": 2},
+        {"item_id": "B", "seller_id": 2.0, "price": 3},
+        {"item_id": "C", "seller_id": 1, "price": 1000.00499999999999999, "original_price": 20000000.005}"""
+    days = silver.listing_days(responses([prices("P", 1, payload=f'{{"results": [{scalar}{elements}]}}')]))
+    assert rows(days, "item_id", "price", "original_price") == [("A", 3, None), ("C", 1000, Decimal("20000000.01"))]
+
+
+def test_an_attribute_that_is_no_object_costs_no_other(responses):
+    payload = '{"attributes": [5, {"id": "BRAND", "value_name": "Nova"}, "x", {"id": "BRAND", "value_name": "Later"}]}'
+    assert rows(silver.products(responses([detail("P", 1, "Phone", payload=payload)])), "brand") == [("Nova",)]
+
+
 def test_run_events_apply_in_any_order_and_any_number_of_times(spark, tmp_path):
     def event(event_id, run_id, kind, hour, status="running", **figures) -> dict:
         return dict(figures, event_id=event_id, run_id=run_id, kind=kind, event_at=at(40, hour), status=status)
