@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from pricetrail.jobs import extract
 from pricetrail.jobs.warehouse import BuildReport, Warehouse
 from pricetrail.plans.models import silver
 from pricetrail.plans.operations import freshness
 from pricetrail.plans.operations.runs import FAILED
 from pricetrail.stores.lake import Lake
+from pricetrail.stores.listings import ListingStore
 
 
 def adopt(lake: Lake, responses: DataFrame) -> None:
@@ -19,23 +21,23 @@ def adopt(lake: Lake, responses: DataFrame) -> None:
 def update(
     lake: Lake, lines: DataFrame, tracked: DataFrame, triggered_by: str = "local", strict: bool = False
 ) -> BuildReport:
-    """Load new lines, redo the last days of silver, then rebuild and test the other models.
+    """Load new lines and log their runs, redo the last days of silver, then rebuild and test the other models.
 
     Failed data tests are stored; only in ``strict`` mode do they also fail the logged job.
     """
     with lake.job_runs.run(triggered_by) as run:
-        lake.bronze.ingest(lines)
+        extract.store_runs(lake, lines, triggered_by)
         report = Warehouse(lake).build(lake.bronze.responses(), tracked, strict=strict, load_mark=_load_mark(lake))
         if strict and report.failed:
             run.update(status=FAILED, error=f"Data tests failed in {', '.join(report.failed)}.")
     return report
 
 
-def backfill(lake: Lake) -> None:
-    """Bring into silver the winning responses that were loaded after the lookback had moved past them."""
-    responses = lake.bronze.responses()
-    missed = freshness.late_arrivals(responses).where("needs_backfill")
-    lake.listings.merge(responses.join(missed, list(silver.PRODUCT_DAY), "left_semi"))
+def backfill(listings: ListingStore, responses: DataFrame) -> DataFrame:
+    """Merge the product days whose winning response was loaded after the lookback had passed them, and name them."""
+    missed = freshness.late_arrivals(responses).where("needs_backfill").select(*silver.PRODUCT_DAY)
+    listings.merge(responses.join(missed, list(silver.PRODUCT_DAY), "left_semi"))
+    return missed
 
 
 def _load_mark(lake: Lake) -> str:

@@ -1,13 +1,16 @@
-"""Taking in edited watchlists, and the weekly job that renews the list of tracked products."""
+"""Taking in edited watchlists, trying new searches, and the weekly job that renews the list of tracked products."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from pricetrail.plans.discovery import tracking
+from pricetrail.jobs.fetch import FetchRun
+from pricetrail.plans.discovery import selection, tracking
 from pricetrail.sources import watchlist_files
+from pricetrail.sources.inputs import SCHEMAS
+from pricetrail.sources.marketplace import ANSWER, Client
 from pricetrail.sources.table import Table
-from pricetrail.workspace import materialize
+from pricetrail.workspace import materialize, new_folder
 
 
 def import_watchlists(files: DataFrame, data_dir: str) -> DataFrame:
@@ -24,15 +27,27 @@ def import_watchlists(files: DataFrame, data_dir: str) -> DataFrame:
     return broken
 
 
+def preview_searches(
+    entries: DataFrame, client: Client, site_id: str, tracked: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """What each entry alone would bring from the marketplace today, and the names that its patterns turn down."""
+    spark = entries.sparkSession
+    no_pins = spark.createDataFrame([], SCHEMAS["watchlist_pins"]).limit(0)
+    run = FetchRun("preview", Table(spark, new_folder(spark, "preview"), schema=ANSWER), client)
+    responses, probes = run.explore(entries, no_pins, site_id)
+    products = selection.try_alone(entries, responses.unionByName(probes), probes, tracked)
+    rejected = selection.preview(entries, no_pins, responses, probes).drop("chosen_products")
+    return products.orderBy("entry_id", "place"), rejected
+
+
 def refresh_tracked(
     tracked: Table, watchlists: DataFrame, discover: Callable[[], DataFrame], now: Column, force: bool = False
 ) -> DataFrame:
     """Replace the stored list by what ``discover`` finds, if any watchlist is due, and report what changed.
 
-    Watchlists compete for products, so one that is due renews them all. The old list stays in force until the
-    new one is complete.
+    The old list stays in force until the new one is complete.
     """
     old = tracked.read()
-    if force or not tracking.refresh_status(watchlists, old, now).where("needs_refresh").isEmpty():
+    if force or tracking.any_due(watchlists, old, now):
         tracked.overwrite(tracking.stamp(discover(), watchlists, now))
     return tracking.list_changes(old, tracked.read())

@@ -1,6 +1,9 @@
 """Moving responses between landing files and tables, with an account of each run."""
 
 import logging
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +14,57 @@ from pricetrail.plans.operations.runs import FAILED, RUNNING
 from pricetrail.sources import landing
 from pricetrail.stores.lake import Lake
 from pricetrail.stores.runlog import FINISH, START
-from pricetrail.workspace import stage
+from pricetrail.workspace import held
 
 logger = logging.getLogger(__name__)
 
 NOTHING_PRICED = "The run has no price response."
 
 
+@contextmanager
+def new_lines(lake: Lake, folder: str) -> Iterator[DataFrame]:
+    """The lines of a landing folder's new and changed files, which count as loaded if the enclosed work ends well.
+
+    The names of those files are collected, as Spark's own listing of them is.
+    """
+    files = lake.bronze.new_files(folder)
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.collect()]
+    yield landing.read_lines(lake.spark, paths)
+    if paths:
+        lake.bronze.loaded_files.append(files)
+
+
 def load_runs(lake: Lake, lines: DataFrame, triggered_by: str = "local") -> bool:
+    """:func:`store_runs`, with a failure to store told by the result instead of an exception."""
+    try:
+        return store_runs(lake, lines, triggered_by)
+    except Exception:
+        logger.exception("The landed responses could not be stored")
+        return False
+
+
+def store_runs(lake: Lake, lines: DataFrame, triggered_by: str = "local") -> bool:
     """Store the landed runs' responses and account for each run in the log. Tells whether all succeeded.
 
     Runs are logged as running before anything of theirs is stored. Their figures are then counted from
     bronze, so they are right also for a run whose files arrive in several loads.
     """
+    with held(landing.parse_lines(lines)) as parsed:
+        with held(parsed.where("reason is null").groupBy("run_id").agg(F.min("fetched_at").alias("event_at"))) as runs:
+            return _store_and_account(lake, parsed, runs, triggered_by)
+
+
+def _store_and_account(lake: Lake, parsed: DataFrame, runs: DataFrame, triggered_by: str) -> bool:
     log = lake.extract_runs
-    parsed = stage(landing.parse_lines(lines))
-    runs = stage(parsed.where("reason is null").groupBy("run_id").agg(F.min("fetched_at").alias("event_at")))
     log.apply(runs.withColumns({"kind": F.lit(START), "triggered_by": F.lit(triggered_by)}))
     logged = log.read().join(runs, "run_id", "left_semi")
 
     try:
         lake.bronze.load(parsed)
     except Exception as error:
-        logger.exception("The landed responses could not be stored")
         failure = {"kind": F.lit(FINISH), "event_at": F.now(), "status": F.lit(FAILED), "error": F.lit(repr(error))}
         log.apply(logged.where(F.col("status") == RUNNING).select("run_id").withColumns(failure))
-        return False
+        raise
 
     first_date = logged.agg(F.min(local_date("started_at"))).first()[0]
     if first_date is None:

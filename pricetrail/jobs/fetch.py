@@ -1,99 +1,113 @@
-"""The runs that call the marketplace and land its answers."""
+"""The requests of one run. Answers are journalled wave by wave, so that nothing is ever asked for twice."""
 
-import json
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.parsing import parse_json
 from pricetrail.functions.text import non_empty
 from pricetrail.functions.times import local_date
+from pricetrail.operators.picking import latest_per_key
 from pricetrail.plans.discovery import selection, watchlists
-from pricetrail.plans.operations.runs import FAILED
-from pricetrail.sources import landing, marketplace, payloads
-from pricetrail.sources.marketplace import FetchPolicy, Transport
-from pricetrail.stores.lake import Lake
+from pricetrail.sources import marketplace, payloads
+from pricetrail.sources.marketplace import REQUEST, Client
+from pricetrail.sources.table import Table
+from pricetrail.workspace import held
 
 # A 404 is an answer too: the product has no sellers today, or isn't in the catalogue.
 USABLE_STATUSES = (payloads.OK, payloads.NOT_FOUND)
 
 
+class MissingAnswers(RuntimeError):
+    """Some requests still failed after their retries."""
+
+
 class FetchRun:
-    """One run's requests. ``errors`` counts, by last status, those that got no usable answer."""
+    """A run's line to the marketplace. Given the journal and id of a run that stopped, it asks only for the rest."""
 
-    def __init__(self, run_id: str, landing_folder: str, transport: Transport, policy: FetchPolicy):
-        self.counters = Counter(requests=0, retries=0, rate_limited=0)
-        self.errors = Counter()
-        self._run_id = run_id
-        self._landing_folder = landing_folder
-        self._transport = transport
-        self._policy = policy
+    def __init__(self, run_id: str, journal: Table, client: Client):
+        self.run_id = run_id
+        self._journal = journal
+        self._client = client
+        if journal.version().mark != run_id:
+            journal.overwrite(journal.read().limit(0), mark=run_id)
 
     def prices(self, products: DataFrame) -> DataFrame:
-        """Land and return today's listings of the products. One that fails doesn't cost the others their day."""
-        responses = self._ask(marketplace.product_requests(products, payloads.ITEMS_ENDPOINT))
-        landing.write_responses(responses, self._landing_folder)
-        return responses
+        """Today's listings of the products. One that fails doesn't cost the others their day."""
+        return self._ask(marketplace.product_requests(products.select("product_id"), payloads.ITEMS_ENDPOINT))
 
-    def discover(self, entries: DataFrame, pins: DataFrame, site_id: str) -> DataFrame:
-        """Choose the products to track from fresh answers, and land the search pages and details behind them.
+    def explore(self, entries: DataFrame, pins: DataFrame, site_id: str) -> tuple[DataFrame, DataFrame]:
+        """The search pages and details, and apart from them the price answers, that a choice of products needs.
 
-        Each search and product is asked for once, however many watchlists want it. A failed request ends the
-        discovery, because a list chosen from part of the answers would drop products for no reason.
+        Each search and product is asked for once, however many watchlists want it. A list chosen from part of the
+        answers would drop products for no reason, so this raises if any is missing, but only after asking for all.
         """
         pages = self._search_pages(entries, site_id)
-        shortlisted = selection.shortlist(entries, watchlists.candidates(entries, pages)).select("product_id")
-        probes = self._ask(marketplace.product_requests(shortlisted.distinct(), payloads.ITEMS_ENDPOINT))
-        pinned = watchlists.resolve_pins(pins).select("product_id").dropna()
-        eligible = selection.products_on_offer(probes).union(pinned).distinct()
-        responses = pages.union(self._ask(marketplace.product_requests(eligible, payloads.DETAIL_ENDPOINT)))
+        probes = self.prices(selection.shortlist(entries, watchlists.candidates(entries, pages)))
+        eligible = selection.products_on_offer(probes).union(watchlists.resolve_pins(pins).select("product_id"))
+        details = self._ask(marketplace.product_requests(eligible.dropna(), payloads.DETAIL_ENDPOINT))
+        self.require_all_answers()
+        return pages.unionByName(details), probes
+
+    def require_all_answers(self) -> None:
+        if missing := dict(failed_requests(self._journal).groupBy("status").count().collect()):
+            raise MissingAnswers(f"{sum(missing.values())} requests got no usable answer; by last status: {missing}")
 
-        landing.write_responses(responses, self._landing_folder)
-        if self.errors:
-            raise RuntimeError(f"Discovery lacks answers; last statuses: {dict(self.errors)}")
-        return selection.discover(entries, pins, responses, probes)
+    def http_figures(self) -> dict:
+        """The run's requests, retries and rate limits, and by status the requests that it had to give up on."""
+        figures, errors = Counter(requests=0, retries=0, rate_limited=0), {}
+        totals = self._journal.read().groupBy("status").agg(F.count("*"), F.sum("requests"), F.sum("rate_limited"))
+        for status, asked, sent, rate_limited in totals.collect():
+            figures.update(requests=sent, retries=sent - asked, rate_limited=rate_limited)
+            if status not in USABLE_STATUSES:
+                errors[status] = asked
+        return {**figures, "errors": errors}
 
     def _search_pages(self, entries: DataFrame, site_id: str) -> DataFrame:
-        """Each search's first page, which tells how many hits there are, and then all its other pages at once."""
-        searches = entries.select(F.col("query_text").alias("q"), non_empty("domain_id").alias("domain_id")).distinct()
+        """Each search's first page, which tells how many hits there are, and then all its other pages at once.
+
+        A search ends at the first later page that the marketplace refuses.
+        """
+        searches = entries.select(F.col("query_text").alias("q"), non_empty("domain_id").alias("domain_id"))
         first = self._ask(marketplace.search_requests(searches.withColumn("offset", F.lit(0)), site_id))
         offsets = range(marketplace.SEARCH_PAGE_SIZE, watchlists.LAST_OFFSET + 1, marketplace.SEARCH_PAGE_SIZE)
-        hits = F.get_json_object("payload", "$.paging.total").try_cast("bigint")
+        asked = parse_json("params", payloads.SEARCH_PARAMS)
         further = (
-            first.withColumn("asked", parse_json("params", payloads.SEARCH_PARAMS))
-            .select("asked.q", "asked.domain_id", hits.alias("hits"), F.explode(F.lit(list(offsets))).alias("offset"))
+            first.select(F.inline(F.array(asked)), payloads.paging_total("payload").alias("hits"))
+            .withColumn("offset", F.explode(F.lit(list(offsets))))
             .where("offset < hits")
         )
-        return first.union(self._ask(marketplace.search_requests(further, site_id)))
+        later = self._ask(marketplace.search_requests(further, site_id)).withColumn("asked", asked)
+        offset = F.col("asked.offset").cast("int")
+        page_no = F.row_number().over(Window.partitionBy("asked.q", "asked.domain_id").orderBy(offset))
+        later = later.withColumn("unbroken", offset == page_no * marketplace.SEARCH_PAGE_SIZE)
+        return first.unionByName(later.where("unbroken").drop("asked", "unbroken"))
 
     def _ask(self, requests: DataFrame) -> DataFrame:
         """The usable answers, as responses."""
-        answers = marketplace.send(requests, self._transport, self._policy)
-        totals = answers.groupBy("status").agg(F.count("*"), F.sum("requests"), F.sum("rate_limited"))
-        for status, asked, sent, rate_limited in totals.collect():
-            self.counters.update(requests=sent, retries=sent - asked, rate_limited=rate_limited)
-            if status not in USABLE_STATUSES:
-                self.errors[status] += asked
-        return answers.where(F.col("status").isin(*USABLE_STATUSES)).withColumns(
-            {
-                "id": F.xxhash64("path", "params"),
-                "run_id": F.lit(self._run_id),
-                "snapshot_date": local_date("fetched_at"),
-            }
+        settled = self._journal.read().where(_is_settled())
+        with held(requests.distinct().join(settled, REQUEST, "left_anti")) as waiting:
+            waves = ceil(waiting.count() / self._client.policy.wave_size)
+            for wave in range(waves):
+                some = waiting.where(F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave)
+                self._journal.append(self._client.send(some), mark=self.run_id)
+        answers = self._journal.read().where(F.col("status").isin(*USABLE_STATUSES))
+        return answers.join(requests, REQUEST, "left_semi").withColumns(
+            {"id": F.xxhash64(*REQUEST), "run_id": F.lit(self.run_id), "snapshot_date": local_date("fetched_at")}
         )
 
 
-@contextmanager
-def fetch_run(lake: Lake, transport: Transport, policy: FetchPolicy, triggered_by: str = "local") -> Iterator[FetchRun]:
-    """A run that is logged with its request counters, and as failed if any request got no usable answer."""
-    with lake.job_runs.run(triggered_by) as logged:
-        run = FetchRun(logged["run_id"], lake.landing, transport, policy)
-        try:
-            yield run
-        finally:
-            logged["http"] = json.dumps({**run.counters, "errors": run.errors})
-            if run.errors:
-                logged.update(status=FAILED, error=f"{run.errors.total()} requests got no usable answer.")
+def failed_requests(journal: Table) -> DataFrame:
+    """The requests of the journal's run that are still without an answer, with their product and last status."""
+    tries = journal.read().drop("payload")
+    unanswered = tries.where(~_is_settled()).join(tries.where(_is_settled()), REQUEST, "left_anti")
+    return latest_per_key(unanswered, REQUEST, ["fetched_at"])
+
+
+def _is_settled() -> Column:
+    """An answer, or the refusal of a search page beyond the first, which marks the end of that search."""
+    is_later_page = F.get_json_object("params", "$.offset").cast("int") > 0
+    ends_search = (F.col("status") == marketplace.BAD_REQUEST) & is_later_page
+    return F.col("status").isin(*USABLE_STATUSES) | ends_search.eqNullSafe(True)

@@ -1,16 +1,23 @@
 """The batch jobs, each run on a folder of input tables into a new lake. Results are read from what they stored."""
 
 import logging
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.times import MICROS_PER_HOUR
-from pricetrail.jobs import audit, daily, discovery, extract
+from pricetrail.jobs import audit, daily, discovery, extract, reports
 from pricetrail.jobs.warehouse import Warehouse
+from pricetrail.operators.differences import side_by_side
+from pricetrail.plans.dashboard.products import most_requested
 from pricetrail.plans.discovery import tracking
 from pricetrail.plans.discovery.queries import discover_products
+from pricetrail.plans.discovery.watchlists import DEFAULT_PIN_GROUP
 from pricetrail.plans.models import silver
+from pricetrail.plans.operations import freshness
+from pricetrail.plans.operations.queries import DEFAULT_NOW
 from pricetrail.sources.inputs import read_input
 from pricetrail.stores.followers import HistoryStore, merge_responses
 from pricetrail.stores.lake import Lake
@@ -19,6 +26,25 @@ from pricetrail.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
+# The main reports, each with the column whose sum serves as its control total.
+CONTROL_TOTALS = {
+    "overview": "sellers",
+    "movers_table": "change_pct",
+    "products_with_history": "null",
+    "product_history": "sellers",
+    "product_listings": "price",
+    "recent_price_changes": "change_amount",
+    "changes_per_day": "changes",
+    "changes_kpis": "rises",
+    "changes_summary": "drops",
+    "price_index": "price_index",
+    "daily_grid": "min_price",
+    "market_mix": "listings",
+    "sellers_by_state": "sellers",
+    "recent_runs": "listings",
+    "run_health": "finished",
+}
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed lines into bronze, quarantine the broken ones, and return the stored records."""
@@ -93,12 +119,56 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.inventory()
 
 
+def model_test_results(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Build the models, and return the stored result of every test of them and of the responses."""
+    warehouse, responses = Warehouse(Lake.scratch(spark)), read_input(spark, data_dir, "api_responses")
+    warehouse.build(responses, read_input(spark, data_dir, "tracked_products"))
+    if not warehouse.is_sound(responses, now):
+        logger.warning("The data tests found errors, or responses have stopped arriving")
+    return warehouse.lake.model_tests.read()
+
+
+def dashboard_reports(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Serve the main reports from stored gold, for two weeks of all but pinned products, and total each."""
+    warehouse, responses = Warehouse(Lake.scratch(spark)), read_input(spark, data_dir, "api_responses")
+    warehouse.build(responses, read_input(spark, data_dir, "tracked_products"), tested=False)
+    warehouse.lake.extract_runs.adopt(read_input(spark, data_dir, "extract_runs"))
+    choices = reports.Choices(now, 14, without_searches=[DEFAULT_PIN_GROUP], product_id=most_requested(responses))
+    totals = [
+        rows.selectExpr(f"'{name}'", "count(*)", f"sum(cast({CONTROL_TOTALS[name]} as decimal(38,2)))")
+        for name, rows in reports.serve(warehouse, choices, CONTROL_TOTALS).items()
+    ]
+    return reduce(DataFrame.union, totals).toDF("report", "row_count", "total")
+
+
 def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on a lake of the stored responses, and return the week's movers after it."""
-    lake = Lake.scratch(spark)
-    daily.adopt(lake, read_input(spark, data_dir, "api_responses"))
-    daily.update(lake, read_input(spark, data_dir, "landing_lines"), read_input(spark, data_dir, "tracked_products"))
-    return Warehouse(lake).read("mart_weekly_movers")
+    return _after_daily_job(spark, data_dir).read("mart_weekly_movers")
+
+
+def full_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, rebuild all models beside it, and list the rows that a full refresh would change."""
+    maintained, rebuilt = _after_daily_job(spark, data_dir), Warehouse(Lake.scratch(spark))
+    rebuilt.build(maintained.lake.bronze.responses(), read_input(spark, data_dir, "tracked_products"), tested=False)
+    return maintained.differences(rebuilt)
+
+
+def late_arrivals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver without the late responses, backfill them, and tell what that did to each listing day."""
+    responses, listings = read_input(spark, data_dir, "api_responses"), Lake.scratch(spark).listings
+    listings.rebuild(responses.where(freshness.delay_days() <= silver.LOOKBACK_DAYS))
+    before = listings.read()
+    backfilled = daily.backfill(listings, responses).withColumn("backfilled", F.lit(True))
+    days = side_by_side(before, listings.read(), "listing_day_id").selectExpr(
+        "inline(array(coalesce(new, old)))", "old.price as old_price", "new is null as gone"
+    )
+    return days.join(backfilled, list(silver.PRODUCT_DAY), "left").selectExpr(
+        *before.columns,
+        """case
+            when old_price is null then 'added' when gone then 'removed' when backfilled then 'replaced' else 'kept'
+        end as outcome""",
+        "old_price",
+    )
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +180,13 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.audit.read()
 
 
+def _after_daily_job(spark: SparkSession, data_dir: str) -> Warehouse:
+    lake = Lake.scratch(spark)
+    daily.adopt(lake, read_input(spark, data_dir, "api_responses"))
+    daily.update(lake, read_input(spark, data_dir, "landing_lines"), read_input(spark, data_dir, "tracked_products"))
+    return Warehouse(lake)
+
+
 def _daily_load_times(responses: DataFrame, count: int) -> list[Column]:
     """``count`` instants a day apart, ending with the newest load."""
     newest = responses.agg(F.max(F.unix_micros("loaded_at"))).first()[0] or 0

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date, datetime
 from functools import reduce
 from graphlib import TopologicalSorter
 
@@ -12,8 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators import checks
+from pricetrail.operators.differences import row_differences
 from pricetrail.plans.models import gold, silver
+from pricetrail.plans.operations import freshness
 from pricetrail.plans.quality import suites
+from pricetrail.plans.quality.suites import SOURCE
 from pricetrail.sources.table import Table
 from pricetrail.stores.lake import Lake
 
@@ -39,14 +43,14 @@ def _weekly_movers(product_days: DataFrame, products: DataFrame) -> DataFrame:
 
 
 MODELS = {
-    LISTING_DAYS: Model("silver", ["responses"], silver.listing_days, amount="price"),
-    "stg_products": Model("silver", ["responses"], silver.products),
+    LISTING_DAYS: Model("silver", [SOURCE], silver.listing_days, amount="price"),
+    "stg_products": Model("silver", [SOURCE], silver.products),
     "scd_listing_prices": Model("silver", [LISTING_DAYS], silver.listing_versions, amount="price"),
     "dim_product": Model("gold", ["stg_products", "tracked"], gold.product_dimension),
     "dim_seller": Model("gold", [LISTING_DAYS], gold.seller_dimension),
     "fct_listing_daily": Model("gold", [LISTING_DAYS], gold.listing_facts, ["snapshot_date"], "price"),
     "fct_product_daily": Model("gold", [LISTING_DAYS], gold.product_facts, ["snapshot_date"], "min_price"),
-    "fct_price_changes": Model("gold", ["scd_listing_prices"], gold.price_changes, amount="change_amount"),
+    "fct_price_changes": Model("gold", ["scd_listing_prices"], gold.price_changes, ["change_date"], "change_amount"),
     "mart_weekly_movers": Model("gold", ["fct_product_daily", "dim_product"], _weekly_movers, amount="change_amount"),
 }
 
@@ -69,6 +73,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.lake.listings.read() if name == LISTING_DAYS else self._table(name).read()
 
+    def newest_date(self) -> date | None:
+        """The newest date in gold, known without reading a row."""
+        dates = [partition["snapshot_date"] for partition in self._table("fct_product_daily").partitions()]
+        return date.fromisoformat(max(dates)) if dates else None
+
     def build(
         self,
         responses: DataFrame,
@@ -76,39 +85,60 @@ class Warehouse:
         names: Iterable[str] = MODELS,
         strict: bool = False,
         load_mark: str | None = None,
+        tested: bool = True,
     ) -> BuildReport:
-        """Replace and test the named models in dependency order, and store the test results.
+        """Replace the named models in dependency order. Unless not ``tested``, test them and the responses too.
 
-        In ``strict`` mode a model that fails a test holds back all that depend on it. With a ``load_mark``,
-        which names the state of ``responses``, listing days are updated over the lookback instead of rebuilt.
+        The results of finished tests are stored even if the build stops. In ``strict`` mode a table that fails a
+        test holds back all that depend on it. With a ``load_mark``, which names the state of ``responses``, listing
+        days are updated over the lookback instead of rebuilt.
         """
         needs = {name: {*MODELS[name].inputs, *suites.dimensions_of(name)} for name in names}
-        frames = {"responses": responses, "tracked": tracked}
+        frames = {SOURCE: responses, "tracked": tracked}
 
         def read(name: str) -> DataFrame:
             if name not in frames:
                 frames[name] = self.read(name)
             return frames[name]
 
-        def store(name: str) -> None:
-            self._store(name, [read(source) for source in MODELS[name].inputs], load_mark)
-            frames[name] = self.read(name)
-
         def test(name: str) -> pa.Table:
             return suites.check_model(name, read).selectExpr(f"'{name}' as model", "*").toArrow()
 
-        tests, skipped = {}, []
-        with ThreadPoolExecutor(CONCURRENT_JOBS) as builders, ThreadPoolExecutor(CONCURRENT_JOBS) as testers:
-            for wave in _waves(needs):
-                if strict:
-                    unusable = {*_failed(tests), *skipped}
-                    skipped += [name for name in wave if needs[name] & unusable]
-                wave = [name for name in wave if name not in skipped]
-                for stored in [self._submit(builders, store, name) for name in wave]:
-                    stored.result()
-                tests |= {name: self._submit(testers, test, name) for name in wave}
-        self._store_results(tests)
-        return BuildReport(list(tests), _failed(tests), skipped)
+        def store_and_test(name: str) -> None:
+            self._store(name, [read(source) for source in MODELS[name].inputs], load_mark)
+            frames[name] = self.read(name)
+            if tested:
+                tests[name] = self._submit(testers, test, name)
+
+        tests, built, skipped = {}, [], []
+        try:
+            with ThreadPoolExecutor(CONCURRENT_JOBS) as testers, ThreadPoolExecutor(CONCURRENT_JOBS) as builders:
+                if tested and any(SOURCE in sources for sources in needs.values()):
+                    tests[SOURCE] = self._submit(testers, test, SOURCE)
+                for wave in _waves(needs):
+                    if strict:
+                        unusable = {*_failed(tests), *skipped}
+                        skipped += [name for name in wave if needs[name] & unusable]
+                    wave = [name for name in wave if name not in skipped]
+                    for stored in [self._submit(builders, store_and_test, name) for name in wave]:
+                        stored.result()
+                    built += wave
+        finally:
+            self._store_results({name: done for name, done in tests.items() if not done.exception()})
+        return BuildReport(built, _failed(tests), skipped)
+
+    def is_sound(self, responses: DataFrame, now: datetime) -> bool:
+        """Whether no stored test result is an error and responses still arrive. Warnings don't count."""
+        return checks.passed(self.lake.model_tests.read()) and not freshness.has_stopped(responses, now)
+
+    def differences(self, other: "Warehouse") -> DataFrame:
+        """Every row by which the models of ``other`` differ from these. There is none if the two are equal."""
+
+        def of_model(name: str) -> DataFrame:
+            differing = row_differences(self.read(name), other.read(name), suites.EXPECTATIONS[name].key)
+            return differing.select(F.lit(name).alias("model"), "*")
+
+        return reduce(DataFrame.union, map(of_model, MODELS))
 
     def inventory(self) -> DataFrame:
         """Rows, products and a control total of each stored model."""

@@ -32,8 +32,8 @@ def not_null(column: str, name: str | None = None) -> RowCheck:
     return RowCheck(name or f"{column}_not_null", F.col(column).isNull())
 
 
-def positive(column: str) -> RowCheck:
-    return RowCheck(f"{column}_positive", F.col(column) <= 0)
+def positive(column: str, name: str | None = None) -> RowCheck:
+    return RowCheck(name or f"{column}_positive", F.col(column) <= 0)
 
 
 def accepted_values(name: str, column: str, values: Sequence[str], severity: str = ERROR) -> RowCheck:
@@ -54,8 +54,8 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, *measures: Column) ->
     return keys.join(parent, key, "left_anti")
 
 
-def unique(df: DataFrame, key: str) -> TableCheck:
-    return TableCheck(f"{key}_unique", repeated_keys(df.where(F.col(key).isNotNull()), [key]))
+def unique(df: DataFrame, key: str, name: str | None = None) -> TableCheck:
+    return TableCheck(name or f"{key}_unique", repeated_keys(df.where(F.col(key).isNotNull()), [key]))
 
 
 def relationship(name: str, child: DataFrame, parent: DataFrame, key: str) -> TableCheck:

@@ -47,9 +47,11 @@ def in_feed_order(feed_rows: DataFrame) -> DataFrame:
     return number_rows(feed_rows, [F.desc("change_date"), "change_pct", "price_change_id"])
 
 
-def of_searches(feed_rows: DataFrame, searches: Sequence[str] | None = None) -> DataFrame:
+def of_searches(feed_rows: DataFrame, searches: Sequence[str] | None = None, without: Sequence[str] = ()) -> DataFrame:
     """The rows of the selected searches; by default of all, which leaves out untracked products."""
-    return feed_rows.where(F.col("search").isNotNull() if searches is None else F.col("search").isin(*searches))
+    search = F.col("search")
+    selected = search.isNotNull() if searches is None else search.isin(list(searches))
+    return feed_rows.where(selected & ~search.isin(*without) if without else selected)
 
 
 def formatted(feed_rows: DataFrame) -> DataFrame:

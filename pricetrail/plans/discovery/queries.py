@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.plans.discovery import selection, tracking, watchlists
-from pricetrail.sources import watchlist_files
 from pricetrail.sources.inputs import read_input
-from pricetrail.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def watchlist_file_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search entries as the watchlists' TOML text states them."""
-    parsed = materialize(watchlist_files.parse_bodies(read_input(spark, data_dir, "watchlists")))
-    return watchlist_files.search_entries(parsed)
-
-
 def parse_product_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue id behind each pasted link or typed id, or why there is none."""
     return watchlists.resolve_pins(read_input(spark, data_dir, "watchlist_pins"))
@@ -47,6 +39,12 @@ def discovery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.preview(*_selection_inputs(spark, data_dir))
 
 
+def new_search_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search tried on its own: the products it would bring, their sellers, and where they are tracked."""
+    names = ("watchlist_searches", "api_responses", "seller_probes", "tracked_products")
+    return selection.try_alone(*(read_input(spark, data_dir, name) for name in names))
+
+
 def tracked_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that are tracked now, in the order of their searches."""
     return tracking.by_search(read_input(spark, data_dir, "tracked_products"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.text import non_empty
 from pricetrail.operators.allocation import take_in_turn
-from pricetrail.operators.picking import first_per_key
+from pricetrail.operators.picking import first_per_key, latest_per_key
 from pricetrail.operators.skew import skew_join
 from pricetrail.plans.discovery import watchlists
 from pricetrail.plans.models import silver
@@ -60,18 +60,25 @@ def discover(entries: DataFrame, pins: DataFrame, responses: DataFrame, probes:
     catalogue = silver.products(responses)
     pinned = pinned_products(pins, catalogue)
     searched = searched_products(entries, watchlists.candidates(entries, responses), probes, pinned)
-    names = catalogue.select("product_id", non_empty("name").alias("catalogue_name"))
-    return (
-        pinned.unionByName(searched, allowMissingColumns=True)
-        .join(names, "product_id", "left")
-        .select(
-            "product_id",
-            F.coalesce("catalogue_name", "name", F.lit("")).alias("name"),
-            "domain_id",
-            "search",
-            "watchlist_id",
-            "entry_id",
-        )
+    chosen = _with_catalogue_names(pinned.unionByName(searched, allowMissingColumns=True), catalogue)
+    return chosen.select("product_id", "name", "domain_id", "search", "watchlist_id", "entry_id")
+
+
+def try_alone(entries: DataFrame, responses: DataFrame, probes: DataFrame, tracked: DataFrame) -> DataFrame:
+    """What each entry would take without pins or rivals, with how many sellers, and which search has it already."""
+    wishes = shortlist(entries, watchlists.candidates(entries, responses))
+    taken = (
+        skew_join(wishes, products_on_offer(probes), ["product_id"])
+        .withColumn("place", F.row_number().over(Window.partitionBy("entry_id").orderBy("search_rank")))
+        .where("place <= quota")
+    )
+    offered = silver.price_responses(responses).where(F.col("status") == payloads.OK)
+    sellers = latest_per_key(offered, ["product_id"], silver.RESPONSE_ORDER).select(
+        "product_id", payloads.paging_total("payload").alias("sellers")
+    )
+    described = skew_join(_with_catalogue_names(taken, silver.products(responses)), sellers, ["product_id"], "left")
+    return described.join(tracked.selectExpr("product_id", "search as tracked_search"), "product_id", "left").select(
+        "entry_id", "place", "product_id", "name", "domain_id", "sellers", "tracked_search"
     )
 
 
@@ -106,6 +113,12 @@ def preview(entries: DataFrame, pins: DataFrame, responses: DataFrame, probes: D
     )
 
 
+def _with_catalogue_names(chosen: DataFrame, catalogue: DataFrame) -> DataFrame:
+    names = catalogue.select("product_id", non_empty("name").alias("catalogue_name"))
+    named = skew_join(chosen, names, ["product_id"], "left")
+    return named.withColumn("name", F.coalesce("catalogue_name", "name", F.lit(""))).drop("catalogue_name")
+
+
 def _in_search_order(value: Column, wanted: Column) -> Column:
     """Aggregate: an entry's wanted values as a list. A search has only a few pages of hits."""
     return F.sort_array(F.collect_list(F.when(wanted, F.struct("search_rank", value.alias("value")))))["value"]

@@ -40,6 +40,11 @@ def refresh_status(watchlists: DataFrame, tracked: DataFrame, now: Column) -> Da
     )
 
 
+def any_due(watchlists: DataFrame, tracked: DataFrame, now: Column) -> bool:
+    """Watchlists compete for products, so one that is due renews them all."""
+    return not refresh_status(watchlists, tracked, now).where("needs_refresh").isEmpty()
+
+
 def stamp(chosen: DataFrame, watchlists: DataFrame, now: Column) -> DataFrame:
     """Discovered products as rows of the tracked list, which remember when and from which file they came."""
     files = watchlists.select("watchlist_id", fingerprint("body").alias("watchlist_fingerprint"))

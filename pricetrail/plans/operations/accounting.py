@@ -8,6 +8,8 @@ from pricetrail.plans.models import silver
 from pricetrail.plans.operations.runs import FAILED, SUCCESS
 from pricetrail.sources import payloads
 
+COUNTS = ("products", "products_with_sellers", "products_without_sellers", "listings")
+
 
 def request_stats(responses: DataFrame) -> DataFrame:
     """Responses per run, endpoint and status. ``requests`` counts a batch that was loaded twice once."""
@@ -75,5 +77,6 @@ def reconcile(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _listings() -> Column:
-    """The elements that a response reports, valid or not."""
-    return F.coalesce(F.when(F.col("status") == payloads.OK, payloads.results_length("payload")), F.lit(0))
+    """The elements that a price response reports, valid or not. Other payloads aren't parsed."""
+    offered = (F.col("endpoint") == payloads.ITEMS_ENDPOINT) & (F.col("status") == payloads.OK)
+    return F.coalesce(F.when(offered, payloads.results_length("payload")), F.lit(0))

@@ -23,6 +23,11 @@ def of_source(responses: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def has_stopped(responses: DataFrame, now: datetime) -> bool:
+    """Whether the source as a whole is so old that it counts as an error."""
+    return not of_source(responses, now).where("scope = 'all' and status = 'error'").isEmpty()
+
+
 def stale_products(responses: DataFrame, tracked: DataFrame) -> DataFrame:
     """Tracked products whose prices lag behind the newest load. A fresh table can hide a dead watchlist."""
     now = responses.agg(F.max("loaded_at")).scalar()
@@ -35,16 +40,20 @@ def stale_products(responses: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
+def delay_days() -> Column:
+    """How many dates after its own a response was loaded."""
+    return F.datediff(local_date("loaded_at"), "snapshot_date")
+
+
 def late_arrivals(responses: DataFrame, lookback_days: int = silver.LOOKBACK_DAYS) -> DataFrame:
     """Product days with responses loaded after the lookback had moved past them.
 
     A backfill is needed only where a late response is also the one that wins.
     """
-    delay = F.datediff(local_date("loaded_at"), "snapshot_date")
     late = F.col("delay") > lookback_days
     return (
         silver.price_responses(responses)
-        .withColumn("delay", delay)
+        .withColumn("delay", delay_days())
         .groupBy(*silver.PRODUCT_DAY)
         .agg(
             F.count_if(late).alias("late_responses"),

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.plans.operations import accounting, freshness, runs
 from pricetrail.sources.inputs import read_input
 
-# Ages are measured against a given instant, never the clock, so that a report can be repeated.
+# Ages are measured against a given instant, so that a report can be repeated. This one suits the sample tables;
+# the command line passes the clock unless it is given another.
 DEFAULT_NOW = datetime(2025, 4, 25, 6, tzinfo=UTC)
 
 

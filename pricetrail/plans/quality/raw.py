@@ -8,11 +8,10 @@ from pricetrail.plans.models import silver
 from pricetrail.sources import payloads
 
 _TYPED_FIELDS = {name: field for name, field in payloads.LISTING_FIELDS.items() if field.typing}
-_BARE_NUMBER = rf'("(?:{"|".join(_TYPED_FIELDS)})"\s*:\s*)(-?\d[\d.eE+-]*)'
 
 
-def listing_rules() -> list[checks.RowCheck]:
-    """What every listing must satisfy, as a raw element or in silver."""
+def element_rules() -> list[checks.RowCheck]:
+    """What every row of :func:`with_occurrences` must satisfy."""
     return [
         checks.not_null("item_id"),
         checks.not_null("seller_id"),
@@ -20,14 +19,10 @@ def listing_rules() -> list[checks.RowCheck]:
         checks.positive("price"),
         checks.accepted_values("currency_accepted", "currency_id", silver.CURRENCIES),
         checks.accepted_values("condition_accepted", "condition", silver.CONDITIONS, checks.WARN),
+        checks.RowCheck("listing_day_unique", F.col("occurrences") > 1),
     ]
 
 
-def element_rules() -> list[checks.RowCheck]:
-    """The rules for the rows of :func:`with_occurrences`."""
-    return [*listing_rules(), checks.RowCheck("listing_day_unique", F.col("occurrences") > 1)]
-
-
 def with_occurrences(elements: DataFrame) -> DataFrame:
     """The elements of winning responses, each with how often its item occurs in its response."""
     occurrences = F.count("item_id").over(Window.partitionBy(*silver.PRODUCT_DAY, "item_id"))
@@ -51,7 +46,7 @@ def parse_errors(responses: DataFrame) -> DataFrame:
     findings = [f"'{name}', {field.raw('element')}, {unreadable[name]}" for name, field in _TYPED_FIELDS.items()]
     findings.append("'results', null, elements is null")
     # The parser respells bare numbers, so the few flawed payloads are read again with them in quotes.
-    as_written = F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"')
+    as_written = payloads.quote_numbers("payload")
     return (
         _answered(responses)
         .withColumn("elements", payloads.listings("payload", _TYPED_FIELDS))
@@ -71,11 +66,9 @@ def parse_errors(responses: DataFrame) -> DataFrame:
 def field_profile(responses: DataFrame) -> DataFrame:
     """Which keys listings have, with which JSON types and since when. No key is known in advance.
 
-    Values are parsed as text, where ``"5"`` and ``5`` would look alike. A space is therefore put after every
-    quote, which leaves the JSON valid and makes every string, and nothing else, begin with a space.
+    Values are parsed as text, where ``"5"`` and ``5`` would look alike, so strings are marked with a space first.
     """
-    spaced = F.replace("payload", F.lit('"'), F.lit('" '))
-    listings = payloads.results(spaced, "map<string,string>", key=" results")
+    listings = payloads.results(payloads.space_strings("payload"), "map<string,string>", key=" results")
     json_type = F.expr(
         """case left(value, 1)
             when ' ' then 'string' when '{' then 'object' when '[' then 'array'

@@ -12,25 +12,39 @@ from pricetrail.plans.quality import histories, raw
 from pricetrail.sources import payloads
 from pricetrail.workspace import materialize
 
+SOURCE = "api_responses"
+
 
 class Expectations(NamedTuple):
-    """A model's unique key, its other required columns, and the dimension behind each foreign key."""
+    """A table's unique key, its other required columns, and those with ``ACCEPTED`` values or a dimension."""
 
     key: str
     filled: Sequence[str] = ()
     positive: Sequence[str] = ()
+    accepted: Sequence[str] = ()
     foreign_keys: Sequence[str] = ()
 
 
 DIMENSION_OF = {"product_id": "dim_product", "seller_id": "dim_seller"}
+ACCEPTED = {
+    "endpoint": (payloads.ENDPOINTS, checks.ERROR),
+    "currency_id": (silver.CURRENCIES, checks.ERROR),
+    "condition": (silver.CONDITIONS, checks.WARN),
+}
 
 EXPECTATIONS = {
-    "stg_listing_prices": Expectations("listing_day_id", filled=silver.PRODUCT_DAY),
+    SOURCE: Expectations("id", accepted=["endpoint"]),
+    "stg_listing_prices": Expectations(
+        "listing_day_id",
+        filled=[*silver.PRODUCT_DAY, "item_id", "seller_id"],
+        positive=["price"],
+        accepted=["currency_id", "condition"],
+    ),
     "stg_products": Expectations("product_id", filled=["name"]),
-    "scd_listing_prices": Expectations("listing_version_id", filled=["valid_from"], positive=["price"]),
+    "scd_listing_prices": Expectations("listing_version_id", filled=["valid_from", "price"]),
     "dim_product": Expectations("product_id", filled=["display_name"]),
     "dim_seller": Expectations("seller_id"),
-    "fct_listing_daily": Expectations("listing_day_id", positive=["price"], foreign_keys=["product_id", "seller_id"]),
+    "fct_listing_daily": Expectations("listing_day_id", foreign_keys=["product_id", "seller_id"]),
     "fct_product_daily": Expectations("product_day_id", positive=["min_price", "sellers"], foreign_keys=["product_id"]),
     "fct_price_changes": Expectations(
         "price_change_id", positive=["previous_price", "new_price"], foreign_keys=["product_id"]
@@ -45,21 +59,22 @@ def dimensions_of(name: str) -> list[str]:
 
 
 def check_model(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
-    """The report of one model's tests; ``read`` gives the rows of a model by name."""
+    """One row per ``test`` and ``column_name`` of one table; ``read`` gives the rows of a table by name."""
     rows, expected = read(name), EXPECTATIONS[name]
+    required = [expected.key, *expected.filled, *expected.positive]
     row_checks = [
-        *map(checks.not_null, [expected.key, *expected.filled, *expected.positive]),
-        *map(checks.positive, expected.positive),
-    ]
-    table_checks = [
-        checks.unique(rows, expected.key),
-        *(checks.relationship(f"{key}_known", rows, read(DIMENSION_OF[key]), key) for key in expected.foreign_keys),
+        *(checks.not_null(column, f"not_null:{column}") for column in required),
+        *(checks.positive(column, f"positive_value:{column}") for column in expected.positive),
+        *(checks.accepted_values(f"accepted_values:{field}", field, *ACCEPTED[field]) for field in expected.accepted),
     ]
-    if name == "stg_listing_prices":
-        row_checks += raw.listing_rules()
+    table_checks = [checks.unique(rows, expected.key, f"unique:{expected.key}")]
+    for key in expected.foreign_keys:
+        table_checks.append(checks.relationship(f"relationships:{key}", rows, read(DIMENSION_OF[key]), key))
     if name == "scd_listing_prices":
         table_checks += _history_checks(read("stg_listing_prices"), covering=rows, stored=rows)
-    return checks.report([checks.count_broken_rows(rows, row_checks), *map(checks.count_violations, table_checks)])
+    report = checks.report([checks.count_broken_rows(rows, row_checks), *map(checks.count_violations, table_checks)])
+    parts = ["split_part(check_name, ':', 1) as test", "split_part(check_name, ':', 2) as column_name"]
+    return report.selectExpr(*parts, "severity", "violations", "status")
 
 
 def orphan_facts(days: DataFrame, products: DataFrame) -> DataFrame:
