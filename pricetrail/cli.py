@@ -4,27 +4,29 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.catalog import named_queries
-from pricetrail.jobs import audit, daily, discovery, extract
-from pricetrail.jobs.fetch import FetchRun, fetch_run
+from pricetrail.jobs import audit, collection, daily, discovery, extract, reports
+from pricetrail.jobs.fetch import failed_requests
 from pricetrail.jobs.warehouse import MODELS, Warehouse
+from pricetrail.plans.operations import freshness
 from pricetrail.session import build_session
-from pricetrail.sources import landing, watchlist_files
-from pricetrail.sources.inputs import read_input
-from pricetrail.sources.marketplace import FetchPolicy, HttpTransport
+from pricetrail.sources import watchlist_files
+from pricetrail.sources.inputs import SCHEMAS, read_input
+from pricetrail.sources.marketplace import Client, FetchPolicy, HttpTransport
 from pricetrail.stores.lake import Lake
+from pricetrail.workspace import materialize
 
 Options = argparse.Namespace
 
 # The optional parameters that some named queries take.
 QUERY_PARAMETERS = ("product_id", "as_of", "now", "folder")
+SHOWN_ROWS = 100
 
 
 def run_list(options: Options) -> bool:
@@ -37,13 +39,23 @@ def run_query(options: Options) -> bool:
     """Run a named query on a folder of input tables."""
     query = named_queries()[options.name]
     given = {name: value for name in QUERY_PARAMETERS if (value := getattr(options, name)) is not None}
-    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+    parameters = inspect.signature(query).parameters.keys()
+    if unknown := given.keys() - parameters:
         raise SystemExit(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
-    result = query(build_session(), options.data, **given)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show(truncate=False)
+    if "now" in parameters:
+        given["now"] = _now(options)
+    _deliver(query(build_session(), options.data, **given), options.out)
+    return True
+
+
+def run_report(options: Options) -> bool:
+    """Serve all reports, or the named ones, from the stored gold tables."""
+    if unknown := set(options.names) - reports.REPORTS.keys():
+        raise SystemExit(f"There is no report {', '.join(sorted(unknown))}; choose from {', '.join(reports.REPORTS)}")
+    choices = reports.Choices(_now(options), options.days, options.searches, options.without, options.product_id)
+    for name, rows in reports.serve(Warehouse(_lake(options)), choices, options.names or reports.REPORTS).items():
+        print(name)
+        _deliver(rows, options.out and f"{options.out}/{name}")
     return True
 
 
@@ -66,63 +78,88 @@ def run_watchlists(options: Options) -> bool:
     return False
 
 
-def run_discover(options: Options) -> bool:
-    """Search the marketplace and renew the tracked list, if a watchlist is due."""
+def run_preview(options: Options) -> bool:
+    """Try one search on the marketplace before it goes into a watchlist. The lake stays as it is."""
     lake = _lake(options)
-    files, entries, pins = (
-        read_input(lake.spark, options.data, name) for name in ("watchlists", "watchlist_searches", "watchlist_pins")
-    )
+    search = (0, 0, options.query, options.query, options.domain, options.limit, options.include, options.exclude)
+    entry = lake.spark.createDataFrame([search], SCHEMAS["watchlist_searches"])
+    for rows in discovery.preview_searches(entry, _client(options), options.site, lake.tracked.read()):
+        _deliver(rows, None)
+    return True
 
-    def discover() -> DataFrame:
-        with _fetch_run(lake, options) as run:
-            return run.discover(entries, pins, options.site)
 
-    discovery.refresh_tracked(lake.tracked, files, discover, F.now(), options.force).groupBy("outcome").count().show()
-    return True
+def run_collect(options: Options) -> bool:
+    """Renew the tracked list if a watchlist is due, then fetch and store every tracked product's prices."""
+    lake = _lake(options)
+    names = ("watchlists", "watchlist_searches", "watchlist_pins")
+    watchlists = (read_input(lake.spark, options.data, name) for name in names)
+    return _collect(lake, options, collection.Discovery(*watchlists, options.site, F.lit(_now(options)), options.force))
 
 
 def run_fetch(options: Options) -> bool:
-    """Ask the marketplace for the listings of every tracked product, and land the answers."""
-    lake = _lake(options)
-    with _fetch_run(lake, options) as run:
-        run.prices(lake.tracked.read().select("product_id"))
-    return not run.errors
+    """Fetch and store the prices of the tracked list as it stands."""
+    return _collect(_lake(options), options, None)
 
 
 def run_load(options: Options) -> bool:
-    """Load landed files into bronze and account for their runs."""
+    """Load newly landed files into bronze and account for their runs."""
     lake = _lake(options)
-    return extract.load_runs(lake, landing.read_lines(lake.spark, options.landing or lake.landing), options.trigger)
+    with extract.new_lines(lake, options.landing or lake.landing) as lines:
+        return extract.store_runs(lake, lines, options.trigger)
 
 
 def run_build(options: Options) -> bool:
     """Rebuild and test all models, or the named ones."""
     lake = _lake(options)
-    report = Warehouse(lake).build(lake.bronze.responses(), lake.tracked.read(), options.models, options.strict)
+    source = Lake(lake.spark, options.source or options.lake)
+    report = Warehouse(lake).build(source.bronze.responses(), source.tracked.read(), options.models, options.strict)
     print(report)
     return not (options.strict and report.failed)
 
 
 def run_daily(options: Options) -> bool:
-    """Load landed files, update silver over the lookback, and rebuild and test the rest."""
+    """Load newly landed files, update silver over the lookback, and rebuild and test the rest."""
     lake = _lake(options)
-    lines = landing.read_lines(lake.spark, options.landing or lake.landing)
-    report = daily.update(lake, lines, lake.tracked.read(), options.trigger, options.strict)
+    with extract.new_lines(lake, options.landing or lake.landing) as lines:
+        report = daily.update(lake, lines, lake.tracked.read(), options.trigger, options.strict)
     print(report)
     return not (options.strict and report.failed)
 
 
+def run_verify(options: Options) -> bool:
+    """Fail if the last build's tests found an error, or if responses have stopped arriving."""
+    lake = _lake(options)
+    _deliver(lake.model_tests.read().where("violations > 0"), None)
+    return Warehouse(lake).is_sound(lake.bronze.responses(), _now(options))
+
+
+def run_freshness(options: Options) -> bool:
+    """Show the age of the newest responses, and fail if they have stopped arriving."""
+    responses = _lake(options).bronze.responses()
+    _deliver(freshness.of_source(responses, _now(options)), None)
+    return not freshness.has_stopped(responses, _now(options))
+
+
+def run_diff(options: Options) -> bool:
+    """List the rows by which another lake's models differ from this one's, and fail if there are any."""
+    lake = _lake(options)
+    differences = materialize(Warehouse(lake).differences(Warehouse(Lake(lake.spark, options.other))))
+    _deliver(differences, options.out)
+    return differences.isEmpty()
+
+
 def run_backfill(options: Options) -> bool:
     """Merge the responses that came too late for the lookback into silver."""
-    daily.backfill(_lake(options))
+    lake = _lake(options)
+    daily.backfill(lake.listings, lake.bronze.responses())
     return True
 
 
 def run_compact(options: Options) -> bool:
-    """Merge the small files that many loads leave in bronze."""
-    bronze = _lake(options).bronze
-    bronze.table.compact()
-    bronze.quarantine.compact()
+    """Merge the small files that many loads leave in bronze, and the merged batches in silver."""
+    lake = _lake(options)
+    for stored in (lake.bronze.table, lake.bronze.quarantine, lake.bronze.loaded_files, lake.listings):
+        stored.compact()
     return True
 
 
@@ -137,12 +174,23 @@ def run_audit(options: Options) -> bool:
 def build_parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
+        "names": {"nargs": "*", "help": "reports, by default all"},
         "--data": {"required": True, "help": "folder of input tables"},
         "--lake": {"required": True, "help": "root folder of the stored tables"},
+        "--other": {"required": True, "help": "root folder of the lake to compare with"},
+        "--source": {"help": "another lake whose bronze and tracked list to build from"},
+        "--days": {"type": int, "default": reports.Choices.period_days, "help": "period of the feed of price changes"},
+        "--searches": {"nargs": "+", "help": "show the price changes of these searches only"},
+        "--without": {"nargs": "+", "default": (), "help": "show the price changes of all searches but these"},
+        "--query": {"required": True, "help": "the words to search for"},
+        "--domain": {"help": "the catalogue domain to search in"},
+        "--include": {"help": "pattern that a hit's model or name must have"},
+        "--exclude": {"help": "pattern that it must not have"},
+        "--limit": {"type": int, "help": "the most products to take"},
         "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
         "--product-id": {"help": "the product to look up"},
         "--as-of": {"type": date.fromisoformat, "help": "the date to look at"},
-        "--now": {"type": datetime.fromisoformat, "help": "the instant that ages are measured against"},
+        "--now": {"type": datetime.fromisoformat, "help": "what ages are measured against, by default the clock"},
         "--folder": {"help": "where a streaming job keeps its tables and resumes from"},
         "--landing": {"help": "folder or glob of JSON Lines files, by default the lake's own"},
         "--files": {"required": True, "help": "folder of TOML watchlists"},
@@ -156,17 +204,22 @@ def build_parser() -> argparse.ArgumentParser:
         "--rate": {"type": float, "default": FetchPolicy.requests_per_second, "help": "requests per second in all"},
         "--connections": {"type": int, "default": FetchPolicy.connections},
     }
-    connection = ["--url", "--token-file", "--rate", "--connections", "--trigger"]
+    connection = ["--url", "--token-file", "--rate", "--connections"]
     commands = {
         run_list: [],
         run_query: ["name", "--data", "--out", "--product-id", "--as-of", "--now", "--folder"],
+        run_report: ["names", "--lake", "--out", "--days", "--searches", "--without", "--product-id", "--now"],
         run_adopt: ["--lake", "--data"],
         run_watchlists: ["--files", "--data"],
-        run_discover: ["--lake", "--data", "--site", "--force", *connection],
-        run_fetch: ["--lake", *connection],
+        run_preview: ["--lake", "--site", "--query", "--domain", "--include", "--exclude", "--limit", *connection],
+        run_collect: ["--lake", "--data", "--site", "--force", "--now", "--trigger", *connection],
+        run_fetch: ["--lake", "--trigger", *connection],
         run_load: ["--lake", "--landing", "--trigger"],
-        run_build: ["--lake", "--models", "--strict"],
+        run_build: ["--lake", "--source", "--models", "--strict"],
         run_daily: ["--lake", "--landing", "--trigger", "--strict"],
+        run_verify: ["--lake", "--now"],
+        run_freshness: ["--lake", "--now"],
+        run_diff: ["--lake", "--other", "--out"],
         run_backfill: ["--lake"],
         run_compact: ["--lake"],
         run_audit: ["--lake", "--data"],
@@ -191,7 +244,25 @@ def _lake(options: Options) -> Lake:
     return Lake(build_session(), options.lake)
 
 
-def _fetch_run(lake: Lake, options: Options) -> AbstractContextManager[FetchRun]:
+def _now(options: Options) -> datetime:
+    return (options.now or datetime.now(UTC)).astimezone(UTC)
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _client(options: Options) -> Client:
     token_file = Path(options.token_file)
     transport = HttpTransport(options.url, lambda: token_file.read_text().strip())
-    return fetch_run(lake, transport, FetchPolicy(options.rate, options.connections), options.trigger)
+    return Client(transport, FetchPolicy(options.rate, options.connections))
+
+
+def _collect(lake: Lake, options: Options, renewal: collection.Discovery | None) -> bool:
+    if collection.collect(lake, _client(options), renewal, options.trigger):
+        return True
+    _deliver(failed_requests(lake.fetch_journal), None)
+    return False

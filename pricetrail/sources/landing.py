@@ -1,24 +1,43 @@
 """JSON Lines files of raw responses: ``snapshot_date=<date>/<file>``, one response on each line."""
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.parsing import as_instant, is_json, parse_json, strip_escaped_nul
 from pricetrail.functions.times import local_date
 from pricetrail.operators.skew import skew_join
+from pricetrail.sources.inputs import SCHEMAS
 from pricetrail.workspace import materialize
 
+FILES = "path string, length bigint, modified_at timestamp"
+
 _ENVELOPE = "run_id string, endpoint string, path string, status int, product_id string"
 _TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a landing folder as ``file_name``, ``line_no`` and ``line_text``.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``FILES`` under a landing folder, none if it doesn't exist yet. Their content isn't read."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], FILES).limit(0)
+    return files.select("path", "length", F.col("modificationTime").alias("modified_at"))
+
+
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """A landing folder, or some of its files, as ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is read in several blocks. Each block numbers its own lines, and is shifted by the lines
     in the blocks before it.
     """
-    blocks = spark.read.option("recursiveFileLookup", True).text(folder).select(
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS["landing_lines"]).limit(0)
+    blocks = spark.read.option("recursiveFileLookup", True).text(paths).select(
         F.substring_index("_metadata.file_path", "/", -2).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricetrail.shipping import ship_library
 from pricetrail.sources.payloads import SEARCH_ENDPOINT
-from pricetrail.workspace import materialize
 
+BAD_REQUEST = 400
 UNAUTHORIZED = 401
 RATE_LIMITED = 429
 # Stands for a request that got no HTTP answer at all.
@@ -31,10 +32,13 @@ TRANSIENT = frozenset({NO_ANSWER, RATE_LIMITED, 500, 502, 503, 504})
 
 SEARCH_PAGE_SIZE = 30
 
-_ANSWERS_PER_BATCH = 100
-_ANSWER = """endpoint string, path string, params string, product_id string, status int, fetched_at timestamp,
+# The columns that tell one request from another.
+REQUEST = ["path", "params"]
+ANSWER = """endpoint string, path string, params string, product_id string, status int, fetched_at timestamp,
     payload string, requests int, rate_limited int"""
 
+_ANSWERS_PER_BATCH = 100
+
 
 class Reply(NamedTuple):
     status: int
@@ -48,18 +52,22 @@ Transport = Callable[[Mapping], Reply]
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """``requests_per_second`` is shared evenly by ``connections`` tasks. Waits are in seconds."""
+    """``requests_per_second`` is shared evenly by ``connections`` tasks. Waits are in seconds.
+
+    Answers are stored after about every ``wave_size`` requests, which is the most that a stop has to repeat.
+    """
 
     requests_per_second: float = 20.0
     connections: int = 8
     retries: int = 5
     first_wait: float = 1.0
     longest_wait: float = 60.0
+    wave_size: int = 10_000
 
     def wait(self, failures: int, retry_after: float | None) -> float:
         """What the server asked for, or else a wait that doubles and is jittered so that tasks drift apart."""
         doubled = self.first_wait * 2 ** (failures - 1) * random.uniform(1, 1.5)
-        return min(doubled if retry_after is None else retry_after, self.longest_wait)
+        return min(doubled, self.longest_wait) if retry_after is None else retry_after
 
 
 @dataclass
@@ -129,31 +137,41 @@ def search_requests(pages: DataFrame, site_id: str) -> DataFrame:
     """One request for each row's page of active products, given by ``q``, ``domain_id`` and ``offset``."""
     fixed = {"status": "active", "site_id": site_id, "limit": SEARCH_PAGE_SIZE}
     params = F.struct("q", "domain_id", "offset", *(F.lit(value).alias(name) for name, value in fixed.items()))
-    return pages.select(
-        F.lit(SEARCH_ENDPOINT).alias("endpoint"),
-        F.lit(SEARCH_ENDPOINT).alias("path"),
-        F.to_json(params, {"ignoreNullFields": "true"}).alias("params"),
-        F.lit(None).cast("string").alias("product_id"),
+    return pages.withColumns(
+        {
+            "endpoint": F.lit(SEARCH_ENDPOINT),
+            "path": F.lit(SEARCH_ENDPOINT),
+            "params": F.to_json(params, {"ignoreNullFields": "true"}),
+            "product_id": F.lit(None).cast("string"),
+        }
     )
 
 
-def send(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """The final answer to each request, with the number of ``requests`` it took and how many were rate limited.
-
-    A request that keeps failing gives a row with its last status instead of failing the task. The answers
-    are checkpointed, so no later action asks again.
-    """
-    schema = StructType.fromDDL(_ANSWER)
-    arrow_schema = to_arrow_schema(schema)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connection = Connection(transport, policy)
-        waiting = (request for batch in batches for request in batch.to_pylist())
-        for some in batched(waiting, _ANSWERS_PER_BATCH):
-            answers = [_answer(request, connection.ask(request)) for request in some]
-            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
-
-    return materialize(requests.repartition(policy.connections).mapInArrow(fetch, schema))
+@dataclass(frozen=True)
+class Client:
+    """Sends a DataFrame of requests from the executors."""
+
+    transport: Transport
+    policy: FetchPolicy = FetchPolicy()
+
+    def send(self, requests: DataFrame) -> DataFrame:
+        """The final ``ANSWER`` to each request, with the number of ``requests`` it took and of those rate limited.
+
+        A request that keeps failing gives a row with its last status instead of failing the task. Every action on
+        the result asks again, so it should be written once.
+        """
+        schema = StructType.fromDDL(ANSWER)
+        arrow_schema, transport, policy = to_arrow_schema(schema), self.transport, self.policy
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            connection = Connection(transport, policy)
+            waiting = (request for batch in batches for request in batch.to_pylist())
+            for some in batched(waiting, _ANSWERS_PER_BATCH):
+                answers = [_answer(request, connection.ask(request)) for request in some]
+                yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+
+        ship_library(requests.sparkSession)
+        return requests.repartition(policy.connections).mapInArrow(fetch, schema)
 
 
 def _answer(request: Mapping, replies: list[Reply]) -> dict:

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.operators.ordering import number_rows
+from pricetrail.operators.ordering import number_rows, value_positions
 from pricetrail.sources import landing
+from pricetrail.sources.marketplace import REQUEST
 from pricetrail.sources.table import Table, partitions_of, starting_at
-from pricetrail.workspace import stage
+from pricetrail.workspace import held
 
 LINE = ["file_name", "line_no"]
 
@@ -17,9 +18,6 @@ _RESPONSES = """id bigint, run_id string, snapshot_date date, endpoint string, p
     file_name string, line_no int, payload_name string"""
 _QUARANTINE = "file_name string, line_no int, reason string, line_text string"
 
-# Every file gets a range of ids with room for any line number.
-_IDS_PER_FILE = 1 << 32
-
 
 class Bronze:
     """Ids ascend by load, file name and line, so that the later record wins where two were fetched at once.
@@ -30,6 +28,7 @@ class Bronze:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, f"{folder}/api_responses", ["snapshot_date"], _RESPONSES)
         self.quarantine = Table(spark, f"{folder}/quarantined_lines", schema=_QUARANTINE)
+        self.loaded_files = Table(spark, f"{folder}/loaded_files", schema=landing.FILES)
 
     def responses(self, since: date = date.min) -> DataFrame:
         return self.table.read(starting_at("snapshot_date", since))
@@ -41,12 +40,25 @@ class Bronze:
             rows = self.responses().unionByName(responses, allowMissingColumns=True)
             self.table.append(rows, mark=str(highest))
 
+    def add(self, responses: DataFrame) -> None:
+        """Store the answers to a run's requests, but for those that the same run has stored already."""
+        key = ["run_id", *REQUEST]
+        stored = self.table.read(partitions_of(responses, "snapshot_date"))
+        numbers = number_rows(responses.select(*key).join(stored, key, "left_anti"), key)
+        self._append(responses.join(numbers, key), F.col("row_no"), numbers.count())
+
+    def new_files(self, folder: str) -> DataFrame:
+        """The files of a landing folder that haven't been loaded as they are now."""
+        files = landing.list_files(self.table.spark, folder)
+        return files.join(self.loaded_files.read(), files.columns, "left_anti")
+
     def ingest(self, lines: DataFrame) -> None:
         """Store each landed line that isn't stored yet: as a response if it is valid, else in the quarantine."""
-        self.load(stage(landing.parse_lines(lines)))
+        with held(landing.parse_lines(lines)) as parsed:
+            self.load(parsed)
 
     def load(self, parsed: DataFrame) -> None:
-        """The same for lines that are parsed and staged already; all passes but the last skip their payloads."""
+        """The same for lines that are parsed and held already; all passes but the last skip their payloads."""
         refused = parsed.where("reason is not null").select(*LINE, "reason", "line_text")
         refused = refused.join(self.quarantine.read(), LINE, "left_anti")
         if not refused.isEmpty():
@@ -56,17 +68,12 @@ class Bronze:
         # A line that is delivered again has the same date, so only those dates can hold it.
         stored = self.table.read(partitions_of(valid, "snapshot_date"))
         fresh = valid.join(stored, LINE, "left_anti")
-        files = number_rows(fresh.select("file_name").distinct(), ["file_name"], "file_no")
-        if file_count := files.count():
-            highest = int(self.table.version().mark or 0)
-            rows = fresh.join(files, "file_name").withColumns(
-                {
-                    "id": highest + F.col("file_no") * _IDS_PER_FILE + F.col("line_no"),
-                    "loaded_at": F.current_timestamp(),
-                }
-            )
-            mark = highest + file_count * _IDS_PER_FILE + _IDS_PER_FILE // 2
-            self.table.append(rows.select(*stored.columns), mark=str(mark))
+        spans = fresh.groupBy("file_name").agg(
+            F.min("line_no").alias("first_line"), F.expr("1L + max(line_no) - min(line_no) as span")
+        )
+        files = spans.join(value_positions(spans, "file_name", weight="span"), "file_name")
+        numbers = F.expr("rows_below + 1 + line_no - first_line")
+        self._append(fresh.join(files, "file_name"), numbers, spans.agg(F.sum("span")).first()[0])
 
     def landed_records(self) -> DataFrame:
         """The responses that came from landed files, each with its file and line."""
@@ -83,3 +90,12 @@ class Bronze:
             F.min("snapshot_date").alias("first_date"),
             F.max("snapshot_date").alias("last_date"),
         )
+
+    def _append(self, rows: DataFrame, number: Column, numbers_used: int | None) -> None:
+        """Give the rows the next free ids, by a ``number`` that runs from 1 to ``numbers_used``."""
+        if numbers_used:
+            highest = int(self.table.version().mark or 0)
+            empty = self.table.read(lambda partition: False)
+            rows = rows.withColumns({"id": highest + number, "loaded_at": F.current_timestamp()})
+            rows = empty.unionByName(rows, allowMissingColumns=True).select(*empty.columns)
+            self.table.append(rows, mark=str(highest + numbers_used))

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from pricetrail.sources.inputs import SCHEMAS
+from pricetrail.sources.marketplace import ANSWER
 from pricetrail.sources.table import Table
 from pricetrail.stores.bronze import Bronze
 from pricetrail.stores.listings import ListingStore
@@ -21,6 +22,7 @@ class Lake:
         self.listings = ListingStore(spark, f"{self.root}/silver/stg_listing_prices")
         self.tracked = Table(spark, f"{self.root}/ops/tracked_products", schema=SCHEMAS["tracked_products"])
         self.extract_runs = RunLog(spark, f"{self.root}/ops/extract_runs")
+        self.fetch_journal = Table(spark, f"{self.root}/ops/fetch_journal", schema=ANSWER)
         self.job_runs = RunLog(spark, f"{self.root}/ops/job_runs")
         self.model_tests = Table(spark, f"{self.root}/ops/model_tests")
         self.audit = Table(spark, f"{self.root}/ops/audit")

@@ -53,12 +53,21 @@ class RunLog:
         self._upsert(changed)
 
     @contextmanager
-    def run(self, triggered_by: str) -> Iterator[dict]:
-        """Log the enclosed work as one run. It gets its log row as a dict, to read the id and add figures."""
+    def run(self, triggered_by: str, resume: str | None = None) -> Iterator[dict]:
+        """Log the enclosed work as one run. It gets its log row as a dict, to read the id and add figures.
+
+        With the id of a logged run to ``resume``, that run's row is opened again.
+        """
         started = datetime.now(UTC)
         run_id = f"{started:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
         row = {"run_id": run_id, "started_at": started, "status": RUNNING, "triggered_by": triggered_by}
-        self.table.append(self._one_row(row))
+        if resume:
+            earlier = self.read().where(F.col("run_id") == resume).first()
+            started = earlier.started_at.astimezone(UTC)
+            row.update(run_id=resume, started_at=started, discovery=earlier.discovery)
+            self._upsert(self._one_row(row))
+        else:
+            self.table.append(self._one_row(row))
         row["status"] = SUCCESS
         try:
             yield row

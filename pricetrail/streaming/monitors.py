@@ -1,7 +1,7 @@
 """Running aggregates over streams, kept in Spark's state store and published to a table.
 
 They have no watermark, because responses are loaded up to weeks late and must still count. Their state is
-one short row per endpoint and hour, or per run.
+one short row per endpoint and hour, or per run. It only grows, so it is kept in RocksDB and not on the heap.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,9 @@ WINDOW_KEYS = ("window_start", "endpoint")
 LATE_AFTER_HOURS = 1
 STUCK_AFTER_HOURS = 1
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class UpdateLog:
     """A sink for a streaming aggregate: each micro-batch appends the rows it changed, and the newest count.
@@ -34,6 +37,9 @@ class UpdateLog:
         self._compact_after = compact_after
 
     def writer(self, aggregate: DataFrame) -> DataStreamWriter:
+        """Spark takes the state store from the session, so it is set there unless the session names one."""
+        settings = aggregate.sparkSession.conf
+        settings.set(_STATE_STORE, settings.get(_STATE_STORE, None) or _ROCKSDB)
         return aggregate.writeStream.outputMode("update").foreachBatch(self._append)
 
     def read(self) -> DataFrame:

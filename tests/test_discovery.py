@@ -33,7 +33,8 @@ def test_watchlist_files_give_the_entries_of_the_sample_tables(spark, data_dir):
         return [tuple(row[1:]) for row in entries.orderBy("watchlist_id", "entry_id").collect()]
 
     expected = in_file_order(read_input(spark, data_dir, "watchlist_searches"))
-    assert in_file_order(queries.watchlist_file_searches(spark, data_dir)) == expected
+    parsed = watchlist_files.parse_bodies(read_input(spark, data_dir, "watchlists"))
+    assert in_file_order(watchlist_files.search_entries(parsed)) == expected
 
 
 def test_watchlists_are_imported_only_if_all_are_sound(spark, tmp_path):

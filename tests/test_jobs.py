@@ -1,5 +1,7 @@
 """The batch jobs when they fail, stop midway and run again."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 import pytest
 
@@ -61,12 +63,22 @@ def test_a_strict_build_skips_what_depends_on_a_failed_model(spark, lake):
     assert set(report.built) == {"stg_listing_prices", "stg_products", "dim_seller"}
     assert report.failed == ["stg_products"]
     assert report.skipped == ["dim_product", "fct_product_daily", "mart_weekly_movers"]
-    assert rows(lake.model_tests.read().where("violations > 0"), "check_name", "status") == [
-        ("condition_accepted", "warn"),
-        ("name_not_null", "error"),
+    assert rows(lake.model_tests.read().where("violations > 0"), "test", "column_name", "status") == [
+        ("accepted_values", "condition", "warn"),
+        ("not_null", "name", "error"),
     ]
 
 
+def test_a_build_that_stops_keeps_finished_results_among_them_a_repeated_bronze_id(spark, lake, monkeypatch):
+    responses = frame(spark, "api_responses", [detail("P", 1, "Phone", id=7), detail("Q", 1, "Case", id=7)])
+    monkeypatch.setitem(MODELS, "dim_product", replace(MODELS["dim_product"], plan=raising(OSError("lost"))))
+    with pytest.raises(OSError, match="lost"):
+        Warehouse(lake).build(responses, lake.tracked.read(), ["stg_products", "dim_product"])
+    results = lake.model_tests.read()
+    assert set(rows(results, "model")) == {("api_responses",), ("stg_products",)}
+    assert rows(results.where("violations > 0")) == [("api_responses", "unique", "id", "error", 1, "error")]
+
+
 def test_the_daily_job_recovers_and_a_backfill_adds_what_it_skips(spark, lake, monkeypatch):
     stored = [prices("P", number, listing("A", 100)) for number in (1, 2, 8, 9)] + [prices("Q", 9, listing("B", 50))]
     daily.adopt(lake, frame(spark, "api_responses", stored))
@@ -81,12 +93,13 @@ def test_the_daily_job_recovers_and_a_backfill_adds_what_it_skips(spark, lake, m
     daily.update(lake, lines, lake.tracked.read())
 
     assert rows(lake.job_runs.read(), "status", "error") == [("failed", "OSError('lost')"), ("success", None)]
+    assert ("run-10", "success", 2) in rows(lake.extract_runs.read(), "run_id", "status", "products")
     assert (lake.bronze.responses().count(), lake.bronze.quarantine.read().count()) == (11, 1)
     columns = ["product_id", "name", "base_date", "base_price", "current_price", "drop_rank"]
     movers = Warehouse(lake).read("mart_weekly_movers")
     assert rows(movers, *columns) == [("P", "Phone", day(2), 100, 80, 1), ("Q", None, day(9), 40, 60, 2)]
 
-    daily.backfill(lake)
+    daily.backfill(lake.listings, lake.bronze.responses())
     assert (day(2), 1) in rows(lake.listings.read(), "snapshot_date", "price")
 
 

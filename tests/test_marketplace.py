@@ -1,22 +1,15 @@
 """Fetching, against stand-ins for the marketplace. The tokens and answers here are made up for the tests."""
 
 import io
-import json
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
 
-from pricetrail.jobs import extract
-from pricetrail.jobs.fetch import fetch_run
-from pricetrail.sources import landing, marketplace, payloads
+from pricetrail.sources import marketplace
 from pricetrail.sources.marketplace import Connection, FetchPolicy, HttpTransport, Reply
-from pricetrail.stores.lake import Lake
-from tests.builders import frame, listing
-from tests.comparison import rows
 
 REQUEST = {"path": "/products/search", "params": '{"q": "ñ 7"}'}
-QUICK = FetchPolicy(requests_per_second=1e4, connections=2, retries=2, first_wait=0.001)
 
 
 class Scripted:
@@ -39,20 +32,6 @@ class Scripted:
         self.now += seconds
 
 
-def shop(request) -> Reply:
-    """A search finds P0 to P39. P1 has no sellers, and one product always fails."""
-    product_id = request["product_id"]
-    if request["endpoint"] == payloads.SEARCH_ENDPOINT:
-        hits = [{"id": f"P{number}", "name": f"Phone {number}"} for number in range(40)]
-        offset = json.loads(request["params"])["offset"]
-        return Reply(200, json.dumps({"paging": {"total": len(hits)}, "results": hits[offset : offset + 30]}))
-    if product_id == "BAD1":
-        return Reply(500, "oops")
-    if request["endpoint"] == payloads.DETAIL_ENDPOINT:
-        return Reply(200, json.dumps({"name": f"All about {product_id}"}))
-    return Reply(404, "{}") if product_id == "P1" else Reply(200, json.dumps({"results": [listing("A", 5)] * 2}))
-
-
 def test_a_connection_keeps_to_its_share_of_the_rate():
     server = Scripted(*[Reply(200)] * 3)
     connection = Connection(server, FetchPolicy(requests_per_second=8, connections=4), clock=server)
@@ -67,7 +46,8 @@ def test_waits_double_unless_the_server_names_one():
     first, second, third, fourth = (later - earlier for earlier, later in zip(server.sent_at, server.sent_at[1:]))
     assert replies[-1].status == 200
     assert 1 <= first <= 1.5 and 2 <= second <= 3
-    assert (third, fourth) == pytest.approx((7, 60))
+    assert (third, fourth) == pytest.approx((7, 999))
+    assert FetchPolicy().wait(20, None) == 60
 
 
 @pytest.mark.parametrize(("status", "tries"), [(500, 3), (404, 1), (403, 1)])
@@ -90,37 +70,3 @@ def test_a_refused_token_is_renewed_once(monkeypatch):
     transport = HttpTransport("https://api.example/", lambda: next(tokens))
     assert [transport(REQUEST) for _ in range(3)] == [Reply(200, "{}"), Reply(429, "no", 3), Reply(401, "no", 3)]
     assert sent == ["old", "old", "new", "new", "newer"]
-
-
-def test_fetched_answers_land_and_load(spark):
-    lake = Lake.scratch(spark)
-    with fetch_run(lake, shop, QUICK) as run:
-        responses = run.prices(frame(spark, "product_id string", [("P1",), ("P2",), ("a/b c",), ("BAD1",)]))
-
-    assert rows(responses, "path", "status") == [
-        ("/products/P1/items", 404),
-        ("/products/P2/items", 200),
-        ("/products/a%2Fb%20c/items", 200),
-    ]
-    [(status, http)] = rows(lake.job_runs.read(), "status", "http")
-    assert status == "failed"
-    assert json.loads(http) == {"requests": 6, "retries": 2, "rate_limited": 0, "errors": {"500": 1}}
-
-    assert extract.load_runs(lake, landing.read_lines(spark, lake.landing))
-    assert rows(lake.extract_runs.read(), "products", "products_without_sellers", "listings") == [(3, 1, 4)]
-
-
-def test_discovery_asks_for_each_page_and_product_once(spark):
-    entries = [(1, 1, "first", "phone", None, 2, None, None), (2, 2, "deep", "phone", "", 1, r"\b(0|39)\b", None)]
-    pins = frame(spark, "watchlist_pins", [(1, 1, None, "PIN1", None)])
-    with fetch_run(Lake.scratch(spark), shop, QUICK) as run:
-        chosen = run.discover(frame(spark, "watchlist_searches", entries), pins, "XYZ")
-
-    assert rows(chosen, "name", "search") == [
-        ("All about P0", "first"),
-        ("All about P2", "first"),
-        ("All about P39", "deep"),
-        ("All about PIN1", "favoritos"),
-    ]
-    pages, probes, details = 2, 7, 7
-    assert run.counters["requests"] == pages + probes + details

@@ -28,7 +28,7 @@ def test_listing_days_take_one_shuffle_after_dropping_superseded_responses(spark
     days = models.listing_days(spark, data_dir)
     after, before = plan_of(days).split("Exchange hashpartitioning")
     assert re.search(r"WindowGroupLimit .* Partial", before)
-    assert after.count("from_json") == 1 and "from_json" not in before
+    assert sum("from_json" in step for step in after.splitlines()) == 1 and "from_json" not in before
     assert "warranty" not in after
 
 

@@ -1,6 +1,7 @@
 """Each streaming job is fed files in random order, and stopped and resumed between them."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pricetrail.expected import expected_sql
 from pricetrail.sources.inputs import stream_input
 from pricetrail.sources.table import Table
+from pricetrail.stores.bronze import Bronze
 from pricetrail.streaming import jobs, monitors, queries
-from tests.builders import add_files, at
+from tests.builders import add_files, at, detail, landed
 from tests.comparison import assert_matches_sql, rows
 from tests.random_market import random_responses
 
@@ -59,6 +61,18 @@ def test_many_micro_batches_are_compacted_without_losing_counts(spark, tmp_path)
     assert_matches_sql(log.read(), inputs, expected_sql("stream_request_windows"))
 
 
+def test_micro_batches_leave_no_copies_of_their_lines(spark, tmp_path):
+    marker = "payload-made-up-for-this-test"
+    for number in range(10):
+        inputs = add_files(tmp_path, landing_lines=landed(f"file {number}", detail("P", 1, marker)))
+    bronze = Bronze(spark, tmp_path / "bronze")
+    jobs.drain(jobs.ingest(stream_input(spark, inputs, "landing_lines", 1), bronze), str(tmp_path / "checkpoint"))
+    assert rows(bronze.responses(), "id") == [(number,) for number in range(1, 11)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert not any(marker.encode() in file.read_bytes() for file in shared.glob("stage-*/*.parquet"))
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_run_is_stuck_until_its_finish_arrives(spark, tmp_path):
     def state_after(run_id: str, kind: str, hour: float, status: str = "running") -> list[tuple]:
         event = {"event_id": int(hour * 10), "run_id": run_id, "kind": kind, "event_at": at(1, hour), "status": status}
@@ -68,3 +82,4 @@ def test_a_run_is_stuck_until_its_finish_arrives(spark, tmp_path):
     assert state_after("a", "start", 1) == [("a", "running")]
     assert state_after("b", "heartbeat", 2.5) == [("a", "stuck")]
     assert state_after("a", "finish", 1.5, "success") == [("a", "success")]
+    assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
