@@ -20,24 +20,27 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
-def grow(features: Sequence[str], values: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int = 1) -> Tree:
-    """Split by least Gini impurity (CART). Ties go to the earlier feature and the lower threshold."""
+def grow(features: Sequence[str], values: np.ndarray, labels: np.ndarray, depth: int) -> Tree:
+    """Split where the labels and the threshold together take the fewest bits to state, as C4.5 does.
+
+    Charging for the threshold keeps a feature with many values from winning by chance. Ties go to the earlier
+    feature and the lower threshold.
+    """
     best, size = None, len(labels)
     for column in range(len(features)) if depth and 0 < labels.sum() < size else ():
         order = np.argsort(values[:, column], kind="stable")
         ordered, rows, positive = values[order, column], np.arange(1, size), np.cumsum(labels[order])[:-1]
-        impurity = _gini(positive, rows) + _gini(labels.sum() - positive, size - rows)
-        allowed = np.flatnonzero((ordered[:-1] < ordered[1:]) & (np.minimum(rows, size - rows) >= min_leaf))
-        if allowed.size:
-            at = allowed[np.argmin(impurity[allowed])]
-            if best is None or impurity[at] < best[0]:
-                best = impurity[at], column, float(ordered[at] + ordered[at + 1]) / 2
+        if (allowed := np.flatnonzero(ordered[:-1] < ordered[1:])).size:
+            bits = _bits(positive, rows) + _bits(labels.sum() - positive, size - rows) + np.log2(allowed.size)
+            at = allowed[np.argmin(bits[allowed])]
+            if best is None or bits[at] < best[0]:
+                best = bits[at], column, float(ordered[at] + ordered[at + 1]) / 2
     if best is None:
         return bool(2 * labels.sum() >= size)
 
     _, column, threshold = best
     is_low = values[:, column] <= threshold
-    low, high = (grow(features, values[side], labels[side], depth - 1, min_leaf) for side in (is_low, ~is_low))
+    low, high = (grow(features, values[side], labels[side], depth - 1) for side in (is_low, ~is_low))
     return low if low == high else Split(features[column], threshold, low, high)
 
 
@@ -49,5 +52,6 @@ def verdict(tree: Tree, features: Mapping[str, Column]) -> Column:
     return F.when(is_low, verdict(tree.low, features)).otherwise(verdict(tree.high, features))
 
 
-def _gini(positive: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return positive * (rows - positive) / rows
+def _bits(positive: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The entropy of ``rows`` labels, of which ``positive`` are true."""
+    return sum(count * np.log2(rows / np.maximum(count, 1)) for count in (positive, rows - positive))

@@ -57,10 +57,11 @@ class Block(NamedTuple):
 
 @dataclass
 class _Region:
-    """An element marked as furniture. Unless ``certain``, it may turn out to wrap the whole layout."""
+    """An element marked as furniture. Unless ``certain``, it may turn out to wrap the layout or be the article."""
 
     outer: "_Region | None"
     certain: bool
+    is_article: bool
     words: int = 0
     holds_headline: bool = False
     is_furniture: bool = True
@@ -159,7 +160,7 @@ class _Flow:
         # The header of an article holds its headline, unlike the header of a page.
         certain = name in _FURNITURE_TAGS and not (name == "header" and outer.content > 1)
         if certain or name == "form" or words & _FURNITURE_WORDS or (words == {"header"} and not outer.content):
-            self._regions.append(region := _Region(region, certain))
+            self._regions.append(region := _Region(region, certain, name in _CONTENT_TAGS))
         content = max(outer.content, _CONTENT_TAGS.get(name, 0), *(_CONTENT_WORDS.get(word, 0) for word in words))
         heading = int(name[1]) if name[1:].isdigit() else 0
         return _Element(name, name, hidden, heading, content, region)
@@ -185,6 +186,7 @@ class _Flow:
         text_outside = any((at.heading == 1 or at.content) and not at.region for *_, at in self._blocks)
         for region in self._regions:
             wraps = region.words > total * (0.5 if region.holds_headline else 1.0 if text_outside else 0.9)
+            wraps |= region.is_article and region.holds_headline
             region.is_furniture = region.certain or not wraps or bool(region.outer and region.outer.is_furniture)
 
 

@@ -36,6 +36,7 @@ LAYOUTS = [
     f'<table><tr><td>{MENU}<td>{BODY}<tr><td><a href="#">Top</a><tr><td>Made by hand in 1999</table>',
     f"<nav>{MENU}</nav>{BODY}<div hidden>{OTHER}</div><footer>{OTHER}</footer>",
     f"<article><header>{BODY}</header><p>More: <a href=x>Another story to read</a></p></article>",
+    f'<article class="tag-social">{BODY}<p>Filed in: <a href=x>the longest category</a></article><aside>{OTHER * 9}',
     BODY,
 ]
 
