@@ -1,15 +1,17 @@
 """The library's own code, made available to the Python workers."""
 
-import atexit
-import shutil
-import tempfile
+import io
+import threading
 import zipfile
-from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from pricetrail.workspace import new_folder
+
 _PACKAGE = Path(__file__).parent
+_ARCHIVE = f"{_PACKAGE.name}.zip"
+_ONE_AT_A_TIME = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -18,17 +20,21 @@ def ship_library(spark: SparkSession) -> None:
     A package that was itself imported from an archive has come with ``--py-files``, and is there already.
     """
     context = spark.sparkContext
-    if _PACKAGE.is_dir() and not any(name.endswith(f"/{_PACKAGE.name}.zip") for name in context.listFiles):
-        context.addPyFile(_archive())
-
-
-@cache
-def _archive() -> str:
-    """Spark itself serves this file to the executors, so it needn't lie in the shared folder."""
-    folder = tempfile.mkdtemp(prefix=f"{_PACKAGE.name}-code-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    path = f"{folder}/{_PACKAGE.name}.zip"
-    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+    with _ONE_AT_A_TIME:
+        if not _PACKAGE.is_dir() or any(name.endswith(f"/{_ARCHIVE}") for name in context.listFiles):
+            return
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_folder(spark, 'code')}/{_ARCHIVE}")
+        stream = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(path, False)
+        try:
+            stream.write(_zipped_sources())
+        finally:
+            stream.close()
+        context.addPyFile(path.toUri().toString())
+
+
+def _zipped_sources() -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    return path
+    return buffer.getvalue()
