@@ -29,9 +29,7 @@ _GOLDEN_SECTION = 0.618
 _ENTRY_BYTES = "5 * length(word) + 8"
 
 
-def encode(
-    docs: DataFrame, ranks_path: str, block_bytes: int = 40 << 20, dictionary_bytes: int = 80 << 20
-) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, block_bytes: int = 6 << 20, dictionary_bytes: int = 80 << 20) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of every row's ``text``, each match of the split pattern being merged alone.
 
     There are no special tokens. A null or empty text has no ids, and texts and words of any length are encoded

@@ -1,8 +1,7 @@
 """Blocks of documents, each as a list of its distinct words and the documents' places in that list."""
 
-from collections import defaultdict
+import string
 from collections.abc import Iterator, Mapping
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,9 @@ _SLICE_BYTES = 1 << 20
 _BYTES_PER_ROW = 128
 # A fold takes time in the square of its length, so a longer word is first cut at boundaries of its own tokens.
 _LONGEST_FOLD = 512
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+# The bytes with which a white-space character can begin in UTF-8, and two classes of ASCII.
+_MAY_BEGIN_SPACE = [*string.whitespace.encode(), 0xC2, 0xE1, 0xE2, 0xE3]
+_LETTERS, _PUNCTUATION = list(string.ascii_letters.encode()), list(string.punctuation.encode())
 
 
 def words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -40,14 +40,15 @@ def blocks(
     """One row of ``BLOCK_SCHEMA`` for about every ``block_bytes`` of rows with a ``doc_id`` and a ``text``."""
     for block in _gather(batches, block_bytes):
         distinct, by_text = _split(block)
-        entries = pc.index_in(distinct, dictionary["word"])
-        known_first = np.argsort(entries.is_null(), kind="stable")
-        places = np.argsort(known_first).astype(np.int32)[by_text.values.to_numpy()]
-        unknown = distinct.filter(entries.is_null()).to_pylist()
-        parts = [[word] if len(word) <= _LONGEST_FOLD else merge_by_rank(word, ranks) for word in unknown]
+        found_at = pc.index_in(dictionary["word"], distinct)
+        known = found_at.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        places = np.argsort(np.concatenate([known, unknown])).astype(np.int32)[by_text.values.to_numpy()]
+        to_merge = distinct.take(unknown).to_pylist()
+        parts = [[word] if len(word) <= _LONGEST_FOLD else merge_by_rank(word, ranks) for word in to_merge]
         ids = pa.concat_arrays([batch["doc_id"] for batch in block])
         columns = {
-            "known": dictionary["ids"].take(entries.drop_null()).combine_chunks(),
+            "known": dictionary["ids"].filter(found_at.is_valid()).combine_chunks(),
             "words": pa.array(parts, pa.list_(pa.binary())),
             "docs": pc.make_struct(
                 ids, pa.ListArray.from_arrays(by_text.offsets, places), field_names=["doc_id", "places"]
@@ -68,26 +69,42 @@ def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[lis
 
 
 def _split(block: list[pa.RecordBatch]) -> tuple[pa.BinaryArray, pa.ListArray]:
-    """The distinct words, and each text as places among them. The slow pattern sees each distinct phrase once."""
-    phrases = [_phrases(batch["text"].cast(pa.binary()).to_pylist()) for batch in block]
-    coded = pa.chunked_array([some.values for some in phrases]).dictionary_encode().combine_chunks()
-    split, place_of = regex.compile(SPLIT_PATTERN).findall, defaultdict(count().__next__)
-    in_phrase = ([place_of[word] for word in split(phrase)] for phrase in coded.dictionary.to_numpy(False))
-    places = pa.array(in_phrase, pa.list_(pa.int32())).take(coded.indices)
-    text_starts = np.cumsum(np.concatenate([[0], *(some.value_lengths() for some in phrases)]))
-    by_text = pa.ListArray.from_arrays(places.offsets.take(text_starts), places.values)
-    return pa.array(list(place_of), pa.binary()), by_text
+    """The distinct words, and each text as places among them.
+
+    The pattern is slow, so it sees each distinct phrase once, and not at all if that is a plain run of letters.
+    """
+    phrases = _phrases([text for batch in block for text in batch["text"].cast(pa.binary()).to_pylist()])
+    coded = phrases.values.dictionary_encode()
+    is_plain = pc.match_substring_regex(coded.dictionary, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    plain = pa.ListArray.from_arrays(np.arange(is_plain.sum() + 1), coded.dictionary.filter(is_plain))
+    others = map(regex.compile(SPLIT_PATTERN).findall, coded.dictionary.filter(~is_plain).to_pylist())
+    plain_first = pa.concat_arrays([plain, pa.array(others, plain.type)])
+
+    numbered = plain_first.values.dictionary_encode()
+    as_coded = np.argsort(np.argsort(~is_plain, kind="stable"))
+    places = pa.ListArray.from_arrays(plain_first.offsets, numbered.indices).take(as_coded).take(coded.indices)
+    by_text = pa.ListArray.from_arrays(places.offsets.take(phrases.offsets), places.values)
+    return numbered.dictionary.cast(pa.binary()), by_text
 
 
 def _phrases(texts: list[bytes]) -> pa.ListArray:
-    """Each text cut before every space that precedes a visible character, where the pattern always starts anew."""
+    """Each text cut where two bytes suffice to tell that the pattern starts a new match.
+
+    That is before a space that precedes a visible character, and between an ASCII letter and punctuation.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     text_starts = np.cumsum([0, *map(len, texts)])
     is_start = np.zeros(len(data) + 1, bool)
     is_start[text_starts] = True
     spaces = np.flatnonzero((data == ord(" ")) & ~is_start[1:])
-    is_start[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
+    is_start[spaces[~_is_among(data[spaces + 1], _MAY_BEGIN_SPACE)]] = True
+    marks = np.flatnonzero(_is_among(data, _PUNCTUATION))
+    is_start[marks[_is_among(data[marks - 1], _LETTERS)]] = True
 
     starts = np.flatnonzero(is_start).astype(np.int32)
     phrases = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), phrases)
+
+
+def _is_among(data: np.ndarray, members: list[int]) -> np.ndarray:
+    return np.isin(np.arange(256), members)[data]
