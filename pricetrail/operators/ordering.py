@@ -67,6 +67,10 @@ def rank_rows(
     df: DataFrame, value: Column, name: str, groups: Sequence[str] = (), size_name: str | None = None
 ) -> DataFrame:
     """Add SQL's ``rank()`` by ascending ``value`` within ``groups``, and on request the group's size."""
+    if not (groups or size_name):
+        numbered = number_rows(df.withColumn("_value", value), ["_value", F.xxhash64(*df.columns)], "_row_no")
+        firsts = numbered.groupBy("_value").agg(F.min("_row_no").alias(name))
+        return skew_join(numbered, firsts, ["_value"], "left").drop("_value", "_row_no")
     rows = materialize(df.withColumn("_value", value))
     ranks = value_positions(rows, "_value", groups).select(
         *groups,

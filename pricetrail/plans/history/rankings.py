@@ -19,7 +19,7 @@ def movers_of_every_day(product_days: DataFrame) -> DataFrame:
         F.col("min_price").alias("current_price"),
         percent_change("min_price", "base_value").alias("change_pct"),
     )
-    return gold.rank_moves(moves)
+    return gold.rank_moves(moves, "as_of_date")
 
 
 def rank_changes(changes: DataFrame) -> DataFrame:

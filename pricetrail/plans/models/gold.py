@@ -170,6 +170,6 @@ def weekly_moves(product_days: DataFrame, products: DataFrame, as_of: date | Non
     )
 
 
-def rank_moves(moves: DataFrame) -> DataFrame:
-    """Add ``drop_rank`` within each ``as_of_date``: 1 is the deepest drop, by the unrounded ratio."""
-    return rank_rows(moves, ratio_sort_key("current_price", "base_price"), "drop_rank", ["as_of_date"])
+def rank_moves(moves: DataFrame, *groups: str) -> DataFrame:
+    """Add ``drop_rank``, overall or within ``groups``: 1 is the deepest drop, by the unrounded ratio."""
+    return rank_rows(moves, ratio_sort_key("current_price", "base_price"), "drop_rank", groups)

@@ -132,14 +132,18 @@ def newest_listing_date(responses: DataFrame) -> date | None:
     return valid_elements(responses).selectExpr("max(snapshot_date)").first()[0]
 
 
-def listing_versions(days: DataFrame, carried: Sequence[str] = (), keep_days: bool = False) -> DataFrame:
+def listing_versions(
+    days: DataFrame, carried: Sequence[str] = (), keep_days: bool = False, wide_groups: bool = False
+) -> DataFrame:
     """The type-2 history of every listing, with further ``carried`` columns from each version's first day.
 
     A listing closes on the next day on which its product shows other listings only. Days on which the
-    product shows none are no evidence, so they neither close nor split a version.
+    product shows none are no evidence, so they neither close nor split a version. ``wide_groups`` spends a join
+    to spread each product over many tasks, for markets where one has very many listings.
     """
+    from_first_day = ["seller_id", *carried]
     versions = build_versions(
-        days, ["product_id"], ["item_id"], "snapshot_date", TRACKED_TERMS, ["seller_id", *carried], keep_days
+        days, ["product_id"], ["item_id"], "snapshot_date", TRACKED_TERMS, from_first_day, keep_days, wide_groups
     )
     return versions.select(*version_columns(), *carried, *(["observed_on"] if keep_days else []))
 
