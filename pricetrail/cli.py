@@ -36,7 +36,11 @@ def run_list(options: Options) -> bool:
 
 
 def run_query(options: Options) -> bool:
-    """Run a named query on a folder of input tables."""
+    """Run a named query on a folder of input tables or, if it is a report, on a built lake."""
+    if options.lake:
+        return run_report(Options(**vars(options), names=[options.name]))
+    if options.searches or options.without or options.days != reports.Choices.period_days:
+        raise SystemExit("A period and searches can be chosen only with --lake")
     query = named_queries()[options.name]
     given = {name: value for name in QUERY_PARAMETERS if (value := getattr(options, name)) is not None}
     parameters = inspect.signature(query).parameters.keys()
@@ -205,10 +209,11 @@ def build_parser() -> argparse.ArgumentParser:
         "--connections": {"type": int, "default": FetchPolicy.connections},
     }
     connection = ["--url", "--token-file", "--rate", "--connections"]
+    choices = ["--days", "--searches", "--without", "--product-id", "--now"]
     commands = {
         run_list: [],
-        run_query: ["name", "--data", "--out", "--product-id", "--as-of", "--now", "--folder"],
-        run_report: ["names", "--lake", "--out", "--days", "--searches", "--without", "--product-id", "--now"],
+        run_query: ["name", "--out", "--as-of", "--folder", *choices],
+        run_report: ["names", "--lake", "--out", *choices],
         run_adopt: ["--lake", "--data"],
         run_watchlists: ["--files", "--data"],
         run_preview: ["--lake", "--site", "--query", "--domain", "--include", "--exclude", "--limit", *connection],
@@ -231,6 +236,10 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for name in names:
             subparser.add_argument(name, **arguments[name])
+        if command is run_query:
+            origin = subparser.add_mutually_exclusive_group(required=True)
+            for name in ("--data", "--lake"):
+                origin.add_argument(name, help=arguments[name]["help"])
     return parser
 
 

@@ -33,6 +33,7 @@ class FetchRun:
         self._client = client
         if journal.version().mark != run_id:
             journal.overwrite(journal.read().limit(0), mark=run_id)
+        self._earlier_tries = journal.read()
 
     def prices(self, products: DataFrame) -> DataFrame:
         """Today's listings of the products. One that fails doesn't cost the others their day."""
@@ -52,7 +53,9 @@ class FetchRun:
         return pages.unionByName(details), probes
 
     def require_all_answers(self) -> None:
-        if missing := dict(failed_requests(self._journal).groupBy("status").count().collect()):
+        """What failed before a restart, and hasn't been needed since, doesn't count."""
+        failed = failed_requests(self._journal).join(self._earlier_tries, [*REQUEST, "fetched_at"], "left_anti")
+        if missing := dict(failed.groupBy("status").count().collect()):
             raise MissingAnswers(f"{sum(missing.values())} requests got no usable answer; by last status: {missing}")
 
     def http_figures(self) -> dict:

@@ -103,6 +103,14 @@ def test_the_daily_job_recovers_and_a_backfill_adds_what_it_skips(spark, lake, m
     assert (day(2), 1) in rows(lake.listings.read(), "snapshot_date", "price")
 
 
+def test_a_full_refresh_differs_by_what_landed_before_the_lookback(spark, tmp_path):
+    stored = [prices("P", number, listing("A", 100)) for number in (1, 2, 9)]
+    too_late = prices("P", 1, listing("A", 100, warranty="a year"))
+    folder = add_files(tmp_path, api_responses=stored, landing_lines=landed("f", too_late), tracked_products=[])
+    expected = [("stg_listing_prices", f"{day(1)}|P|A", "changed", ["warranty"])]
+    assert rows(queries.full_refresh_diff(spark, folder)) == expected
+
+
 def test_the_daily_job_matches_sql_on_the_sample_tables(spark, data_dir):
     with connect(data_dir) as connection:
         connection.execute(f"create table before as {expected_sql('stg_listing_prices')}")

@@ -52,13 +52,14 @@ def test_reports_parse_no_json_and_prune_dates(lake):
 @pytest.mark.parametrize(
     ("options", "expected"),
     [
-        (["--days", "19"], [(day(40), None), (day(40), "gifts"), (day(40), "phones")]),
-        (["--days", "20", "--searches", "gifts"], [(day(20), "gifts"), (day(40), "gifts")]),
-        (["--days", "0", "--without", "gifts"], [(day(40), "phones")]),
+        (["report", "--days", "19"], [(day(40), None), (day(40), "gifts"), (day(40), "phones")]),
+        (["report", "--days", "20", "--searches", "gifts"], [(day(20), "gifts"), (day(40), "gifts")]),
+        (["query", "--days", "0", "--without", "gifts"], [(day(40), "phones")]),
     ],
 )
 def test_the_feed_follows_the_chosen_period_and_searches(spark, lake, tmp_path, options, expected):
-    assert cli.main(["report", "recent_price_changes", "--lake", lake.root, "--out", str(tmp_path), *options]) == 0
+    command, *chosen = options
+    assert cli.main([command, "recent_price_changes", "--lake", lake.root, "--out", str(tmp_path), *chosen]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/recent_price_changes"), "change_date", "search") == expected
 
 
