@@ -41,7 +41,7 @@ def warehouse(spark) -> Warehouse:
 
 def test_all_data_tests_pass(warehouse):
     results = rows(warehouse.lake.model_tests.read(), "model", "status")
-    assert set(results) == {(name, "pass") for name in MODELS}
+    assert set(results) == {(name, "pass") for name in ("api_responses", *MODELS)}
 
 
 def test_the_last_run_of_a_day_counts(warehouse):
