@@ -10,7 +10,6 @@ import base64
 import json
 from collections.abc import Callable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ def encode(docs: DataFrame, ranks_path: str, block_bytes: int = 6 << 20, diction
 
     There are no special tokens. A null or empty text has no ids, and texts and words of any length are encoded
     whole. Every row gives one row, whether its id is null or repeated; other columns are ignored. ``block_bytes``
-    and ``dictionary_bytes``, the bound on the broadcast, only trade memory against words merged more than once.
+    and ``dictionary_bytes``, which bounds what every executor loads, only trade memory against repeated merging.
     The executors needn't see ``ranks_path``.
     """
     ranks = read_byte_ranks(ranks_path)
@@ -42,9 +41,9 @@ def encode(docs: DataFrame, ranks_path: str, block_bytes: int = 6 << 20, diction
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_of()).alias("text"))
     listed = texts.mapInArrow(lambda batches: word_blocks.words(batches, block_bytes), "word binary")
-    dictionary = docs.sparkSession.sparkContext.broadcast(_dictionary(listed, merged, dictionary_bytes))
+    dictionary = _share_dictionary(listed, merged, dictionary_bytes)
     blocks = texts.mapInArrow(
-        lambda batches: word_blocks.blocks(batches, block_bytes, dictionary.value, ranks), word_blocks.BLOCK_SCHEMA
+        lambda batches: word_blocks.blocks(batches, block_bytes, dictionary, ranks), word_blocks.BLOCK_SCHEMA
     )
 
     def documents(encoded: Column) -> Column:
@@ -65,8 +64,11 @@ def decode(token_ids: Column, ranks_path: str) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
-def _dictionary(listed: DataFrame, merged: Column, max_bytes: int) -> pa.Table:
-    """The ``ids`` of each ``word`` that is listed often enough, which is twice or as often as ``max_bytes`` demands."""
+def _share_dictionary(listed: DataFrame, merged: Column, max_bytes: int) -> str:
+    """Send the executors a file with the ``ids`` of each common ``word``, and give its name.
+
+    A word is common if it is listed twice, or as much more often as it takes to stay within ``max_bytes``.
+    """
     shared = stage(listed.groupBy("word").agg(F.count("*").alias("blocks")).where("blocks > 1"))
     sizes = shared.groupBy("blocks").agg(F.expr(f"sum({_ENTRY_BYTES})")).collect()
     too_rare = 1
@@ -75,7 +77,9 @@ def _dictionary(listed: DataFrame, merged: Column, max_bytes: int) -> pa.Table:
             too_rare = blocks
             break
     chosen = spread(shared.where(F.col("blocks") > too_rare), ["word"]).withColumn("words", F.array(F.array("word")))
-    return chosen.select("word", merged[0].alias("ids")).toArrow().combine_chunks()
+    [file] = stage(chosen.select("word", merged[0].alias("ids")).repartition(1)).inputFiles()
+    listed.sparkSession.sparkContext.addFile(file)
+    return file.rpartition("/")[2]
 
 
 def _merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:

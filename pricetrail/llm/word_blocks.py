@@ -6,7 +6,9 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
+from pyspark import SparkFiles
 
 from pricetrail.llm.batches import by_bytes
 from pricetrail.llm.vocabulary import merge_by_rank
@@ -35,9 +37,10 @@ def words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
 
 
 def blocks(
-    batches: Iterator[pa.RecordBatch], block_bytes: int, dictionary: pa.Table, ranks: Mapping[bytes, int]
+    batches: Iterator[pa.RecordBatch], block_bytes: int, dictionary_file: str, ranks: Mapping[bytes, int]
 ) -> Iterator[pa.RecordBatch]:
     """One row of ``BLOCK_SCHEMA`` for about every ``block_bytes`` of rows with a ``doc_id`` and a ``text``."""
+    dictionary = pq.ParquetFile(SparkFiles.get(dictionary_file)).read(use_threads=False)
     for block in _gather(batches, block_bytes):
         distinct, by_text = _split(block)
         found_at = pc.index_in(dictionary["word"], distinct)
