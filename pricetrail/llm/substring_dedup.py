@@ -32,7 +32,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 120, radius: int
     A passage is ``min_bytes`` or more of adjacent chunks that each have an earlier copy, so a lone chunk that recurs
     by chance, or whose digest collides, stays. Chunks average twice the ``radius``, and about one chunk at either
     end of a passage survives unless a line ends there. ``removed_spans`` lists each passage's ``start`` and exclusive
-    ``end`` in the UTF-8 bytes of the old text, and ``n_removed_bytes`` sums them. No character is ever cut.
+    ``end`` in the UTF-8 bytes of the old text, and ``n_removed_bytes`` sums them. No character is ever cut, and one
+    short word repeated over and over is a single chunk, which matches only as a whole.
 
     A null text stays null, an empty one empty, and a wholly repeated one becomes empty. Texts of any length are
     searched whole. Rows equal in id and text are one document and get the same result; other texts with one id are
