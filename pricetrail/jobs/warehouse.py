@@ -87,7 +87,7 @@ class Warehouse:
         load_mark: str | None = None,
         tested: bool = True,
     ) -> BuildReport:
-        """Replace the named models in dependency order. Unless not ``tested``, test them and the responses too.
+        """Replace the named models in dependency order and, if ``tested``, test them and the responses.
 
         The results of finished tests are stored even if the build stops. In ``strict`` mode a table that fails a
         test holds back all that depend on it. With a ``load_mark``, which names the state of ``responses``, listing
