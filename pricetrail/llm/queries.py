@@ -54,10 +54,12 @@ def encode_with_digests(docs: DataFrame) -> DataFrame:
     """Each row's ``token_ids``, with checksums of the ids and of the bytes that they decode to."""
     ranks_path = tokenizer_file(BYTE_RANKS)
     ids = F.col("token_ids")
+    # The JSON writer prints numbers faster than a cast to strings does.
+    spelt_out = F.expr("replace(btrim(to_json(token_ids), '[]'), ',', ' ')")
     return bpe.encode(docs, ranks_path).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelt_out, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, ranks_path), 256).alias("decoded_sha256"),
         ids,
     )

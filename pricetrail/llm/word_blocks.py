@@ -1,4 +1,4 @@
-"""Blocks of documents, each as a list of its distinct words and the documents' places in that list."""
+"""Blocks of documents, reduced to their distinct words and to where those stand."""
 
 import string
 from collections.abc import Iterator, Mapping
@@ -16,7 +16,7 @@ from pricetrail.llm.vocabulary import merge_by_rank
 # The split pattern that was published with the 50,000-piece byte-level vocabularies. A match is a word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Places count through the ids of the ``known`` words first, and then through the ``words`` still to be merged.
+# Places count through the ids of runs of ``known`` words first, and then through the ``words`` still to be merged.
 BLOCK_SCHEMA = """known array<array<int>>, words array<array<binary>>,
     docs array<struct<doc_id: long, places: array<int>>>"""
 
@@ -44,22 +44,36 @@ def blocks(
     for block in _gather(batches, block_bytes):
         distinct, by_text = _split(block)
         found_at = pc.index_in(dictionary["word"], distinct)
-        known = found_at.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(distinct)), known)
-        places = np.argsort(np.concatenate([known, unknown])).astype(np.int32)[by_text.values.to_numpy()]
-        to_merge = distinct.take(unknown).to_pylist()
+        entries = np.full(len(distinct), -1, np.int32)
+        entries[found_at.drop_null().to_numpy()] = pc.indices_nonzero(found_at.is_valid().combine_chunks())
+        known, places = _join_known(by_text, entries, dictionary["ids"])
+        to_merge = distinct.filter(entries < 0).to_numpy(zero_copy_only=False)
         parts = [[word] if len(word) <= _LONGEST_FOLD else merge_by_rank(word, ranks) for word in to_merge]
-        ids = pa.concat_arrays([batch["doc_id"] for batch in block])
+        doc_ids = pa.concat_arrays([batch["doc_id"] for batch in block])
         columns = {
-            "known": dictionary["ids"].filter(found_at.is_valid()).combine_chunks(),
+            "known": known,
             "words": pa.array(parts, pa.list_(pa.binary())),
-            "docs": pc.make_struct(
-                ids, pa.ListArray.from_arrays(by_text.offsets, places), field_names=["doc_id", "places"]
-            ),
+            "docs": pa.StructArray.from_arrays([doc_ids, places], ["doc_id", "places"]),
         }
         yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()})
 
 
+def _join_known(by_text: pa.ListArray, entries: np.ndarray, ids: pa.ChunkedArray) -> tuple[pa.ListArray, pa.ListArray]:
+    """The ids of each unbroken run of words that have ``entries`` in the dictionary, and each text's places."""
+    occurrences, text_starts = by_text.values.to_numpy(), by_text.offsets.to_numpy()
+    entry = entries[occurrences]
+    is_known = entry >= 0
+    starts_place = ~(is_known & np.roll(is_known, 1))
+    starts_place[text_starts[text_starts < len(occurrences)]] = True
+
+    by_word = ids.take(entry[is_known]).combine_chunks()
+    runs = pa.ListArray.from_arrays(by_word.offsets.filter(np.append(starts_place[is_known], True)), by_word.values)
+    starts = np.flatnonzero(starts_place)
+    unknown_so_far = np.cumsum(entries < 0)[occurrences[starts]]
+    places = np.where(is_known[starts], np.cumsum(is_known[starts]), len(runs) + unknown_so_far) - 1
+    return runs, pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), places.astype(np.int32))
+
+
 def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     block, size = [], 0
     for batch in by_bytes(batches, "text", min(_SLICE_BYTES, block_bytes)):

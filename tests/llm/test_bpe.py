@@ -1,5 +1,6 @@
 """Byte-level BPE against the tiktoken library."""
 
+import hashlib
 import random
 
 import pytest
@@ -7,6 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from pricetrail.llm import bpe
+from pricetrail.llm.queries import encode_with_digests
 from pricetrail.llm.vocabulary import read_byte_ranks, tokenizer_file
 from pricetrail.llm.word_blocks import SPLIT_PATTERN
 from tests.builders import frame
@@ -35,6 +37,14 @@ def test_every_row_gives_one_row(spark):
     assert rows(bpe.encode(documents(spark, []), RANKS)) == []
 
 
+def test_checksums_are_those_of_the_spaced_ids_and_of_the_text(spark):
+    def sha256(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    found = rows(encode_with_digests(documents(spark, [None, "the the", "the the"])).drop("token_ids"))
+    assert found == [(0, 0, sha256(""), sha256("")), *((n, 2, sha256("1169 262"), sha256("the the")) for n in (1, 2))]
+
+
 def test_decoding_skips_what_is_no_token(spark):
     ids = frame(spark, "ids array<int>", [(None,), ([-1, 1169, None, 10**6],)])
     assert rows(ids.select(bpe.decode(F.col("ids"), RANKS).alias("decoded"))) == [(None,), (b"the",)]
