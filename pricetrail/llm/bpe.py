@@ -10,7 +10,7 @@ import base64
 import json
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.binding import let
@@ -37,11 +37,12 @@ def encode(docs: DataFrame, ranks_path: str, block_bytes: int = 6 << 20, diction
     The executors needn't see ``ranks_path``.
     """
     ranks = read_byte_ranks(ranks_path)
-    merged = _merge_words(F.col("words"), ranks)
+    rank_map = _rank_map(docs.sparkSession, ranks)
+    merged = _merge_words(F.col("words"), F.col("rank_map"), ranks)
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_of()).alias("text"))
     listed = texts.mapInArrow(lambda batches: word_blocks.words(batches, block_bytes), "word binary")
-    dictionary = _share_dictionary(listed, merged, dictionary_bytes)
+    dictionary = _share_dictionary(listed, rank_map, merged, dictionary_bytes)
     blocks = texts.mapInArrow(
         lambda batches: word_blocks.blocks(batches, block_bytes, dictionary, ranks), word_blocks.BLOCK_SCHEMA
     )
@@ -53,7 +54,7 @@ def encode(docs: DataFrame, ranks_path: str, block_bytes: int = 6 << 20, diction
 
         return F.transform("docs", assemble)
 
-    return blocks.select(F.inline(let(F.concat("known", merged), documents)))
+    return blocks.withColumn("rank_map", rank_map).select(F.inline(let(F.concat("known", merged), documents)))
 
 
 def decode(token_ids: Column, ranks_path: str) -> Column:
@@ -64,7 +65,7 @@ def decode(token_ids: Column, ranks_path: str) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
-def _share_dictionary(listed: DataFrame, merged: Column, max_bytes: int) -> str:
+def _share_dictionary(listed: DataFrame, rank_map: Column, merged: Column, max_bytes: int) -> str:
     """Send the executors a file with the ``ids`` of each common ``word``, and give its name.
 
     A word is common if it is listed twice, or as much more often as it takes to stay within ``max_bytes``.
@@ -76,26 +77,40 @@ def _share_dictionary(listed: DataFrame, merged: Column, max_bytes: int) -> str:
         if (max_bytes := max_bytes - size) < 0:
             too_rare = blocks
             break
-    chosen = spread(shared.where(F.col("blocks") > too_rare), ["word"]).withColumn("words", F.array(F.array("word")))
+    chosen = spread(shared.where(F.col("blocks") > too_rare), ["word"])
+    chosen = chosen.withColumns({"words": F.array(F.array("word")), "rank_map": rank_map})
     [file] = stage(chosen.select("word", merged[0].alias("ids")).repartition(1)).inputFiles()
     listed.sparkSession.sparkContext.addFile(file)
     return file.rpartition("/")[2]
 
 
-def _merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The ids of each of the ``words``, which come as arrays of their parts.
+def _rank_map(spark: SparkSession, ranks: Mapping[bytes, int]) -> Column:
+    """The literal rank map, as a one-row subquery so that it isn't spelt out in every description of the plan.
 
-    Spark searches a map from its first key on, so the rank map is an array of very short maps. There are more of
-    them than tokens, which lets the left token alone tell apart the pairs in one.
+    Spark searches a map from its first key on, so this is an array of very short maps. There are more of them than
+    tokens, which lets the left token alone tell apart the pairs in one.
     """
-    mask = (1 << (max(ranks.values()) + 1).bit_length()) - 1
-    stride = int(mask * _GOLDEN_SECTION) | 1
-    buckets = [{} for _ in range(mask + 1)]
+    mask, stride = _hashing(ranks)
+    buckets = [""] * (mask + 1)
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                buckets[(left * stride ^ right) & mask][left] = _SIGN_BIT | rank << _RANK_SHIFT | left
+                buckets[(left * stride ^ right) & mask] += f',"{left}":{_SIGN_BIT | rank << _RANK_SHIFT | left}'
+    maps = ",".join(f"{{{entries[1:]}}}" if entries else "null" for entries in buckets)
+    literal = F.from_json(F.lit(f"[{maps}]"), "array<map<string, long>>").cast("array<map<long, long>>")
+    return spark.sql("values (1)").select(literal.alias("rank_map")).scalar()
+
+
+def _hashing(ranks: Mapping[bytes, int]) -> tuple[int, int]:
+    """A mask that is larger than every token, and the stride by which a pair's left token moves its bucket."""
+    mask = (1 << (max(ranks.values()) + 1).bit_length()) - 1
+    return mask, int(mask * _GOLDEN_SECTION) | 1
+
+
+def _merge_words(words: Column, maps: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The ids of each of the ``words``, which come as arrays of their parts."""
+    mask, stride = _hashing(ranks)
     byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<long>")
 
     def merged(rank_map: Column) -> Column:
@@ -107,8 +122,7 @@ def _merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
 
         return F.transform(words, lambda parts: F.flatten(F.transform(parts, fold)))
 
-    maps = _literal([bucket or None for bucket in buckets], "array<map<string, long>>")
-    return let(maps.cast("array<map<long, long>>"), merged)
+    return let(maps, merged)
 
 
 def _fold(ids: Column, cell: Callable[[Column, Column], Column], mask: int) -> Column:
