@@ -137,11 +137,12 @@ def _rank_pairs(rows: DataFrame) -> DataFrame:
 def _sweep(batches: Iterator[pa.RecordBatch], width: int, total: int) -> Iterator[pa.RecordBatch]:
     rows = (_Suffix(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
     blocks = (block for _, block in groupby(rows, lambda suffix: suffix.row_no // width))
-    for some in batched((suffix for block in blocks for suffix in _close_intervals(block, total)), _ROWS_PER_BATCH):
+    swept = (suffix for block in blocks for suffix in _close_intervals(block, is_whole=width > total))
+    for some in batched(swept, _ROWS_PER_BATCH):
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*some)], list(_Suffix._fields))
 
 
-def _close_intervals(block: Iterable[_Suffix], total: int) -> Iterator[_Suffix]:
+def _close_intervals(block: Iterable[_Suffix], is_whole: bool) -> Iterator[_Suffix]:
     """Settle each suffix whose closer neighbour is the earlier of the two, then give back those still open."""
     stack: list[_Suffix] = []
 
@@ -162,6 +163,6 @@ def _close_intervals(block: Iterable[_Suffix], total: int) -> Iterator[_Suffix]:
 
     for suffix in block:
         yield from settle(suffix)
-        if suffix.row_no == total:
-            yield from settle(None)
+    if is_whole:
+        yield from settle(None)
     yield from stack
