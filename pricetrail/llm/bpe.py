@@ -22,7 +22,8 @@ from pricetrail.shipping import ship_library
 from pricetrail.workspace import stage
 
 _SIGN_BIT = -(1 << 63)
-_RANK_SHIFT, _PLACE_SHIFT = 42, 21
+_RANK_SHIFT = 32
+_ABSORBED = -1
 _GOLDEN_SECTION = 0.618
 # The most that a word of n bytes takes in the dictionary: its bytes, n ids and two offsets.
 _ENTRY_BYTES = "5 * length(word) + 8"
@@ -129,30 +130,32 @@ def _fold(ids: Column, cell: Callable[[Column, Column], Column], mask: int) -> C
     """Do a word's lowest merge as often as it has bytes.
 
     A ``cell`` holds a token in the bits of ``mask``. If it can merge with the next token, it also holds the rank of
-    that merge and the sign bit. With each cell's place filled in between the two, the minimum tells both the next
-    merge and where it is. The mask itself is no token, and stands at both ends of the word.
+    that merge and the sign bit, so the lowest cell is the next merge. Equal bytes always reach their last merge as
+    the same two tokens, so cells of one rank are equal and the leftmost is found first.
     """
-    edge = F.array(F.lit(mask).cast("long"))
 
     def merge_lowest(cells: Column, _: Column) -> Column:
-        def replace(token: Column, at: Column) -> Column:
-            middle = F.array(cell(cells[at - 1].bitwiseAND(mask), token), cell(token, cells[at + 2]))
-            return F.concat(F.slice(cells, 1, at - 1), middle, F.slice(cells, at + 3, F.size(cells)))
-
         def merge(lowest: Column) -> Column:
-            rank = F.shiftright(lowest, _RANK_SHIFT).bitwiseAND(mask)
-            place = F.shiftright(lowest, _PLACE_SHIFT).bitwiseAND((1 << _RANK_SHIFT - _PLACE_SHIFT) - 1).cast("int")
-            merged = let(rank, lambda token: let(place, lambda at: replace(token, at)))
-            return F.when(lowest < 0, merged).otherwise(cells)
+            token = F.shiftright(lowest, _RANK_SHIFT).bitwiseAND(mask)
+
+            # Inside a lambda, rewriting all cells takes half the time of slicing and joining them.
+            def absorb(right: Column) -> Column:
+                def rewrite(own: Column, at: Column) -> Column:
+                    return (
+                        F.when((at > right) | (at < right - 2), own)
+                        .when(at == right, _ABSORBED)
+                        .when(at == right - 1, cell(token, F.get(cells, at + 2)))
+                        .otherwise(cell(own.bitwiseAND(mask), token))
+                    )
+
+                return F.array_remove(F.transform(cells, rewrite), _ABSORBED)
 
-        placed = F.transform(cells, lambda value, at: value.bitwiseOR(F.shiftleft(at.cast("long"), _PLACE_SHIFT)))
-        return let(F.array_min(placed), merge)
+            return F.when(lowest < 0, let(F.array_position(cells, lowest).cast("int"), absorb)).otherwise(cells)
 
-    def tokens(cells: Column) -> Column:
-        return F.transform(F.slice(cells, 2, F.size(cells) - 2), lambda token: token.cast("int"))
+        return let(F.array_min(cells), merge)
 
-    unmerged = F.concat(edge, F.transform(ids, lambda left, at: cell(left, F.get(ids, at + 1))), edge)
-    return F.aggregate(ids, unmerged, merge_lowest, tokens)
+    unmerged = F.transform(ids, lambda left, at: cell(left, F.get(ids, at + 1)))
+    return F.aggregate(ids, unmerged, merge_lowest).cast("array<int>")
 
 
 def _bytes(word: Column) -> Column:
