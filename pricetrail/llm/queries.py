@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.functions.binding import let
 from pricetrail.llm import bpe
 from pricetrail.llm.html_extraction import extract_main_text
 from pricetrail.llm.line_dedup import remove_repeated_lines
@@ -54,8 +55,9 @@ def encode_with_digests(docs: DataFrame) -> DataFrame:
     """Each row's ``token_ids``, with checksums of the ids and of the bytes that they decode to."""
     ranks_path = tokenizer_file(BYTE_RANKS)
     ids = F.col("token_ids")
-    # The JSON writer prints numbers faster than a cast to strings does.
-    spelt_out = F.expr("replace(btrim(to_json(token_ids), '[]'), ',', ' ')")
+    # The JSON writer prints numbers faster than a cast to strings does, and bytes lose their brackets without a scan.
+    printed = F.expr("binary(replace(to_json(token_ids), ',', ' '))")
+    spelt_out = let(printed, lambda data: F.substring(data, 2, F.length(data) - 2))
     return bpe.encode(docs, ranks_path).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
