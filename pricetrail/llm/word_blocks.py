@@ -81,6 +81,8 @@ def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[lis
         if (size := size + batch.nbytes + _BYTES_PER_ROW * batch.num_rows) >= block_bytes:
             yield block
             block, size = [], 0
+            # Arrow's allocator would keep a block's freed memory, which numpy can't use, for as long as the worker.
+            pa.default_memory_pool().release_unused()
     if block:
         yield block
 
