@@ -32,8 +32,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 120, radius: int
     A passage is ``min_bytes`` or more of adjacent chunks that each have an earlier copy, so a lone chunk that recurs
     by chance, or whose digest collides, stays. Chunks average twice the ``radius``, and about one chunk at either
     end of a passage survives unless a line ends there. ``removed_spans`` lists each passage's ``start`` and exclusive
-    ``end`` in the UTF-8 bytes of the old text, and ``n_removed_bytes`` sums them. No character is ever cut, and one
-    short word repeated over and over is a single chunk, which matches only as a whole.
+    ``end`` in the UTF-8 bytes of the old text, and ``n_removed_bytes`` sums them. No character is ever cut. A word
+    said over and over repeats its own first chunk, and so is shortened even in the first text that has it.
 
     A null text stays null, an empty one empty, and a wholly repeated one becomes empty. Texts of any length are
     searched whole. Rows equal in id and text are one document and get the same result; other texts with one id are
@@ -90,21 +90,32 @@ def chunk_starts(data: bytes, text_starts: np.ndarray, radius: int) -> np.ndarra
     """Where chunks start in ``data``, which is UTF-8 texts laid end to end.
 
     Every line starts a chunk. Elsewhere a position must beat all others within ``radius`` bytes: the start of a word
-    beats the start of another character, and the gear hash decides between equals.
+    beats the start of another character, and the gear hash decides between equals. Where a short word recurs and
+    ties with itself, a chunk starts at every so many of its copies.
     """
     current = np.frombuffer(data, np.uint8)
     previous = np.roll(current, 1)
     starts_line = (previous == ord("\n")) & (current != ord("\n"))
     starts_line[text_starts[text_starts < len(data)]] = True
 
-    score = _gear_hashes(previous) >> 1 | ((previous <= ord(" ")) & (current > ord(" "))).astype(np.uint16) << 15
+    starts_word = (previous <= ord(" ")) & (current > ord(" "))
+    score = _gear_hashes(previous) >> 1 | starts_word.astype(np.uint16) << 15
     # Near a line's start the hash still holds the line before, which may differ from copy to copy.
     score[(current & 0xC0 == 0x80) | _trailing_max(starts_line, _GEAR_BYTES)] = 0
     score[starts_line] = np.iinfo(np.uint16).max
 
     fenced = np.pad(score, radius, constant_values=np.iinfo(np.uint16).max)
     highest = _trailing_max(fenced, radius)
-    return np.flatnonzero(starts_line | (score > highest[radius - 1 : -radius - 1]) & (score >= highest[2 * radius :]))
+    before, after = highest[radius - 1 : -radius - 1], highest[2 * radius :]
+    peaks = np.flatnonzero(starts_line | ((score > before) | starts_word & (score == before)) & (score >= after))
+    return _thin_ties(peaks, starts_line[peaks], radius)
+
+
+def _thin_ties(peaks: np.ndarray, starts_line: np.ndarray, radius: int) -> np.ndarray:
+    """Of peaks that follow each other within ``radius``, keep the first and then one for each usual chunk length."""
+    gaps, places = np.diff(peaks, prepend=-1), np.arange(len(peaks))
+    since_first = places - np.maximum.accumulate(np.where(starts_line | (gaps > radius), places, 0))
+    return peaks[since_first % np.maximum(2 * radius // gaps, 1) == 0]
 
 
 def _gear_hashes(values: np.ndarray) -> np.ndarray:

@@ -67,6 +67,15 @@ def test_passages_of_over_fifty_words_are_caught_and_other_texts_left_alone(spar
     assert rows(cleaned.where("n_removed_bytes > 0"), "doc_id") == [(n,) for n in range(300, 600)]
 
 
+def test_a_word_said_over_and_over_is_caught_but_a_ruler_is_not(spark):
+    runs = [f"{word} " * times for word in ("ha", "buy now", "é") for times in (90, 131)]
+    texts = [f"{prose(n, 30)} {run}{prose(50 + n, 30)}" for n, run in enumerate([*runs, f"{'=' * 400} "])]
+    cleaned = [text for _, text in rows(remove_repeated_passages(documents(spark, texts)), "doc_id", "text")]
+    assert [run in text for run, text in zip(runs, cleaned)] == [False] * len(runs)
+    assert all(text.startswith(prose(n, 30)) and text.endswith(prose(50 + n, 30)) for n, text in enumerate(cleaned))
+    assert cleaned[-1] == texts[-1]
+
+
 def test_odd_rows_and_extra_columns(spark):
     text = prose(3, 60)
     unchanged = [(0, text), (0, text), *enumerate(ODD_TEXTS, start=1)]
