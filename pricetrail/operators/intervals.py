@@ -91,6 +91,30 @@ def overlapping_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return repeat_rows(pairs, "copies")
 
 
+def count_overlaps(versions: DataFrame, keys: Sequence[str], name: str = "overlaps") -> DataFrame:
+    """The number of :func:`overlapping_versions` of each key that has any, found without forming a pair.
+
+    Two version numbers have one highest bit in which they differ. For each bit, the numbers that agree above it
+    form a block, and every end in its lower half counts the earlier starts in its upper half. That is a running sum
+    over days, so n versions cost n log n however many of them overlap, and no window is longer than the calendar.
+    """
+    spans = versions.groupBy(*keys).agg(F.expr("min(version_n) ^ max(version_n) as _bits")).where("_bits != 0")
+    # The sign bit is the only one that is set in the lower of two numbers.
+    halved = (
+        skew_join(versions, spans, keys)
+        .withColumn("_bit", F.expr("explode(sequence(0, length(bin(_bits)) - 1))"))
+        .withColumn("_upper", F.expr("(getbit(version_n, _bit) = 1) != (_bit = 63)"))
+        .withColumn("_block", F.expr("shiftrightunsigned(version_n, _bit) | 1"))
+    )
+    block = [*keys, "_bit", "_block"]
+    days = halved.groupBy(*block, F.expr("if(_upper, valid_from, valid_to) as _day")).agg(
+        F.count_if("_upper").alias("_starts"), F.count_if(~F.col("_upper")).alias("_ends")
+    )
+    started = F.sum("_starts").over(Window.partitionBy(*block).orderBy(F.asc_nulls_last("_day"))) - F.col("_starts")
+    counted = days.withColumn(name, F.col("_ends") * started).where(F.col(name) > 0)
+    return counted.groupBy(*keys).agg(F.sum(name).alias(name))
+
+
 def _later_starts(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per version number, the ``first_start`` and ``last_start`` of the key's higher versions."""
 

@@ -128,6 +128,23 @@ def test_overlapping_versions(spark, tangled_versions, monkeypatch):
     assert rows(intervals.overlapping_versions(frame(spark, VERSIONS, tangled_versions), ["key"])) == sorted(expected)
 
 
+@pytest.mark.parametrize("shift", [0, -7, 2**40 - 5])
+def test_overlaps_are_counted_as_their_pairs_would_be(spark, tangled_versions, shift):
+    versions = [(key, number + shift, *rest) for key, number, *rest in tangled_versions]
+    versions += [("sound", number, 1, day(number), day(number + 1)) for number in range(9)]
+    expected = Counter(
+        a[0] for a, b in permutations(versions, 2) if a[0] == b[0] and a[1] < b[1] and (a[4] is None or a[4] > b[3])
+    )
+    assert dict(rows(intervals.count_overlaps(frame(spark, VERSIONS, versions), ["key"]))) == expected
+
+
+def test_billions_of_overlaps_are_counted_without_forming_them(spark):
+    never_closed = spark.range(100_000).selectExpr(
+        "'one' as key", "id as version_n", "date_from_unix_date(id % 90) as valid_from", "date(null) as valid_to"
+    )
+    assert rows(intervals.count_overlaps(never_closed, ["key"])) == [("one", 100_000 * 99_999 // 2)]
+
+
 def test_point_in_time_join(spark, tangled_versions):
     asked = [(key, day(number), 1) for key in "abz" for number in [*range(-5, 260, 3), 9000]]
     points, versions = frame(spark, "key string, d date, price int", asked), frame(spark, VERSIONS, tangled_versions)
