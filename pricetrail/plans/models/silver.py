@@ -45,9 +45,12 @@ def price_responses(responses: DataFrame) -> DataFrame:
     return responses.where(f"endpoint = '{payloads.ITEMS_ENDPOINT}' and product_id is not null")
 
 
-def winning_responses(responses: DataFrame) -> DataFrame:
-    """Each product day's last price response. It wins even if it is an error: the listings are gone."""
-    return latest_per_key(price_responses(responses), PRODUCT_DAY, RESPONSE_ORDER)
+def winning_responses(responses: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Each product day's last price response. It wins even if it is an error: the listings are gone.
+
+    Responses that differ in the columns ``apart`` don't compete with each other.
+    """
+    return latest_per_key(price_responses(responses), [*PRODUCT_DAY, *apart], RESPONSE_ORDER)
 
 
 def listing_elements(
@@ -88,14 +91,16 @@ def element_defect() -> Column:
     )
 
 
-def screened_elements(responses: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
-    """The elements of the winning responses, each with the ``reason`` to set it aside.
+def screened_elements(responses: DataFrame, details: Sequence[str] = DETAILS, apart: Sequence[str] = ()) -> DataFrame:
+    """The elements of the :func:`winning_responses`, each with the ``reason`` to set it aside.
 
     There is none for an item's first valid element. Superseded responses are dropped unparsed, in the
     plan's only shuffle.
     """
-    elements = listing_elements(winning_responses(responses), details).withColumn("reason", element_defect())
-    copy_no = "row_number() over (partition by snapshot_date, product_id, item_id, reason order by element_no)"
+    winners = winning_responses(responses, apart)
+    elements = listing_elements(winners, details, keep=apart).withColumn("reason", element_defect())
+    response = ", ".join([*PRODUCT_DAY, *apart])
+    copy_no = f"row_number() over (partition by {response}, item_id, reason order by element_no)"
     return elements.withColumn("reason", F.expr(f"coalesce(reason, if({copy_no} > 1, 'repeated_item', null))"))
 
 

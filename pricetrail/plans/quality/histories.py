@@ -1,12 +1,16 @@
 """The three things that must hold in a listing history. Each function returns the exceptions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import composite_key
 from pricetrail.functions.times import hours_between
 from pricetrail.operators import checks, intervals
+from pricetrail.operators.picking import leading_rows
 from pricetrail.plans.models import silver
+from pricetrail.workspace import stage
 
 # A response loaded within this many hours was there for the next daily build.
 TIMELY_HOURS = 24
@@ -35,8 +39,16 @@ def several_current(versions: DataFrame) -> DataFrame:
     return checks.repeated_keys(versions.where("is_current"), silver.LISTING, "current_versions")
 
 
-def as_kept_daily(responses: DataFrame, archived: DataFrame) -> DataFrame:
-    """The history that a daily job without backfills has: the archive, then what the timely responses give."""
-    timely = responses.where(hours_between("fetched_at", "loaded_at") <= TIMELY_HOURS)
-    recent = silver.listing_versions(silver.listing_days(timely, silver.TRACKED_TERMS))
-    return archived.unionByName(recent.select(*archived.columns))
+def elements_and_kept_history(
+    responses: DataFrame, archived: DataFrame, details: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The screened elements of all responses, and the history that a daily job without backfills has of them.
+
+    That history is the archive, then what the timely responses give. A product day's last timely response is nearly
+    always its last of all, so the last timely and the last late one are parsed once, and stored for both results.
+    """
+    flagged = responses.withColumn("timely", hours_between("fetched_at", "loaded_at") <= TIMELY_HOURS)
+    screened = stage(silver.screened_elements(flagged, [*silver.TRACKED_TERMS, *details], ["timely"]).drop("run_id"))
+    recent = silver.listing_versions(silver.accepted(screened.where("timely")))
+    newest = leading_rows(screened.drop("timely"), silver.PRODUCT_DAY, [F.desc("fetched_at"), F.desc("response_id")])
+    return newest.drop("fetched_at"), archived.unionByName(recent.select(*archived.columns))

@@ -37,8 +37,8 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_scd_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices that the history kept day by day misses, doubles or contradicts."""
     archived = read_input(spark, data_dir, "archived_versions")
-    kept = histories.as_kept_daily(models.responses(spark, data_dir), archived)
-    return histories.uncovered_days(models.listing_days(spark, data_dir), kept)
+    screened, kept = histories.elements_and_kept_history(models.responses(spark, data_dir), archived)
+    return histories.uncovered_days(silver.accepted(screened), kept)
 
 
 def dq_scd_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators import checks
+from pricetrail.operators import checks, intervals
 from pricetrail.plans.models import gold, silver
 from pricetrail.plans.quality import histories, raw
 from pricetrail.sources import payloads
@@ -98,8 +98,8 @@ def orphan_facts(days: DataFrame, products: DataFrame) -> DataFrame:
 
 def audit(responses: DataFrame, archived: DataFrame) -> DataFrame:
     """One row per check on the raw responses, on the facts they give and on the history kept of them."""
-    screened = silver.screened_elements(responses, [*silver.TRACKED_TERMS, "condition"])
-    elements = materialize(raw.with_occurrences(screened.drop("run_id", "fetched_at")))
+    screened, kept = histories.elements_and_kept_history(responses, archived, ["condition"])
+    elements = materialize(raw.with_occurrences(screened))
     days, products = silver.accepted(elements), silver.products(responses)
     orphans = orphan_facts(days, products).withColumnRenamed("orphan_rows", "weight")
     table_checks = [
@@ -107,7 +107,7 @@ def audit(responses: DataFrame, archived: DataFrame) -> DataFrame:
             checks.TableCheck(f"{model}_product", orphans.where(F.col("model") == model))
             for model in ("fct_listing_daily", "fct_product_daily", "fct_price_changes")
         ),
-        *_history_checks(days, covering=histories.as_kept_daily(responses, archived), stored=archived),
+        *_history_checks(days, covering=kept, stored=archived),
     ]
     known_endpoint = checks.accepted_values("endpoint_accepted", "endpoint", payloads.ENDPOINTS)
     return checks.report(
@@ -123,6 +123,6 @@ def audit(responses: DataFrame, archived: DataFrame) -> DataFrame:
 def _history_checks(days: DataFrame, covering: DataFrame, stored: DataFrame) -> list[checks.TableCheck]:
     return [
         checks.TableCheck("scd_coverage", histories.uncovered_days(days, covering)),
-        checks.TableCheck("scd_overlap", histories.overlaps(stored)),
+        checks.TableCheck("scd_overlap", intervals.count_overlaps(stored, silver.LISTING, "weight")),
         checks.TableCheck("scd_single_current", histories.several_current(stored)),
     ]
