@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricetrail.operators import checks
 from pricetrail.operators.differences import row_differences
 from pricetrail.plans.models import gold, silver
+from pricetrail.plans.models.silver import PRODUCT_DAY
 from pricetrail.plans.operations import freshness
 from pricetrail.plans.quality import suites
 from pricetrail.plans.quality.suites import SOURCE
@@ -28,13 +29,17 @@ CONCURRENT_JOBS = 4
 
 @dataclass(frozen=True)
 class Model:
-    """``plan`` makes the rows from the ``inputs``, which name sources and other models."""
+    """``plan`` makes the rows from the ``inputs``, which name sources and other models.
+
+    Two states of a model are compared row by row only within the groups of ``compare_by`` that differ.
+    """
 
     layer: str
     inputs: Sequence[str]
     plan: Callable[..., DataFrame]
     partition_by: Sequence[str] = ()
     amount: str | None = None
+    compare_by: Sequence[str] = ()
 
 
 def _weekly_movers(product_days: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,14 +48,18 @@ def _weekly_movers(product_days: DataFrame, products: DataFrame) -> DataFrame:
 
 
 MODELS = {
-    LISTING_DAYS: Model("silver", [SOURCE], silver.listing_days, amount="price"),
+    LISTING_DAYS: Model("silver", [SOURCE], silver.listing_days, amount="price", compare_by=PRODUCT_DAY),
     "stg_products": Model("silver", [SOURCE], silver.products),
-    "scd_listing_prices": Model("silver", [LISTING_DAYS], silver.listing_versions, amount="price"),
+    "scd_listing_prices": Model(
+        "silver", [LISTING_DAYS], silver.listing_versions, amount="price", compare_by=["product_id"]
+    ),
     "dim_product": Model("gold", ["stg_products", "tracked"], gold.product_dimension),
     "dim_seller": Model("gold", [LISTING_DAYS], gold.seller_dimension),
-    "fct_listing_daily": Model("gold", [LISTING_DAYS], gold.listing_facts, ["snapshot_date"], "price"),
-    "fct_product_daily": Model("gold", [LISTING_DAYS], gold.product_facts, ["snapshot_date"], "min_price"),
-    "fct_price_changes": Model("gold", ["scd_listing_prices"], gold.price_changes, ["change_date"], "change_amount"),
+    "fct_listing_daily": Model("gold", [LISTING_DAYS], gold.listing_facts, ["snapshot_date"], "price", PRODUCT_DAY),
+    "fct_product_daily": Model("gold", [LISTING_DAYS], gold.product_facts, ["snapshot_date"], "min_price", PRODUCT_DAY),
+    "fct_price_changes": Model(
+        "gold", ["scd_listing_prices"], gold.price_changes, ["change_date"], "change_amount", ["product_id"]
+    ),
     "mart_weekly_movers": Model("gold", ["fct_product_daily", "dim_product"], _weekly_movers, amount="change_amount"),
 }
 
@@ -135,7 +144,8 @@ class Warehouse:
         """Every row by which the models of ``other`` differ from these. There is none if the two are equal."""
 
         def of_model(name: str) -> DataFrame:
-            differing = row_differences(self.read(name), other.read(name), suites.EXPECTATIONS[name].key)
+            key = suites.EXPECTATIONS[name].key
+            differing = row_differences(self.read(name), other.read(name), key, MODELS[name].compare_by)
             return differing.select(F.lit(name).alias("model"), "*")
 
         return reduce(DataFrame.union, map(of_model, MODELS))

@@ -1,16 +1,43 @@
 """Comparing two states of a table row by row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.sizing import is_large, split_by_keys
+from pricetrail.workspace import stage
+
+# A group's checksum is this many sums of 32-bit row hashes, each from another seed.
+_SEEDS = 3
+
 
 def side_by_side(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Each ``key`` with its whole ``old`` and ``new`` row, either of which may be null."""
     return old.select(key, F.struct("*").alias("old")).join(new.select(key, F.struct("*").alias("new")), key, "full")
 
 
-def row_differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The ``row_key`` of each row that was added, removed or changed, with the sorted ``changed_columns``."""
+def differing_groups(old: DataFrame, new: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The values of ``groups`` whose rows aren't the same on both sides. Only 96-bit checksums are shuffled."""
+    # The hash passes over nulls, also inside lists, so their places are spelt out.
+    values = [F.to_json(name) if "<" in kind else F.col(name) for name, kind in old.dtypes]
+    nulls = [F.isnull(name) for name in old.columns]
+    hashes = [F.shiftright(F.xxhash64(F.lit(seed), *nulls, *values), 32) for seed in range(_SEEDS)]
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    terms = {f"_sum{seed}": F.col("_sign") * value for seed, value in enumerate(hashes)}
+    sums = signed.withColumns(terms).groupBy(*groups).agg(*(F.try_sum(name).alias(name) for name in terms))
+    return sums.where(" or ".join(f"{name} is distinct from 0" for name in terms)).select(*groups)
+
+
+def row_differences(old: DataFrame, new: DataFrame, key: str, groups: Sequence[str] = ()) -> DataFrame:
+    """The ``row_key`` of each row that was added, removed or changed, with the sorted ``changed_columns``.
+
+    Large tables are first narrowed to their :func:`differing_groups`, by one more of the ``groups`` at a time.
+    """
+    if groups and is_large(old, new):
+        for depth in range(1, len(groups) + 1):
+            suspects = stage(differing_groups(old, new, groups[:depth]))
+            old, new = (split_by_keys(side, suspects)[0] for side in (old, new))
     differing = [f"if(old.{name} <=> new.{name}, null, '{name}')" for name in sorted(old.columns)]
     compared = side_by_side(old, new, key).selectExpr(
         f"string({key}) as row_key",
