@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 
 from pricetrail.jobs import extract
 from pricetrail.jobs.warehouse import BuildReport, Warehouse
+from pricetrail.operators.sizing import split_by_keys
 from pricetrail.plans.models import silver
 from pricetrail.plans.operations import freshness
 from pricetrail.plans.operations.runs import FAILED
 from pricetrail.stores.lake import Lake
 from pricetrail.stores.listings import ListingStore
+from pricetrail.workspace import stage
 
 
 def adopt(lake: Lake, responses: DataFrame) -> None:
@@ -35,8 +37,8 @@ def update(
 
 def backfill(listings: ListingStore, responses: DataFrame) -> DataFrame:
     """Merge the product days whose winning response was loaded after the lookback had passed them, and name them."""
-    missed = freshness.late_arrivals(responses).where("needs_backfill").select(*silver.PRODUCT_DAY)
-    listings.merge(responses.join(missed, list(silver.PRODUCT_DAY), "left_semi"))
+    missed = stage(freshness.late_arrivals(responses).where("needs_backfill").select(*silver.PRODUCT_DAY))
+    listings.merge(split_by_keys(responses, missed)[0])
     return missed
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pricetrail.functions.times import MICROS_PER_HOUR
 from pricetrail.jobs import audit, daily, discovery, extract, reports
 from pricetrail.jobs.warehouse import Warehouse
-from pricetrail.operators.differences import side_by_side
+from pricetrail.operators.differences import differing_groups, side_by_side
+from pricetrail.operators.sizing import split_by_keys
 from pricetrail.plans.dashboard.products import most_requested
 from pricetrail.plans.discovery import tracking
 from pricetrail.plans.discovery.queries import discover_products
@@ -22,7 +23,7 @@ from pricetrail.sources.inputs import read_input
 from pricetrail.stores.followers import HistoryStore, merge_responses
 from pricetrail.stores.lake import Lake
 from pricetrail.stores.listings import ListingStore
-from pricetrail.workspace import new_folder
+from pricetrail.workspace import new_folder, stage
 
 logger = logging.getLogger(__name__)
 
@@ -158,17 +159,22 @@ def late_arrivals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     responses, listings = read_input(spark, data_dir, "api_responses"), Lake.scratch(spark).listings
     listings.rebuild(responses.where(freshness.delay_days() <= silver.LOOKBACK_DAYS))
     before = listings.read()
-    backfilled = daily.backfill(listings, responses).withColumn("backfilled", F.lit(True))
-    days = side_by_side(before, listings.read(), "listing_day_id").selectExpr(
+    missed = daily.backfill(listings, responses)
+    after = listings.read()
+    # Product days that weren't backfilled and have the same rows in both tables needn't be paired.
+    touched = stage(differing_groups(before, after, silver.PRODUCT_DAY).union(missed).distinct())
+    (old, _), (new, kept) = split_by_keys(before, touched), split_by_keys(after, touched)
+    days = side_by_side(old, new, "listing_day_id").selectExpr(
         "inline(array(coalesce(new, old)))", "old.price as old_price", "new is null as gone"
     )
-    return days.join(backfilled, list(silver.PRODUCT_DAY), "left").selectExpr(
+    paired = days.join(missed.withColumn("backfilled", F.lit(True)), list(silver.PRODUCT_DAY), "left").selectExpr(
         *before.columns,
         """case
             when old_price is null then 'added' when gone then 'removed' when backfilled then 'replaced' else 'kept'
         end as outcome""",
         "old_price",
     )
+    return paired.unionByName(kept.selectExpr("*", "'kept' as outcome", "price as old_price"))
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:

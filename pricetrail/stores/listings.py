@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.picking import leading_rows
+from pricetrail.operators.sizing import is_large, split_by_keys
 from pricetrail.plans.models import silver
 from pricetrail.sources.table import Table, starting_at
 
@@ -96,7 +97,13 @@ class ListingStore:
     def _winners(self, dates: set[str]) -> DataFrame:
         """A response that was merged twice, as after a stop, counts from its first batch."""
         rows = self.table.read(lambda part: part["snapshot_date"] in dates)
-        return leading_rows(rows, silver.PRODUCT_DAY, [F.desc("fetched_at"), F.desc("response_id"), "batch"])
+        newest_first = [F.desc("fetched_at"), F.desc("response_id"), "batch"]
+        if not is_large(rows):
+            return leading_rows(rows, silver.PRODUCT_DAY, newest_first)
+        # Only a product day that a merge has touched can hold more than one response.
+        merged = self.table.read(lambda part: part["kind"] == _MERGED and part["snapshot_date"] in dates)
+        contested, settled = split_by_keys(rows, merged.select(*silver.PRODUCT_DAY).distinct())
+        return settled.union(leading_rows(contested, silver.PRODUCT_DAY, newest_first))
 
     def _rows(self, responses: DataFrame) -> DataFrame:
         return _filed(silver.screened_elements(responses, self._details))

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from pricetrail.jobs import queries
 from pricetrail.operators import differences, sizing
 from pricetrail.plans.models import silver
-from tests.builders import frame, listing, prices
+from pricetrail.stores import listings
+from tests.builders import add_files, at, frame, listing, no_sellers, prices
 from tests.comparison import assert_same_rows, rows
 from tests.random_market import random_responses
 
@@ -59,3 +61,29 @@ def test_only_groups_that_differ_are_compared_row_by_row(spark, large, monkeypat
         ("5", "changed", ["part"]),
     ]
     assert compared == [4, 4]
+
+
+def test_a_backfill_ranks_and_pairs_only_its_own_product_days(spark, tmp_path, large, monkeypatch):
+    timely = [prices(product, 1, listing("A", 10)) for product in "PQRS"]
+    late = {"hour": 15, "loaded_at": at(9)}
+    missed = [prices("P", 1, listing("A", 8), listing("B", 9), **late), no_sellers("Q", 1, **late)]
+    shuffled = set()
+
+    def noting(operator):
+        def run(df, *arguments):
+            shuffled.update(rows(df, "product_id"))
+            return operator(df, *arguments)
+
+        return run
+
+    monkeypatch.setattr(listings, "leading_rows", noting(listings.leading_rows))
+    monkeypatch.setattr(queries, "side_by_side", noting(queries.side_by_side))
+    result = queries.late_arrivals_backfill(spark, add_files(tmp_path, api_responses=timely + missed))
+    assert rows(result, "product_id", "item_id", "outcome", "old_price", "price") == [
+        ("P", "A", "replaced", 10, 8),
+        ("P", "B", "added", None, 9),
+        ("Q", "A", "removed", 10, 10),
+        ("R", "A", "kept", 10, 10),
+        ("S", "A", "kept", 10, 10),
+    ]
+    assert shuffled == {("P",), ("Q",)}
