@@ -20,6 +20,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pricetrail.session import allow_unsorted_writes
+
 # A partition is its columns' values as text, such as {"snapshot_date": "2025-04-01"}.
 Partition = dict[str, str]
 PartitionFilter = Callable[[Partition], bool]
@@ -83,17 +85,22 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).selectExpr(*schema.names)
 
-    def overwrite(self, rows: DataFrame, mark: str | None = None) -> None:
-        self.replace_partitions(rows, lambda partition: True, mark)
+    def overwrite(self, rows: DataFrame, mark: str | None = None, clustered: bool = False) -> None:
+        self.replace_partitions(rows, lambda partition: True, mark, clustered)
+
+    def append(self, rows: DataFrame, mark: str | None = None, clustered: bool = False) -> None:
+        self.replace_partitions(rows, lambda partition: False, mark, clustered)
 
-    def append(self, rows: DataFrame, mark: str | None = None) -> None:
-        self.replace_partitions(rows, lambda partition: False, mark)
+    def replace_partitions(
+        self, rows: DataFrame, where: PartitionFilter, mark: str | None = None, clustered: bool = False
+    ) -> None:
+        """Put ``rows`` in place of the partitions that pass ``where``, even those that get no new row.
 
-    def replace_partitions(self, rows: DataFrame, where: PartitionFilter, mark: str | None = None) -> None:
-        """Put ``rows`` in place of the partitions that pass ``where``, even those that get no new row."""
+        Rows that are ``clustered`` by partition already are written as they lie, without a shuffle or a sort.
+        """
         base = self.version()
         kept = [name for name in base.folders if not where(_partition(name))]
-        self._publish(Version(base.number + 1, kept + self._write(rows), rows.schema.jsonValue(), mark))
+        self._publish(Version(base.number + 1, kept + self._write(rows, clustered), rows.schema.jsonValue(), mark))
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have spread over several folders."""
@@ -111,12 +118,14 @@ class Table:
         unused = set(self._folders_of("write_id=*")) - set(self.version().folders)
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, clustered: bool) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
-        if self.partition_by:
+        if clustered:
+            allow_unsorted_writes(rows.sparkSession)
+        elif self.partition_by:
             # Rebalancing gives each partition few files, and still splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=list(self.partition_by))
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=list(self.partition_by), compression="zstd")
         return self._folders_of(write)
 
     def _publish(self, version: Version) -> None:

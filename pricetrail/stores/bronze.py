@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.ordering import number_rows, value_positions
+from pricetrail.operators.sizing import lies_together
 from pricetrail.sources import landing
 from pricetrail.sources.marketplace import REQUEST
 from pricetrail.sources.table import Table, partitions_of, starting_at
@@ -38,7 +39,7 @@ class Bronze:
         if not self.table.exists():
             highest = responses.agg(F.max("id")).first()[0] or 0
             rows = self.responses().unionByName(responses, allowMissingColumns=True)
-            self.table.append(rows, mark=str(highest))
+            self.table.append(rows, mark=str(highest), clustered=lies_together(responses, ["snapshot_date"]))
 
     def add(self, responses: DataFrame) -> None:
         """Store the answers to a run's requests, but for those that the same run has stored already."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.picking import leading_rows
-from pricetrail.operators.sizing import is_large, split_by_keys
+from pricetrail.operators.sizing import is_large, lies_together, split_by_keys
 from pricetrail.plans.models import silver
 from pricetrail.sources.table import Table, starting_at
 
@@ -48,7 +48,7 @@ class ListingStore:
 
     def rebuild(self, responses: DataFrame, mark: str | None = None) -> None:
         """The full refresh."""
-        self.table.overwrite(self._rows(responses), mark)
+        self._replace_dates(responses, date.min, mark)
 
     def update(self, responses: DataFrame, mark: str, lookback_days: int = silver.LOOKBACK_DAYS) -> None:
         """Redo the last stored dates and everything after them; earlier dates are neither read nor written.
@@ -63,8 +63,7 @@ class ListingStore:
             self.rebuild(responses, mark)
             return
         cutoff = newest - timedelta(days=lookback_days)
-        recent = self._rows(responses.where(F.col("snapshot_date") >= cutoff))
-        self.table.replace_partitions(recent, starting_at("snapshot_date", cutoff), mark)
+        self._replace_dates(responses.where(F.col("snapshot_date") >= cutoff), cutoff, mark)
 
     def merge(self, responses: DataFrame) -> None:
         """Take in responses of any age: each replaces its product day if it is newer than what that stands on."""
@@ -73,7 +72,7 @@ class ListingStore:
             self.rebuild(responses)
             return
         batch = {"kind": F.lit(_MERGED), "batch": F.lit(version.number).cast("long")}
-        self.table.append(self._rows(responses).withColumns(batch), version.mark)
+        self.table.append(self._rows(silver.winning_responses(responses)).withColumns(batch), version.mark)
         self.compact(self._compact_after)
 
     def compact(self, min_merges: int = 1) -> None:
@@ -105,8 +104,13 @@ class ListingStore:
         contested, settled = split_by_keys(rows, merged.select(*silver.PRODUCT_DAY).distinct())
         return settled.union(leading_rows(contested, silver.PRODUCT_DAY, newest_first))
 
-    def _rows(self, responses: DataFrame) -> DataFrame:
-        return _filed(silver.screened_elements(responses, self._details))
+    def _replace_dates(self, responses: DataFrame, since: date, mark: str | None) -> None:
+        winners = silver.winning_responses(responses)
+        clustered = lies_together(winners, ["snapshot_date"])
+        self.table.replace_partitions(self._rows(winners), starting_at("snapshot_date", since), mark, clustered)
+
+    def _rows(self, winners: DataFrame) -> DataFrame:
+        return _filed(silver.screen(winners, self._details))
 
 
 def _filed(rows: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from pricetrail.jobs import queries
+from pricetrail.jobs import daily, queries
 from pricetrail.operators import differences, sizing
 from pricetrail.plans.models import silver
+from pricetrail.session import OPEN_FILES_SETTING
+from pricetrail.sources.inputs import read_input
 from pricetrail.stores import listings
+from pricetrail.stores.lake import Lake
 from tests.builders import add_files, at, frame, listing, no_sellers, prices
 from tests.comparison import assert_same_rows, rows
 from tests.random_market import random_responses
@@ -19,6 +22,19 @@ def large(monkeypatch):
     monkeypatch.setattr(sizing, "LARGE_BYTES", 0)
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The rows last written to each stored table, by its name."""
+    tables, write = {}, DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        tables[path.split("/")[-2]] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return tables
+
+
 def moves_rows(df: DataFrame) -> bool:
     return bool(re.search(r"\b(Exchange|Sort) ", df._jdf.queryExecution().executedPlan().toString()))
 
@@ -87,3 +103,18 @@ def test_a_backfill_ranks_and_pairs_only_its_own_product_days(spark, tmp_path, l
         ("S", "A", "kept", 10, 10),
     ]
     assert shuffled == {("P",), ("Q",)}
+
+
+def test_responses_in_date_order_reach_bronze_and_silver_unmoved(spark, tmp_path, large, written):
+    responses = read_input(spark, add_files(tmp_path, api_responses=random_responses(seed=4, days=6)), "api_responses")
+    lake = Lake.scratch(spark)
+    daily.adopt(lake, responses)
+    assert not moves_rows(written["api_responses"]) and not moves_rows(written["stg_listing_prices"])
+    assert rows(lake.bronze.responses(), *responses.columns) == rows(responses)
+    assert_same_rows(lake.listings.read(), silver.listing_days(responses))
+    assert spark.conf.get(OPEN_FILES_SETTING) == "100"
+
+
+def test_scattered_rows_are_not_taken_for_clustered(spark, large):
+    numbers = spark.range(0, 800, 1, 8).selectExpr("id div 150 as in_order", "id % 5 as scattered")
+    assert sizing.lies_together(numbers, ["in_order"]) and not sizing.lies_together(numbers, ["scattered"])
