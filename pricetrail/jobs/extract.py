@@ -76,12 +76,13 @@ def _store_and_account(lake: Lake, parsed: DataFrame, runs: DataFrame, triggered
     return log.read().where(failed).join(runs, "run_id", "left_semi").isEmpty()
 
 
-def export_responses(responses: DataFrame, folder: str) -> DataFrame:
+def export_responses(responses: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write responses as dated JSON Lines, a run's records of one date in one file, and take stock of the files.
 
     The stock is counted from the files alone, so comparing it with the source shows that nothing was lost.
+    ``compression`` is a codec of Spark's text writer, such as ``gzip``; readers know it by the files' extension.
     """
-    landing.write_responses(responses.repartition("snapshot_date", "run_id"), folder)
+    landing.write_responses(responses.repartition("snapshot_date", "run_id"), folder, compression)
     written = landing.read_responses(responses.sparkSession, folder, "struct<results:array<string>>")
     return written.groupBy("snapshot_date", "endpoint", "status").agg(
         F.count("*").alias("records"),

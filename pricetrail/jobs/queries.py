@@ -55,8 +55,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all responses as dated JSON Lines, and count what the files hold."""
-    return extract.export_responses(read_input(spark, data_dir, "api_responses"), new_folder(spark, "export"))
+    """Export all responses as dated, gzipped JSON Lines, and count what the files hold."""
+    return extract.export_responses(read_input(spark, data_dir, "api_responses"), new_folder(spark, "export"), "gzip")
 
 
 def daily_extract_run(spark: SparkSession, data_dir: str) -> DataFrame:

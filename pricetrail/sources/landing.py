@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.parsing import as_instant, is_json, parse_json, strip_escaped_nul
 from pricetrail.functions.times import local_date
 from pricetrail.operators.skew import skew_join
+from pricetrail.session import allow_unsorted_writes
 from pricetrail.sources.inputs import SCHEMAS
 from pricetrail.workspace import materialize
 
@@ -93,7 +94,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_responses(responses: DataFrame, folder: str) -> None:
+def write_responses(responses: DataFrame, folder: str, compression: str | None = None) -> None:
     """Add responses to a landing folder; each partition of ``responses`` gives one file per date."""
     envelope = F.to_json(
         F.struct("run_id", "endpoint", "path", "status", "product_id", "fetched_at"),
@@ -107,7 +108,8 @@ def write_responses(responses: DataFrame, folder: str) -> None:
         _on_one_line("payload"),
         F.lit("}"),
     )
-    responses.select("snapshot_date", line).write.mode("append").partitionBy("snapshot_date").text(folder)
+    allow_unsorted_writes(responses.sparkSession)
+    responses.select("snapshot_date", line).write.mode("append").partitionBy("snapshot_date").text(folder, compression)
 
 
 def read_responses(spark: SparkSession, folder: str, payload_type: str = "variant") -> DataFrame:

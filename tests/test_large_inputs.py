@@ -1,5 +1,7 @@
 """The plans for large inputs give the rows of the plain ones, and leave wide rows where they are."""
 
+import gzip
+import json
 import re
 
 import pytest
@@ -118,3 +120,15 @@ def test_responses_in_date_order_reach_bronze_and_silver_unmoved(spark, tmp_path
 def test_scattered_rows_are_not_taken_for_clustered(spark, large):
     numbers = spark.range(0, 800, 1, 8).selectExpr("id div 150 as in_order", "id % 5 as scattered")
     assert sizing.lies_together(numbers, ["in_order"]) and not sizing.lies_together(numbers, ["scattered"])
+
+
+@pytest.mark.parametrize("open_files", ["0", "2"])
+def test_the_export_is_gzipped_and_keeps_runs_together(spark, tmp_path, monkeypatch, settings, open_files):
+    records = [prices(f"P{number}", 1 + number % 5, listing("A", 1), run_id=f"r{number % 2}") for number in range(60)]
+    monkeypatch.setattr(queries, "new_folder", lambda *_: str(tmp_path / "out"))
+    with settings({OPEN_FILES_SETTING: open_files}):
+        stock = queries.bronze_jsonl_export(spark, add_files(tmp_path, api_responses=records))
+    assert rows(stock, "records", "runs", "elements") == [(12, 2, 12)] * 5
+    files = [gzip.decompress(path.read_bytes()).splitlines() for path in tmp_path.glob("out/snapshot_date=*/part-*")]
+    assert sum(map(len, files)) == 60
+    assert sum(len({json.loads(line)["run_id"] for line in lines}) for lines in files) == 10
