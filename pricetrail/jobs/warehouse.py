@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators import checks
 from pricetrail.operators.differences import row_differences
+from pricetrail.operators.sizing import is_large
 from pricetrail.plans.models import gold, silver
 from pricetrail.plans.models.silver import PRODUCT_DAY
 from pricetrail.plans.operations import freshness
@@ -31,7 +32,8 @@ CONCURRENT_JOBS = 4
 class Model:
     """``plan`` makes the rows from the ``inputs``, which name sources and other models.
 
-    Two states of a model are compared row by row only within the groups of ``compare_by`` that differ.
+    Two states of a model are compared row by row only within the groups of ``compare_by`` that differ. A model
+    that is ``row_wise`` makes each row from one stored row of the same partition, and needs no shuffle.
     """
 
     layer: str
@@ -40,6 +42,7 @@ class Model:
     partition_by: Sequence[str] = ()
     amount: str | None = None
     compare_by: Sequence[str] = ()
+    row_wise: bool = False
 
 
 def _weekly_movers(product_days: DataFrame, products: DataFrame) -> DataFrame:
@@ -55,7 +58,9 @@ MODELS = {
     ),
     "dim_product": Model("gold", ["stg_products", "tracked"], gold.product_dimension),
     "dim_seller": Model("gold", [LISTING_DAYS], gold.seller_dimension),
-    "fct_listing_daily": Model("gold", [LISTING_DAYS], gold.listing_facts, ["snapshot_date"], "price", PRODUCT_DAY),
+    "fct_listing_daily": Model(
+        "gold", [LISTING_DAYS], gold.listing_facts, ["snapshot_date"], "price", PRODUCT_DAY, row_wise=True
+    ),
     "fct_product_daily": Model("gold", [LISTING_DAYS], gold.product_facts, ["snapshot_date"], "min_price", PRODUCT_DAY),
     "fct_price_changes": Model(
         "gold", ["scd_listing_prices"], gold.price_changes, ["change_date"], "change_amount", ["product_id"]
@@ -160,7 +165,9 @@ class Warehouse:
 
     def _store(self, name: str, inputs: list[DataFrame], load_mark: str | None) -> None:
         if name != LISTING_DAYS:
-            self._table(name).overwrite(MODELS[name].plan(*inputs))
+            model = MODELS[name]
+            clustered = model.row_wise and is_large(*inputs)
+            self._table(name).overwrite(model.plan(*inputs), clustered=clustered)
         elif load_mark is None:
             self.lake.listings.rebuild(*inputs)
         else:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from pricetrail.jobs import daily, queries
+from pricetrail.jobs.warehouse import Warehouse
 from pricetrail.operators import differences, sizing
-from pricetrail.plans.models import silver
+from pricetrail.plans.models import gold, silver
 from pricetrail.session import OPEN_FILES_SETTING
 from pricetrail.sources.inputs import read_input
 from pricetrail.stores import listings
@@ -132,3 +133,11 @@ def test_the_export_is_gzipped_and_keeps_runs_together(spark, tmp_path, monkeypa
     files = [gzip.decompress(path.read_bytes()).splitlines() for path in tmp_path.glob("out/snapshot_date=*/part-*")]
     assert sum(map(len, files)) == 60
     assert sum(len({json.loads(line)["run_id"] for line in lines}) for lines in files) == 10
+
+
+def test_a_build_stores_listing_facts_as_their_listing_days_lie(spark, tmp_path, large, written):
+    responses = read_input(spark, add_files(tmp_path, api_responses=random_responses(seed=4, days=6)), "api_responses")
+    warehouse = Warehouse(Lake.scratch(spark))
+    warehouse.build(responses, warehouse.lake.tracked.read(), ["stg_listing_prices", "fct_listing_daily"], tested=False)
+    assert not moves_rows(written["fct_listing_daily"])
+    assert_same_rows(warehouse.read("fct_listing_daily"), gold.listing_facts(silver.listing_days(responses)))
