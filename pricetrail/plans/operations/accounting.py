@@ -24,8 +24,10 @@ def request_stats(responses: DataFrame) -> DataFrame:
 def run_summaries(responses: DataFrame) -> DataFrame:
     """The outcome of each run, from its last price response per product. A run that priced nothing failed."""
     priced = F.when(F.col("endpoint") == payloads.ITEMS_ENDPOINT, F.col("product_id")).alias("priced")
-    answer = F.struct("status", _listings().alias("listings"))
-    per_product = responses.groupBy("run_id", priced).agg(
+    answer = F.struct("status", "listings")
+    # The aggregate sorts its input, so payloads are reduced to their counts before it.
+    counted = responses.withColumn("listings", _listings()).drop("payload")
+    per_product = counted.groupBy("run_id", priced).agg(
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
         F.bool_or(F.col("endpoint").isin(payloads.SEARCH_ENDPOINT, payloads.DETAIL_ENDPOINT)).alias("discovery"),

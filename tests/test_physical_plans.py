@@ -62,6 +62,11 @@ def test_reports_on_metadata_dont_read_payloads(spark, data_dir, query):
     assert not re.search(r"FileScan parquet \[[^]]*payload", plan_of(query(spark, data_dir)))
 
 
+def test_run_summaries_count_listings_before_they_sort(spark, data_dir):
+    after, before = plan_of(operations.fetch_summary(spark, data_dir)).rsplit("Sort [", 1)
+    assert "from_json" in before and "payload" not in after
+
+
 def test_recent_runs_dont_sort_the_whole_log(spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(operations.recent_runs(spark, data_dir))
 
