@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.numbers import median_of_sorted, percent_below
 from pricetrail.operators.series import preceding_days
+from pricetrail.operators.sizing import in_bounded_tasks
 from pricetrail.plans.models import silver
 
 # A price is judged against this many calendar days before it.
@@ -37,7 +38,7 @@ def inflated_discounts(days: DataFrame) -> DataFrame:
     """
     past = preceding_days(silver.LISTING, "snapshot_date", PAST_DAYS)
     recalled = {"highest_past_price": F.max("price").over(past), "past_days": F.count("*").over(past)}
-    versions = silver.listing_versions(days.repartition("product_id").withColumns(recalled), list(recalled))
+    versions = silver.listing_versions(in_bounded_tasks(days, ["product_id"]).withColumns(recalled), list(recalled))
     return versions.where("original_price > price and original_price > highest_past_price").select(
         "listing_version_id",
         "seller_id",

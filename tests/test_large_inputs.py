@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pricetrail.jobs import daily, queries
 from pricetrail.jobs.warehouse import Warehouse
 from pricetrail.operators import differences, sizing
+from pricetrail.plans.insights import bargains
 from pricetrail.plans.models import gold, silver
 from pricetrail.session import OPEN_FILES_SETTING
 from pricetrail.sources.inputs import read_input
 from pricetrail.stores import listings
 from pricetrail.stores.lake import Lake
+from pricetrail.workspace import stage
 from tests.builders import add_files, at, frame, listing, no_sellers, prices
 from tests.comparison import assert_same_rows, rows
 from tests.random_market import random_responses
@@ -141,3 +143,14 @@ def test_a_build_stores_listing_facts_as_their_listing_days_lie(spark, tmp_path,
     warehouse.build(responses, warehouse.lake.tracked.read(), ["stg_listing_prices", "fct_listing_daily"], tested=False)
     assert not moves_rows(written["fct_listing_daily"])
     assert_same_rows(warehouse.read("fct_listing_daily"), gold.listing_facts(silver.listing_days(responses)))
+
+
+@pytest.mark.parametrize("model", [bargains.inflated_discounts, silver.listing_versions])
+def test_histories_get_more_tasks_for_more_input(spark, monkeypatch, model):
+    days = stage(silver.listing_days(frame(spark, "api_responses", random_responses(seed=3, days=12))))
+    plain, tasks = model(days), spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(sizing, "stored_bytes", lambda df: tasks * sizing.TASK_BYTES)
+    bounded = model(days)
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(.*?(\d+)\),", plan) == [str(tasks)]
+    assert_same_rows(bounded, plain)
