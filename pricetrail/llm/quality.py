@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.binding import let
-from pricetrail.llm.frames import WORD, lookup_join, once, pack, text_of, unpack, with_plain_spaces, words_of
+from pricetrail.llm.frames import SPACE, WORD, lookup_join, once, pack, text_of, unpack, words_of
 from pricetrail.operators.picking import top_per_key
 from pricetrail.workspace import stage
 
@@ -44,7 +44,8 @@ def language_references(docs: DataFrame, common_words: int = 16, min_documents:
     aren't blank has no row. The null language may be a mix of several, and has no common words.
     """
     texts = docs.select("lang", text_of().alias("text")).where(F.col("text").rlike(WORD))
-    shares = texts.select("lang", once(_shares(_class_counts(F.col("text")))).alias("shares"))
+    classes = let(_unusual(F.col("text")), lambda unusual: _class_counts(F.col("text"), unusual))
+    shares = texts.select("lang", once(_shares(classes)).alias("shares"))
     # Rounded shares have few values, which bounds the state of an exact median.
     medians = [F.median(F.round(F.col("shares")[index], 3)) for index in range(len(_MARKED_CLASSES) + 3)]
     languages = shares.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("class_shares"))
@@ -110,23 +111,26 @@ def _assess(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     rows = lookup_join(pack(docs, "lang"), references, ["lang"], "left")
     text = text_of("row.text")
 
-    def measures(words: Column, classes: Column) -> Column:
-        n_words = F.size(words)
+    def measures(words: Column, unusual: Column, classes: Column) -> Column:
+        n_words, n_chars = F.size(words), _total(classes)
         usual_words = _with_rest(F.col("word_shares"), F.lit(1.0))
         word_counts = let(_occurrences(F.col("common_words"), words), lambda counts: _with_rest(counts, n_words))
         word_distance = let(word_counts, lambda counts: jensen_shannon_distance(counts, usual_words))
         class_distance = jensen_shannon_distance(classes, F.col("class_shares"))
         return F.struct(
             n_words.cast("long").alias("n_words"),
-            (F.length(text) - classes[0]).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
+            (n_chars - classes[0]).cast("long").alias("word_chars"),
+            F.regexp_count(unusual, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.when(F.length(text) >= rules.min_chars, class_distance).alias("class_distance"),
+            F.when(n_chars >= rules.min_chars, class_distance).alias("class_distance"),
             F.when(n_words >= rules.min_words, word_distance).alias("word_distance"),
         )
 
-    all_measures = let(words_of(text), lambda words: let(_class_counts(text), lambda counts: measures(words, counts)))
+    def with_classes(words: Column, unusual: Column) -> Column:
+        return let(_class_counts(text, unusual), lambda classes: measures(words, unusual, classes))
+
+    all_measures = let(words_of(text), lambda words: let(_unusual(text), lambda unusual: with_classes(words, unusual)))
     measured = rows.select("row", F.inline(F.array(all_measures)))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     too_far = (F.col("class_distance") > rules.max_class_distance) | (F.col("word_distance") > rules.max_word_distance)
@@ -134,26 +138,37 @@ def _assess(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     return measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | too_far.eqNullSafe(True))})
 
 
-def _class_counts(text: Column) -> Column:
-    """White space, plain letters, the marked classes and symbols. Slow Unicode classes see only what ASCII leaves."""
+def _unusual(text: Column) -> Column:
+    """The text without spaces and a to z. That leaves little of prose, so further patterns have little to search."""
+    return F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", "")
+
+
+def _class_counts(text: Column, unusual: Column) -> Column:
+    """White space, plain letters, the marked classes and symbols. Patterns see only the :func:`_unusual` part."""
 
     def counts(solid: Column, marked: Column) -> Column:
-        plain = F.array(F.length(text) - F.length(solid), F.length(solid) - F.length(marked))
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        white = spaces + F.length(unusual) - F.length(solid)
+        plain = let(white, lambda count: F.array(count, F.length(text) - count - F.length(marked)))
         named = F.array(*(F.length(F.regexp_replace(marked, f"[^{members}]+", "")) for members in _MARKED_CLASSES))
         return F.concat(plain, let(named, lambda counts: _with_rest(counts, F.length(marked))))
 
     def without_letters(solid: Column) -> Column:
-        beyond_ascii = F.regexp_replace(solid, f"[{string.ascii_lowercase}]+", "")
-        return let(F.regexp_replace(beyond_ascii, f"[{_PLAIN_LETTERS}]+", ""), lambda marked: counts(solid, marked))
+        return let(F.regexp_replace(solid, f"[{_PLAIN_LETTERS}]+", ""), lambda marked: counts(solid, marked))
 
-    return let(F.replace(with_plain_spaces(text), F.lit(" ")), without_letters)
+    return let(F.regexp_replace(unusual, f"[{SPACE}]+", ""), without_letters)
 
 
 def _occurrences(common_words: Column, words: Column) -> Column:
+    """Common words are short, so most other words are ruled out by their length, without a search of the list."""
+
     def counts(found: Column) -> Column:
         return F.transform(common_words, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
 
-    return let(F.filter(words, lambda word: F.array_contains(common_words, word)), counts)
+    def listed(longest: Column) -> Column:
+        return F.filter(words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(common_words, word))
+
+    return let(let(F.array_max(F.transform(common_words, lambda word: F.octet_length(word))), listed), counts)
 
 
 def _duplicate_lines(text: Column) -> Column:

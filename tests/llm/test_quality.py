@@ -47,6 +47,12 @@ def test_counts_equal_plain_python(spark, references):
     assert not re.search("Python|Pandas|Arrow", assessed._jdf.queryExecution().executedPlan().toString())
 
 
+def test_only_two_patterns_search_the_whole_text(spark, references):
+    assessed = assess_quality(stage(documents(spark, [prose(1, 60)])), references)
+    plan = assessed._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"regexp_\w+\(coalesce\(", plan)) == 2
+
+
 def test_the_distance_runs_from_equal_to_disjoint(spark):
     huge = 10.0**15
     cases = [([huge, huge], [1.0, 1.0]), ([huge, 0.0], [0.0, 1.0]), ([huge, 0.0], [0.5, 0.5]), ([3.0, 2.0], [0.5, 0.5])]
